@@ -1,0 +1,78 @@
+"""The figures that are kept current while bronze rows and facts stream in."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.audits.values import raw_flaws
+from tillhouse.functions.segments import loyalty_by_orders
+from tillhouse.streaming.live_tables import RunningTotals
+from tillhouse.tables import Table
+
+# A day is flagged when more than one row in this many is flawed.
+ALERT_ONE_IN = 10
+
+
+def daily_quality() -> RunningTotals:
+    """Flaws per ingestion day in a stream of bronze rows. The state is one row per day."""
+
+    def aggregate(bronze: DataFrame) -> DataFrame:
+        flaws = raw_flaws()
+        counts = bronze.groupBy(F.to_date("ingestion_time").alias("ingestion_day")).agg(
+            F.count("*").alias("row_count"),
+            *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
+            F.count_if(F.greatest(*flaws.values())).alias("flawed_rows"),
+        )
+        return counts.withColumn("alert", F.col("flawed_rows") * ALERT_ONE_IN > F.col("row_count"))
+
+    counts = dict.fromkeys(("row_count", *raw_flaws(), "flawed_rows"), "bigint")
+    table = Table("daily_quality", {"ingestion_day": "date", **counts, "alert": "boolean"})
+    return RunningTotals(table, ["ingestion_day"], "row_count", aggregate)
+
+
+def category_sales(products: DataFrame) -> RunningTotals:
+    """Sales per day and category in a stream of facts. The state is one row for each such pair."""
+    keys = ["transaction_date", "product_category"]
+
+    def aggregate(facts: DataFrame) -> DataFrame:
+        return (
+            facts.where("transaction_date IS NOT NULL")
+            .join(products.select("product_key", "product_category"), "product_key")
+            .groupBy(keys)
+            .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("total_sales"))
+        )
+
+    columns = {
+        "transaction_date": "date",
+        "product_category": "string",
+        "order_count": "bigint",
+        "total_sales": "double",
+    }
+    return RunningTotals(Table("category_sales", columns), keys, "order_count", aggregate)
+
+
+def customer_loyalty() -> RunningTotals:
+    """Each customer's totals and segment in a stream of facts.
+
+    The state is one small row per customer, so a large customer base needs the RocksDB state store.
+    """
+
+    def aggregate(facts: DataFrame) -> DataFrame:
+        orders, spend = F.count("*"), F.sum("amount")
+        return facts.groupBy("customer_key").agg(
+            orders.alias("total_orders"),
+            spend.alias("total_spend"),
+            F.max("transaction_date").alias("last_purchase"),
+            loyalty_by_orders(orders, spend).alias("loyalty_segment"),
+        )
+
+    columns = {
+        "customer_key": "bigint",
+        "total_orders": "bigint",
+        "total_spend": "double",
+        "last_purchase": "date",
+        "loyalty_segment": "string",
+    }
+    table = Table("customer_loyalty", columns)
+    return RunningTotals(table, ["customer_key"], "total_orders", aggregate)
