@@ -73,6 +73,12 @@ def month_index(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def in_utc(instant: Column) -> Column:
+    """What a clock in UTC shows at ``instant``, also during the session zone's repeated hour."""
+    epoch = timestamp_literal(datetime(1970, 1, 1))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 

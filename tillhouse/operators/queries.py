@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.functions.headers import header_of
+from tillhouse.functions.headers import header_names, header_of
 from tillhouse.operators import intake, screening
 from tillhouse.operators.cleaning import clean, parse_order_dates
 from tillhouse.operators.metrics import outcome_summary
@@ -24,8 +24,8 @@ def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each landed CSV file lacks or has in excess."""
     files = read_table(spark, data_dir, FILE_ARCHIVE).where(intake.is_csv())
-    headers = files.select("file_name", header_of(F.col("content")).alias("header"))
-    return intake.check_headers(headers).drop("header")
+    names = header_names(header_of(F.col("content"))).alias("column_names")
+    return intake.check_headers(files.select("file_name", names)).drop("column_names")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:

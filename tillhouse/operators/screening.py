@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.rules import RULES, first_broken_rule
 from tillhouse.tables import BRONZE
 from tillhouse.toolkit.columns import present
-from tillhouse.toolkit.ordering import first_per_key, flag_first
+from tillhouse.toolkit.repeats import flag_first, keep_first
 
 MISSING_ID = "mandatory_null"
 SUPERSEDED = "duplicate_transaction"
@@ -30,8 +30,7 @@ def version_order(cleaned: DataFrame) -> list[Column | str]:
 
 def latest_versions(cleaned: DataFrame) -> DataFrame:
     """One whole row per transaction id, valid or not. Rows without an id are left out."""
-    identified = cleaned.where("transaction_id IS NOT NULL")
-    return first_per_key(identified, ["transaction_id"], version_order(cleaned))
+    return keep_first(cleaned, "transaction_id", version_order(cleaned))
 
 
 def screen_latest(cleaned: DataFrame) -> DataFrame:

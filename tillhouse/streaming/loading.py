@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.dates import in_utc
 from tillhouse.operators import intake
 from tillhouse.plans.ingestion import ingest_files
 from tillhouse.plans.star_load import load_batch
@@ -34,9 +35,9 @@ def start_ingestion(
     arrivals = (
         runner.file_stream(warehouse.spark, files_per_batch)
         .load(literal_path(input_dir), format="binaryFile", schema=_BINARY_FILE)
-        .selectExpr(
-            "substring_index(path, '/', -1) AS file_name",
-            "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at",
+        .select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            in_utc(F.col("modificationTime")).alias("modified_at"),
         )
         .where(intake.is_csv())
     )

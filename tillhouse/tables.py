@@ -97,9 +97,6 @@ INGESTION_MANIFEST = Table(
         "batch": "string",
         "file_name": "string",
         "modified_at": "timestamp_ntz",
-        "header": "string",
-        "records": "bigint",
-        "longest_line": "int",
         "ingestion_time": "timestamp_ntz",
     },
 )

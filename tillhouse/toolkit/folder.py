@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -15,11 +15,12 @@ def literal_path(path: str) -> str:
 
 
 class Folder:
-    """The few metadata operations that the DataFrame API lacks, through Hadoop's file system API."""
+    """The few metadata operations that the DataFrame API lacks, through Hadoop's file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
+        self._jvm = spark._jvm
+        self._hadoop = getattr(self._jvm, "org.apache.hadoop.fs")
         self._settings = spark._jsc.hadoopConfiguration()
         self.location: JavaObject = self._hadoop.Path(self.path)
         self.filesystem: JavaObject = self.location.getFileSystem(self._settings)
@@ -28,17 +29,21 @@ class Folder:
         # The leading "./" keeps a colon in the name from being taken for a URI scheme.
         return self._hadoop.Path(self.location, f"./{name}")
 
-    def files(self) -> Iterator[tuple[str, int]]:
-        """Name and modification time (epoch milliseconds) of each file, also empty or hidden."""
-        for status in self.filesystem.listStatus(self.location):
-            if status.isFile():
-                yield status.getPath().getName(), status.getModificationTime()
+    def files(self) -> dict[str, int]:
+        """The modification time, in epoch milliseconds, of each file, also empty or hidden."""
+        entries = self.filesystem.listStatus(self.location)
+        listed = zip(
+            self._of_each(entries, "getPath", "getName"),
+            self._of_each(entries, "getModificationTime"),
+            self._of_each(entries, "isFile"),
+        )
+        return {name: modified for name, modified, is_file in listed if is_file}
 
     def subfolders_holding(self, file_name: str) -> list[str]:
         """Sorted names of the subfolders with that file; none if this folder doesn't exist."""
         pattern = self._hadoop.Path(f"{literal_path(self.path)}/*/{file_name}")
-        found = self.filesystem.globStatus(pattern) or ()
-        return sorted(status.getPath().toString().split("/")[-2] for status in found)
+        found = self.filesystem.globStatus(pattern)
+        return sorted(self._of_each(found, "getPath", "getParent", "getName")) if found else []
 
     def copy_file(self, name: str, target: Folder, new_name: str) -> None:
         """Copy one file, failing rather than replacing one that exists."""
@@ -56,3 +61,13 @@ class Folder:
             overwrite,
             self._settings,
         )
+
+    def _of_each(self, entries: JavaObject, *getters: str) -> list:
+        """One property of all ``entries``. Asking for each in turn would take minutes per million."""
+        commons = getattr(self._jvm, "org.apache.commons.collections4")
+        values = getattr(self._jvm, "java.util.Arrays").asList(entries)
+        for getter in getters:
+            call = commons.TransformerUtils.invokerTransformer(getter)
+            values = commons.CollectionUtils.collect(values, call)
+        mapper = getattr(self._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+        return json.loads(mapper.writeValueAsString(values))

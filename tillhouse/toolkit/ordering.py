@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.toolkit.scratch import checkpoint, materialize
+from tillhouse.toolkit.scratch import checkpoint
 from tillhouse.toolkit.skew import hot_key_test
 
 Order = Sequence[Column | str]
@@ -33,35 +33,13 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return ranges.withColumn(name, number)
 
 
-def _is_first(keys: Sequence[str], order: Order) -> Column:
+def is_first(keys: Sequence[str], order: Order) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key. Spark lets each task send on only its own first row per key."""
-    return rows.withColumn("_first", _is_first(keys, order)).where("_first").drop("_first")
-
-
-def flag_first(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
-    """Keep all rows, and add a column that is true on the first row of each non-null ``key``.
-
-    Rows without a key stay spread out. A hot key is ranked in pieces, and only the winners of
-    its pieces meet in one task.
-    """
-    has_key = F.col(key).isNotNull()
-
-    def ranked(part: DataFrame, piece: Column) -> DataFrame:
-        pieces = part.withColumn("_piece", piece)
-        return pieces.withColumn(name, _is_first([key, "_piece"], order) & has_key).drop("_piece")
-
-    whole_key = F.when(~has_key, F.spark_partition_id())
-    is_hot = hot_key_test(rows.where(has_key), [key])
-    if is_hot is None:
-        return ranked(rows, whole_key)
-
-    heats = materialize(ranked(rows.where(is_hot), F.spark_partition_id()), "hot-keys")
-    finalists = rows.where(~is_hot).unionByName(heats.where(name).drop(name))
-    return ranked(finalists, whole_key).unionByName(heats.where(~F.col(name)))
+    return rows.withColumn("_first", is_first(keys, order)).where("_first").drop("_first")
 
 
 def with_neighbour(
