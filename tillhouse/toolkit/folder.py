@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 
 from py4j.java_gateway import JavaObject
@@ -32,18 +31,13 @@ class Folder:
     def files(self) -> dict[str, int]:
         """The modification time, in epoch milliseconds, of each file, also empty or hidden."""
         entries = self.filesystem.listStatus(self.location)
-        listed = zip(
-            self._of_each(entries, "getPath", "getName"),
-            self._of_each(entries, "getModificationTime"),
-            self._of_each(entries, "isFile"),
-        )
-        return {name: modified for name, modified, is_file in listed if is_file}
+        return {it.getPath().getName(): it.getModificationTime() for it in entries if it.isFile()}
 
     def subfolders_holding(self, file_name: str) -> list[str]:
         """Sorted names of the subfolders with that file; none if this folder doesn't exist."""
         pattern = self._hadoop.Path(f"{literal_path(self.path)}/*/{file_name}")
         found = self.filesystem.globStatus(pattern)
-        return sorted(self._of_each(found, "getPath", "getParent", "getName")) if found else []
+        return sorted(status.getPath().getParent().getName() for status in found or ())
 
     def copy_file(self, name: str, target: Folder, new_name: str) -> None:
         """Copy one file, failing rather than replacing one that exists."""
@@ -61,13 +55,3 @@ class Folder:
             overwrite,
             self._settings,
         )
-
-    def _of_each(self, entries: JavaObject, *getters: str) -> list:
-        """One property of all ``entries``. Asking for each in turn would take minutes per million."""
-        commons = getattr(self._jvm, "org.apache.commons.collections4")
-        values = getattr(self._jvm, "java.util.Arrays").asList(entries)
-        for getter in getters:
-            call = commons.TransformerUtils.invokerTransformer(getter)
-            values = commons.CollectionUtils.collect(values, call)
-        mapper = getattr(self._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
-        return json.loads(mapper.writeValueAsString(values))
