@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.audits.values import raw_flaws
 from tillhouse.functions.numbers import usable_price
 from tillhouse.operators.intake import LOADED, is_csv, is_new
+from tillhouse.toolkit.scratch import materialize
+from tillhouse.toolkit.skew import lookup
 
 
 def _tallies(audit_log: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -58,6 +60,21 @@ def reconcile(
     )
 
 
+def copied_files(files: DataFrame) -> DataFrame:
+    """The CSV files whose whole text an older file already has, and the oldest such file.
+
+    Ingestion goes by name and time, so it would load a copy's records again. Only digests are
+    shuffled, and empty files are copies of nothing.
+    """
+    digests = files.where(is_csv() & (F.col("content") != "")).select(
+        "file_name", "modified_at", F.sha2("content", 256).alias("digest")
+    )
+    digests = materialize(digests, "digests")
+    oldest = F.min(F.struct("modified_at", "file_name"))["file_name"]
+    originals = digests.groupBy("digest").agg(oldest.alias("copy_of"))
+    return lookup(digests, originals, ["digest"]).where("file_name != copy_of").drop("digest")
+
+
 def quality_by_file(bronze: DataFrame) -> DataFrame:
     """Each file's rows, repeated ids and flawed values.
 

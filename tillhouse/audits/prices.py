@@ -26,6 +26,23 @@ def total_mismatches(facts: DataFrame) -> DataFrame:
     ).where(F.abs("difference") > _HALF_CENT)
 
 
+def price_slips(facts: DataFrame, factor: float = 20.0) -> DataFrame:
+    """The facts whose unit price is more than ``factor`` times their product's ``usual_amount``.
+
+    That is the geometric mean of the product's other prices, which a few slips hardly move.
+    """
+    priced = facts.where("amount > 0 AND product_key IS NOT NULL")
+    products = priced.groupBy("product_key").agg(
+        F.sum(F.ln("amount")).alias("log_total"), (F.count("*") - 1).alias("others")
+    )
+    usual = F.exp(F.try_divide(F.col("log_total") - F.ln("amount"), "others"))
+    return (
+        lookup(priced, materialize(products, "product-prices"), ["product_key"])
+        .select("transaction_id", "product_key", "amount", usual.alias("usual_amount"))
+        .where(F.col("amount") > F.col("usual_amount") * factor)
+    )
+
+
 def clipped_means(bronze: DataFrame, deviations: float = 3.0, max_rounds: int = 10) -> DataFrame:
     """Each category's mean price before and after dropping outliers until none is left.
 

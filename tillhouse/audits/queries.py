@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import duplicates, files, prices, star, values
+from tillhouse.audits import arrivals, duplicates, files, prices, star, values
 from tillhouse.operators.intake import ingestion_watermark
-from tillhouse.sources.parquet_store import read_table
+from tillhouse.sources.parquet_store import ParquetStore, read_table
 from tillhouse.sources.warehouse import Star
 from tillhouse.tables import BRONZE, FACTS, FILE_ARCHIVE, INGESTION_LOG, INGESTION_STATE
 
@@ -15,12 +15,27 @@ def reconcile_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether landing folder, audit log and bronze agree on each file."""
     return files.reconcile(
         listing=read_table(spark, data_dir, FILE_ARCHIVE),
-        watermark=ingestion_watermark(read_table(spark, data_dir, INGESTION_STATE)),
+        watermark=ingestion_watermark(ParquetStore(spark, data_dir).read(INGESTION_STATE)),
         audit_log=read_table(spark, data_dir, INGESTION_LOG),
         bronze=read_table(spark, data_dir, BRONZE),
     )
 
 
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that repeat an older one under another name."""
+    return files.copied_files(read_table(spark, data_dir, FILE_ARCHIVE))
+
+
+def ingestion_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows ingested per day, flagged where they are far from the weekday's usual number."""
+    return arrivals.daily_volumes(read_table(spark, data_dir, BRONZE))
+
+
+def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's orders and sales reached the star late."""
+    return arrivals.late_arrivals(read_table(spark, data_dir, FACTS))
+
+
 def dq_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flaws that each ingested file brought."""
     return files.quality_by_file(read_table(spark, data_dir, BRONZE))
@@ -51,6 +66,11 @@ def clipped_category_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.clipped_means(read_table(spark, data_dir, BRONZE))
 
 
+def unit_price_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts whose unit price is many times their product's usual one."""
+    return prices.price_slips(read_table(spark, data_dir, FACTS))
+
+
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts whose total isn't units times price."""
     return prices.total_mismatches(read_table(spark, data_dir, FACTS))

@@ -125,3 +125,34 @@ STAR_INTEGRITY = " UNION ALL ".join(
         ("date", "date_id", "date_key", "date"),
     )
 )
+
+COPIED_FILES = """
+SELECT file_name, modified_at,
+    first(file_name) OVER (PARTITION BY content ORDER BY modified_at, file_name) AS copy_of
+FROM landing_files WHERE file_name LIKE '%.csv' AND content <> '' QUALIFY file_name <> copy_of"""
+
+DAILY_VOLUMES = """
+WITH days AS (
+    SELECT day, (SELECT count(*) FROM bronze_retail WHERE ingestion_time::DATE = day) AS n
+    FROM (SELECT unnest(generate_series(
+        min(ingestion_time)::DATE, max(ingestion_time)::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM bronze_retail))
+SELECT day AS ingestion_day, n AS row_count, usual_rows,
+    coalesce(n NOT BETWEEN usual_rows / 2 AND usual_rows * 2, false) AS unusual
+FROM days, LATERAL (
+    SELECT avg(earlier.n) AS usual_rows FROM days AS earlier
+    WHERE days.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56))"""
+
+LATE_ARRIVALS = """
+SELECT date_trunc('month', transaction_date)::DATE AS sales_month, count(*) AS order_count,
+    count(*) FILTER (delay > 1) AS late_orders,
+    coalesce(sum(total_amount) FILTER (delay > 1), 0) AS late_sales,
+    max(delay)::INT AS longest_delay_days
+FROM (SELECT *, processing_timestamp::DATE - transaction_date AS delay FROM silver_retail)
+WHERE transaction_date IS NOT NULL GROUP BY 1"""
+
+PRICE_SLIPS = """
+SELECT transaction_id, product_key, amount, exp(avg(ln(amount)) OVER (PARTITION BY product_key
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)) AS usual_amount
+FROM silver_retail WHERE amount > 0 AND product_key IS NOT NULL
+QUALIFY amount > 20 * usual_amount"""

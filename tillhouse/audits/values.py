@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DATE_SHAPES, read_shape
+from tillhouse.functions.dates import DATE_SHAPES, fits_shape, order_timestamp
 from tillhouse.functions.numbers import signed_price
 from tillhouse.operators.rules import RULES, first_broken_rule
 from tillhouse.tables import SOURCE_COLUMNS
@@ -44,20 +44,15 @@ def date_shapes(bronze: DataFrame) -> DataFrame:
     A date is ``ambiguous`` if it reads as two different days with day or month first. Where the
     shop's own month column disagrees with the parsed month, the two were probably swapped.
     """
-    text = F.trim("date")
-    readings = bronze.select(
-        "month",
-        (text != "").alias("is_given"),
-        *[read_shape(text, shape).cast("date").alias(shape) for shape in DATE_SHAPES],
-    )
-    winner = F.coalesce(
-        *[F.when(F.col(shape).isNotNull(), shape) for shape in DATE_SHAPES],
-        F.when(F.col("is_given"), "unreadable").otherwise("missing"),
-    )
-    day = F.coalesce(*DATE_SHAPES)
-    return readings.groupBy(winner.alias("shape")).agg(
+    text, day = F.trim("date"), F.col("day")
+    shape = F.when(day.isNull(), F.when(text != "", "unreadable").otherwise("missing"))
+    for candidate in DATE_SHAPES:
+        shape = shape.when(fits_shape(text, candidate), candidate)
+    read = bronze.withColumn("day", order_timestamp(text).cast("date")).withColumn("shape", shape)
+    swappable = "shape = 'dd/MM/yyyy' AND day(day) <= 12 AND day(day) != month(day)"
+    return read.groupBy("shape").agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.col("dd/MM/yyyy") != F.col("MM/dd/yyyy")).alias("ambiguous"),
+        F.count_if(F.expr(swappable)).alias("ambiguous"),
         F.count_if(F.month(day) != F.col("month")).alias("month_conflicts"),
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),

@@ -7,6 +7,7 @@ parser policy.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -33,34 +34,51 @@ _FIELD_PATTERNS = {
     "MMM": "|".join(_MONTHS + _SHORT_MONTHS),
     "MM": "1[0-2]|0?[1-9]",
     "dd": "3[01]|[12][0-9]|0?[1-9]",
-    "HH": "2[0-3]|[01]?[0-9]",
-    "mm": "[0-5]?[0-9]",
-    "ss": "[0-5]?[0-9]",
+    " HH:mm:ss": " (?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9]",
 }
+_FIELD = re.compile("|".join(_FIELD_PATTERNS))
 
 
-def _shape_pattern(shape: str) -> str:
-    """A Java pattern with one named group per field. Any tail but a further digit is allowed."""
-    fields = re.sub(r"\w+", lambda field: f"(?<{field[0]}>{_FIELD_PATTERNS[field[0]]})", shape)
-    return rf"(?is)\A{fields}(?![0-9]).*"
+def _pattern(shapes: Sequence[str]) -> str:
+    """A Java pattern with one group per field. Any tail but a further digit is allowed."""
+    either = _FIELD.sub(lambda field: f"({_FIELD_PATTERNS[field[0]]})", "|".join(shapes))
+    return rf"(?is)\A(?:{either})(?![0-9]).*"
 
 
-def read_shape(text: Column, shape: str) -> Column:
-    """The moment that ``text`` starts with, if it is a real one and written in ``shape``."""
-    pattern = _shape_pattern(shape)
-    if "MMM" in shape:
+def fits_shape(text: Column, *shapes: str) -> Column:
+    """Whether ``text`` starts in one of ``shapes``, even if with a day that its month lacks."""
+    return text.rlike(_pattern(shapes))
+
+
+def read_shape(text: Column, *shapes: str) -> Column:
+    """The moment that ``text`` starts with, if it is a real one, by the first of ``shapes`` to fit.
+
+    The fields are put into ISO order and cast. Either all ``shapes`` name the month or none does.
+    """
+    fields = _FIELD.findall("|".join(shapes))
+
+    def groups(field: re.Match[str]) -> str:
+        # The groups of the shapes that didn't fit are empty.
+        return "".join(f"${n}" for n, name in enumerate(fields, 1) if name == field[0])
+
+    layout = "yyyy-#-dd" if "MMM" in fields else "yyyy-MM-dd HH:mm:ss"
+    iso = F.regexp_replace(text, _pattern(shapes), _FIELD.sub(groups, layout))
+    if "MMM" in fields:
         name = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
-        month = F.find_in_set(name, F.lit(",".join(_SHORT_MONTHS))).cast("string")
-        iso = F.replace(F.regexp_replace(text, pattern, "${yyyy}-M-${dd}"), F.lit("M"), month)
-    else:
-        time = " ${HH}:${mm}:${ss}" if "HH" in shape else ""
-        iso = F.regexp_replace(text, pattern, "${yyyy}-${MM}-${dd}" + time)
-    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
+        month = F.find_in_set(name, F.lit(",".join(_SHORT_MONTHS)))
+        iso = F.replace(iso, F.lit("#"), month.cast("string"))
+    return F.when(fits_shape(text, *shapes), iso.try_cast("timestamp_ntz"))
 
 
 def order_timestamp(text: Column) -> Column:
-    """The moment in ``text`` by the first fitting shape, so 05/01/2024 is 5 January."""
-    return F.coalesce(*[read_shape(text, shape) for shape in DATE_SHAPES])
+    """The moment in ``text`` by the first fitting shape, so 05/01/2024 is 5 January.
+
+    Two patterns instead of seven keep the generated code short enough for the JVM to compile.
+    Nothing is lost by that: a day beyond its month's end fits no other shape any better.
+    """
+    in_digits = [shape for shape in DATE_SHAPES if "MMM" not in shape]
+    with_name = [shape for shape in DATE_SHAPES if "MMM" in shape]
+    return F.coalesce(read_shape(text, *in_digits), read_shape(text, *with_name))
 
 
 def day_number(moment: Column) -> Column:

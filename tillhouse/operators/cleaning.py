@@ -18,6 +18,13 @@ Cleaner = Callable[[Column], Column]
 
 UNKNOWN_CUSTOMER = "Unknown_Customer"
 
+# Labels that shops send, and what the warehouse calls them.
+RESPELLINGS = {
+    "gender": {"U": "Unknown"},
+    "income": {"Med": "Medium"},
+    "payment_method": {"GPay": "Other"},
+}
+
 
 def _if_null(stand_in: str, *also: str) -> Cleaner:
     return lambda value: F.when(value.isNull() | value.isin(list(also)), stand_in).otherwise(value)
@@ -31,28 +38,32 @@ def _if_blank(stand_in: str) -> Cleaner:
     return clean
 
 
-def _respelled(old: str, new: str) -> Cleaner:
-    return lambda value: F.when(value == old, new).otherwise(value)
+def _respelled(name: str, if_null: str | None = None) -> Cleaner:
+    def clean(value: Column) -> Column:
+        matches = [F.when(value == old, new) for old, new in RESPELLINGS[name].items()]
+        return F.coalesce(*matches, value, F.lit(if_null))
+
+    return clean
 
 
 def _within(bounds: tuple[int, int], otherwise: int | None) -> Cleaner:
     return lambda value: F.when(value.between(*bounds), value).otherwise(otherwise)
 
 
-# The stand-ins, spellings and widths that the warehouse uses, in the source columns' order.
+# The stand-ins and widths that the warehouse uses, in the source columns' order.
 CLEANERS: dict[str, Cleaner] = {
     "customer_id": _if_blank(UNKNOWN_CUSTOMER),
     "phone": lambda phone: fixed_digits(phone, 10),
     "zipcode": lambda zipcode: fixed_digits(zipcode, 6),
     "age": _within(AGE_RANGE, otherwise=None),
-    "gender": _if_null("Unknown", "U"),
-    "income": _respelled("Med", "Medium"),
+    "gender": _respelled("gender", if_null="Unknown"),
+    "income": _respelled("income"),
     "customer_segment": _if_null("Unknown"),
     "amount": usable_price,
     "product_category": _if_null("Misc", ""),
     "product_brand": _if_null("Unknown Brand"),
     "feedback": _if_null("No Feedback"),
-    "payment_method": _respelled("GPay", "Other"),
+    "payment_method": _respelled("payment_method"),
     "ratings": _within(RATING_RANGE, otherwise=0),
     "products": _if_blank("Unknown_Product"),
 }

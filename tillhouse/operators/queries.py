@@ -9,15 +9,16 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.functions.headers import header_names, header_of
 from tillhouse.operators import intake, screening
 from tillhouse.operators.cleaning import clean, parse_order_dates
+from tillhouse.operators.mending import MENDED_COLUMNS, mend
 from tillhouse.operators.metrics import outcome_summary
-from tillhouse.operators.silver import silver_from_bronze
-from tillhouse.sources.parquet_store import read_table
+from tillhouse.operators.silver import numeric_total, silver_from_bronze
+from tillhouse.sources.parquet_store import ParquetStore, read_table
 from tillhouse.tables import BRONZE, FACTS, FILE_ARCHIVE, INGESTION_STATE
 
 
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the next ingestion run takes, skips or rejects each landed file."""
-    watermark = intake.ingestion_watermark(read_table(spark, data_dir, INGESTION_STATE))
+    watermark = intake.ingestion_watermark(ParquetStore(spark, data_dir).read(INGESTION_STATE))
     return intake.decide_files(read_table(spark, data_dir, FILE_ARCHIVE), watermark)
 
 
@@ -50,6 +51,13 @@ def apply_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("transaction_id", "error_reason")
 
 
+def mend_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that only case or spaces keep out of silver, with their mended values."""
+    breakers = screening.rule_breakers(screening.screen_latest(clean_bronze(spark, data_dir)))
+    total = numeric_total(breakers).alias("total_amount")
+    return mend(breakers).select("transaction_id", "error_reason", *MENDED_COLUMNS, total)
+
+
 def silver_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid transactions, with numeric totals and imputed prices."""
     return silver_from_bronze(read_table(spark, data_dir, BRONZE), utc_now())

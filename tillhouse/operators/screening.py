@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.rules import RULES, first_broken_rule
 from tillhouse.tables import BRONZE
 from tillhouse.toolkit.columns import present
-from tillhouse.toolkit.repeats import flag_first, keep_first
+from tillhouse.toolkit.ordering import first_per_key
+from tillhouse.toolkit.repeats import flag_first, keep_first_lazily
 
 MISSING_ID = "mandatory_null"
 SUPERSEDED = "duplicate_transaction"
 REJECT_REASONS = (MISSING_ID, SUPERSEDED, *RULES)
 
+_HAS_ID = "transaction_id IS NOT NULL"
 _RECENCY = ("transaction_ts", "ingestion_time")
 _JSON_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -30,15 +32,16 @@ def version_order(cleaned: DataFrame) -> list[Column | str]:
 
 def latest_versions(cleaned: DataFrame) -> DataFrame:
     """One whole row per transaction id, valid or not. Rows without an id are left out."""
-    return keep_first(cleaned, "transaction_id", version_order(cleaned))
+    return first_per_key(cleaned.where(_HAS_ID), ["transaction_id"], version_order(cleaned))
 
 
 def screen_latest(cleaned: DataFrame) -> DataFrame:
     """The latest versions, with the first rule each breaks as ``error_reason``.
 
-    Cheaper than ``screen`` for callers that have no use for the other rows.
+    Cheaper than ``screen`` for callers that need only these rows, and only a few of their columns.
     """
-    return latest_versions(cleaned).withColumn("error_reason", first_broken_rule(cleaned.columns))
+    latest = keep_first_lazily(cleaned.where(_HAS_ID), "transaction_id", version_order(cleaned))
+    return latest.withColumn("error_reason", first_broken_rule(cleaned.columns))
 
 
 def screen(cleaned: DataFrame) -> DataFrame:
@@ -63,6 +66,10 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("error_reason IS NOT NULL")
 
 
+def rule_breakers(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("error_reason").isin(*RULES))
+
+
 def error_records(screened: DataFrame, reason: str) -> DataFrame:
     """The rows rejected for ``reason`` as an error table keeps them: id, JSON and reason."""
     others = F.expr("struct(* EXCEPT (transaction_id, error_reason))")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.functions.numbers import order_total
-from tillhouse.operators import screening
 from tillhouse.operators.cleaning import clean
+from tillhouse.operators.rules import first_broken_rule
+from tillhouse.operators.screening import latest_versions
 from tillhouse.tables import CUSTOMERS, PRODUCT_COLUMNS
 from tillhouse.toolkit.columns import present
 from tillhouse.toolkit.scratch import materialize
@@ -44,7 +45,10 @@ def numeric_total(cleaned: DataFrame) -> Column:
 
 
 def impute_amounts(rows: DataFrame) -> DataFrame:
-    """Fill a missing ``amount`` with the mean of its category, or else the mean of all rows."""
+    """Fill a missing ``amount`` with the mean of its category, or else the mean of all rows.
+
+    The rows are read twice, so pass a table rather than a long plan.
+    """
     if "amount" not in rows.columns:
         return rows
     category = F.col("product_category") if "product_category" in rows.columns else F.lit("")
@@ -65,7 +69,7 @@ def impute_amounts(rows: DataFrame) -> DataFrame:
 
 
 def to_silver(accepted: DataFrame, processed_at: datetime) -> DataFrame:
-    """Accepted rows as silver rows. They are read twice, so pass a table rather than a long plan.
+    """Accepted rows with silver's columns, ready for ``impute_amounts``.
 
     Totals are settled before prices are imputed: an estimate never turns into revenue.
     """
@@ -76,11 +80,11 @@ def to_silver(accepted: DataFrame, processed_at: datetime) -> DataFrame:
             "processing_timestamp": timestamp_literal(processed_at),
         }
     )
-    return impute_amounts(rows).select(present(rows, SILVER_COLUMNS))
+    return rows.select(present(rows, SILVER_COLUMNS))
 
 
 def silver_from_bronze(bronze: DataFrame, processed_at: datetime) -> DataFrame:
     """Clean, de-duplicate and validate bronze rows, keeping no record of those that drop out."""
-    valid = screening.accepted(screening.screen_latest(clean(bronze)))
-    needed = valid.select("transaction_ts", *present(valid, SILVER_COLUMNS))
-    return to_silver(materialize(needed, "accepted"), processed_at)
+    latest = latest_versions(clean(bronze))
+    valid = latest.where(first_broken_rule(latest.columns).isNull())
+    return impute_amounts(materialize(to_silver(valid, processed_at), "accepted"))

@@ -141,3 +141,20 @@ SELECT outcome, count(found) AS row_count, coalesce(sum(total), 0) AS total_amou
 FROM unnest(['inserted', 'already_stored', 'mandatory_null', 'duplicate_transaction']
     || {list(RULE_TESTS)}) AS names(outcome)
 LEFT JOIN outcomes ON found = outcome GROUP BY outcome"""
+
+MENDED_ROWS = f"""
+SELECT transaction_id, error_reason, email, gender, income, payment_method,
+    {ORDER_TOTAL} AS total_amount
+FROM (
+    SELECT * REPLACE (
+        trim(email, ' ') AS email,
+        CASE lower(trim(gender, ' ')) WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female'
+            WHEN 'unknown' THEN 'Unknown' WHEN 'u' THEN 'Unknown' ELSE gender END AS gender,
+        CASE lower(trim(income, ' ')) WHEN 'low' THEN 'Low' WHEN 'medium' THEN 'Medium'
+            WHEN 'med' THEN 'Medium' WHEN 'high' THEN 'High' ELSE income END AS income,
+        CASE lower(trim(payment_method, ' ')) WHEN 'credit card' THEN 'Credit Card'
+            WHEN 'debit card' THEN 'Debit Card' WHEN 'cash' THEN 'Cash' WHEN 'paypal' THEN 'PayPal'
+            WHEN 'other' THEN 'Other' WHEN 'gpay' THEN 'Other'
+            ELSE payment_method END AS payment_method)
+    FROM ({SCREENED_ROWS}) WHERE error_reason IS NOT NULL AND {IS_LATEST})
+WHERE {FIRST_BROKEN_RULE} IS NULL"""

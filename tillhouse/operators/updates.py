@@ -1,4 +1,4 @@
-"""What later bronze rows say about stored facts and customers, which the insert-only load ignores."""
+"""Changes to stored facts and customers, which the insert-only load never makes."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.toolkit.ordering import first_per_key
+from tillhouse.toolkit.skew import lookup
 
 REFRESHED_ATTRIBUTES = ("address", "city", "state", "country", "customer_segment")
 TRACKED_ATTRIBUTES = ("address", "city", "customer_segment")
 
+_DIFFERS = "NOT (old <=> new)"
+
 
 def _changes(
     stored: DataFrame, latest: DataFrame, on: str, key: str, columns: Sequence[str]
@@ -19,7 +22,7 @@ def _changes(
     """``key`` with the ``old`` and ``new`` values of ``columns``, where ``latest`` differs."""
     old = stored.withColumn("old", F.struct(*columns))
     new = latest.select(on, F.struct(*columns).alias("new"))
-    return old.join(new, on).where("NOT (old <=> new)").select(key, "old", "new")
+    return old.join(new, on).where(_DIFFERS).select(key, "old", "new")
 
 
 def status_changes(facts: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -39,6 +42,13 @@ def customer_changes(customers: DataFrame, bronze: DataFrame) -> DataFrame:
     return _changes(customers, latest, "customer_id", "customer_key", REFRESHED_ATTRIBUTES)
 
 
+def date_key_changes(facts: DataFrame, day_keys: DataFrame) -> DataFrame:
+    """The facts whose ``date_id`` isn't the one that ``day_keys`` has for their ``date``."""
+    old = facts.selectExpr("transaction_id", "transaction_date AS date", "struct(date_id) AS old")
+    new = day_keys.selectExpr("date", "struct(date_id) AS new")
+    return lookup(old, new, ["date"]).where(_DIFFERS).drop("date")
+
+
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``stored`` with the ``new`` values of ``changes``. Other rows and columns stay."""
     updated = {

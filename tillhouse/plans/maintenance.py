@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators import updates
+from tillhouse.operators.dimensions import DATE
+from tillhouse.plans.star_load import grow_dimension
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import BRONZE, CUSTOMER_HISTORY, CUSTOMERS, DAILY_SALES, FACTS, Table
 from tillhouse.toolkit.scratch import materialize
@@ -24,6 +26,19 @@ def refresh_customers(tables: TableStore) -> DataFrame:
     return _rewrite(tables, CUSTOMERS, changes, "customer_key")
 
 
+def repair_date_keys(tables: TableStore) -> DataFrame:
+    """Give every dated fact its day's calendar key. Returns the changes made.
+
+    Sales reports lose a fact whose day the calendar lacks, so the calendar is extended first. Of a
+    day that is stored twice, only the smaller key stays in use.
+    """
+    dated = tables.read(FACTS).where("transaction_date IS NOT NULL")
+    if not dated.isEmpty():
+        grow_dimension(DATE, dated, tables)
+    changes = updates.date_key_changes(dated, DATE.keys(tables.read(DATE.table)))
+    return _rewrite(tables, FACTS, changes, "transaction_id")
+
+
 def _rewrite(tables: TableStore, table: Table, changes: DataFrame, key: str) -> DataFrame:
     """Changes are found on narrow rows and stored; if they are few, the table isn't shuffled."""
     changes = materialize(changes, "changes")
@@ -45,25 +60,18 @@ def refresh_daily_sales(facts: DataFrame, tables: TableStore) -> None:
     """
     summary = tables.read(DAILY_SALES)
     read_until = summary.agg(F.max("loaded_through")).first()[0]
-    fresh = facts.where("transaction_date IS NOT NULL")
     if read_until is not None:
-        fresh = fresh.where(F.col("processing_timestamp") > timestamp_literal(read_until))
-        if fresh.isEmpty():
-            return
-    additions = fresh.selectExpr(
-        "transaction_date",
-        "1 AS order_count",
-        "1 AS new_orders",
-        "total_amount AS total_sales",
-        "processing_timestamp AS loaded_through",
+        facts = facts.where(F.col("processing_timestamp") > timestamp_literal(read_until))
+    newest = facts.agg(F.max("processing_timestamp")).first()[0]
+    if newest is None:
+        return
+    additions = facts.where("transaction_date IS NOT NULL").selectExpr(
+        "transaction_date", "1 AS order_count", "1 AS new_orders", "total_amount AS total_sales"
     )
     merged = (
-        summary.withColumn("new_orders", F.lit(0))
+        summary.selectExpr("transaction_date", "order_count", "0 AS new_orders", "total_sales")
         .unionByName(additions)
         .groupBy("transaction_date")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("order_count", "new_orders", "total_sales")],
-            F.max("loaded_through").alias("loaded_through"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in ("order_count", "new_orders", "total_sales")])
     )
-    tables.replace(DAILY_SALES, merged)
+    tables.replace(DAILY_SALES, merged.withColumn("loaded_through", timestamp_literal(newest)))

@@ -12,6 +12,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.operators import dimensions, screening
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.metrics import quality_metrics
+from tillhouse.operators.silver import to_silver
 from tillhouse.operators.updates import REFRESHED_ATTRIBUTES
 from tillhouse.plans import maintenance, publishing, star_load
 from tillhouse.sources.parquet_store import read_table
@@ -21,6 +22,7 @@ from tillhouse.tables import (
     CUSTOMER_HISTORY,
     CUSTOMERS,
     DAILY_SALES,
+    DATES,
     FACTS,
     QUALITY_REPORT,
     QUARANTINED_ROWS,
@@ -73,8 +75,7 @@ def _grown(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension)
     """No dimension depends on amounts, so the accepted rows are used without imputing any."""
     tables = Warehouse.trial(spark, data_dir, BRONZE, dimension.table).tables
     accepted = screening.accepted(screening.screen_latest(clean(tables.read(BRONZE))))
-    silver = accepted.withColumnRenamed("transaction_ts", "transaction_date")
-    star_load.grow_dimension(dimension, silver, tables)
+    star_load.grow_dimension(dimension, to_silver(accepted, utc_now()), tables)
     return tables.read(dimension.table)
 
 
@@ -126,6 +127,12 @@ def refresh_customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def repair_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated facts that get their day's one calendar key, with the key they had."""
+    changes = maintenance.repair_date_keys(Warehouse.trial(spark, data_dir, FACTS, DATES).tables)
+    return changes.selectExpr("transaction_id", "old.date_id AS previous_date_id", "new.date_id")
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table of customers' addresses and segments."""
     tables = Warehouse.trial(spark, data_dir, BRONZE).tables

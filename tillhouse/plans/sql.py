@@ -167,3 +167,10 @@ REPORT_SIZES = " UNION ALL ".join(
     f"SELECT '{name}' AS report, count(*) AS row_count FROM ({report})"
     for name, report in BY_REPORT_NAME.items()
 )
+
+REPAIRED_DATE_KEYS = f"""
+WITH silver AS (FROM silver_retail)
+SELECT transaction_id, fact.date_id AS previous_date_id, date_key AS date_id
+FROM silver AS fact JOIN (SELECT date, min(date_key) AS date_key FROM ({_DATES}) GROUP BY date)
+    ON date = transaction_date
+WHERE fact.date_id IS DISTINCT FROM date_key"""

@@ -18,8 +18,9 @@ from tillhouse.operators import screening
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.dimensions import DIMENSIONS, Dimension
 from tillhouse.operators.facts import new_facts
+from tillhouse.operators.mending import mend
 from tillhouse.operators.metrics import quality_metrics
-from tillhouse.operators.silver import to_silver
+from tillhouse.operators.silver import impute_amounts, to_silver
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Star, Warehouse
 from tillhouse.tables import (
@@ -33,7 +34,7 @@ from tillhouse.tables import (
 )
 from tillhouse.toolkit.columns import conform
 from tillhouse.toolkit.parallel import run_together
-from tillhouse.toolkit.scratch import checkpoint, materialize, scratch_scope
+from tillhouse.toolkit.scratch import materialize, scratch_scope
 from tillhouse.toolkit.skew import surplus_rows
 
 log = logging.getLogger(__name__)
@@ -68,20 +69,32 @@ def load_batch(
         return
     started = utc_now()
     screened = screen_once(bronze)
+    silver = to_silver(screened.where("is_accepted"), started)
+    rejects = screened.where("NOT is_accepted").drop("is_accepted")
+    steps = [
+        partial(impute_amounts, silver),
+        partial(quality_metrics, screened),
+        *[partial(grow_dimension, d, silver, tables) for d in DIMENSIONS if d.can_load(silver)],
+        partial(write_error_tables, rejects, tables, batch, cumulative),
+        partial(_file, warehouse.quarantine, QUARANTINED_ROWS, rejects, batch, cumulative),
+    ]
+    priced, metrics, *_ = run_together(tables.spark, steps)
+    tables.append(FACTS, new_facts(priced, Star(tables.read)), batch)
+    save_quality_report(metrics, warehouse, started, batch)
 
-    def grow_star() -> None:
-        silver = to_silver(screened.where("is_accepted"), started)
-        dimensions = [dimension for dimension in DIMENSIONS if dimension.can_load(silver)]
-        run_together(tables.spark, [partial(grow_dimension, d, silver, tables) for d in dimensions])
-        tables.append(FACTS, new_facts(silver, Star(tables.read)), batch)
 
-    def file_rejects() -> None:
-        rejects = screened.where("NOT is_accepted").drop("is_accepted")
-        write_error_tables(rejects, tables, batch, cumulative)
-        _file(warehouse.quarantine, QUARANTINED_ROWS, rejects, batch, cumulative)
+@scratch_scope()
+def readmit_rejects(warehouse: Warehouse) -> None:
+    """Load the quarantined transactions that only case or spaces kept out of the star.
 
-    run_together(tables.spark, [grow_star, file_rejects])
-    save_quality_report(quality_metrics(screened), warehouse, started, batch)
+    The quarantine stays as it is, as the record of what was sent. Running again adds nothing.
+    """
+    tables = warehouse.tables
+    quarantined = warehouse.quarantine.read(QUARANTINED_ROWS)
+    latest = screening.latest_versions(screening.rule_breakers(quarantined))
+    silver = materialize(to_silver(mend(latest), utc_now()), "mended")
+    run_together(tables.spark, [partial(grow_dimension, d, silver, tables) for d in DIMENSIONS])
+    tables.append(FACTS, new_facts(impute_amounts(silver), Star(tables.read)))
 
 
 def screen_once(bronze: DataFrame) -> DataFrame:
@@ -119,6 +132,5 @@ def save_quality_report(
     metrics: DataFrame, warehouse: Warehouse, run_time: datetime, batch: str | None = None
 ) -> None:
     """Save the ten metrics as a CSV report and then in their table, which completes a batch."""
-    metrics = checkpoint(metrics)
     metrics.write.csv(f"{warehouse.report_dir}/dq_{run_time:%Y%m%d_%H%M%S_%f}.csv", header=True)
     warehouse.tables.append(QUALITY_REPORT, metrics, batch)

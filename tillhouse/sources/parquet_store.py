@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -12,23 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import Table
 from tillhouse.toolkit.folder import Folder, literal_path
+from tillhouse.toolkit.scratch import scratch_folder
 
 _PREFIX = "write="
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a folder of plain Parquet tables keeps ``table``."""
-    return f"{data_dir}/{table.name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``table`` from a folder of plain Parquet tables."""
-    return _read_plain(spark, table_path(data_dir, table), table)
-
-
-def _read_plain(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    reader = spark.read if table.columns_vary else spark.read.schema(table.ddl)
-    return reader.parquet(literal_path(path))
+    """Read a table that the folder of Parquet tables must have."""
+    rows = ParquetStore(spark, data_dir).find(table)
+    if rows is None:
+        raise FileNotFoundError(f"There is no table {table.name} in {data_dir}")
+    return rows
 
 
 class _Write(NamedTuple):
@@ -52,48 +46,74 @@ class _Write(NamedTuple):
 class ParquetStore(TableStore):
     """Each write is a new folder under ``<root>/<table>`` and counts once Spark marks it a success.
 
-    Nothing is renamed, overwritten or deleted, so a DataFrame keeps showing the table as it was
-    when read. ``adopted`` maps table names to Parquet data that exists elsewhere: such a table
-    starts with those rows, which are neither copied nor changed.
+    Plain Parquet data at ``<root>/<table>.parquet`` gives a table the rows it starts with. Nothing
+    is renamed, overwritten or deleted, so a DataFrame keeps showing the table as it was when read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, adopted: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
-        self.root = root.rstrip("/")
-        self._adopted = dict(adopted or {})
+        self._root = Folder(spark, root)
 
-    def folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
+    def folder(self, table: Table) -> Folder:
+        return Folder(self.spark, f"{self._root.path}/{table.name}")
+
+    def appended_files(self, table: Table) -> str:
+        """A glob for the rows that the table starts with and those of all appends, also future."""
+        return f"{literal_path(self.folder(table).path)}{{.parquet,/{_PREFIX}*-append-*}}"
 
     def has_batch(self, table: Table, batch: str) -> bool:
         return any(write.batch == batch for write in self._writes(table))
 
+    def find(self, table: Table) -> DataFrame | None:
+        writes = self._writes(table)
+        replacements = [index for index, write in enumerate(writes) if write.kind == "replace"]
+        if replacements:
+            return self._rows_of(table, writes[replacements[-1] :])
+        start = self._starting_rows(table)
+        if not writes:
+            return start
+        written = self._rows_of(table, writes)
+        return written if start is None else written.unionByName(start, allowMissingColumns=True)
+
     def _writes(self, table: Table) -> list[_Write]:
-        finished = Folder(self.spark, self.folder(table)).subfolders_holding("_SUCCESS")
+        finished = self.folder(table).subfolders_holding("_SUCCESS")
         return [_Write.parse(name) for name in finished if name.startswith(_PREFIX)]
 
-    def _read(self, table: Table) -> DataFrame | None:
-        adopted = self._adopted.get(table.name)
-        paths: list[str] = []
-        for write in self._writes(table):
-            if write.kind == "replace":
-                adopted, paths = None, []
-            paths.append(literal_path(f"{self.folder(table)}/{write.folder_name}"))
+    def _starting_rows(self, table: Table) -> DataFrame | None:
+        name = f"{table.name}.parquet"
+        if not self._root.holds(name):
+            return None
+        reader = self.spark.read if table.columns_vary else self.spark.read.schema(table.ddl)
+        return reader.parquet(literal_path(f"{self._root.path}/{name}"))
 
-        start = _read_plain(self.spark, adopted, table) if adopted else None
-        if not paths:
-            return start
-        written = (
+    def _rows_of(self, table: Table, writes: list[_Write]) -> DataFrame:
+        base = self.folder(table).path
+        return (
             self.spark.read.schema(table.ddl)
-            .option("basePath", self.folder(table))
-            .parquet(*paths)
+            .option("basePath", base)
+            .parquet(*[literal_path(f"{base}/{write.folder_name}") for write in writes])
             .selectExpr(*[f"`{name}`" for name in table.columns])
         )
-        return written if start is None else written.unionByName(start, allowMissingColumns=True)
 
     def _write(self, table: Table, rows: DataFrame, batch: str, replace: bool) -> None:
         number = max((write.number for write in self._writes(table)), default=0) + 1
         write = _Write(number, "replace" if replace else "append", uuid4().hex[:8], batch)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.folder(table)}/{write.folder_name}", partitionBy=list(table.folders_by) or None
+            f"{self.folder(table).path}/{write.folder_name}",
+            partitionBy=list(table.folders_by) or None,
         )
+
+
+class TrialStore(ParquetStore):
+    """A store in scratch space that starts with some ``tables`` of ``source``, without a copy.
+
+    Jobs run in full against it and leave ``source`` as it is.
+    """
+
+    def __init__(self, source: TableStore, tables: Collection[Table]):
+        super().__init__(source.spark, scratch_folder(source.spark, "tables").path)
+        self._source = source
+        self._tables = tables
+
+    def _starting_rows(self, table: Table) -> DataFrame | None:
+        return self._source.find(table) if table in self._tables else None

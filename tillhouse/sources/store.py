@@ -26,11 +26,11 @@ class TableStore(ABC):
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
-        rows = self._read(table)
+        rows = self.find(table)
         return conform(self.spark.range(0).limit(0), table.columns) if rows is None else rows
 
     def exists(self, table: Table) -> bool:
-        return self._read(table) is not None
+        return self.find(table) is not None
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows``, creating the table if needed."""
@@ -52,7 +52,7 @@ class TableStore(ABC):
         """Whether a write of that name was completed."""
 
     @abstractmethod
-    def _read(self, table: Table) -> DataFrame | None:
+    def find(self, table: Table) -> DataFrame | None:
         """The table's rows, or None if it doesn't exist."""
 
     @abstractmethod

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.parquet_store import ParquetStore, read_table, table_path
+from tillhouse.sources.parquet_store import ParquetStore, TrialStore, read_table
 from tillhouse.sources.store import TableStore
 from tillhouse.tables import (
     CUSTOMERS,
@@ -47,13 +47,9 @@ class Warehouse:
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-        """A warehouse in scratch space that starts with ``tables`` as ``data_dir`` holds them.
-
-        Jobs run in full against it and leave ``data_dir`` as it is.
-        """
-        root = scratch_folder(spark, "warehouse").path
-        adopted = {table.name: table_path(data_dir, table) for table in tables}
-        return cls.at(spark, root, ParquetStore(spark, f"{root}/tables", adopted))
+        """A warehouse in scratch space that starts with ``tables`` as ``data_dir`` holds them."""
+        store = TrialStore(ParquetStore(spark, data_dir), tables)
+        return cls.at(spark, scratch_folder(spark, "warehouse").path, store)
 
 
 class Star:

@@ -7,40 +7,67 @@ A micro-batch appends only the keys it touched, so its cost follows the batch an
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.audits.values import raw_flaws
+from tillhouse.functions.segments import loyalty_by_orders
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.screening import latest_versions, version_order
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import runner
-from tillhouse.tables import CLEAN_COLUMNS, Table
+from tillhouse.tables import (
+    BRONZE,
+    CATEGORY_SALES,
+    CUSTOMER_LOYALTY,
+    DAILY_QUALITY,
+    FACTS,
+    LATEST_TRANSACTIONS,
+    PRODUCTS,
+    Table,
+)
 from tillhouse.toolkit.ordering import first_per_key
+from tillhouse.toolkit.skew import lookup
+
+# A day is flagged when more than one row in this many is flawed.
+ALERT_ONE_IN = 10
 
 
 class LiveTable(ABC):
+    """A ``table`` that follows the rows appended to its ``source``."""
+
+    source: Table
     table: Table
 
-    @abstractmethod
     def start(
         self, stream: DataFrame, tables: TableStore, checkpoint_dir: str, every: str | None = None
     ) -> StreamingQuery:
         """Keep the table current with the rows of ``stream``."""
 
-    @abstractmethod
-    def read(self, tables: TableStore) -> DataFrame:
-        """The current row of every key."""
+        def save(rows: DataFrame, batch: str) -> None:
+            self._save(rows, tables, batch)
+
+        return runner.start(self._follow(stream), save, checkpoint_dir, every)
 
     def compact(self, tables: TableStore) -> None:
         """Store one row per key, which makes reading cheaper. The stream must not be running."""
         tables.replace(self.table, self.read(tables))
 
+    @abstractmethod
+    def read(self, tables: TableStore) -> DataFrame:
+        """The current row of every key."""
+
+    def _follow(self, stream: DataFrame) -> DataFrame:
+        """The stream whose micro-batches are saved."""
+        return stream
+
+    @abstractmethod
+    def _save(self, rows: DataFrame, tables: TableStore, batch: str) -> None:
+        """Append what one micro-batch changes. After a failure, a batch may come again."""
+
 
-@dataclass(frozen=True)
 class RunningTotals(LiveTable):
     """A streaming aggregate. Spark's state store holds the totals and emits those that change.
 
@@ -48,22 +75,73 @@ class RunningTotals(LiveTable):
     that is written twice does no harm.
     """
 
-    table: Table
-    keys: Sequence[str]
+    key: str
     counter: str
-    aggregate: Callable[[DataFrame], DataFrame]
 
-    def start(
-        self, stream: DataFrame, tables: TableStore, checkpoint_dir: str, every: str | None = None
-    ) -> StreamingQuery:
-        def save(changed: DataFrame, batch: str) -> None:
-            # A replay isn't skipped: Spark saves the batch's state only while its rows are read.
-            tables.append(self.table, changed)
+    def read(self, tables: TableStore) -> DataFrame:
+        return first_per_key(tables.read(self.table), [self.key], [F.desc(self.counter)])
+
+    def _save(self, rows: DataFrame, tables: TableStore, batch: str) -> None:
+        # A replay isn't skipped: Spark saves the batch's state only while its rows are read.
+        tables.append(self.table, rows)
+
+
+class DailyQuality(RunningTotals):
+    """Flaws in raw bronze rows per ingestion day. The state is one row per day."""
 
-        return runner.start(self.aggregate(stream), save, checkpoint_dir, every)
+    source, table = BRONZE, DAILY_QUALITY
+    key, counter = "ingestion_day", "row_count"
+
+    def _follow(self, stream: DataFrame) -> DataFrame:
+        flaws = raw_flaws()
+        counts = stream.groupBy(F.to_date("ingestion_time").alias("ingestion_day")).agg(
+            F.count("*").alias("row_count"),
+            *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
+            F.count_if(F.greatest(*flaws.values())).alias("flawed_rows"),
+        )
+        return counts.withColumn("alert", F.col("flawed_rows") * ALERT_ONE_IN > F.col("row_count"))
+
+
+class CustomerLoyalty(RunningTotals):
+    """Each customer's orders, spend and segment.
+
+    The state is one small row per customer, so a large customer base needs the RocksDB state store.
+    """
+
+    source, table = FACTS, CUSTOMER_LOYALTY
+    key, counter = "customer_key", "total_orders"
+
+    def _follow(self, stream: DataFrame) -> DataFrame:
+        orders, spend = F.count("*"), F.sum("amount")
+        return stream.groupBy("customer_key").agg(
+            orders.alias("total_orders"),
+            spend.alias("total_spend"),
+            F.max("transaction_date").alias("last_purchase"),
+            loyalty_by_orders(orders, spend).alias("loyalty_segment"),
+        )
+
+
+class CategorySales(LiveTable):
+    """Orders and sales per day and product category, kept as the sum of each batch's own totals.
+
+    Products are read anew for every batch, so facts also find members added since the start.
+    """
+
+    source, table = FACTS, CATEGORY_SALES
+    keys = ("transaction_date", "product_category")
 
     def read(self, tables: TableStore) -> DataFrame:
-        return first_per_key(tables.read(self.table), self.keys, [F.desc(self.counter)])
+        totals = [F.sum(name).alias(name) for name in ("order_count", "total_sales")]
+        return tables.read(self.table).groupBy(*self.keys).agg(*totals)
+
+    def _save(self, rows: DataFrame, tables: TableStore, batch: str) -> None:
+        categories = tables.read(PRODUCTS).select("product_key", "product_category")
+        totals = (
+            lookup(rows.where("transaction_date IS NOT NULL"), categories, ["product_key"])
+            .groupBy(*self.keys)
+            .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("total_sales"))
+        )
+        tables.append(self.table, totals, batch)
 
 
 class LatestVersions(LiveTable):
@@ -72,24 +150,18 @@ class LatestVersions(LiveTable):
     That is as large as the data, so the table is its own state and no state store repeats it.
     """
 
-    table = Table("latest_transactions", {**CLEAN_COLUMNS, "rows_seen": "bigint"})
-
-    def start(
-        self, stream: DataFrame, tables: TableStore, checkpoint_dir: str, every: str | None = None
-    ) -> StreamingQuery:
-        def save(bronze: DataFrame, batch: str) -> None:
-            seen = bronze.groupBy("transaction_id").agg(F.count("*").alias("rows_seen"))
-            best = latest_versions(clean(bronze)).join(seen, "transaction_id")
-            tables.append(self.table, best, batch)
-
-        return runner.start(stream, save, checkpoint_dir, every)
+    source, table = BRONZE, LATEST_TRANSACTIONS
 
     def read(self, tables: TableStore) -> DataFrame:
         """A transaction has one row per batch at most, so its window stays small."""
         rows = tables.read(self.table)
         transaction = Window.partitionBy("transaction_id")
         folded = {
-            "rows_seen": F.sum("rows_seen").over(transaction),
             "rank": F.row_number().over(transaction.orderBy(*version_order(rows))),
+            "rows_seen": F.sum("rows_seen").over(transaction),
         }
         return rows.withColumns(folded).where("rank = 1").drop("rank")
+
+    def _save(self, rows: DataFrame, tables: TableStore, batch: str) -> None:
+        seen = rows.groupBy("transaction_id").agg(F.count("*").alias("rows_seen"))
+        tables.append(self.table, latest_versions(clean(rows)).join(seen, "transaction_id"), batch)

@@ -43,11 +43,9 @@ def start_ingestion(
     )
 
     def ingest(files: DataFrame, batch: str) -> None:
-        settled = (
-            warehouse.tables.read(INGESTION_LOG)
-            .where(F.col("message").isin(intake.LOADED, intake.MISNAMED))
-            .selectExpr("source_file AS file_name")
-        )
+        verdict = F.when(intake.is_well_named(), intake.LOADED).otherwise(intake.MISNAMED)
+        logged = warehouse.tables.read(INGESTION_LOG).withColumnRenamed("source_file", "file_name")
+        settled = logged.where(F.col("message") == verdict)
         ingest_files(landing, files.join(settled, "file_name", "left_anti"), warehouse, batch)
 
     return runner.start(arrivals, ingest, checkpoint_dir, every)

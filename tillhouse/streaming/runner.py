@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillhouse.sources.parquet_store import ParquetStore
 from tillhouse.tables import Table
-from tillhouse.toolkit.folder import literal_path
 
 # By default Spark passes over files a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -21,11 +21,15 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere under ``folder``, which must only grow."""
+    """The rows that a table in a folder of Parquet tables starts with, and all that are appended.
+
+    A stream goes by files. If a writer dies in the moment in which Spark moves its files into
+    place, the stream takes those files, although batch readers never will.
+    """
     reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    return reader.schema(table.ddl).parquet(literal_path(folder))
+    return reader.schema(table.ddl).parquet(ParquetStore(spark, data_dir).appended_files(table))
 
 
 def start(

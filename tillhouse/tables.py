@@ -211,3 +211,42 @@ DAILY_SALES = Table(
         "loaded_through": "timestamp_ntz",
     },
 )
+
+# Tables that streams keep current
+
+LATEST_TRANSACTIONS = Table("latest_transactions", {**CLEAN_COLUMNS, "rows_seen": "bigint"})
+
+DAILY_QUALITY = Table(
+    "daily_quality",
+    {
+        "ingestion_day": "date",
+        "row_count": "bigint",
+        "null_ids": "bigint",
+        "null_customers": "bigint",
+        "bad_ratings": "bigint",
+        "bad_ages": "bigint",
+        "flawed_rows": "bigint",
+        "alert": "boolean",
+    },
+)
+
+CATEGORY_SALES = Table(
+    "category_sales",
+    {
+        "transaction_date": "date",
+        "product_category": "string",
+        "order_count": "bigint",
+        "total_sales": "double",
+    },
+)
+
+CUSTOMER_LOYALTY = Table(
+    "customer_loyalty",
+    {
+        "customer_key": "bigint",
+        "total_orders": "bigint",
+        "total_spend": "double",
+        "last_purchase": "date",
+        "loyalty_segment": "string",
+    },
+)

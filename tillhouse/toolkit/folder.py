@@ -18,8 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop = getattr(self._jvm, "org.apache.hadoop.fs")
+        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
         self._settings = spark._jsc.hadoopConfiguration()
         self.location: JavaObject = self._hadoop.Path(self.path)
         self.filesystem: JavaObject = self.location.getFileSystem(self._settings)
@@ -28,6 +27,12 @@ class Folder:
         # The leading "./" keeps a colon in the name from being taken for a URI scheme.
         return self._hadoop.Path(self.location, f"./{name}")
 
+    def make(self) -> None:
+        self.filesystem.mkdirs(self.location)
+
+    def holds(self, name: str) -> bool:
+        return self.filesystem.exists(self.entry(name))
+
     def files(self) -> dict[str, int]:
         """The modification time, in epoch milliseconds, of each file, also empty or hidden."""
         entries = self.filesystem.listStatus(self.location)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_STEPS = 8
+MAX_CONCURRENT_STEPS = 10
 
 
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -1,28 +1,15 @@
-"""Choose among rows that share a key, where most keys occur only once.
-
-The keys are counted on their own first. If the repeated ones are within the broadcast limit, only
-their rows are shuffled and sorted; the others pass straight through, and Spark reads no more of
-their columns than the caller uses. Beyond that limit all rows are shuffled, once.
-"""
+"""Choose among rows that share a key, where most keys occur only once."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.toolkit.columns import union_all
 from tillhouse.toolkit.ordering import Order, first_per_key, is_first
 from tillhouse.toolkit.scratch import materialize
 from tillhouse.toolkit.skew import fits_broadcast, hot_key_test
 
 
-def keep_first(rows: DataFrame, key: str, order: Order) -> DataFrame:
-    """The first row of each non-null ``key``."""
-    keyed = rows.where(F.col(key).isNotNull())
-    alone, contested = _split(keyed, key, _repeated(keyed, key))
-    return alone.unionByName(first_per_key(contested, [key], order))
-
-
 def flag_first(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
     """Keep all rows, and add a column that is true on the first row of each non-null ``key``.
 
@@ -31,29 +18,29 @@ def flag_first(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
     """
     has_key = F.col(key).isNotNull()
 
-    def ranked(part: DataFrame, piece: Column) -> DataFrame:
-        pieces = part.withColumn("_piece", piece)
+    def ranked(part: DataFrame, in_pieces: Column) -> DataFrame:
+        pieces = part.withColumn("_piece", F.when(in_pieces, F.spark_partition_id()))
         return pieces.withColumn(name, is_first([key, "_piece"], order) & has_key).drop("_piece")
 
-    repeated = _repeated(rows.where(has_key), key)
-    alone, contested = _split(rows, key, repeated)
-    settled = [alone.withColumn(name, has_key)]
-    is_hot = hot_key_test(repeated, [key], weight="count")
-    if is_hot is not None:
-        heats = materialize(ranked(contested.where(is_hot), F.spark_partition_id()), "hot-keys")
-        settled.append(heats.where(~F.col(name)))
-        contested = contested.where(~is_hot).unionByName(heats.where(name).drop(name))
-    return union_all([*settled, ranked(contested, F.when(~has_key, F.spark_partition_id()))])
+    is_hot = hot_key_test(rows.where(has_key), [key])
+    if is_hot is None:
+        return ranked(rows, in_pieces=~has_key)
+    heats = materialize(ranked(rows.where(is_hot), in_pieces=F.lit(True)), "hot-keys")
+    finalists = rows.where(~is_hot).unionByName(heats.where(name).drop(name))
+    return ranked(finalists, in_pieces=~has_key).unionByName(heats.where(~F.col(name)))
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    return materialize(rows.groupBy(key).count().where("count > 1"), "repeated-keys")
+def keep_first_lazily(rows: DataFrame, key: str, order: Order) -> DataFrame:
+    """The first row of each ``key``, for callers that use far fewer columns than ``order`` does.
 
-
-def _split(rows: DataFrame, key: str, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows that are known to have no rival, and all the others."""
+    If the repeated keys are within the broadcast limit, only their rows are shuffled and sorted.
+    Of the others, Spark then reads and computes just the columns that the caller uses.
+    """
+    counts = rows.groupBy(F.col(key).alias("_repeated")).count()
+    repeated = materialize(counts.where("count > 1").drop("count"), "repeated-keys")
     if not fits_broadcast(repeated):
-        return rows.limit(0), rows
-    keys = F.broadcast(repeated.select(F.col(key).alias("_repeated")))
-    is_listed = F.col(key) == F.col("_repeated")
-    return rows.join(keys, is_listed, "left_anti"), rows.join(keys, is_listed, "left_semi")
+        return first_per_key(rows, [key], order)
+    is_repeated = F.col(key).eqNullSafe(F.col("_repeated"))
+    alone = rows.join(F.broadcast(repeated), is_repeated, "left_anti")
+    contested = rows.join(F.broadcast(repeated), is_repeated, "left_semi")
+    return alone.unionByName(first_per_key(contested, [key], order))

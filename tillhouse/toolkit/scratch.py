@@ -32,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, empty folder. It lasts until its ``scratch_scope`` ends, or else the application."""
     folder = Folder(spark, f"{shared_root(spark).rstrip('/')}/{label}-{uuid4().hex}")
-    folder.filesystem.mkdirs(folder.location)
+    folder.make()
     scope = _made_in_scope.get()
     if scope is None:
         folder.filesystem.deleteOnExit(folder.location)

@@ -19,21 +19,17 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition, never null, that holds for the hot ``keys`` of ``rows``; None if there are none.
 
-    It costs one count over the key columns, or a sum of ``weight`` where rows are counts already.
-    Keys are told apart by hash, so the condition may hold for a few others too.
+    It costs one count over the key columns. Keys are told apart by hash, so the condition may hold
+    for a few others too.
     """
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    hottest = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("size"))
-        .where(F.col("size") > HOT_KEY_ROWS)
-        .orderBy(F.desc("size"))
-        .take(MAX_HOT_KEYS)
-    )
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+    hashes = [row.key_hash for row in hottest.take(MAX_HOT_KEYS)]
+    return key_hash.isin(hashes) if hashes else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
