@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.parquet_store import table_path
 from tillhouse.tables import BRONZE, FILE_ARCHIVE, INGESTION_LOG, INGESTION_STATE, STAR_TABLES
 
 STORED_TABLES = (BRONZE, FILE_ARCHIVE, INGESTION_LOG, INGESTION_STATE, *STAR_TABLES)
@@ -30,13 +30,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in ``data_dir``."""
     connection = duckdb.connect(config={"threads": 2})
     for table in STORED_TABLES:
-        path = table_path(data_dir, table)
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.read_parquet(files).create_view(table.name)
+        path = f"{data_dir}/{table.name}.parquet"
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        connection.read_parquet(files).create_view(table.name)
     return connection
 
 
+def each_query(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once per ``query``, with the SQL ``statement`` that says the same."""
+    names = [query.__name__ for query in statements]
+    return pytest.mark.parametrize(("query", "statement"), list(statements.items()), ids=names)
+
+
 def assert_matches(result: DataFrame, expected: duckdb.DuckDBPyRelation, ordered=False) -> None:
     """The same columns, types and rows. Sums may differ in their last digits."""
     types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
