@@ -117,12 +117,12 @@ def _files(random: Random) -> list[dict]:
         sound,
         sound,
         "",
-        "﻿",
+        "\N{BOM}",
         " \n\r\n",
         csv_text([]),
         csv_text([], names[1:]),
-        "﻿" + csv_text(records(5), [f" {name.upper()}" for name in reversed(names)]),
-        "﻿\n  \n" + csv_text(records(5)).replace("\n", "\r\n\r\n"),
+        "\N{BOM}" + csv_text(records(5), [f" {name.upper()}" for name in reversed(names)]),
+        "\N{BOM}\n  \n" + csv_text(records(5)).replace("\n", "\r\n\r\n"),
         csv_text(records(5), ["coupon", *names[:-4], "Note, free"]),
         csv_text(records(3)) + '77,8\n78,9,"",  ' + ",x" * 40 + "\n,,,\n#79,10",
     ]
