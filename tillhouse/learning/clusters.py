@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.learning.common import SEED, repeatable_layout
+from tillhouse.learning.common import with_cluster
 from tillhouse.toolkit.scratch import checkpoint
 
 # The search ends when no centre moves by more than this many standard deviations.
@@ -32,18 +31,14 @@ def cluster_customers(facts: DataFrame, clusters: int = 3) -> DataFrame:
 
     axes = [F.log1p(F.greatest(name, F.lit(0))) for name in customers.columns[1:]]
     moments = [F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]
-    count, *scales = customers.agg(F.count("*"), *moments).first()
-    if count == 0:
-        return customers.withColumn("cluster", F.lit(1))
     point = [
         (axis - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(axes, scales)
+        for axis, (mean, deviation) in zip(axes, customers.agg(*moments).first())
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    points = repeatable_layout(points, "customer_key", count)
 
-    assigned = KMeans(k=clusters, seed=SEED, tol=_SETTLED, maxIter=100).fit(points).transform(points)
-    mean_spend = dict(assigned.groupBy("prediction").avg("total_spend").collect())
+    assigned = with_cluster(points, "customer_key", "found", k=clusters, tol=_SETTLED, maxIter=100)
+    mean_spend = dict(assigned.groupBy("found").avg("total_spend").collect())
     by_spend = F.lit(sorted(mean_spend, key=lambda found: (mean_spend[found], found)))
-    cluster = F.array_position(by_spend, F.col("prediction")).cast("int")
+    cluster = F.array_position(by_spend, F.col("found")).cast("int")
     return assigned.select(*customers.columns, cluster.alias("cluster"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.toolkit.scratch import checkpoint
 
-SEED = 17
-
+_SEED = 17
 _ROWS_PER_PARTITION = 250_000
 _HASHED_FEATURES = 1 << 14
 
@@ -29,13 +29,19 @@ def days_before_latest(rows: DataFrame, column: str, days: int) -> Column:
     return F.lit(earlier).cast(rows.schema[column].dataType)
 
 
-def repeatable_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """The rows in partitions and an order that depend on nothing but their unique ``key``.
+def with_cluster(points: DataFrame, key: str, name: str, **settings: object) -> DataFrame:
+    """Add the number of the k-means cluster in which each row's ``features`` lie.
 
-    Seeded algorithms draw by position, so this makes the same rows give the same model.
+    The search draws its starting points by position. So the rows are first laid out by their
+    unique ``key`` alone, and the same rows always give the same clusters.
     """
-    partitions = 1 + row_count // _ROWS_PER_PARTITION
-    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
+    fingerprint = F.xxhash64("features")
+    count, differ = points.agg(F.count("*"), F.min(fingerprint) != F.max(fingerprint)).first()
+    if not differ:
+        return points.withColumn(name, F.lit(0))
+    partitions = 1 + count // _ROWS_PER_PARTITION
+    points = checkpoint(points.repartition(partitions, key).sortWithinPartitions(key))
+    return KMeans(seed=_SEED, predictionCol=name, **settings).fit(points).transform(points)
 
 
 def with_probability(examples: DataFrame, cases: DataFrame, features: Sequence[str]) -> DataFrame:

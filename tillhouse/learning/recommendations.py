@@ -8,12 +8,11 @@ five, and no customer is scored against the whole catalogue.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.learning.common import SEED, days_before_latest, repeatable_layout
+from tillhouse.learning.common import days_before_latest, with_cluster
 from tillhouse.toolkit.ordering import number_rows
 from tillhouse.toolkit.scratch import checkpoint, materialize
 from tillhouse.toolkit.skew import lookup
@@ -59,15 +58,10 @@ def recommend(
 
 
 def _with_taste(baskets: DataFrame, tastes: int) -> DataFrame:
-    customer_count = baskets.count()
-    if customer_count == 0:
-        return baskets.withColumn("taste", F.lit(0))
     mentions = F.expr("flatten(transform(basket, it -> array_repeat(it.product_key, it.liking)))")
     hasher = HashingTF(inputCol="mentions", outputCol="features", numFeatures=_BASKET_DIMENSIONS)
     vectors = hasher.transform(baskets.withColumn("mentions", mentions)).drop("mentions")
-    vectors = repeatable_layout(vectors, "customer_key", customer_count)
-    search = KMeans(k=tastes, distanceMeasure="cosine", seed=SEED, predictionCol="taste")
-    return search.fit(vectors).transform(vectors)
+    return with_cluster(vectors, "customer_key", "taste", k=tastes, distanceMeasure="cosine")
 
 
 def _rank_catalogue(owned: DataFrame, tastes: int) -> DataFrame:

@@ -46,7 +46,9 @@ def start_ingestion(
         verdict = F.when(intake.is_well_named(), intake.LOADED).otherwise(intake.MISNAMED)
         logged = warehouse.tables.read(INGESTION_LOG).withColumnRenamed("source_file", "file_name")
         settled = logged.where(F.col("message") == verdict)
-        ingest_files(landing, files.join(settled, "file_name", "left_anti"), warehouse, batch)
+        # Spark lists a batch's files again for each of them that has a glob character in its name.
+        new_files = files.dropDuplicates(["file_name"]).join(settled, "file_name", "left_anti")
+        ingest_files(landing, new_files, warehouse, batch)
 
     return runner.start(arrivals, ingest, checkpoint_dir, every)
 
