@@ -127,7 +127,7 @@ def _files(random: Random) -> list[dict]:
         csv_text(records(3)) + '77,8\n78,9,"",  ' + ",x" * 40 + "\n,,,\n#79,10",
     ]
     files = {f"retail_20260102_{number:06d}.csv": text for number, text in enumerate(contents)}
-    for name in ("sales 100%+[1].csv", "_draft.csv", "Retail_20260102_000000.csv", "a.CSV", "a.tmp"):
+    for name in ("sales 100%+[1].csv", "_draft.csv", "Retail_20260102_000000.csv", "a.CSV", "a"):
         files[name] = csv_text(records(2), ["coupon", *names])
     listed = [(name, _LAST_RUN + timedelta(seconds=1), text) for name, text in files.items()]
     listed += [("retail_20251231_000000.csv", _LAST_RUN, sound), ("old.csv", _LAST_RUN, sound)]

@@ -52,7 +52,7 @@ def test_reconciliation_finds_every_status(spark):
     log += [("loaded_twice", 1, "OK")] * 2
 
     found = files.reconcile(
-        frame(spark, FILE_ARCHIVE, [{"file_name": name, "modified_at": at} for name, at in listing]),
+        frame(spark, FILE_ARCHIVE, [{"file_name": n, "modified_at": at} for n, at in listing]),
         old,
         spark.createDataFrame([(name, n, n, 0, text) for name, n, text in log], INGESTION_LOG.ddl),
         frame(spark, BRONZE, [sale(source_file=name, ingestion_time=at) for name, at in loads]),
@@ -66,8 +66,9 @@ def test_clipping_stops_after_ten_passes(spark):
     # Each outlier hides the next smaller one, so every pass drops exactly one.
     amounts = [1] * 50 + [100**power for power in range(1, 13)]
     bronze = frame(spark, BRONZE, [sale(amount=str(amount)) for amount in amounts])
+    means = prices.clipped_means(bronze)
 
-    assert values(prices.clipped_means(bronze), "row_count", "kept_count", "rounds") == [(62, 52, 10)]
+    assert values(means, "row_count", "kept_count", "rounds") == [(62, 52, 10)]
 
 
 def test_an_amount_exactly_on_the_clipping_limit_stays(spark):

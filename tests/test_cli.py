@@ -43,7 +43,9 @@ def test_from_files_to_reports(spark, run, tmp_path, capsys):
 def test_from_files_to_a_live_table(spark, run, tmp_path):
     run("stream-ingest --input @/inbox --checkpoint @/progress/ingest")
     run("stream-load --checkpoint @/progress/load")
-    run("stream-table customer-loyalty --checkpoint @/progress/loyalty")
+    run("compact silver_retail")
+    run("stream-table customer_loyalty --checkpoint @/progress/loyalty")
+    run("compact customer_loyalty")
 
     loyalty = ParquetStore(spark, f"{tmp_path}/tables").read(t.CUSTOMER_LOYALTY)
     assert values(loyalty, "customer_key", "total_orders") == [(1, 2)]

@@ -139,7 +139,8 @@ def test_without_any_price_amounts_stay_null_and_are_counted(spark):
 
 def test_a_source_without_totals_gets_units_times_the_price_it_sent(spark):
     rows = [sale(1, amount="7"), sale(1, amount="2.505", ingestion_time=NOW), sale(2, amount=None)]
-    silver = silver_from_bronze(frame(spark, BRONZE, rows).drop("total_amount", "date", "phone"), NOW)
+    reduced = frame(spark, BRONZE, rows).drop("total_amount", "date", "phone")
+    silver = silver_from_bronze(reduced, NOW)
 
     assert "phone" not in silver.columns
     assert values(silver, "transaction_id", "transaction_date", "amount", "total_amount") == [
@@ -170,8 +171,5 @@ def test_the_calendar_fills_gaps_around_stored_days(spark):
     silver = silver_from_bronze(frame(spark, BRONZE, rows), NOW)
     stored = frame(spark, DATES, [{"date_key": 5, "date": date(2024, 3, 1)}])
 
-    assert values(dimensions.DATE.new_members(silver, stored), "date_key", "day", "day_of_week") == [
-        (6, 28, 4),
-        (7, 29, 5),
-        (8, 2, 7),
-    ]
+    added = dimensions.DATE.new_members(silver, stored)
+    assert values(added, "date_key", "day", "day_of_week") == [(6, 28, 4), (7, 29, 5), (8, 2, 7)]

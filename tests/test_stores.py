@@ -71,6 +71,17 @@ def test_parquet_files_count_only_once_their_write_is_marked_a_success(spark, tm
     assert values(store.read(NUMBERS), "id") == [0, 1]
 
 
+def test_compaction_keeps_the_rows_and_remembers_their_batches(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    for batch in range(11):
+        store.append(NUMBERS, spark.range(batch, batch + 1, numPartitions=1), f"stream-{batch}")
+    store.compact(NUMBERS)
+
+    assert values(store.read(NUMBERS), "id") == list(range(11))
+    assert len(store.read(NUMBERS).inputFiles()) == 1
+    assert store.has_batch(NUMBERS, "stream-1") and not store.has_batch(NUMBERS, "1")
+
+
 def test_plain_parquet_data_is_the_start_of_its_table(spark, tmp_path):
     folder = write_tables(tmp_path, {NUMBERS: [{"id": 5}]})
     ParquetStore(spark, folder).append(NUMBERS, spark.range(1))

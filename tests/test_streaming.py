@@ -44,17 +44,9 @@ def test_the_quality_monitor_matches_its_sql(spark, data_dir, duck):
     assert_matches(queries.stream_quality_windows(spark, data_dir), duck.sql(sql.DAILY_QUALITY))
 
 
-@pytest.mark.parametrize(
-    "kind",
-    [
-        live_tables.LatestVersions,
-        live_tables.DailyQuality,
-        live_tables.CategorySales,
-        live_tables.CustomerLoyalty,
-    ],
-)
-def test_batches_a_replay_and_compaction_change_nothing(spark, feed, tmp_path, kind):
-    live, tables, at_once = kind(), awkward.tables(), Feed(spark, tmp_path / "at once")
+@pytest.mark.parametrize("live", live_tables.LIVE_TABLES, ids=lambda live: live.table.name)
+def test_batches_a_replay_and_compaction_change_nothing(spark, feed, tmp_path, live):
+    tables, at_once = awkward.tables(), Feed(spark, tmp_path / "at once")
     rows = tables[live.source]
     for each in (feed, at_once):
         each.send(t.PRODUCTS, tables[t.PRODUCTS])
@@ -128,7 +120,7 @@ def test_each_file_is_ingested_once_whatever_its_age(feed, tmp_path):
 
     logged = [(arrive(1, 2026), "OK"), (arrive(2, 2026), "Invalid filename")]
     feed.send(t.INGESTION_LOG, [{"source_file": name, "message": text} for name, text in logged])
-    land(tmp_path / "inbox", "my sales+1%.csv", csv_text([sale(9)]), datetime(2026, 1, 1))
+    land(tmp_path / "inbox", "my sales+[1%].csv", csv_text([sale(9)]), datetime(2026, 1, 1))
     with stopping_at(t.INGESTION_LOG):
         ingest()
     ingest()
@@ -137,4 +129,4 @@ def test_each_file_is_ingested_once_whatever_its_age(feed, tmp_path):
 
     assert values(feed.tables.read(t.BRONZE), "transaction_id") == [2, 3]
     quarantined = feed.warehouse.quarantine.read(t.QUARANTINED_FILES)
-    assert values(quarantined, "source_file") == ["my sales+1%.csv"]
+    assert values(quarantined, "source_file") == ["my sales+[1%].csv"]

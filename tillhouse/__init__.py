@@ -1,3 +1,3 @@
-"""A retail warehouse on Spark: CSV files to bronze, bronze to a star schema, the star to reports."""
+"""A retail warehouse on Spark: from CSV files through bronze and a star schema to reports."""
 
 __version__ = "0.1.0"

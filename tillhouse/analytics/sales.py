@@ -13,7 +13,12 @@ from tillhouse.toolkit.skew import lookup
 _DATED_SALE = "transaction_date IS NOT NULL AND total_amount IS NOT NULL"
 
 # The calendar columns that each grain keeps.
-_GRAINS = {"day": ("year", "month", "day"), "month": ("year", "month"), "year": ("year",), "all": ()}
+_GRAINS = {
+    "day": ("year", "month", "day"),
+    "month": ("year", "month"),
+    "year": ("year",),
+    "all": (),
+}
 
 
 def calendar_rollup(star: Star) -> DataFrame:
@@ -95,10 +100,8 @@ def segment_cube(star: Star) -> DataFrame:
     """
     attributes = ("age_group", "gender", "income", "customer_segment")
     totals = [F.sum(name).alias(name) for name in ("customers", "order_count", "total_sales")]
-    per_customer = star.facts.groupBy("customer_key").agg(
-        F.lit(1).alias("customers"),
-        F.count("*").alias("order_count"),
-        F.sum("total_amount").alias("total_sales"),
+    per_customer = star.totals_by("customer_key").selectExpr(
+        "customer_key", "1 AS customers", "orders AS order_count", "sales AS total_sales"
     )
     described = star.customers.withColumn("age_group", age_group(F.col("age")))
     cells = per_customer.join(described, "customer_key").groupBy(*attributes).agg(*totals)

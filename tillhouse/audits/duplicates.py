@@ -9,6 +9,10 @@ from tillhouse.tables import SOURCE_COLUMNS
 from tillhouse.toolkit.scratch import materialize
 from tillhouse.toolkit.skew import lookup
 
+_NAME_IF_IT_DIFFERS = (
+    "if(min(`{0}`) != max(`{0}`) OR count(`{0}`) NOT IN (0, count(*)), '{0}', NULL)"
+)
+
 
 def conflicts(bronze: DataFrame) -> DataFrame:
     """Per repeated transaction: its rows, files, distinct ``versions`` and the columns that differ.
@@ -24,10 +28,7 @@ def conflicts(bronze: DataFrame) -> DataFrame:
         "repeated-ids",
     )
     versions = lookup(identified.select(*SOURCE_COLUMNS), repeated, ["transaction_id"]).distinct()
-    verdicts = [
-        f"if(min(`{name}`) != max(`{name}`) OR count(`{name}`) NOT IN (0, count(*)), '{name}', NULL)"
-        for name in SOURCE_COLUMNS
-    ]
+    verdicts = [_NAME_IF_IT_DIFFERS.format(name) for name in SOURCE_COLUMNS]
     return versions.groupBy(repeated.columns).agg(
         F.count("*").alias("versions"),
         F.expr(f"array_compact(array({', '.join(verdicts)}))").alias("differing_columns"),

@@ -30,7 +30,7 @@ def _tallies(audit_log: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def rows_by_file(audit_log: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Each file's rows in bronze, its rows in the log, and the rows that the log says were loaded."""
+    """Each file's rows in bronze and in the log, and the rows that the log says were loaded."""
     return _tallies(audit_log, bronze).drop("loads").fillna(0)
 
 

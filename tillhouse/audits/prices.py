@@ -43,7 +43,7 @@ def price_slips(facts: DataFrame, factor: float = 20.0) -> DataFrame:
     )
 
 
-def clipped_means(bronze: DataFrame, deviations: float = 3.0, max_rounds: int = 10) -> DataFrame:
+def clipped_means(bronze: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each category's mean price before and after dropping outliers until none is left.
 
     What a category keeps is always an interval, so a pass is one aggregate over the prices and
@@ -55,9 +55,9 @@ def clipped_means(bronze: DataFrame, deviations: float = 3.0, max_rounds: int =
     )
     kept = prices.where("amount IS NOT NULL")
     passes = []
-    for rounds in range(max_rounds + 1):
+    for done in range(max_passes + 1):
         summary = materialize(_summarize(kept, deviations), "price-limits")
-        passes.append(summary.withColumn("rounds", F.lit(rounds)))
+        passes.append(summary.withColumn("rounds", F.lit(done)))
         limits = summary.where("has_outliers").select("product_category", "low", "high")
         if limits.isEmpty():
             break

@@ -49,7 +49,8 @@ GROUP BY 1"""
 RAW_RULE_VIOLATIONS = f"""
 WITH sent AS (SELECT * REPLACE ({SIGNED_PRICE} AS amount) FROM bronze_retail)
 """ + " UNION ALL ".join(
-    f"""SELECT '{name}' AS rule_name, {position} AS position, count(*) FILTER ({test}) AS violations,
+    f"""SELECT '{name}' AS rule_name, {position} AS position,
+        count(*) FILTER ({test}) AS violations,
         count(*) FILTER ({FIRST_BROKEN_RULE} = '{name}') AS first_violations FROM sent"""
     for position, (name, test) in enumerate(RULE_TESTS.items(), 1)
 )
@@ -63,7 +64,7 @@ FROM (
         if(trim(date, ' ') <> '', 'unreadable', 'missing')) AS shape
     FROM (
         SELECT *, list_position(list_transform(days, lambda d: d IS NOT NULL), true) AS winner
-        FROM (SELECT date, month, [{", ".join(DATE_READINGS.values())}] AS days FROM bronze_retail)))
+        FROM (SELECT date, month, [{", ".join(DATE_READINGS.values())}] days FROM bronze_retail)))
 GROUP BY shape"""
 
 _DIFFERING = ", ".join(f"""if(count(DISTINCT ["{c}"]) > 1, '{c}', NULL)""" for c in SOURCE_COLUMNS)

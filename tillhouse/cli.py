@@ -24,10 +24,11 @@ from tillhouse.sources.jdbc_store import Database, JdbcStore
 from tillhouse.sources.parquet_store import ParquetStore
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Star, Warehouse
-from tillhouse.streaming import live_tables, loading
+from tillhouse.streaming import loading
 from tillhouse.streaming import queries as streams
+from tillhouse.streaming.live_tables import LIVE_TABLES
 from tillhouse.streaming.runner import table_stream
-from tillhouse.tables import BRONZE, FACTS
+from tillhouse.tables import APPENDED_TABLES, BRONZE, FACTS
 
 PASSWORD_VARIABLE = "TILLHOUSE_JDBC_PASSWORD"
 
@@ -48,12 +49,8 @@ _MAINTENANCE = {
     "daily-sales": lambda tables: maintenance.refresh_daily_sales(tables.read(FACTS), tables),
 }
 
-_LIVE_TABLES = {
-    "latest-versions": live_tables.LatestVersions(),
-    "daily-quality": live_tables.DailyQuality(),
-    "category-sales": live_tables.CategorySales(),
-    "customer-loyalty": live_tables.CustomerLoyalty(),
-}
+_APPENDED_TABLES = {table.name: table for table in APPENDED_TABLES}
+_LIVE_TABLES = {live.table.name: live for live in LIVE_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -89,6 +86,14 @@ def _maintain(warehouse: Warehouse, options: Namespace) -> None:
     _MAINTENANCE[options.task](warehouse.tables)
 
 
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Rewrite a table of many small appends as one write. Nothing else may be writing to it."""
+    if options.table in _LIVE_TABLES:
+        _LIVE_TABLES[options.table].compact(warehouse.tables)
+    else:
+        warehouse.tables.compact(_APPENDED_TABLES[options.table])
+
+
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Save the standard reports."""
     target = ParquetStore(warehouse.spark, options.output)
@@ -187,6 +192,7 @@ def _parser() -> ArgumentParser:
     command("nightly", _nightly, landing)
     command("readmit", _readmit)
     command("maintain", _maintain).add_argument("task", choices=_MAINTENANCE)
+    command("compact", _compact).add_argument("table", choices=[*_APPENDED_TABLES, *_LIVE_TABLES])
     command("report", _report, output)
     command("export", _export, output)
     command("stream-ingest", _stream_ingest, landing, stream)

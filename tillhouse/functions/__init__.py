@@ -1 +1 @@
-"""Column expressions. All are Spark built-ins, and none fails on bad input, with or without ANSI mode."""
+"""Column expressions made of Spark built-ins. None fails on bad input, not even in ANSI mode."""

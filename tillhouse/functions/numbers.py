@@ -14,13 +14,13 @@ _LARGEST = sys.float_info.max
 
 
 def finite_number(text: Column, minimum: float = -_LARGEST) -> Column:
-    """The decimal number in ``text``; null if it is anything else, infinite or below ``minimum``."""
+    """The decimal number in ``text``; null for other text, infinity and below ``minimum``."""
     number = text.try_cast("double")
     return F.when(text.rlike(_DECIMAL) & number.between(minimum, _LARGEST), number)
 
 
 def whole_number(text: Column, kind: str) -> Column:
-    """The integer part of the number in ``text``; null if there is none or ``kind`` can't hold it."""
+    """The integer part of the number in ``text``; null for other text and beyond ``kind``."""
     return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(kind))
 
 

@@ -16,7 +16,9 @@ _FEATURES = {
     "orders_last_quarter": "log1p(count_if(days_ago < 90))",
     "orders_last_half_year": "log1p(count_if(days_ago < 180))",
     "orders_last_year": "log1p(count_if(days_ago < 365))",
-    "orders_missed": "log1p(min(days_ago) * count(days_ago) / (max(days_ago) - min(days_ago) + 90))",
+    "orders_missed": (
+        "log1p(min(days_ago) * count(days_ago) / (max(days_ago) - min(days_ago) + 90))"
+    ),
 }
 
 

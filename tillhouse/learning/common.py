@@ -23,7 +23,7 @@ _PRIOR_EXAMPLES = 5.0
 
 
 def days_before_latest(rows: DataFrame, column: str, days: int) -> Column:
-    """A constant: the greatest value of a date or time column less ``days``; null if it has none."""
+    """A constant: the greatest value of a date or time column less ``days``, or else null."""
     latest = rows.agg(F.max(column)).first()[0]
     earlier = latest and (latest - timedelta(days=days)).isoformat()
     return F.lit(earlier).cast(rows.schema[column].dataType)

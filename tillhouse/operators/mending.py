@@ -28,6 +28,5 @@ def mend(rule_breakers: DataFrame) -> DataFrame:
 
 def _label(name: str, allowed: Sequence[str]) -> Column:
     meanings = {label: label for label in allowed} | RESPELLINGS[name]
-    written = F.lower(F.trim(name))
-    matches = [F.when(written == label.lower(), meant) for label, meant in meanings.items()]
-    return F.coalesce(*matches, name)
+    pairs = [F.lit(text) for label, meant in meanings.items() for text in (label.lower(), meant)]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.lower(F.trim(name))), name)

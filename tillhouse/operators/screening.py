@@ -1,4 +1,4 @@
-"""Decide which cleaned rows go on: the latest version of each transaction, if it meets the rules."""
+"""Decide which cleaned rows go on: each transaction's latest version, if it meets the rules."""
 
 from __future__ import annotations
 

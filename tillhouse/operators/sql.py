@@ -33,8 +33,8 @@ FROM landing_files"""
 
 CSV_FILES = rf"""
 SELECT file_name, modified_at, lines[2:] AS records,
-    coalesce(list_transform({fields_in("lines[1]")}, lambda n: lower(trim(coalesce(n, ''), ' '))), [])
-        AS column_names
+    coalesce(list_transform({fields_in("lines[1]")},
+        lambda n: lower(trim(coalesce(n, ''), ' '))), []) AS column_names
 FROM (
     SELECT *, list_filter(
         string_split_regex(regexp_replace(content, '^' || chr(65279), ''), '\r?\n'),
@@ -44,7 +44,8 @@ FROM (
 CHECKED_FILES = f"""
 SELECT *, len(missing_columns) + len(extra_columns) = 0 AS passed FROM (
     SELECT *,
-        list_filter({SOURCE_NAMES}, lambda n: NOT list_contains(column_names, n)) AS missing_columns,
+        list_filter({SOURCE_NAMES}, lambda n: NOT list_contains(column_names, n))
+            AS missing_columns,
         list_filter(column_names, lambda n: NOT list_contains({SOURCE_NAMES}, n)) AS extra_columns
     FROM ({CSV_FILES}))"""
 
@@ -80,7 +81,8 @@ SELECT * EXCLUDE (price, moment) REPLACE (
         if(payment_method = 'GPay', 'Other', payment_method) AS payment_method,
         if(ratings BETWEEN 1 AND 5, ratings, 0) AS ratings,
         if(trim(products, ' ') <> '', products, 'Unknown_Product') AS products),
-    trim(date, ' ') AS date_raw, moment AS transaction_ts, strftime(moment, '%Y%m%d')::INT AS date_id
+    trim(date, ' ') AS date_raw, moment AS transaction_ts,
+    strftime(moment, '%Y%m%d')::INT AS date_id
 FROM (
     SELECT *, {SIGNED_PRICE} AS price, coalesce({", ".join(DATE_READINGS.values())}) AS moment
     FROM bronze_retail)"""
@@ -133,9 +135,9 @@ FROM ({SCREENED_ROWS}) WHERE error_reason IS NULL"""
 
 LOAD_OUTCOMES = f"""
 WITH outcomes AS (
-    SELECT {ORDER_TOTAL} AS total, coalesce(error_reason,
-        if(transaction_id IN (SELECT transaction_id FROM silver_retail), 'already_stored', 'inserted')
-    ) AS found
+    SELECT {ORDER_TOTAL} AS total, coalesce(error_reason, if(
+        transaction_id IN (SELECT transaction_id FROM silver_retail), 'already_stored', 'inserted'
+    )) AS found
     FROM ({SCREENED_ROWS}))
 SELECT outcome, count(found) AS row_count, coalesce(sum(total), 0) AS total_amount
 FROM unnest(['inserted', 'already_stored', 'mandatory_null', 'duplicate_transaction']

@@ -33,7 +33,7 @@ def status_changes(facts: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def customer_changes(customers: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The customers whose most recently ingested full address and segment aren't the stored ones."""
+    """The customers whose last ingested full address and segment aren't the stored ones."""
     sent = bronze.dropna(subset=["customer_id", *REFRESHED_ATTRIBUTES]).withColumn(
         "customer_id", F.col("customer_id").cast("string")
     )

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.reports import REPORTS
+from tillhouse.reports import GRAINS, REPORTS
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Star
 from tillhouse.tables import PRODUCT_COLUMNS, Table
@@ -22,9 +22,11 @@ _MEASURES = ("amount", "total_amount", "total_purchases", "order_status", "ratin
 def save_reports(star: Star, target: TableStore) -> list[Table]:
     """Run every standard report on one state of the star, and save each under its name.
 
-    That state is also left behind as views, for follow-up questions in SQL.
+    The reports share their totals, so all of them together read the facts five times. That state
+    of the star is also left behind as views, for follow-up questions in SQL.
     """
     star.register_views()
+    run_together(target.spark, [partial(star.keep_totals_by, *grain) for grain in GRAINS])
 
     def save(name: str) -> Table:
         result = REPORTS[name](star)

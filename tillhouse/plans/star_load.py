@@ -87,7 +87,8 @@ def load_batch(
 def readmit_rejects(warehouse: Warehouse) -> None:
     """Load the quarantined transactions that only case or spaces kept out of the star.
 
-    The quarantine stays as it is, as the record of what was sent. Running again adds nothing.
+    They are a batch of their own, also for imputing prices. The quarantine stays as it is, as the
+    record of what was sent, and running again adds nothing.
     """
     tables = warehouse.tables
     quarantined = warehouse.quarantine.read(QUARANTINED_ROWS)

@@ -27,3 +27,6 @@ REPORTS = {
     "rpt_delivery_rate": fulfilment.delivery_rate,
     "rpt_payment_reliability": fulfilment.payment_reliability,
 }
+
+# The totals that all reports but the regional one are made from.
+GRAINS = (customers.GRAIN, sales.GRAIN, products.GRAIN, fulfilment.GRAIN)

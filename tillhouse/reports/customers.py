@@ -1,8 +1,4 @@
-"""Who the customers are, and how loyal.
-
-Facts are added up per customer before they meet the dimension, so the busiest account brings one
-row to the join like any other.
-"""
+"""Who the customers are, and how loyal."""
 
 from __future__ import annotations
 
@@ -12,12 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions import segments
 from tillhouse.sources.warehouse import Star
 
+GRAIN = ("customer_key",)
+
 
 def buyers_by_age_group(star: Star) -> DataFrame:
     """How many customers of each age group have bought anything."""
-    buying = star.facts.select("customer_key").distinct()
     return (
-        star.customers.join(buying, "customer_key")
+        star.customers.join(star.totals_by(*GRAIN), "customer_key")
         .groupBy(segments.age_group(F.col("age")).alias("age_group"))
         .agg(F.count_distinct("customer_id").alias("customer_count"))
     )
@@ -44,14 +41,9 @@ def by_segment(star: Star) -> DataFrame:
 
 def _activity(star: Star) -> DataFrame:
     """Totals per ``customer_id``. An id that is stored under several keys is one customer."""
-    per_key = star.facts.groupBy("customer_key").agg(
-        F.count("*").alias("orders"),
-        F.count("order_status").alias("orders_with_status"),
-        F.sum("amount").alias("spend"),
-        F.max("transaction_date").alias("last_purchase"),
-    )
     return (
-        per_key.join(star.customers, "customer_key")
+        star.totals_by(*GRAIN)
+        .join(star.customers, "customer_key")
         .groupBy("customer_id")
         .agg(
             F.min("name").alias("name"),

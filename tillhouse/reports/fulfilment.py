@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import percentage
 from tillhouse.functions.segments import is_delivered
 from tillhouse.sources.warehouse import Star
-from tillhouse.toolkit.skew import lookup
+
+GRAIN = ("shipping_id", "payment_id", "order_status")
+
+
+def _orders_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("orders")).otherwise(0))
 
 
 def shipping_status(star: Star) -> DataFrame:
     """Orders per shipping method and status. A missing status is a group of its own."""
     return (
-        lookup(star.facts, star.shipping, ["shipping_id"])
+        star.totals_by(*GRAIN)
+        .join(star.shipping, "shipping_id")
         .groupBy("shipping_method", "order_status")
-        .agg(F.count("*").alias("order_count"))
+        .agg(F.sum("orders").alias("order_count"))
         .orderBy("shipping_method", F.desc("order_count"), "order_status")
     )
 
 
 def delivery_rate(star: Star) -> DataFrame:
     """Delivered orders against all others, including those without a status."""
-    delivered = F.count_if(is_delivered(F.col("order_status")))
-    counts = star.facts.agg(
-        F.count("*").alias("orders"),
+    delivered = _orders_where(is_delivered(F.col("order_status")))
+    counts = star.totals_by(*GRAIN).agg(
+        F.sum("orders").alias("all_orders"),
         delivered.alias("Success"),
-        (F.count("*") - delivered).alias("Failure"),
+        (F.sum("orders") - delivered).alias("Failure"),
     )
     return (
-        counts.unpivot("orders", ["Success", "Failure"], "delivery_result", "order_count")
+        counts.unpivot("all_orders", ["Success", "Failure"], "delivery_result", "order_count")
         .where("order_count > 0")
-        .withColumn("percentage", percentage(F.col("order_count"), F.col("orders")))
-        .drop("orders")
+        .withColumn("percentage", percentage(F.col("order_count"), F.col("all_orders")))
+        .drop("all_orders")
     )
 
 
@@ -44,12 +50,13 @@ def payment_reliability(star: Star) -> DataFrame:
     """
     delivered = is_delivered(F.col("order_status"))
     return (
-        lookup(star.facts, star.payments.drop("order_status"), ["payment_id"])
+        star.totals_by(*GRAIN)
+        .join(star.payments.drop("order_status"), "payment_id")
         .groupBy("payment_method")
         .agg(
-            F.count_if(delivered).alias("successful_orders"),
-            F.count_if(~delivered).alias("failed_orders"),
-            percentage(F.count_if(delivered), F.count("*")).alias("reliability_percent"),
+            _orders_where(delivered).alias("successful_orders"),
+            _orders_where(~delivered).alias("failed_orders"),
+            percentage(_orders_where(delivered), F.sum("orders")).alias("reliability_percent"),
         )
         .orderBy(F.desc("reliability_percent"), "payment_method")
     )

@@ -10,39 +10,39 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.warehouse import Star
 
+GRAIN = ("product_key",)
+
 _BRAND = ("product_category", "product_brand")
 
 
 def _sold(star: Star) -> DataFrame:
-    return star.facts_with_product("products", *_BRAND)
+    return star.totals_by(*GRAIN).join(star.products, "product_key")
 
 
 def brand_performance(star: Star) -> DataFrame:
     """Orders that have a status, sales and mean rating per brand, the best-selling first."""
     brands = _sold(star).groupBy(*_BRAND)
     return brands.agg(
-        F.count("order_status").alias("total_orders"),
-        F.sum("amount").alias("total_sales"),
-        F.avg("ratings").alias("avg_rating"),
+        F.sum("orders_with_status").alias("total_orders"),
+        F.sum("spend").alias("total_sales"),
+        F.try_divide(F.sum("rating_points"), F.sum("rated_orders")).alias("avg_rating"),
     ).orderBy(F.desc_nulls_last("total_sales"), *_BRAND)
 
 
 def best_sellers(star: Star, count: int = 5) -> DataFrame:
     """The products with the highest sales. Members that differ only in type are one product."""
-    sales = _sold(star).groupBy("products", *_BRAND).agg(F.sum("total_amount").alias("total_sales"))
+    sales = _sold(star).groupBy("products", *_BRAND).agg(F.sum("sales").alias("total_sales"))
     return sales.orderBy(F.desc_nulls_last("total_sales"), "products", *_BRAND).limit(count)
 
 
 def weakest_brands(star: Star, count: int = 5) -> DataFrame:
     """The brands with the lowest sales, among those that sold at all."""
-    sales = _sold(star).groupBy(*_BRAND).agg(F.sum("amount").alias("total_sales"))
+    sales = _sold(star).groupBy(*_BRAND).agg(F.sum("spend").alias("total_sales"))
     return sales.orderBy(F.asc_nulls_first("total_sales"), *_BRAND).limit(count)
 
 
 def _revenue(star: Star) -> DataFrame:
-    per_member = star.facts.groupBy("product_key").agg(F.sum("amount").alias("revenue"))
-    named = star.products.select("product_key", "products", "product_category")
-    return named.join(per_member, "product_key")
+    return _sold(star).selectExpr("product_key", "products", "product_category", "spend AS revenue")
 
 
 def highest_revenue(star: Star, count: int = 5) -> DataFrame:

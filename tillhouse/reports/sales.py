@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tillhouse.sources.warehouse import Star
 from tillhouse.toolkit.skew import lookup
 
+GRAIN = ("date_id",)
+
 
 def _by_period(star: Star, *period: str) -> DataFrame:
     return (
-        lookup(star.facts, star.calendar, ["date_id"])
+        star.totals_by(*GRAIN)
+        .join(star.calendar, "date_id")
         .groupBy(*period)
-        .agg(F.sum("total_amount").alias("total_sales"))
+        .agg(F.sum("sales").alias("total_sales"))
         .orderBy(*period)
     )
 

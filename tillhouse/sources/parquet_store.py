@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -54,30 +54,33 @@ class ParquetStore(TableStore):
         super().__init__(spark)
         self._root = Folder(spark, root)
 
-    def folder(self, table: Table) -> Folder:
-        return Folder(self.spark, f"{self._root.path}/{table.name}")
-
     def appended_files(self, table: Table) -> str:
         """A glob for the rows that the table starts with and those of all appends, also future."""
-        return f"{literal_path(self.folder(table).path)}{{.parquet,/{_PREFIX}*-append-*}}"
+        return f"{literal_path(self._path(table))}{{.parquet,/{_PREFIX}*-append-*}}"
 
     def has_batch(self, table: Table, batch: str) -> bool:
-        return any(write.batch == batch for write in self._writes(table))
+        return any(write.batch == batch for write in self._writes(table, quote(batch, safe="")))
 
     def find(self, table: Table) -> DataFrame | None:
-        writes = self._writes(table)
-        replacements = [index for index, write in enumerate(writes) if write.kind == "replace"]
-        if replacements:
-            return self._rows_of(table, writes[replacements[-1] :])
+        writes = []
+        for write in self._writes(table):
+            writes.append(write)
+            if write.kind == "replace":
+                return self._rows_of(table, writes)
         start = self._starting_rows(table)
         if not writes:
             return start
         written = self._rows_of(table, writes)
         return written if start is None else written.unionByName(start, allowMissingColumns=True)
 
-    def _writes(self, table: Table) -> list[_Write]:
-        finished = self.folder(table).subfolders_holding("_SUCCESS")
-        return [_Write.parse(name) for name in finished if name.startswith(_PREFIX)]
+    def _path(self, table: Table) -> str:
+        return f"{self._root.path}/{table.name}"
+
+    def _writes(self, table: Table, ending: str = "") -> Iterator[_Write]:
+        """The finished writes whose folders' names have that ``ending``, newest first."""
+        for name in self._root.names_from_last(f"{table.name}/{_PREFIX}*{ending}"):
+            if self._root.holds(f"{table.name}/{name}/_SUCCESS"):
+                yield _Write.parse(name)
 
     def _starting_rows(self, table: Table) -> DataFrame | None:
         name = f"{table.name}.parquet"
@@ -87,7 +90,7 @@ class ParquetStore(TableStore):
         return reader.parquet(literal_path(f"{self._root.path}/{name}"))
 
     def _rows_of(self, table: Table, writes: list[_Write]) -> DataFrame:
-        base = self.folder(table).path
+        base = self._path(table)
         return (
             self.spark.read.schema(table.ddl)
             .option("basePath", base)
@@ -96,11 +99,10 @@ class ParquetStore(TableStore):
         )
 
     def _write(self, table: Table, rows: DataFrame, batch: str, replace: bool) -> None:
-        number = max((write.number for write in self._writes(table)), default=0) + 1
+        number = next((write.number for write in self._writes(table)), 0) + 1
         write = _Write(number, "replace" if replace else "append", uuid4().hex[:8], batch)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.folder(table).path}/{write.folder_name}",
-            partitionBy=list(table.folders_by) or None,
+            f"{self._path(table)}/{write.folder_name}", partitionBy=list(table.folders_by) or None
         )
 
 

@@ -40,6 +40,10 @@ class TableStore(ABC):
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
         self._write_once(table, rows, batch, replace=True)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have made slow to open. Its rows stay."""
+        self.replace(table, self.read(table).hint("rebalance"))
+
     def _write_once(self, table: Table, rows: DataFrame, batch: str | None, replace: bool) -> None:
         if batch is not None and self.has_batch(table, batch):
             log.info("%s already holds batch %s", table.name, batch)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.parquet_store import ParquetStore, TrialStore, read_table
 from tillhouse.sources.store import TableStore
@@ -20,9 +21,19 @@ from tillhouse.tables import (
     STAR_TABLES,
     Table,
 )
-from tillhouse.toolkit.scratch import scratch_folder
+from tillhouse.toolkit.scratch import materialize, scratch_folder
 from tillhouse.toolkit.skew import lookup
 
+_TOTALS = {
+    "orders": "count(*)",
+    "orders_with_status": "count(order_status)",
+    "sales": "sum(total_amount)",
+    "spend": "sum(amount)",
+    "rated_orders": "count(ratings)",
+    "rating_points": "sum(ratings)",
+    "last_purchase": "max(transaction_date)",
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -57,6 +68,7 @@ class Star:
 
     def __init__(self, read: Callable[[Table], DataFrame]):
         self.table = cache(read)
+        self._kept_totals: dict[tuple[str, ...], DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Star:
@@ -87,6 +99,20 @@ class Star:
         """The date dimension, with its key under the name that facts use for it."""
         return self.table(DATES).withColumnRenamed("date_key", "date_id")
 
+    def totals_by(self, *grain: str) -> DataFrame:
+        """The facts added up per combination of the ``grain`` columns.
+
+        In a join with a dimension, the busiest key then brings one row like any other.
+        """
+        if grain in self._kept_totals:
+            return self._kept_totals[grain]
+        totals = [F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()]
+        return self.facts.groupBy(*grain).agg(*totals)
+
+    def keep_totals_by(self, *grain: str) -> None:
+        """Compute these totals now, so that later uses share one pass over the facts."""
+        self._kept_totals[grain] = materialize(self.totals_by(*grain), "totals")
+
     def facts_with_customer(self, *attributes: str) -> DataFrame:
         """The facts that have a customer member, with these attributes of it."""
         members = self.customers.select("customer_key", *attributes)

@@ -165,3 +165,6 @@ class LatestVersions(LiveTable):
     def _save(self, rows: DataFrame, tables: TableStore, batch: str) -> None:
         seen = rows.groupBy("transaction_id").agg(F.count("*").alias("rows_seen"))
         tables.append(self.table, latest_versions(clean(rows)).join(seen, "transaction_id"), batch)
+
+
+LIVE_TABLES = (LatestVersions(), DailyQuality(), CategorySales(), CustomerLoyalty())

@@ -188,6 +188,18 @@ DATES = Table(
 
 STAR_TABLES = (FACTS, CUSTOMERS, PRODUCTS, PAYMENTS, SHIPPING, DATES)
 
+# Every ingestion or load appends to these.
+APPENDED_TABLES = (
+    BRONZE,
+    INGESTION_STATE,
+    INGESTION_LOG,
+    INGESTION_MANIFEST,
+    DUPLICATE_ERRORS,
+    MISSING_ID_ERRORS,
+    QUALITY_REPORT,
+    *STAR_TABLES,
+)
+
 # Tables derived by maintenance jobs
 
 CUSTOMER_HISTORY = Table(

@@ -26,7 +26,7 @@ def type_untyped(rows: DataFrame, known: Mapping[str, str] | None = None) -> Dat
 
 
 def fill_nulls(rows: DataFrame, columns: Iterable[str], text: str) -> DataFrame:
-    """Fill nulls with 0 in numbers and ``text`` elsewhere. Columns that the rows lack are skipped."""
+    """Fill nulls with 0 in numbers and ``text`` elsewhere. Absent columns are skipped."""
     wanted = set(columns)
     fillers = {
         field.name: 0 if isinstance(field.dataType, NumericType) else text

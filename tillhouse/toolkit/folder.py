@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,11 +39,11 @@ class Folder:
         entries = self.filesystem.listStatus(self.location)
         return {it.getPath().getName(): it.getModificationTime() for it in entries if it.isFile()}
 
-    def subfolders_holding(self, file_name: str) -> list[str]:
-        """Sorted names of the subfolders with that file; none if this folder doesn't exist."""
-        pattern = self._hadoop.Path(f"{literal_path(self.path)}/*/{file_name}")
-        found = self.filesystem.globStatus(pattern)
-        return sorted(status.getPath().getParent().getName() for status in found or ())
+    def names_from_last(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob, in falling order. Each is fetched only when asked for."""
+        glob = self._hadoop.Path(f"{literal_path(self.path)}/{pattern}")
+        for status in reversed(self.filesystem.globStatus(glob) or ()):
+            yield status.getPath().getName()
 
     def copy_file(self, name: str, target: Folder, new_name: str) -> None:
         """Copy one file, failing rather than replacing one that exists."""

@@ -43,7 +43,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a long stream doesn't pile them up."""
+    """Remove the scratch folders made inside the block, so that a stream doesn't pile them up."""
     made: list[Folder] = []
     token = _made_in_scope.set(made)
     try:

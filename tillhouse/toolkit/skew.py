@@ -7,6 +7,7 @@ row the same salt again, which a random number would not.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,18 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     It costs one count over the key columns. Keys are told apart by hash, so the condition may hold
     for a few others too.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    sizes = _hot_key_sizes(rows, keys)
+    return _key_hash(keys).isin(list(sizes)) if sizes else None
+
+
+def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    counts = rows.groupBy(_key_hash(keys)).count()
     hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    hashes = [row.key_hash for row in hottest.take(MAX_HOT_KEYS)]
-    return key_hash.isin(hashes) if hashes else None
+    return dict(hottest.take(MAX_HOT_KEYS))
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,18 +57,20 @@ def lookup(
     """An inner or left join of many ``rows`` to ``members`` that are unique in ``keys``.
 
     Members within the session's broadcast limit are broadcast. Beyond it both sides are shuffled,
-    with the rows of each hot key spread over many tasks and its member copied to all of them.
+    with each hot key spread over as many tasks as its size calls for, and its member copied there.
     ``counted_in`` names a cheaper superset of ``rows`` in which to look for hot keys.
     """
     keys = list(keys)
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), keys, how)
-    is_hot = hot_key_test(rows if counted_in is None else counted_in, keys)
-    if is_hot is None:
+    sizes = _hot_key_sizes(rows if counted_in is None else counted_in, keys)
+    if not sizes:
         return rows.join(members, keys, how)
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(is_hot, tasks).otherwise(1)
+    entries = [f"{key}L, {min(tasks, ceil(size / HOT_KEY_ROWS))}" for key, size in sizes.items()]
+    ways_by_key, key_hash = F.expr(f"map({', '.join(entries)})"), _key_hash(keys)
+    ways = F.when(key_hash.isin(list(sizes)), ways_by_key[key_hash]).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
