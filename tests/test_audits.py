@@ -1,6 +1,6 @@
 """Audits of files, values and the star."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime
 
 import pytest
 
@@ -14,7 +14,7 @@ from tillhouse.tables import BRONZE, FACTS, FILE_ARCHIVE, INGESTION_LOG, SOURCE_
     {
         queries.reconcile_ingestion: sql.FILE_RECONCILIATION,
         queries.copied_files: sql.COPIED_FILES,
-        queries.ingestion_volume_anomalies: sql.DAILY_VOLUMES,
+        queries.order_volume_anomalies: sql.DAILY_VOLUMES,
         queries.late_arrivals_by_month: sql.LATE_ARRIVALS,
         queries.dq_by_source_file: sql.QUALITY_BY_FILE,
         queries.raw_rule_violations: sql.RAW_RULE_VIOLATIONS,
@@ -84,9 +84,9 @@ def test_a_price_slip_is_measured_against_the_other_prices(spark):
     assert values(slips, "transaction_id", "usual_amount") == [(3, pytest.approx(6.0))]
 
 
-def test_a_silent_day_and_a_flood_are_unusual(spark):
-    rows_on = {day: 2 for day in range(14)} | {9: 0, 11: 5}
-    days = [datetime(2024, 1, 1) + timedelta(day) for day, n in rows_on.items() for _ in range(n)]
-    volumes = arrivals.daily_volumes(frame(spark, BRONZE, [sale(ingestion_time=at) for at in days]))
+def test_a_silent_day_and_a_flood_are_unusual_but_chance_is_not(spark):
+    orders = [20, 20, 20, 1, 20, 20, 20] + [20, 0, 20, 4, 50, 39, 20]
+    days = [date(2024, 1, 1 + day) for day, count in enumerate(orders) for _ in range(count)]
+    volumes = arrivals.daily_volumes(frame(spark, FACTS, [fact(transaction_date=d) for d in days]))
 
-    assert values(volumes.where("unusual"), "row_count", "usual_rows") == [(0, 2.0), (5, 2.0)]
+    assert values(volumes.where("unusual"), "order_count", "usual_orders") == [(0, 20), (50, 20)]

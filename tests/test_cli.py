@@ -51,6 +51,15 @@ def test_from_files_to_a_live_table(spark, run, tmp_path):
     assert values(loyalty, "customer_key", "total_orders") == [(1, 2)]
 
 
+def test_a_file_that_landed_with_an_old_time_is_found_missed(spark, run, tmp_path):
+    run("ingest --input @/inbox")
+    land(tmp_path / "inbox", "retail_20240101_000000.csv", csv_text([sale()]), datetime(2024, 1, 1))
+    run("reconcile --input @/inbox --output @/findings")
+
+    findings = spark.read.parquet(f"{tmp_path}/findings")
+    assert values(findings, "source_file", "status") == [("retail_20240101_000000.csv", "missed")]
+
+
 def test_tables_in_a_database_under_other_names(spark, run):
     with embedded_database(spark) as database:
         place = f"--jdbc-url {database.url} --jdbc-option pushDownPredicate=false"

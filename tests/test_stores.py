@@ -124,6 +124,15 @@ def test_a_table_made_elsewhere_is_appended_to_and_read_in_parallel(spark, datab
     assert store.read(NUMBERS).rdd.getNumPartitions() == database.connections
 
 
+def test_columns_are_created_with_the_types_asked_for(spark, database):
+    store = JdbcStore(spark, replace(database, column_types={"note": "VARCHAR(3)"}))
+    store.append(NUMBERS, frame(spark, NUMBERS, [{"note": "abc"}]))
+
+    with pytest.raises(Exception, match="truncation"):
+        store.append(NUMBERS, frame(spark, NUMBERS, [{"note": "abcd"}]))
+    assert values(store.read(NUMBERS), "note") == ["abc"]
+
+
 def test_rows_that_a_lost_task_wrote_twice_are_staged_again(spark, database, monkeypatch):
     store = JdbcStore(spark, database)
     save, doubled = store._save, []

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_DEVIATIONS = 3
+
 
 def late_arrivals(facts: DataFrame, grace_days: int = 1) -> DataFrame:
     """Per month of sale, the orders and sales that were loaded more than ``grace_days`` after it.
@@ -25,22 +27,24 @@ def late_arrivals(facts: DataFrame, grace_days: int = 1) -> DataFrame:
     )
 
 
-def daily_volumes(bronze: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:
-    """Rows ingested per day, beside the mean of the same weekday over the ``weeks`` before.
+def daily_volumes(facts: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:
+    """Orders per day, beside the mean of the same weekday over the ``weeks`` before.
 
-    A day is ``unusual`` if it is off by more than ``factor`` either way, as when a shop's feed
-    stalls or a file is loaded twice. Days without rows are listed too. The window runs over daily
-    counts, never over rows.
+    A day is ``unusual`` if it is off by more than ``factor`` either way and by more than chance
+    explains, as when a shop's files never arrived. Days without orders are listed too. The window
+    runs over daily counts, never over facts.
     """
-    counts = bronze.groupBy(F.to_date("ingestion_time").alias("day")).count()
-    every_day = counts.selectExpr("explode(sequence(min(day), max(day))) AS day")
+    counts = facts.groupBy(F.col("transaction_date").alias("day")).count()
+    span = counts.selectExpr("min(day) AS first_day", "datediff(max(day), min(day)) AS days")
+    every_day = span.selectExpr("explode(transform(sequence(0, days), n -> first_day + n)) AS day")
     same_weekday = Window.partitionBy(F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
-    rows, usual = F.col("row_count"), F.col("usual_rows")
+    orders, usual = F.col("order_count"), F.col("usual_orders")
+    far_off = (orders * factor < usual) | (orders > usual * factor)
+    # The variance of a count is about the count itself.
+    beyond_chance = F.abs(orders - usual) > _DEVIATIONS * F.sqrt(F.greatest(orders, usual))
     return (
         every_day.join(counts, "day", "left")
-        .select("day", F.zeroifnull("count").alias("row_count"))
-        .withColumn("usual_rows", F.avg(rows).over(same_weekday))
-        .withColumn("unusual", (rows * factor < usual) | (rows > usual * factor))
-        .fillna({"unusual": False})
-        .withColumnRenamed("day", "ingestion_day")
+        .select("day", F.zeroifnull("count").alias("order_count"))
+        .withColumn("usual_orders", F.avg(orders).over(same_weekday))
+        .withColumn("unusual", usual.isNotNull() & far_off & beyond_chance)
     )

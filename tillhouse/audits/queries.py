@@ -26,9 +26,9 @@ def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.copied_files(read_table(spark, data_dir, FILE_ARCHIVE))
 
 
-def ingestion_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows ingested per day, flagged where they are far from the weekday's usual number."""
-    return arrivals.daily_volumes(read_table(spark, data_dir, BRONZE))
+def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per day, flagged where they are far from the weekday's usual number."""
+    return arrivals.daily_volumes(read_table(spark, data_dir, FACTS))
 
 
 def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,14 +134,15 @@ FROM landing_files WHERE file_name LIKE '%.csv' AND content <> '' QUALIFY file_n
 
 DAILY_VOLUMES = """
 WITH days AS (
-    SELECT day, (SELECT count(*) FROM bronze_retail WHERE ingestion_time::DATE = day) AS n
+    SELECT day, (SELECT count(*) FROM silver_retail WHERE transaction_date = day) AS n
     FROM (SELECT unnest(generate_series(
-        min(ingestion_time)::DATE, max(ingestion_time)::DATE, INTERVAL 1 DAY))::DATE AS day
-    FROM bronze_retail))
-SELECT day AS ingestion_day, n AS row_count, usual_rows,
-    coalesce(n NOT BETWEEN usual_rows / 2 AND usual_rows * 2, false) AS unusual
+        min(transaction_date), max(transaction_date), INTERVAL 1 DAY))::DATE AS day
+    FROM silver_retail))
+SELECT day, n AS order_count, usual AS usual_orders, coalesce(
+    n NOT BETWEEN usual / 2 AND usual * 2 AND (n - usual) ** 2 > 9 * greatest(n, usual), false
+) AS unusual
 FROM days, LATERAL (
-    SELECT avg(earlier.n) AS usual_rows FROM days AS earlier
+    SELECT avg(earlier.n) AS usual FROM days AS earlier
     WHERE days.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56))"""
 
 LATE_ARRIVALS = """

@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import queries as analytics
 from tillhouse.audits import queries as audits
+from tillhouse.audits.files import reconcile
 from tillhouse.identity import queries as identity
 from tillhouse.learning import queries as learning
 from tillhouse.operators import queries as steps
+from tillhouse.operators.intake import ingestion_watermark
 from tillhouse.plans import ingestion, maintenance, nightly, publishing, star_load
 from tillhouse.plans import queries as trials
 from tillhouse.reports import queries as reports
 from tillhouse.session import build_session
 from tillhouse.sources import queries as sources
 from tillhouse.sources.jdbc_store import Database, JdbcStore
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.parquet_store import ParquetStore
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import Star, Warehouse
@@ -28,7 +31,7 @@ from tillhouse.streaming import loading
 from tillhouse.streaming import queries as streams
 from tillhouse.streaming.live_tables import LIVE_TABLES
 from tillhouse.streaming.runner import table_stream
-from tillhouse.tables import APPENDED_TABLES, BRONZE, FACTS
+from tillhouse.tables import APPENDED_TABLES, BRONZE, FACTS, INGESTION_LOG, INGESTION_STATE
 
 PASSWORD_VARIABLE = "TILLHOUSE_JDBC_PASSWORD"
 
@@ -66,6 +69,15 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     ingestion.ingest_new_files(options.input, warehouse)
 
 
+def _reconcile(warehouse: Warehouse, options: Namespace) -> None:
+    """Compare a landing folder with audit log and bronze, and list the files that disagree."""
+    read = warehouse.tables.read
+    listing = LandingFolder(warehouse.spark, options.input).listing()
+    watermark = ingestion_watermark(read(INGESTION_STATE))
+    files = reconcile(listing, watermark, read(INGESTION_LOG), read(BRONZE))
+    _show_or_save(files.where("status != 'ok'"), options)
+
+
 def _load(warehouse: Warehouse, options: Namespace) -> None:
     """Load bronze into the star."""
     star_load.load_star(warehouse)
@@ -126,7 +138,10 @@ def _stream_table(warehouse: Warehouse, options: Namespace) -> None:
 
 def _query(warehouse: Warehouse, options: Namespace) -> None:
     """Show or save a report, audit, analysis or trial run. The warehouse stays as it is."""
-    result = QUERIES[options.name](warehouse.spark, _tables_dir(options))
+    _show_or_save(QUERIES[options.name](warehouse.spark, _tables_dir(options)), options)
+
+
+def _show_or_save(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -175,6 +190,8 @@ def _parser() -> ArgumentParser:
     landing.add_argument("--input", required=True, help="the folder in which CSV files land")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the folder to write to")
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="save the whole result as Parquet in this new folder")
     stream = ArgumentParser(add_help=False)
     stream.add_argument("--checkpoint", required=True, help="this stream's own progress folder")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -188,6 +205,7 @@ def _parser() -> ArgumentParser:
         return added
 
     command("ingest", _ingest, landing)
+    command("reconcile", _reconcile, landing, result)
     command("load", _load)
     command("nightly", _nightly, landing)
     command("readmit", _readmit)
@@ -198,7 +216,6 @@ def _parser() -> ArgumentParser:
     command("stream-ingest", _stream_ingest, landing, stream)
     command("stream-load", _stream_load, stream)
     command("stream-table", _stream_table, stream).add_argument("table", choices=_LIVE_TABLES)
-    query = command("query", _query)
+    query = command("query", _query, result)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="save the whole result as Parquet in this new folder")
     return parser
