@@ -64,7 +64,7 @@ FROM (
         if(trim(date, ' ') <> '', 'unreadable', 'missing')) AS shape
     FROM (
         SELECT *, list_position(list_transform(days, lambda d: d IS NOT NULL), true) AS winner
-        FROM (SELECT date, month, [{", ".join(DATE_READINGS.values())}] days FROM bronze_retail)))
+        FROM (SELECT *, [{", ".join(DATE_READINGS.values())}] AS days FROM bronze_retail)))
 GROUP BY shape"""
 
 _DIFFERING = ", ".join(f"""if(count(DISTINCT ["{c}"]) > 1, '{c}', NULL)""" for c in SOURCE_COLUMNS)

@@ -11,9 +11,11 @@ from tillhouse.operators import intake, screening
 from tillhouse.operators.cleaning import clean, parse_order_dates
 from tillhouse.operators.mending import MENDED_COLUMNS, mend
 from tillhouse.operators.metrics import outcome_summary
+from tillhouse.operators.rules import RULED_COLUMNS
 from tillhouse.operators.silver import numeric_total, silver_from_bronze
 from tillhouse.sources.parquet_store import ParquetStore, read_table
 from tillhouse.tables import BRONZE, FACTS, FILE_ARCHIVE, INGESTION_STATE
+from tillhouse.toolkit.scratch import materialize
 
 
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,9 @@ def apply_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mend_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that only case or spaces keep out of silver, with their mended values."""
-    breakers = screening.rule_breakers(screening.screen_latest(clean_bronze(spark, data_dir)))
+    screened = screening.screen_latest(clean_bronze(spark, data_dir))
+    needed = ["transaction_id", "error_reason", "total_amount", *RULED_COLUMNS]
+    breakers = materialize(screening.rule_breakers(screened).select(needed), "rule-breakers")
     total = numeric_total(breakers).alias("total_amount")
     return mend(breakers).select("transaction_id", "error_reason", *MENDED_COLUMNS, total)
 

@@ -38,6 +38,8 @@ RULES = {
     "invalid_payment": Rule("payment_method", lambda method: method.isin(*PAYMENT_METHODS)),
 }
 
+RULED_COLUMNS = tuple(rule.column for rule in RULES.values())
+
 
 def first_broken_rule(columns: Collection[str]) -> Column:
     """The name of the first rule that a row breaks, or null. Only rules on ``columns`` apply."""
