@@ -4,11 +4,16 @@ A source's repetition rate is the size it should have in the mix over the size i
 documents appears a Poisson-distributed number of times with that mean, so the one rule both thins
 and repeats, and needs no ranking within a source. The draw inverts the distribution at a hash of
 the document: it is the same on every run, on any partitioning and in any retried task.
+
+A document's size is its UTF-8 bytes plus one for its end, so null and empty texts have a size too.
+A null ``source`` is a source like any other. Rows that are equal in ``doc_id`` and ``text``, null
+or not, share their draws. No rows give no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +26,56 @@ from tillhouse.toolkit.skew import lookup
 COPIES_PER_TASK = 256
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
-    temperature: float = 2.0,
-    epochs: float = 1.0,
-    seed: int = 0,
-) -> DataFrame:
-    """The mix in random order: the columns of ``docs``, ``copy`` from 0, ``rate``, ``shuffle_key``.
+@dataclass(frozen=True)
+class Mixture:
+    """A mix that is ``epochs`` times as large as the corpus, shared out by ``weights``.
+
+    A source that the weights don't name is left out. Without them, a source's weight is its size
+    to the power ``1 / temperature``, which lifts the small ones.
+    """
+
+    weights: Mapping[str | None, float] | None = None
+    temperature: float = 2.0
+    epochs: float = 1.0
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.temperature <= 0 or min([self.epochs, *(self.weights or {}).values()]) < 0:
+            raise ValueError("The temperature must be positive; epochs and weights not negative.")
+
+
+def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """The mix in order of ``shuffle_key``, with each row's ``copy`` from 0 and its source's ``rate``.
+
+    These three replace any columns of the same name.
+    """
+    return unboxed(_shuffled_copies(docs, mixture), "copy", "rate", "shuffle_key")
+
+
+def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """The same rows in the same order, with just the columns of ``docs``."""
+    return unboxed(_shuffled_copies(docs, mixture))
+
 
-    A document's size is its UTF-8 bytes plus one for its end, so null and empty texts have a size
-    too. The mix is expected to be ``epochs`` times as large as ``docs`` and to be shared out by
-    ``weights``; a source that they don't name is left out. Without them, a source's weight is its
-    size to the power ``1 / temperature``, which lifts small sources.
+def source_rates(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """Per source, in ``origin.source``: its ``size``, target ``share`` and repetition ``rate``.
 
-    A null ``source`` is a source like any other. Rows that are equal in ``doc_id`` and ``text``,
-    null or not, share their draws. Added columns replace those of the same name. No rows give no
-    rows.
+    Weights are scaled to add up to one over the sources that occur.
     """
-    rates = materialize(_with_support(source_rates(docs, weights, temperature, epochs)), "rates")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    size = F.sum(F.octet_length(or_empty("text")) + 1)
+    sizes = materialize(docs.groupBy(_origin().alias("origin")).agg(size.alias("size")), "sources")
+    weighted = sizes.withColumn("weight", _weight(mixture))
+    total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
+    share = F.col("weight") / (total_weight or 1.0)
+    rate = share * (mixture.epochs * (total_size or 0)) / F.col("size")
+    # Single precision hides the order in which the weights were added up.
+    rounded = rate.cast("float").cast("double")
+    return weighted.select("origin", "size", share.alias("share"), rounded.alias("rate"))
+
+
+def _shuffled_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    rates = materialize(_with_support(source_rates(docs, mixture)), "rates")
+    draw = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
     rated = lookup(boxed(docs, origin=_origin(), draw=draw), rates, ["origin"])
     counted = rated.select("row", "draw", "rate", _poisson_quantile(_unit("draw")).alias("copies"))
 
@@ -54,30 +89,7 @@ def mix_sources(
     copies = portions.withColumn("copy", F.explode(F.sequence("first", last))).withColumns(
         {"shuffle_key": F.xxhash64("draw", "copy"), "salt": F.spark_partition_id()}
     )
-    return unboxed(copies.orderBy("shuffle_key", "salt"), "copy", "rate", "shuffle_key")
-
-
-def source_rates(
-    docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
-    temperature: float = 2.0,
-    epochs: float = 1.0,
-) -> DataFrame:
-    """Per source, in ``origin.source``: its ``size``, target ``share`` and repetition ``rate``.
-
-    Weights are scaled to add up to one over the sources that occur.
-    """
-    if temperature <= 0 or epochs < 0 or any(weight < 0 for weight in (weights or {}).values()):
-        raise ValueError("The temperature must be positive, and epochs and weights not negative.")
-    size = F.sum(F.octet_length(or_empty("text")) + 1)
-    sizes = materialize(docs.groupBy(_origin().alias("origin")).agg(size.alias("size")), "sources")
-    weight = F.pow("size", 1 / temperature) if weights is None else _given_weight(weights)
-    weighted = sizes.withColumn("weight", weight)
-    total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
-    share = F.col("weight") / (total_weight or 1.0)
-    # Single precision hides the order in which the weights were added up.
-    rate = (share * (epochs * (total_size or 0)) / F.col("size")).cast("float").cast("double")
-    return weighted.select("origin", "size", share.alias("share"), rate.alias("rate"))
+    return copies.orderBy("shuffle_key", "salt")
 
 
 def _origin() -> Column:
@@ -85,7 +97,9 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source"))
 
 
-def _given_weight(weights: Mapping[str | None, float]) -> Column:
+def _weight(mixture: Mixture) -> Column:
+    if (weights := mixture.weights) is None:
+        return F.pow("size", 1 / mixture.temperature)
     source = F.col("origin.source")
     weight = F.when(source.isNull(), float(weights.get(None, 0)))
     for name, value in weights.items():

@@ -25,11 +25,11 @@ from tillhouse.toolkit.skew import lookup
 # The bins of the character histogram, after one for white space and before one for all the rest.
 # Each is counted in what the earlier ones leave of the text, so the commonest comes first.
 CHARACTER_CLASSES = {
-    "small or caseless letters": r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    "capitals": r"\p{Lu}\p{Lt}",
-    "symbols": "#*$%&|<>",
-    "punctuation": r"\p{P}",
-    "digits": r"\p{N}",
+    "small or caseless letters": r"[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
+    "capitals": r"[\p{Lu}\p{Lt}]+",
+    "symbols": r"[#*$%&|<>]+",
+    "punctuation": r"\p{P}+",
+    "digits": r"\p{N}+",
 }
 _SYMBOL_BIN = 1 + list(CHARACTER_CLASSES).index("symbols")
 
@@ -159,7 +159,7 @@ def _class_counts(text: Column, without_spaces: Column) -> Column:
         if not classes:
             later = F.array(F.length(rest))
         else:
-            stripped = F.regexp_replace(rest, f"[{classes[0]}]+", "")
+            stripped = F.regexp_replace(rest, classes[0], "")
             later = let(stripped, lambda left: counts(rest, left, classes[1:]))
         return F.concat(F.array(F.length(before) - F.length(rest)), later)
 
@@ -182,29 +182,58 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words that lie in a window which the text has more than once."""
+    """The words that lie in a window which the text has more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
+    Each window's hash and start are packed into one number, and sorting those makes equal windows
+    neighbours. Hashes only say where to look: the words themselves are compared.
+    """
+    count = F.size(words) - REPEAT_WINDOW + 1
+
+    def packed(window_hash: Column, start: Column) -> Column:
+        positive = F.shiftrightunsigned(window_hash, 2)
+        return positive - positive % count + start
+
+    def window(entry: Column) -> Column:
+        return F.slice(words, (entry % count + 1).cast("int"), REPEAT_WINDOW)
+
+    def repeated_starts(entries: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+            def is_near(other: Column) -> Column:
+                return F.abs(entry - other) < count
+
+            def is_twin(other: Column) -> Column:
+                return is_near(other) & (entry != other) & (window(entry) == window(other))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+            before, after = F.get(entries, i - 1), F.get(entries, i + 1)
+            found = is_twin(before) | is_twin(after) | F.exists(entries, is_twin)
+            return F.when(is_near(before) | is_near(after), found).otherwise(False)
+
+        return F.sort_array(F.transform(F.filter(entries, has_twin), lambda entry: entry % count))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(
             starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))
         )
-        return F.aggregate(fresh, F.lit(0), lambda so_far, count: so_far + count)
+        return F.aggregate(fresh, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+
+    def in_repeats(hashes: Column) -> Column:
+        starts = let(F.sort_array(F.transform(hashes, packed)), repeated_starts)
+        return F.when(F.size(F.array_distinct(hashes)) < count, let(starts, covered)).otherwise(0)
+
+    hashes = F.slice(_window_hashes(words, REPEAT_WINDOW), 1, count)
+    return F.when(count > 1, let(hashes, in_repeats)).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the ``width`` words, a power of two, from each word on; made from two halves."""
+    if width == 1:
+        return words
+    half = width // 2
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda it, i: F.struct(it.alias("window"), i.alias("start")))
-        in_repeats = let(let(F.sort_array(entries), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+    def joined(halves: Column) -> Column:
+        return F.transform(halves, lambda first, i: F.xxhash64(first, F.get(halves, i + half)))
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda i: F.array_join(F.slice(words, i, REPEAT_WINDOW), " "))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(_window_hashes(words, half), joined)
 
 
 def _references(profiles: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> DataFrame:
