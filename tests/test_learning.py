@@ -1,6 +1,6 @@
 """Models beat a simple rule on held-out data, and never see that data while learning."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.building import fact, frame, sale, values
 from tests.comparing import assert_same_rows, connect
-from tillhouse.learning import churn, clusters, delivery, forecast, prices, queries, recommendations
+from tillhouse.learning import (
+    churn,
+    clusters,
+    common,
+    delivery,
+    forecast,
+    prices,
+    queries,
+    recommendations,
+)
 from tillhouse.operators.sql import SIGNED_PRICE
 from tillhouse.sources.parquet_store import read_table
 from tillhouse.sources.warehouse import Star
@@ -47,7 +56,9 @@ def with_facts(star: Star, facts) -> Star:
     return Star(lambda table: facts if table is FACTS else star.table(table))
 
 
-def test_clusters_are_compact_and_numbered_by_spend(spark, larger_sample_dir):
+@pytest.mark.parametrize("per_task", [250_000, 2_000])
+def test_clusters_are_compact_and_numbered_by_spend(spark, larger_sample_dir, monkeypatch, per_task):
+    monkeypatch.setattr(common, "_ROWS_PER_PARTITION", per_task)
     found = queries.cluster_customers(spark, larger_sample_dir).toPandas()
     found = found.sort_values(["total_spend", "customer_key"], ignore_index=True)
     points = np.log1p(found[["recency_days", "total_orders", "total_spend"]].clip(lower=0))
@@ -63,7 +74,9 @@ def test_clusters_are_compact_and_numbered_by_spend(spark, larger_sample_dir):
     assert spread(found.cluster) <= 0.9 * spread(found.index * 3 // len(found))
 
 
-def test_clusters_do_not_depend_on_the_layout_of_the_facts(spark, sample_dir):
+@pytest.mark.parametrize("per_task", [250_000, 20])
+def test_clusters_do_not_depend_on_the_layout_of_the_facts(spark, sample_dir, monkeypatch, per_task):
+    monkeypatch.setattr(common, "_ROWS_PER_PARTITION", per_task)
     facts = read_table(spark, sample_dir, FACTS)
     results = [clusters.cluster_customers(rows).collect() for rows in (facts, facts.repartition(5))]
     assert_same_rows(*results)
@@ -106,7 +119,8 @@ def test_delivery_chances_rank_and_match_the_outcomes(spark, larger_sample_dir):
 
 def test_delivery_chances_ignore_the_held_out_outcomes(spark, sample_dir):
     star = Star.in_folder(spark, sample_dir)
-    altered = altered_after(star.facts, "processing_timestamp", 90, order_status="Lost", ratings=1)
+    leaks = {"order_status": "Lost", "ratings": 1, "payment_id": 1, "feedback": "Never came"}
+    altered = altered_after(star.facts, "processing_timestamp", 90, **leaks)
     chances = [
         dict(values(delivery.predict_delivery(each), "transaction_id", "probability"))
         for each in (star, with_facts(star, altered))
@@ -176,6 +190,21 @@ def test_the_forecast_beats_the_recent_mean(spark, larger_sample_dir):
     assert error < (mean.fillna(0) - days.actual_sales).abs().sum()
 
 
+def test_the_oldest_of_six_years_reaches_the_forecast(spark, sample_dir, monkeypatch):
+    fit, fitted_on = forecast.GeneralizedLinearRegression.fit, []
+
+    def watched(regression, days):
+        fitted_on.extend(days.agg(F.min("day"), F.sum("label")).first())
+        return fit(regression, days)
+
+    monkeypatch.setattr(forecast.GeneralizedLinearRegression, "fit", watched)
+    days = [date(2018, 1, 1) + timedelta(60 * step) for step in range(37)]
+    facts = frame(spark, FACTS, [fact(transaction_date=day) for day in days])
+    forecast.forecast_sales(with_facts(Star.in_folder(spark, sample_dir), facts))
+
+    assert fitted_on == [days[0], 36]
+
+
 def test_the_forecast_ignores_sales_in_its_horizon(spark, sample_dir):
     star = Star.in_folder(spark, sample_dir)
     facts = star.facts.dropna(subset=["product_key", "total_amount"])

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests.building import csv_text, land, sale, session_settings
+from tillhouse.analytics.sales import country_trends
 from tillhouse.operators import intake, screening
 from tillhouse.operators import queries as steps
 from tillhouse.reports import REPORTS
@@ -59,6 +60,13 @@ def test_a_report_reads_only_the_fact_columns_it_needs(spark, sample_dir, explai
     assert "ReadSchema: struct<date_id:bigint,total_amount:double>" in plan
 
 
+def test_filters_reach_the_scan_of_a_salted_join(spark, sample_dir, as_if_large, explained):
+    plan = explained(country_trends(Star.in_folder(spark, sample_dir)))
+
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: .*IsNotNull\(transaction_date\), IsNotNull\(total_amount", plan)
+
+
 def test_kept_totals_spare_reports_the_facts(spark, sample_dir, explained):
     star = Star.in_folder(spark, sample_dir)
     star.keep_totals_by("date_id")

@@ -22,8 +22,7 @@ def active_customers(star: Star, days: int = 30) -> DataFrame:
     Facts are sketched once per country and day. Only those sketches are repeated across periods.
     """
     daily = checkpoint(
-        star.facts_with_customer("country")
-        .where("transaction_date IS NOT NULL")
+        star.facts_with_customer("country", where="transaction_date IS NOT NULL")
         .groupBy("country", "transaction_date")
         .agg(
             F.count("*").alias("orders"),
@@ -47,8 +46,7 @@ def order_quantiles(star: Star) -> DataFrame:
     """The median and upper percentiles of order totals per product category."""
     estimates = F.percentile_approx("total_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        star.facts_with_product("product_category")
-        .where("total_amount IS NOT NULL")
+        star.facts_with_product("product_category", where="total_amount IS NOT NULL")
         .groupBy("product_category")
         .agg(
             F.count("*").alias("order_count"),

@@ -124,7 +124,7 @@ def brand_loyalty(star: Star) -> DataFrame:
     """Each brand's buyers, and how often their next purchase in the category stays with it."""
     brand = ("product_category", "product_brand")
     in_order = ["transaction_date", "transaction_id"]
-    purchases = star.facts_with_product(*brand).where(_DATED)
+    purchases = star.facts_with_product(*brand, where=_DATED)
     sequenced = with_neighbour(
         purchases.select("customer_key", *brand, *in_order),
         keys=["customer_key", "product_category"],

@@ -69,8 +69,7 @@ def country_trends(star: Star) -> DataFrame:
     """
     timeline = Window.partitionBy("country").orderBy("period")
     monthly = (
-        star.facts_with_customer("country")
-        .where(_DATED_SALE)
+        star.facts_with_customer("country", where=_DATED_SALE)
         .groupBy("country", month_index(F.col("transaction_date")).alias("period"))
         .agg(F.sum("total_amount").alias("sales"))
         .withColumn("quiet_until", F.coalesce(F.lead("period").over(timeline) - 1, "period"))
@@ -111,7 +110,7 @@ def segment_cube(star: Star) -> DataFrame:
 def top_products_by_country(star: Star, count: int = 5) -> DataFrame:
     """The best-selling products of each country and year, by sales to the cent."""
     product = ("products", "product_category", "product_brand")
-    located = star.facts_with_customer("country").where(_DATED_SALE)
+    located = star.facts_with_customer("country", where=_DATED_SALE)
     sales = (
         lookup(located, star.products, ["product_key"], counted_in=star.facts)
         .groupBy("country", F.year("transaction_date").alias("year"), *product)

@@ -19,7 +19,6 @@ from tillhouse.toolkit.scratch import checkpoint
 
 # A day counts half as much as one this much later.
 _HALF_LIFE_DAYS = 270
-_LONGEST_HISTORY = timedelta(days=4 * 365)
 
 # A category's own season shows only where it has many more orders in a month than this.
 _SEASON_PRIOR_ORDERS = 500.0
@@ -28,10 +27,10 @@ _RESULT = "product_category string, day date, actual_sales double, forecast_sale
 
 
 def forecast_sales(star: Star, days: int = 56) -> DataFrame:
-    """Forecast the last ``days`` of the facts from the days before, beside the actual sales."""
+    """Forecast the last ``days`` of the facts from all days before, beside the actual sales."""
+    dated_sale = "transaction_date IS NOT NULL AND total_amount IS NOT NULL"
     daily = checkpoint(
-        star.facts_with_product("product_category")
-        .dropna(subset=["transaction_date", "total_amount"])
+        star.facts_with_product("product_category", where=dated_sale)
         .groupBy("product_category", F.col("transaction_date").alias("day"))
         .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("sales"))
     )
@@ -41,7 +40,7 @@ def forecast_sales(star: Star, days: int = 56) -> DataFrame:
 
     start = last_day - timedelta(days=days - 1)
     history = daily.where(F.col("day") < start)
-    expected = _forecast_orders(history, max(first_day, start - _LONGEST_HISTORY), start, last_day)
+    expected = _forecast_orders(history, first_day, start, last_day)
     return (
         _sales_per_order(history, start)
         .select("*", F.posexplode(F.lit(expected)).alias("days_ahead", "all_orders"))
@@ -75,7 +74,7 @@ def _forecast_orders(history: DataFrame, since: date, start: date, end: date) ->
         *[F.expr(f"double(month(day) = {month})") for month in range(1, 13)],
     ]
     days = checkpoint(
-        calendar.unionByName(history.where(F.col("day") >= since).select("day", "orders"))
+        calendar.unionByName(history.select("day", "orders"))
         .groupBy("day")
         .agg(F.sum("orders").alias("label"))
         .withColumns({"features": array_to_vector(F.array(*features)), "weight": _weight(start)})

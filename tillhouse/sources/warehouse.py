@@ -74,6 +74,10 @@ class Star:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Star:
         return cls(lambda table: read_table(spark, data_dir, table))
 
+    @classmethod
+    def in_store(cls, tables: TableStore) -> Star:
+        return cls(lambda table: tables.read(table) if table is FACTS else tables.read_sized(table))
+
     @property
     def facts(self) -> DataFrame:
         return self.table(FACTS)
@@ -113,15 +117,15 @@ class Star:
         """Compute these totals now, so that later uses share one pass over the facts."""
         self._kept_totals[grain] = materialize(self.totals_by(*grain), "totals")
 
-    def facts_with_customer(self, *attributes: str) -> DataFrame:
-        """The facts that have a customer member, with these attributes of it."""
+    def facts_with_customer(self, *attributes: str, where: str = "true") -> DataFrame:
+        """The facts ``where`` a condition holds that have a customer, with these attributes."""
         members = self.customers.select("customer_key", *attributes)
-        return lookup(self.facts, members, ["customer_key"])
+        return lookup(self.facts.where(where), members, ["customer_key"])
 
-    def facts_with_product(self, *attributes: str) -> DataFrame:
-        """The facts that have a product member, with these attributes of it."""
+    def facts_with_product(self, *attributes: str, where: str = "true") -> DataFrame:
+        """The facts ``where`` a condition holds that have a product, with these attributes."""
         members = self.products.select("product_key", *attributes)
-        return lookup(self.facts, members, ["product_key"])
+        return lookup(self.facts.where(where), members, ["product_key"])
 
     def register_views(self) -> None:
         """Make the six tables available to ``spark.sql`` under their names."""
