@@ -16,7 +16,7 @@ from tillhouse.toolkit import columns, scratch, skew
 from tillhouse.toolkit.components import connected_components
 from tillhouse.toolkit.ordering import first_per_key, number_rows, with_neighbour
 from tillhouse.toolkit.parallel import run_together
-from tillhouse.toolkit.repeats import flag_first, keep_first_lazily
+from tillhouse.toolkit.repeats import flag_first
 
 
 @pytest.fixture
@@ -63,11 +63,15 @@ def test_first_rows_are_flagged_without_gathering_the_hot_key(as_if_large, skewe
     assert largest_task_share(flagged) < 1 / 3
 
 
-@pytest.mark.parametrize("limit", ["-1", "10MB"])
-def test_keeping_first_rows_lazily_changes_nothing(spark, skewed, limit):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        kept = keep_first_lazily(skewed, "key", ["id"])
-        assert_same_rows(kept.collect(), first_per_key(skewed, ["key"], ["id"]).collect())
+def test_the_first_row_of_each_key_is_kept_also_for_null(skewed):
+    assert values(first_per_key(skewed, ["key"], ["id"]), "id") == [0, 1, *range(3, 1200, 6)]
+
+
+def test_hot_keys_are_found_among_more_keys_than_a_sketch_has_counters(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END AS key"
+    rows = spark.range(300_000, numPartitions=8).selectExpr(key)
+
+    assert values(rows.where(skew.hot_key_test(rows, ["key"])).distinct(), "key") == [-2, -1]
 
 
 def test_rows_are_numbered_across_tasks(as_if_large, skewed):

@@ -9,7 +9,7 @@ from tillhouse.operators.rules import RULES, first_broken_rule
 from tillhouse.tables import BRONZE
 from tillhouse.toolkit.columns import present
 from tillhouse.toolkit.ordering import first_per_key
-from tillhouse.toolkit.repeats import flag_first, keep_first_lazily
+from tillhouse.toolkit.repeats import flag_first
 
 MISSING_ID = "mandatory_null"
 SUPERSEDED = "duplicate_transaction"
@@ -38,10 +38,9 @@ def latest_versions(cleaned: DataFrame) -> DataFrame:
 def screen_latest(cleaned: DataFrame) -> DataFrame:
     """The latest versions, with the first rule each breaks as ``error_reason``.
 
-    Cheaper than ``screen`` for callers that need only these rows, and only a few of their columns.
+    Cheaper than ``screen``: older versions are thinned out before the shuffle.
     """
-    latest = keep_first_lazily(cleaned.where(_HAS_ID), "transaction_id", version_order(cleaned))
-    return latest.withColumn("error_reason", first_broken_rule(cleaned.columns))
+    return latest_versions(cleaned).withColumn("error_reason", first_broken_rule(cleaned.columns))
 
 
 def screen(cleaned: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.toolkit.ordering import Order, first_per_key, is_first
+from tillhouse.toolkit.ordering import Order, is_first
 from tillhouse.toolkit.scratch import materialize
-from tillhouse.toolkit.skew import fits_broadcast, hot_key_test
+from tillhouse.toolkit.skew import hot_key_test
 
 
 def flag_first(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
@@ -28,19 +28,3 @@ def flag_first(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
     heats = materialize(ranked(rows.where(is_hot), in_pieces=F.lit(True)), "hot-keys")
     finalists = rows.where(~is_hot).unionByName(heats.where(name).drop(name))
     return ranked(finalists, in_pieces=~has_key).unionByName(heats.where(~F.col(name)))
-
-
-def keep_first_lazily(rows: DataFrame, key: str, order: Order) -> DataFrame:
-    """The first row of each ``key``, for callers that use far fewer columns than ``order`` does.
-
-    If the repeated keys are within the broadcast limit, only their rows are shuffled and sorted.
-    Of the others, Spark then reads and computes just the columns that the caller uses.
-    """
-    counts = rows.groupBy(F.col(key).alias("_repeated")).count()
-    repeated = materialize(counts.where("count > 1").drop("count"), "repeated-keys")
-    if not fits_broadcast(repeated):
-        return first_per_key(rows, [key], order)
-    is_repeated = F.col(key).eqNullSafe(F.col("_repeated"))
-    alone = rows.join(F.broadcast(repeated), is_repeated, "left_anti")
-    contested = rows.join(F.broadcast(repeated), is_repeated, "left_semi")
-    return alone.unionByName(first_per_key(contested, [key], order))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key with more rows than this is worth splitting over tasks.
@@ -19,19 +19,28 @@ HOT_KEY_ROWS = 10_000
 # ordinary path, with the same result.
 MAX_HOT_KEYS = 1_000
 
+# The counters of a task's sketch of frequent keys, and the tasks whose sketches meet in one.
+_SKETCH_COUNTERS = 6_000
+_SKETCHES_PER_MERGE = 256
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition, never null, that holds for the hot ``keys`` of ``rows``; None if there are none.
 
-    It costs one count over the key columns. Keys are told apart by hash, so the condition may hold
-    for a few others too.
+    It costs one pass over the key columns, which shuffles only sketches. Keys are told apart by
+    hash and their sizes are estimates, so the condition may steer a plan but never a result.
     """
     sizes = _hot_key_sizes(rows, keys)
     return _key_hash(keys).isin(list(sizes)) if sizes else None
 
 
 def _hot_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    counts = rows.groupBy(_key_hash(keys)).count()
+    sketches = (
+        rows.select(_key_hash(keys).alias("key"))
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {_SKETCH_COUNTERS})").alias("largest"))
+    )
+    counts = sketches.select(F.inline("largest")).groupBy("item").agg(F.sum("count").alias("count"))
     hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
     return dict(hottest.take(MAX_HOT_KEYS))
 
@@ -40,11 +49,15 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
+def planned_size(rows: DataFrame) -> int:
+    """The bytes that Spark plans with: for stored rows, the size of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return planned_size(rows) <= limit
 
 
 def lookup(
@@ -58,6 +71,7 @@ def lookup(
 
     Members within the session's broadcast limit are broadcast. Beyond it both sides are shuffled,
     with each hot key spread over as many tasks as its size calls for, and its member copied there.
+    Filter ``rows`` beforehand: Spark pushes no later condition past the salt.
     ``counted_in`` names a cheaper superset of ``rows`` in which to look for hot keys.
     """
     keys = list(keys)
@@ -79,18 +93,24 @@ def lookup(
 def surplus_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """``rows`` less one copy for each equal row in ``known``.
 
-    Unlike ``exceptAll``, this doesn't leave it to one task to write out all copies of a row.
+    Unlike ``exceptAll``, this compares digests instead of shuffling both sides' whole rows, and
+    doesn't leave it to one task to write out all copies of a row.
     """
     columns = rows.columns
-    surplus = (
-        rows.withColumn("_copies", F.lit(1))
-        .unionByName(known.withColumn("_copies", F.lit(-1)))
-        .groupBy(columns)
-        .agg(F.sum("_copies").alias("_copies"))
-        .where("_copies > 0")
+    digest = F.sha2(F.to_json(F.array(*[F.col(name).cast("string") for name in columns])), 256)
+
+    def counted(side: DataFrame, sign: int) -> DataFrame:
+        return side.select(digest.alias("_digest"), F.lit(sign).alias("_copies"))
+
+    balance = counted(rows, 1).union(counted(known, -1)).groupBy("_digest")
+    owed = materialize(balance.agg(F.sum("_copies").alias("_copies")).where("_copies > 0"), "owed")
+    specimen = F.row_number().over(Window.partitionBy("_digest").orderBy("_copies"))
+    surplus = lookup(rows.withColumn("_digest", digest), owed, ["_digest"])
+    portions = (
+        surplus.withColumn("_specimen", specimen)
+        .where("_specimen = 1")
+        .withColumn("_from", F.expr(f"explode(sequence(1, _copies, {HOT_KEY_ROWS}))"))
+        .repartition("_digest", "_from")
     )
-    portions = surplus.withColumn(
-        "_from", F.expr(f"explode(sequence(1, _copies, {HOT_KEY_ROWS}))")
-    ).repartition("_from", *columns)
     copy = F.expr(f"explode(sequence(_from, least(_copies, _from + {HOT_KEY_ROWS - 1})))")
     return portions.withColumn("_copy", copy).select(columns)
