@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -120,8 +120,8 @@ def land(folder: Path, name: str, content: str | bytes, modified_at: datetime) -
     """Put a file into a landing folder; ``modified_at`` is in UTC."""
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    seconds = modified_at.replace(tzinfo=UTC).timestamp()
-    os.utime(folder / name, (seconds, seconds))
+    nanoseconds = (modified_at - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1_000
+    os.utime(folder / name, ns=(nanoseconds, nanoseconds))
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -50,14 +50,21 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
+def sample_dir(samples) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir(samples) -> str:
     """Enough rows to score estimates and models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

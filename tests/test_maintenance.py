@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from tests.building import fact, frame, values
+from tests.building import fact, frame, sale, values
 from tests.comparing import assert_matches, connect, each_query
 from tillhouse.plans import maintenance, publishing, queries, sql
 from tillhouse.sources.warehouse import Star, Warehouse
@@ -39,6 +39,27 @@ def test_updates_touch_no_other_column_and_settle_at_once(spark, awkward_dir):
         assert_matches(tables.read(table).drop(*updated), stored)
 
 
+def test_a_changed_status_rewrites_only_its_month(spark, warehouse, tmp_path):
+    def months_written_for(transaction_id: int) -> set[str]:
+        tables.append(BRONZE, frame(spark, BRONZE, [sale(transaction_id, order_status="Returned")]))
+        before = set(tmp_path.rglob("*.parquet"))
+        maintenance.merge_statuses(tables)
+        assert before <= (after := set(tmp_path.rglob("*.parquet")))
+        return {file.parent.name.partition("=")[2] for file in after - before}
+
+    tables, days = warehouse.tables, [date(2024, 1, 5), date(2024, 1, 6), date(2024, 2, 1), None]
+    facts = [fact(number, transaction_date=day) for number, day in enumerate(days)]
+    tables.append(FACTS, frame(spark, FACTS, facts))
+    assert months_written_for(0) == {"2024-01"}
+    tables.append(FACTS, frame(spark, FACTS, [fact(4)]))
+    assert months_written_for(3) == {"undated"}
+    assert months_written_for(4) == {"2024-01"}
+
+    statuses = ["Returned", "Delivered", "Delivered", "Returned", "Returned"]
+    assert values(tables.read(FACTS), "transaction_id", "order_status") == [*enumerate(statuses)]
+    assert len(tables.superseded(FACTS)) == 4
+
+
 def test_the_daily_summary_counts_a_late_fact_once(spark, warehouse):
     def refreshed(*facts: dict) -> list:
         maintenance.refresh_daily_sales(frame(spark, FACTS, facts), warehouse.tables)

@@ -97,6 +97,23 @@ def test_a_later_load_adds_only_what_is_new(warehouse):
     assert read(t.QUALITY_REPORT).count() == 20
 
 
+def test_a_rejected_row_that_is_later_superseded_has_only_its_new_reason(warehouse):
+    load(warehouse, sale(1, ratings=None), sale(2))
+    load(warehouse, sale(1, date="2024-01-09", ingestion_time=LATER))
+
+    quarantined = warehouse.quarantine.read(t.QUARANTINED_ROWS)
+    assert values(quarantined, "transaction_id", "error_reason") == [(1, "duplicate_transaction")]
+    assert values(warehouse.tables.read(t.FACTS), "transaction_id") == [1, 2]
+
+
+def test_readmitting_nothing_changes_no_table(warehouse, tmp_path):
+    load(warehouse, sale(1), sale(2, ratings=None))
+    before = sorted(tmp_path.rglob("*"))
+    readmit_rejects(warehouse)
+
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_a_load_leaves_one_csv_report_and_a_quarantine_folder_per_reason(warehouse, tmp_path):
     load(warehouse, sale(1), sale(1), sale(None), sale(2, gender="X"))
 

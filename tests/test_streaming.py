@@ -5,13 +5,15 @@ from datetime import date, datetime
 import pytest
 
 from tests import awkward
-from tests.building import csv_text, fact, frame, land, sale, values
+from tests.building import csv_text, fact, frame, land, sale, values, write_tables
 from tests.comparing import assert_matches, assert_same_rows
 from tests.failing import stopping_at
 from tillhouse import tables as t
+from tillhouse.sources import parquet_store
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import live_tables, loading, queries, sql
 from tillhouse.streaming.runner import table_stream
+from tillhouse.toolkit.folder import Folder
 
 
 class Feed:
@@ -25,13 +27,16 @@ class Feed:
     def send(self, table: t.Table, rows) -> None:
         self.tables.append(table, frame(self.spark, table, rows).coalesce(2))
 
+    def stream(self, table: t.Table):
+        return table_stream(self.spark, f"{self.root}/tables", table, f"{self.root}/progress")
+
     def follow(self, live: live_tables.LiveTable):
-        stream = table_stream(self.spark, f"{self.root}/tables", live.source)
+        stream = self.stream(live.source)
         live.start(stream, self.tables, f"{self.root}/progress").awaitTermination()
         return live.read(self.tables)
 
     def load(self) -> None:
-        stream = table_stream(self.spark, f"{self.root}/tables", t.BRONZE)
+        stream = self.stream(t.BRONZE)
         loading.start_star_load(stream, self.warehouse, f"{self.root}/progress").awaitTermination()
 
 
@@ -64,6 +69,47 @@ def test_batches_a_replay_and_compaction_change_nothing(spark, feed, tmp_path, l
     assert_same_rows(feed.follow(live).collect(), expected)
 
 
+@pytest.mark.parametrize("death", ["before it was named", "without its marker"])
+def test_a_stream_passes_over_a_write_that_died(feed, monkeypatch, death):
+    if death == "before it was named":
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "rename", lambda *_: None)
+            feed.send(t.FACTS, [fact(1)])
+    else:
+        feed.send(t.FACTS, [fact(1)])
+        next(feed.root.rglob("_SUCCESS")).unlink()
+    assert feed.follow(live_tables.CustomerLoyalty()).isEmpty()
+    feed.send(t.FACTS, [fact(1)])
+
+    assert values(feed.follow(live_tables.CustomerLoyalty()), "total_orders") == [1]
+
+
+def test_a_new_stream_starts_from_the_current_rows_and_skips_later_rewrites(spark, feed):
+    def orders_and_spend():
+        return values(feed.follow(live_tables.CustomerLoyalty()), "total_orders", "total_spend")
+
+    write_tables(feed.root / "tables", {t.FACTS: [fact(9, amount=9_000.0)]})
+    feed.send(t.FACTS, [fact(8, amount=8_000.0)])
+    february = fact(2, transaction_date=date(2024, 2, 1))
+    feed.tables.replace(t.FACTS, frame(spark, t.FACTS, [fact(1), february]))
+    feed.send(t.FACTS, [fact(3)])
+    feed.tables.revise_months(t.FACTS, ["2024-01"], lambda rows: rows.replace(10.0, 1.0, "amount"))
+    assert orders_and_spend() == [(3, 12.0)]
+
+    feed.send(t.FACTS, [fact(4)])
+    feed.tables.compact(t.FACTS)
+    assert orders_and_spend() == [(4, 22.0)]
+
+
+def test_a_running_stream_folds_its_own_writes(feed, monkeypatch):
+    monkeypatch.setattr(parquet_store, "MERGED_AT_ONCE", 3)
+    for day in (6, 9, 7):
+        feed.send(t.BRONZE, [sale(1, date=f"2024-01-0{day}", amount=str(day))])
+        feed.follow(live_tables.LatestVersions())
+
+    assert values(feed.tables.read(t.LATEST_TRANSACTIONS), "amount", "rows_seen") == [(9.0, 3)]
+
+
 def test_an_older_version_that_arrives_later_replaces_nothing(feed):
     feed.send(t.BRONZE, [sale(1, date="2024-01-07", amount="2"), sale(None)])
     feed.follow(live_tables.LatestVersions())

@@ -31,7 +31,17 @@ from tillhouse.streaming import loading
 from tillhouse.streaming import queries as streams
 from tillhouse.streaming.live_tables import LIVE_TABLES
 from tillhouse.streaming.runner import table_stream
-from tillhouse.tables import APPENDED_TABLES, BRONZE, FACTS, INGESTION_LOG, INGESTION_STATE
+from tillhouse.tables import (
+    BRONZE,
+    FACTS,
+    INGESTED_TABLES,
+    INGESTION_LOG,
+    INGESTION_STATE,
+    LOADED_TABLES,
+    QUARANTINED_FILES,
+    QUARANTINED_ROWS,
+    Table,
+)
 
 PASSWORD_VARIABLE = "TILLHOUSE_JDBC_PASSWORD"
 
@@ -52,7 +62,7 @@ _MAINTENANCE = {
     "daily-sales": lambda tables: maintenance.refresh_daily_sales(tables.read(FACTS), tables),
 }
 
-_APPENDED_TABLES = {table.name: table for table in APPENDED_TABLES}
+_APPENDED_TABLES = {table.name: table for table in (*INGESTED_TABLES, *LOADED_TABLES)}
 _LIVE_TABLES = {live.table.name: live for live in LIVE_TABLES}
 
 
@@ -66,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Ingest the new CSV files of a folder into bronze."""
-    ingestion.ingest_new_files(options.input, warehouse)
+    ingestion.ingest_new_files(options.input, warehouse, options.write_mode)
 
 
 def _reconcile(warehouse: Warehouse, options: Namespace) -> None:
@@ -106,36 +116,53 @@ def _compact(warehouse: Warehouse, options: Namespace) -> None:
         warehouse.tables.compact(_APPENDED_TABLES[options.table])
 
 
+def _superseded(warehouse: Warehouse, options: Namespace) -> None:
+    """List the folders whose Parquet files later writes have superseded. Nothing is removed."""
+    derived = [*maintenance.DERIVED_TABLES, *(live.table for live in LIVE_TABLES)]
+    for store, tables in [
+        (warehouse.tables, [*_APPENDED_TABLES.values(), *derived]),
+        (warehouse.quarantine, [QUARANTINED_FILES, QUARANTINED_ROWS]),
+    ]:
+        for table in tables:
+            for folder in store.superseded(table):
+                print(folder)
+
+
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Save the standard reports."""
     target = ParquetStore(warehouse.spark, options.output)
-    publishing.save_reports(Star(warehouse.tables.read), target)
+    publishing.save_reports(Star.in_store(warehouse.tables), target)
 
 
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Write the star as one flat table, to a new folder."""
-    publishing.export_flat_sales(Star(warehouse.tables.read), options.output)
+    publishing.export_flat_sales(Star.in_store(warehouse.tables), options.output)
 
 
 def _stream_ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Ingest CSV files as they land."""
-    query = loading.start_ingestion(options.input, warehouse, options.checkpoint, options.every)
-    query.awaitTermination()
+    pace = options.every, options.files_per_batch
+    loading.start_ingestion(options.input, warehouse, options.checkpoint, *pace).awaitTermination()
 
 
 def _stream_load(warehouse: Warehouse, options: Namespace) -> None:
     """Load only the bronze rows that arrived since the last batch."""
-    bronze = table_stream(warehouse.spark, _tables_dir(options), BRONZE)
+    bronze = _stream_of(BRONZE, warehouse, options)
     loading.start_star_load(bronze, warehouse, options.checkpoint, options.every).awaitTermination()
 
 
 def _stream_table(warehouse: Warehouse, options: Namespace) -> None:
     """Keep a live table current."""
     live = _LIVE_TABLES[options.table]
-    rows = table_stream(warehouse.spark, _tables_dir(options), live.source)
+    rows = _stream_of(live.source, warehouse, options)
     live.start(rows, warehouse.tables, options.checkpoint, options.every).awaitTermination()
 
 
+def _stream_of(table: Table, warehouse: Warehouse, options: Namespace) -> DataFrame:
+    folder = _tables_dir(options)
+    return table_stream(warehouse.spark, folder, table, options.checkpoint, options.files_per_batch)
+
+
 def _query(warehouse: Warehouse, options: Namespace) -> None:
     """Show or save a report, audit, analysis or trial run. The warehouse stays as it is."""
     _show_or_save(QUERIES[options.name](warehouse.spark, _tables_dir(options)), options)
@@ -195,6 +222,7 @@ def _parser() -> ArgumentParser:
     stream = ArgumentParser(add_help=False)
     stream.add_argument("--checkpoint", required=True, help="this stream's own progress folder")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, default=2_000, help="default: %(default)s")
 
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -204,13 +232,15 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("ingest", _ingest, landing)
+    ingest = command("ingest", _ingest, landing)
+    ingest.add_argument("--write-mode", choices=ingestion.WRITE_MODES, default="append")
     command("reconcile", _reconcile, landing, result)
     command("load", _load)
     command("nightly", _nightly, landing)
     command("readmit", _readmit)
     command("maintain", _maintain).add_argument("task", choices=_MAINTENANCE)
     command("compact", _compact).add_argument("table", choices=[*_APPENDED_TABLES, *_LIVE_TABLES])
+    command("superseded", _superseded)
     command("report", _report, output)
     command("export", _export, output)
     command("stream-ingest", _stream_ingest, landing, stream)

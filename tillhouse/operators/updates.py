@@ -13,23 +13,26 @@ from tillhouse.toolkit.skew import lookup
 REFRESHED_ATTRIBUTES = ("address", "city", "state", "country", "customer_segment")
 TRACKED_ATTRIBUTES = ("address", "city", "customer_segment")
 
+# What a change says of its fact: the id finds the row, and the date finds the month it is kept in.
+FACT_ADDRESS = ("transaction_id", "transaction_date")
+
 _DIFFERS = "NOT (old <=> new)"
 
 
 def _changes(
-    stored: DataFrame, latest: DataFrame, on: str, key: str, columns: Sequence[str]
+    stored: DataFrame, latest: DataFrame, on: str, kept: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """``key`` with the ``old`` and ``new`` values of ``columns``, where ``latest`` differs."""
+    """``kept`` with the ``old`` and ``new`` values of ``columns``, where ``latest`` differs."""
     old = stored.withColumn("old", F.struct(*columns))
     new = latest.select(on, F.struct(*columns).alias("new"))
-    return old.join(new, on).where(_DIFFERS).select(key, "old", "new")
+    return old.join(new, on).where(_DIFFERS).select(*kept, "old", "new")
 
 
 def status_changes(facts: DataFrame, bronze: DataFrame) -> DataFrame:
     """The facts whose most recently ingested status isn't the stored one."""
     sent = bronze.select("transaction_id", "order_status", "ingestion_time").dropna()
     latest = first_per_key(sent, ["transaction_id"], [F.desc("ingestion_time"), "order_status"])
-    return _changes(facts, latest, "transaction_id", "transaction_id", ["order_status"])
+    return _changes(facts, latest, "transaction_id", FACT_ADDRESS, ["order_status"])
 
 
 def customer_changes(customers: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -39,12 +42,12 @@ def customer_changes(customers: DataFrame, bronze: DataFrame) -> DataFrame:
     )
     order = [F.desc("ingestion_time"), F.desc_nulls_last("transaction_id"), *REFRESHED_ATTRIBUTES]
     latest = first_per_key(sent, ["customer_id"], order)
-    return _changes(customers, latest, "customer_id", "customer_key", REFRESHED_ATTRIBUTES)
+    return _changes(customers, latest, "customer_id", ["customer_key"], REFRESHED_ATTRIBUTES)
 
 
 def date_key_changes(facts: DataFrame, day_keys: DataFrame) -> DataFrame:
     """The facts whose ``date_id`` isn't the one that ``day_keys`` has for their ``date``."""
-    old = facts.selectExpr("transaction_id", "transaction_date AS date", "struct(date_id) AS old")
+    old = facts.selectExpr(*FACT_ADDRESS, "transaction_date AS date", "struct(date_id) AS old")
     new = day_keys.selectExpr("date", "struct(date_id) AS new")
     return lookup(old, new, ["date"]).where(_DIFFERS).drop("date")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators import updates
 from tillhouse.operators.dimensions import DATE
 from tillhouse.plans.star_load import grow_dimension
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import TableStore, month_of
 from tillhouse.tables import BRONZE, CUSTOMER_HISTORY, CUSTOMERS, DAILY_SALES, FACTS, Table
 from tillhouse.toolkit.scratch import materialize
 
+DERIVED_TABLES = (CUSTOMER_HISTORY, DAILY_SALES)
+
 
 def merge_statuses(tables: TableStore) -> DataFrame:
     """Give stored facts the status they were last sent with. Returns the changes made."""
@@ -40,10 +44,19 @@ def repair_date_keys(tables: TableStore) -> DataFrame:
 
 
 def _rewrite(tables: TableStore, table: Table, changes: DataFrame, key: str) -> DataFrame:
-    """Changes are found on narrow rows and stored; if they are few, the table isn't shuffled."""
+    """Changes are found on narrow rows and stored; if they are few, the table isn't shuffled.
+
+    Of a table that is kept by month, only the months with a change are written anew.
+    """
     changes = materialize(changes, "changes")
-    if not changes.isEmpty():
-        tables.replace(table, updates.apply_changes(tables.read(table), changes, key))
+    if changes.isEmpty():
+        return changes
+    apply = partial(updates.apply_changes, changes=changes, key=key)
+    if table.months_by:
+        months = [month for (month,) in changes.select(month_of(table)).distinct().collect()]
+        tables.revise_months(table, months, apply)
+    else:
+        tables.replace(table, apply(tables.read(table)))
     return changes
 
 

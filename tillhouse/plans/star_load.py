@@ -45,8 +45,8 @@ ERROR_TABLES = {screening.SUPERSEDED: DUPLICATE_ERRORS, screening.MISSING_ID: MI
 def load_star(warehouse: Warehouse) -> None:
     """Load the whole bronze table into the star, creating whichever tables don't exist yet.
 
-    Bronze only grows, so its size and last ingestion time name the batch: a retry finishes the
-    writes of a failed run, and a run without new rows does nothing.
+    Bronze's size and last ingestion time name the batch: a retry finishes the writes of a failed
+    run, and a run without new rows does nothing.
     """
     bronze = warehouse.tables.read(BRONZE)
     size, last_ingested = bronze.agg(F.count("*"), F.max("ingestion_time")).first()
@@ -60,8 +60,8 @@ def load_batch(
 ) -> None:
     """Load bronze rows into the star, once per ``batch`` name.
 
-    ``cumulative`` says that the rows include those of earlier batches, whose rejects are then
-    not filed a second time.
+    ``cumulative`` says that the rows include those of earlier batches. The error tables then gain
+    only the rows they lack, and the quarantine is replaced, since a row's reason can have changed.
     """
     tables = warehouse.tables
     if tables.has_batch(QUALITY_REPORT, batch):
@@ -71,15 +71,16 @@ def load_batch(
     screened = screen_once(bronze)
     silver = to_silver(screened.where("is_accepted"), started)
     rejects = screened.where("NOT is_accepted").drop("is_accepted")
+    quarantine = warehouse.quarantine.replace if cumulative else warehouse.quarantine.append
     steps = [
         partial(impute_amounts, silver),
         partial(quality_metrics, screened),
         *[partial(grow_dimension, d, silver, tables) for d in DIMENSIONS if d.can_load(silver)],
         partial(write_error_tables, rejects, tables, batch, cumulative),
-        partial(_file, warehouse.quarantine, QUARANTINED_ROWS, rejects, batch, cumulative),
+        partial(quarantine, QUARANTINED_ROWS, rejects, batch),
     ]
     priced, metrics, *_ = run_together(tables.spark, steps)
-    tables.append(FACTS, new_facts(priced, Star(tables.read)), batch)
+    tables.append(FACTS, new_facts(priced, Star.in_store(tables)), batch)
     save_quality_report(metrics, warehouse, started, batch)
 
 
@@ -88,14 +89,16 @@ def readmit_rejects(warehouse: Warehouse) -> None:
     """Load the quarantined transactions that only case or spaces kept out of the star.
 
     They are a batch of their own, also for imputing prices. The quarantine stays as it is, as the
-    record of what was sent, and running again adds nothing.
+    record of what was sent. Where there is nothing new to load, no table changes.
     """
     tables = warehouse.tables
     quarantined = warehouse.quarantine.read(QUARANTINED_ROWS)
     latest = screening.latest_versions(screening.rule_breakers(quarantined))
     silver = materialize(to_silver(mend(latest), utc_now()), "mended")
+    if silver.join(tables.read(FACTS), "transaction_id", "left_anti").isEmpty():
+        return
     run_together(tables.spark, [partial(grow_dimension, d, silver, tables) for d in DIMENSIONS])
-    tables.append(FACTS, new_facts(impute_amounts(silver), Star(tables.read)))
+    tables.append(FACTS, new_facts(impute_amounts(silver), Star.in_store(tables)))
 
 
 def screen_once(bronze: DataFrame) -> DataFrame:
@@ -117,16 +120,10 @@ def write_error_tables(
 ) -> None:
     """Append superseded versions and rows without an id to their error tables."""
     for reason, table in ERROR_TABLES.items():
-        _file(tables, table, screening.error_records(rejects, reason), batch, cumulative)
-
-
-def _file(
-    store: TableStore, table: Table, rows: DataFrame, batch: str | None, cumulative: bool
-) -> None:
-    if cumulative and store.exists(table):
-        filed = conform(store.read(table), table.columns)
-        rows = surplus_rows(conform(rows, table.columns), filed)
-    store.append(table, rows, batch)
+        rows = conform(screening.error_records(rejects, reason), table.columns)
+        if cumulative and tables.exists(table):
+            rows = surplus_rows(rows, conform(tables.read(table), table.columns))
+        tables.append(table, rows, batch)
 
 
 def save_quality_report(

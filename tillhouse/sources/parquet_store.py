@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
+from math import inf, log2
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Change, TableStore, month_of
 from tillhouse.tables import Table
+from tillhouse.toolkit.columns import conform
 from tillhouse.toolkit.folder import Folder, literal_path
 from tillhouse.toolkit.scratch import scratch_folder
+from tillhouse.toolkit.skew import planned_size
 
-_PREFIX = "write="
+# So many writes of like standing are merged into one, unless together they exceed these bytes.
+MERGED_AT_ONCE = 16
+MAX_MERGED_BYTES = 1 << 30
+
+_WRITE, _MONTH = "write", "in_month"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -26,7 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 class _Write(NamedTuple):
-    """One write to a table, as spelled in the name of its folder."""
+    """One write to a table, as spelled in the name of its folder.
+
+    An ``append`` supersedes nothing and a ``replace`` everything. A ``revise`` supersedes the
+    months that it holds, and a ``merge`` the writes from the number in its batch name on.
+    """
 
     number: int
     kind: str
@@ -34,53 +48,136 @@ class _Write(NamedTuple):
     batch: str
 
     @classmethod
-    def parse(cls, folder_name: str) -> _Write:
-        number, kind, attempt, batch = folder_name.removeprefix(_PREFIX).split("-", 3)
+    def parse(cls, path: str) -> _Write:
+        number, kind, attempt, batch = path.rpartition(f"/{_WRITE}=")[2].split("-", 3)
         return cls(int(number), kind, attempt, unquote(batch))
 
     @property
     def folder_name(self) -> str:
-        return f"{_PREFIX}{self.number:09d}-{self.kind}-{self.attempt}-{quote(self.batch, safe='')}"
+        return f"{_WRITE}={self.number:09d}-{self.kind}-{self.attempt}-{quote(self.batch, safe='')}"
+
+    @property
+    def covers_from(self) -> int:
+        """The first write for whose rows this one stands; 0 means the starting rows too."""
+        if self.kind == "merge":
+            return int(self.batch.rpartition("-")[2])
+        return 0 if self.kind == "replace" else self.number
 
 
 class ParquetStore(TableStore):
-    """Each write is a new folder under ``<root>/<table>`` and counts once Spark marks it a success.
+    """Each write is a new folder under ``<root>/<table>``, which gets its name once it is whole.
 
     Plain Parquet data at ``<root>/<table>.parquet`` gives a table the rows it starts with. Nothing
-    is renamed, overwritten or deleted, so a DataFrame keeps showing the table as it was when read.
+    is overwritten or deleted, so a DataFrame keeps showing the table as it was when read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self._root = Folder(spark, root)
 
-    def appended_files(self, table: Table) -> str:
-        """A glob for the rows that the table starts with and those of all appends, also future."""
-        return f"{literal_path(self._path(table))}{{.parquet,/{_PREFIX}*-append-*}}"
-
     def has_batch(self, table: Table, batch: str) -> bool:
-        return any(write.batch == batch for write in self._writes(table, quote(batch, safe="")))
+        return any(write.batch == batch for write in self._writes(table))
+
+    def exists(self, table: Table) -> bool:
+        return bool(self._writes(table)) or self._starting_rows(table) is not None
 
     def find(self, table: Table) -> DataFrame | None:
-        writes = []
-        for write in self._writes(table):
-            writes.append(write)
-            if write.kind == "replace":
-                return self._rows_of(table, writes)
-        start = self._starting_rows(table)
+        return self._find(table, months=None)
+
+    def revise_months(self, table: Table, months: Collection[str], change: Change) -> None:
+        """Only the folders of these months are read, and only theirs are written anew."""
+        rows = conform(change(self._find(table, months)), table.columns)
+        self._add(table, rows, "revise", uuid4().hex)
+
+    def consolidate(self, table: Table, fold: Change | None = None) -> None:
+        """Merged writes are merged again in turn, so a row is copied only a few times in all."""
+        while len(recent := _current(self._writes(table))[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE:
+            tiers = [log2(it.number - it.covers_from + 1) // log2(MERGED_AT_ONCE) for it in recent]
+            if tiers[0] > tiers[-1] or {write.kind for write in recent} - {"append", "merge"}:
+                return
+            rows = conform(self._rows_of(table, recent), table.columns)
+            if fold is None and planned_size(rows) > MAX_MERGED_BYTES:
+                return
+            merged = conform(fold(rows), table.columns) if fold else rows.hint("rebalance")
+            self._add(table, merged, "merge", f"writes-from-{recent[0].covers_from}")
+
+    def last_write(self, table: Table) -> int:
+        """The number of the table's newest finished write, or 0."""
+        return max((write.number for write in self._writes(table)), default=0)
+
+    def follow(self, table: Table, reader: DataStreamReader, start: int) -> DataFrame:
+        """A stream of the table as it was after write ``start``, and of all later appends."""
+        begun, finished = self._begun(table), self._writes(table)
+        then = _current(write for write in finished if write.number <= start)
+        sources = [f"{table.name}/{_WRITE}=*-append-*"]
+        sources += [f"{table.name}/{write.folder_name}" for write in then if write.kind != "append"]
+        if not then or then[0].covers_from > 0:
+            sources.append(f"{table.name}.parquet")
+        reader = reader.schema(table.ddl).option("recursiveFileLookup", True)
+
+        # Spark tests conditions on a file's path before it opens the file.
+        named = rf"/{table.name}/{_WRITE}=(\d+)-[a-z]+-(\w+)-"
+        digits, attempt = (F.regexp_extract("_metadata.file_path", named, part) for part in (1, 2))
+        number = F.coalesce(digits.try_cast("long"), F.lit(0))
+        wanted = (number > start) | number.isin([0, *(write.number for write in then)])
+        wanted &= ~attempt.isin([write.attempt for write in set(begun) - set(finished)])
+        rows = reader.parquet(self._root.any_of(sources)).where(wanted)
+        revised = self._revised_months(table, then)
+        return rows.where(_still_holds(number, month_of(table), revised)) if revised else rows
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders whose Parquet files no reader that starts from now on will open."""
+        writes = self._writes(table)
+        current = _current(writes)
+        names = [f"{table.name}/{write.folder_name}" for write in set(writes) - set(current)]
+        if current and current[0].covers_from == 0:
+            names.append(f"{table.name}.parquet")
+        for month, number in self._revised_months(table, current).items():
+            earlier = [write.folder_name for write in current if write.number < number]
+            names += [f"{table.name}/{name}/{_MONTH}={month}" for name in earlier]
+        return sorted(self._root.matching(*names)) if names else []
+
+    def _begun(self, table: Table) -> list[_Write]:
+        return sorted(map(_Write.parse, self._root.matching(f"{table.name}/{_WRITE}=*")))
+
+    def _writes(self, table: Table) -> list[_Write]:
+        """The finished writes, oldest first, from one listing.
+
+        Where renaming is not atomic, a folder can have its name and yet lack ``_SUCCESS``. Its
+        number is then given out again, so only the newest and those that share one are in doubt.
+        """
+        begun = self._begun(table)
+        claims = Counter(write.number for write in begun)
+        return [
+            write
+            for write in begun
+            if (claims[write.number] == 1 and write is not begun[-1])
+            or self._root.holds(f"{table.name}/{write.folder_name}/_SUCCESS")
+        ]
+
+    def _find(self, table: Table, months: Collection[str] | None) -> DataFrame | None:
+        writes = _current(self._writes(table))
+        revised = self._revised_months(table, writes)
+
+        def shown(rows: DataFrame, number: Column, month: Column) -> DataFrame:
+            rows = rows if months is None else rows.where(month.isin(list(months)))
+            return rows.where(_still_holds(number, month, revised)) if revised else rows
+
+        start = None if writes and writes[0].covers_from == 0 else self._starting_rows(table)
+        if start is not None and table.months_by:
+            start = shown(start, F.lit(0), month_of(table))
         if not writes:
             return start
-        written = self._rows_of(table, writes)
+        number = F.substring_index(_WRITE, "-", 1).cast("long")
+        written = conform(shown(self._rows_of(table, writes), number, F.col(_MONTH)), table.columns)
         return written if start is None else written.unionByName(start, allowMissingColumns=True)
 
-    def _path(self, table: Table) -> str:
-        return f"{self._root.path}/{table.name}"
-
-    def _writes(self, table: Table, ending: str = "") -> Iterator[_Write]:
-        """The finished writes whose folders' names have that ``ending``, newest first."""
-        for name in self._root.names_from_last(f"{table.name}/{_PREFIX}*{ending}"):
-            if self._root.holds(f"{table.name}/{name}/_SUCCESS"):
-                yield _Write.parse(name)
+    def _revised_months(self, table: Table, writes: Iterable[_Write]) -> dict[str, int]:
+        """For each month that ``writes`` have revised, the number of the last to do so."""
+        revisions = [f"{table.name}/{it.folder_name}" for it in writes if it.kind == "revise"]
+        found = self._root.matching(*(f"{it}/{_MONTH}=*" for it in revisions)) if revisions else []
+        parts = (path.rsplit(f"/{_MONTH}=", 1) for path in sorted(found))
+        return {month: _Write.parse(folder).number for folder, month in parts}
 
     def _starting_rows(self, table: Table) -> DataFrame | None:
         name = f"{table.name}.parquet"
@@ -89,21 +186,44 @@ class ParquetStore(TableStore):
         reader = self.spark.read if table.columns_vary else self.spark.read.schema(table.ddl)
         return reader.parquet(literal_path(f"{self._root.path}/{name}"))
 
-    def _rows_of(self, table: Table, writes: list[_Write]) -> DataFrame:
-        base = self._path(table)
+    def _rows_of(self, table: Table, writes: Iterable[_Write]) -> DataFrame:
+        """Their rows, with the folders that each lies in as further columns."""
         return (
-            self.spark.read.schema(table.ddl)
-            .option("basePath", base)
-            .parquet(*[literal_path(f"{base}/{write.folder_name}") for write in writes])
-            .selectExpr(*[f"`{name}`" for name in table.columns])
+            self.spark.read.schema(f"{table.ddl}, {_WRITE} string, {_MONTH} string")
+            .option("basePath", f"{self._root.path}/{table.name}")
+            .parquet(self._root.any_of(f"{table.name}/{write.folder_name}" for write in writes))
         )
 
     def _write(self, table: Table, rows: DataFrame, batch: str, replace: bool) -> None:
-        number = next((write.number for write in self._writes(table)), 0) + 1
-        write = _Write(number, "replace" if replace else "append", uuid4().hex[:8], batch)
+        self._add(table, rows, "replace" if replace else "append", batch)
+
+    def _add(self, table: Table, rows: DataFrame, kind: str, batch: str) -> None:
+        write = _Write(self.last_write(table) + 1, kind, uuid4().hex[:8], batch)
+        folders = list(table.folders_by)
+        if table.months_by:
+            rows = rows.withColumn(_MONTH, month_of(table)).hint("rebalance", _MONTH)
+            folders.append(_MONTH)
+        unfinished = f"{table.name}/_unfinished-{write.attempt}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self._path(table)}/{write.folder_name}", partitionBy=list(table.folders_by) or None
+            f"{self._root.path}/{unfinished}", partitionBy=folders or None
         )
+        self._root.rename(unfinished, f"{table.name}/{write.folder_name}")
+
+
+def _current(writes: Iterable[_Write]) -> list[_Write]:
+    """Those of the ``writes``, oldest first, that no later one has wholly superseded."""
+    current: list[_Write] = []
+    for write in writes:
+        while current and current[-1].number >= write.covers_from:
+            current.pop()
+        current.append(write)
+    return current
+
+
+def _still_holds(number: Column, month: Column, revised: Mapping[str, int]) -> Column:
+    """Whether the write ``number`` has the current rows of ``month``."""
+    last_revision = F.expr(f"map({', '.join(f'{it!r}, {n}' for it, n in revised.items())})")
+    return number >= F.coalesce(F.try_element_at(last_revision, month), F.lit(0))
 
 
 class TrialStore(ParquetStore):

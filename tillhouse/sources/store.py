@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.tables import Table
 from tillhouse.toolkit.columns import conform
 
 log = logging.getLogger(__name__)
 
+Change = Callable[[DataFrame], DataFrame]
+
+
+def month_of(table: Table) -> Column:
+    """The month that a row belongs to in a table kept by month: ``yyyy-MM``, or ``undated``."""
+    return F.coalesce(F.substring(F.col(table.months_by).cast("string"), 1, 7), F.lit("undated"))
+
 
 class TableStore(ABC):
     """Tables whose writes appear whole or not at all.
@@ -29,6 +38,10 @@ class TableStore(ABC):
         rows = self.find(table)
         return conform(self.spark.range(0).limit(0), table.columns) if rows is None else rows
 
+    def read_sized(self, table: Table) -> DataFrame:
+        """The same rows, in a form whose true size Spark knows when it plans a join."""
+        return self.read(table)
+
     def exists(self, table: Table) -> bool:
         return self.find(table) is not None
 
@@ -40,10 +53,24 @@ class TableStore(ABC):
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
         self._write_once(table, rows, batch, replace=True)
 
+    def revise_months(self, table: Table, months: Collection[str], change: Change) -> None:
+        """Apply a ``change`` that alters only rows of ``months``, and keeps each in its month."""
+        self.replace(table, change(self.read(table)))
+
+    def consolidate(self, table: Table, fold: Change | None = None) -> None:
+        """Keep a table of many small appends quick to open; cheap enough to follow each of them.
+
+        Rows that are stored anew pass through ``fold``. A store may have nothing to do here.
+        """
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have made slow to open. Its rows stay."""
         self.replace(table, self.read(table).hint("rebalance"))
 
+    def superseded(self, table: Table) -> list[str]:
+        """The folders that still hold rows which later writes have taken out of the table."""
+        return []
+
     def _write_once(self, table: Table, rows: DataFrame, batch: str | None, replace: bool) -> None:
         if batch is not None and self.has_batch(table, batch):
             log.info("%s already holds batch %s", table.name, batch)

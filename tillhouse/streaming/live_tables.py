@@ -1,7 +1,8 @@
 """Keyed tables that a stream keeps current.
 
 A micro-batch appends only the keys it touched, so its cost follows the batch and not the table.
-``read`` folds a key's rows into one, and ``compact`` stores the folded table.
+``read`` folds a key's rows into one. Between batches the stream stores its recent appends folded,
+so that a key's rows stay few, and ``compact`` does so for the whole table.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ class LiveTable(ABC):
 
         def save(rows: DataFrame, batch: str) -> None:
             self._save(rows, tables, batch)
+            tables.consolidate(self.table, self._fold)
 
         return runner.start(self._follow(stream), save, checkpoint_dir, every)
 
@@ -55,9 +57,13 @@ class LiveTable(ABC):
         """Store one row per key, which makes reading cheaper. The stream must not be running."""
         tables.replace(self.table, self.read(tables))
 
-    @abstractmethod
     def read(self, tables: TableStore) -> DataFrame:
         """The current row of every key."""
+        return self._fold(tables.read(self.table))
+
+    @abstractmethod
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """One row per key that stands for the given ones, also in a later fold with others."""
 
     def _follow(self, stream: DataFrame) -> DataFrame:
         """The stream whose micro-batches are saved."""
@@ -78,8 +84,8 @@ class RunningTotals(LiveTable):
     key: str
     counter: str
 
-    def read(self, tables: TableStore) -> DataFrame:
-        return first_per_key(tables.read(self.table), [self.key], [F.desc(self.counter)])
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, [self.key], [F.desc(self.counter)])
 
     def _save(self, rows: DataFrame, tables: TableStore, batch: str) -> None:
         # A replay isn't skipped: Spark saves the batch's state only while its rows are read.
@@ -130,9 +136,9 @@ class CategorySales(LiveTable):
     source, table = FACTS, CATEGORY_SALES
     keys = ("transaction_date", "product_category")
 
-    def read(self, tables: TableStore) -> DataFrame:
+    def _fold(self, rows: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("order_count", "total_sales")]
-        return tables.read(self.table).groupBy(*self.keys).agg(*totals)
+        return rows.groupBy(*self.keys).agg(*totals)
 
     def _save(self, rows: DataFrame, tables: TableStore, batch: str) -> None:
         categories = tables.read(PRODUCTS).select("product_key", "product_category")
@@ -152,9 +158,8 @@ class LatestVersions(LiveTable):
 
     source, table = BRONZE, LATEST_TRANSACTIONS
 
-    def read(self, tables: TableStore) -> DataFrame:
-        """A transaction has one row per batch at most, so its window stays small."""
-        rows = tables.read(self.table)
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """A transaction has one row per write at most, so its window stays small."""
         transaction = Window.partitionBy("transaction_id")
         folded = {
             "rank": F.row_number().over(transaction.orderBy(*version_order(rows))),

@@ -13,7 +13,13 @@ from tillhouse.plans.star_load import load_batch
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import runner
-from tillhouse.tables import INGESTION_LOG
+from tillhouse.tables import (
+    INGESTED_TABLES,
+    INGESTION_LOG,
+    LOADED_TABLES,
+    QUARANTINED_FILES,
+    QUARANTINED_ROWS,
+)
 from tillhouse.toolkit.folder import literal_path
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -49,6 +55,9 @@ def start_ingestion(
         # Spark lists a batch's files again for each of them that has a glob character in its name.
         new_files = files.dropDuplicates(["file_name"]).join(settled, "file_name", "left_anti")
         ingest_files(landing, new_files, warehouse, batch)
+        warehouse.quarantine.consolidate(QUARANTINED_FILES)
+        for table in INGESTED_TABLES:
+            warehouse.tables.consolidate(table)
 
     return runner.start(arrivals, ingest, checkpoint_dir, every)
 
@@ -60,6 +69,11 @@ def start_star_load(
 
     De-duplication and imputation see one batch. The first valid version of a transaction stays.
     """
-    return runner.start(
-        bronze, lambda rows, batch: load_batch(rows, warehouse, batch), checkpoint_dir, every
-    )
+
+    def load(rows: DataFrame, batch: str) -> None:
+        load_batch(rows, warehouse, batch)
+        warehouse.quarantine.consolidate(QUARANTINED_ROWS)
+        for table in LOADED_TABLES:
+            warehouse.tables.consolidate(table)
+
+    return runner.start(bronze, load, checkpoint_dir, every)

@@ -15,5 +15,6 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality monitor's daily figures and alerts, once it has caught up with bronze."""
     tables, monitor = Warehouse.trial(spark, data_dir).tables, DailyQuality()
     progress = scratch_folder(spark, "progress").path
-    monitor.start(table_stream(spark, data_dir, BRONZE), tables, progress).awaitTermination()
+    bronze = table_stream(spark, data_dir, BRONZE, progress)
+    monitor.start(bronze, tables, progress).awaitTermination()
     return monitor.read(tables)

@@ -9,10 +9,14 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.sources.parquet_store import ParquetStore
 from tillhouse.tables import Table
+from tillhouse.toolkit.folder import Folder
 
 # By default Spark passes over files a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
+# An empty folder in a checkpoint records by its name at which write the stream began.
+_START = "began-after-write-"
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file, however old its modification time."""
@@ -21,15 +25,21 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 
 def table_stream(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows that a table in a folder of Parquet tables starts with, and all that are appended.
+    """A table as batch readers see it when ``checkpoint_dir`` is new, then each finished append.
 
-    A stream goes by files. If a writer dies in the moment in which Spark moves its files into
-    place, the stream takes those files, although batch readers never will.
+    Rewrites after that moment are not followed: their rows have been delivered before.
     """
-    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    return reader.schema(table.ddl).parquet(ParquetStore(spark, data_dir).appended_files(table))
+    store, checkpoint = ParquetStore(spark, data_dir), Folder(spark, checkpoint_dir)
+    if not checkpoint.matching(f"{_START}*"):
+        Folder(spark, f"{checkpoint.path}/{_START}{store.last_write(table)}").make()
+    start = int(checkpoint.matching(f"{_START}*")[0].rpartition(_START)[2])
+    return store.follow(table, file_stream(spark, files_per_batch), start)
 
 
 def start(

@@ -11,12 +11,14 @@ class Table:
     """A table's name and its columns, as an ordered mapping of name to Spark type.
 
     ``folders_by`` lists the columns that become folders when the table is kept as files.
+    ``months_by`` names a date column by whose months such files are kept apart, and revised.
     With ``columns_vary``, a table that another system wrote is read with the columns it has.
     """
 
     name: str
     columns: Mapping[str, str]
     folders_by: tuple[str, ...] = ()
+    months_by: str | None = None
     columns_vary: bool = False
 
     @property
@@ -153,6 +155,7 @@ FACTS = Table(
         "feedback": "string",
         "processing_timestamp": "timestamp_ntz",
     },
+    months_by="transaction_date",
 )
 
 CUSTOMERS = Table(
@@ -188,17 +191,9 @@ DATES = Table(
 
 STAR_TABLES = (FACTS, CUSTOMERS, PRODUCTS, PAYMENTS, SHIPPING, DATES)
 
-# Every ingestion or load appends to these.
-APPENDED_TABLES = (
-    BRONZE,
-    INGESTION_STATE,
-    INGESTION_LOG,
-    INGESTION_MANIFEST,
-    DUPLICATE_ERRORS,
-    MISSING_ID_ERRORS,
-    QUALITY_REPORT,
-    *STAR_TABLES,
-)
+# What every ingestion appends to, and every load.
+INGESTED_TABLES = (BRONZE, INGESTION_STATE, INGESTION_LOG, INGESTION_MANIFEST)
+LOADED_TABLES = (DUPLICATE_ERRORS, MISSING_ID_ERRORS, QUALITY_REPORT, *STAR_TABLES)
 
 # Tables derived by maintenance jobs
 

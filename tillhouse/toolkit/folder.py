@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,10 +19,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
-        self._settings = spark._jsc.hadoopConfiguration()
         self.location: JavaObject = self._hadoop.Path(self.path)
-        self.filesystem: JavaObject = self.location.getFileSystem(self._settings)
+        self.filesystem: JavaObject = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def address(self) -> str:
+        """The path with the scheme and host that Spark assumes, so that tasks mean the same."""
+        return self.filesystem.makeQualified(self.location).toString()
 
     def entry(self, name: str) -> JavaObject:
         # The leading "./" keeps a colon in the name from being taken for a URI scheme.
@@ -34,30 +39,18 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self.filesystem.exists(self.entry(name))
 
-    def files(self) -> dict[str, int]:
-        """The modification time, in epoch milliseconds, of each file, also empty or hidden."""
-        entries = self.filesystem.listStatus(self.location)
-        return {it.getPath().getName(): it.getModificationTime() for it in entries if it.isFile()}
-
-    def names_from_last(self, pattern: str) -> Iterator[str]:
-        """The names that match a glob, in falling order. Each is fetched only when asked for."""
-        glob = self._hadoop.Path(f"{literal_path(self.path)}/{pattern}")
-        for status in reversed(self.filesystem.globStatus(glob) or ()):
-            yield status.getPath().getName()
-
-    def copy_file(self, name: str, target: Folder, new_name: str) -> None:
-        """Copy one file, failing rather than replacing one that exists."""
-        source = self.filesystem
-        if source.getUri().getScheme() == "file":
-            # The checksum layer over local files can't open a name with a colon.
-            source = self._hadoop.FileSystem.getLocal(self._settings).getRaw()
-        delete_source = overwrite = False
-        self._hadoop.FileUtil.copy(
-            source,
-            self.entry(name),
-            target.filesystem,
-            target.entry(new_name),
-            delete_source,
-            overwrite,
-            self._settings,
-        )
+    def rename(self, name: str, new_name: str) -> None:
+        if not self.filesystem.rename(self.entry(name), self.entry(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+
+    def any_of(self, patterns: Iterable[str]) -> str:
+        """One glob for several. Hadoop looks plain names up one by one, without listing others."""
+        return f"{literal_path(self.path)}/{{{','.join(f'./{pattern}' for pattern in patterns)}}}"
+
+    def matching(self, *patterns: str) -> list[str]:
+        """The paths that match any of the globs, fetched from the JVM as one string."""
+        found = self.filesystem.globStatus(self._hadoop.Path(self.any_of(patterns)))
+        if not found:
+            return []
+        as_sequence = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray
+        return as_sequence(self._hadoop.FileUtil.stat2Paths(found)).mkString("\0").split("\0")
