@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, values, write_tables
 from tests.comparing import assert_matches
+from tillhouse.sources import parquet_store
 from tillhouse.sources.embedded import embedded_database
 from tillhouse.sources.jdbc_store import Database, JdbcStore
 from tillhouse.sources.parquet_store import ParquetStore, TrialStore, read_table
 from tillhouse.sources.queries import bronze_database_roundtrip
 from tillhouse.sources.sql import BRONZE_ROW_COPIES
-from tillhouse.tables import Table
+from tillhouse.sources.warehouse import Star
+from tillhouse.tables import SHIPPING, Table
+from tillhouse.toolkit.skew import fits_broadcast
 
 NUMBERS = Table("numbers", {"id": "bigint", "note": "string"})
 
@@ -82,6 +85,30 @@ def test_compaction_keeps_the_rows_and_remembers_their_batches(spark, tmp_path):
     assert store.has_batch(NUMBERS, "stream-1") and not store.has_batch(NUMBERS, "1")
 
 
+def test_consolidation_keeps_few_writes_current_and_all_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_store, "MERGED_AT_ONCE", 3)
+    store = ParquetStore(spark, write_tables(tmp_path, {NUMBERS: [{"id": -1}]}))
+    for batch in range(14):
+        store.append(NUMBERS, spark.range(batch, batch + 1, numPartitions=1), f"stream-{batch}")
+        store.consolidate(NUMBERS)
+
+    assert values(store.read(NUMBERS), "id") == list(range(-1, 14))
+    # The starting rows, then writes of nine, three, one and one rows.
+    assert len(store.read(NUMBERS).inputFiles()) == 5
+    assert store.has_batch(NUMBERS, "stream-0") and len(store.superseded(NUMBERS)) == 12 + 3
+
+
+def test_large_writes_are_not_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_store, "MERGED_AT_ONCE", 2)
+    monkeypatch.setattr(parquet_store, "MAX_MERGED_BYTES", 100)
+    store = ParquetStore(spark, str(tmp_path))
+    for _ in range(2):
+        store.append(NUMBERS, spark.range(1))
+    store.consolidate(NUMBERS)
+
+    assert store.superseded(NUMBERS) == []
+
+
 def test_plain_parquet_data_is_the_start_of_its_table(spark, tmp_path):
     folder = write_tables(tmp_path, {NUMBERS: [{"id": 5}]})
     ParquetStore(spark, folder).append(NUMBERS, spark.range(1))
@@ -133,7 +160,7 @@ def test_columns_are_created_with_the_types_asked_for(spark, database):
     assert values(store.read(NUMBERS), "note") == ["abc"]
 
 
-def test_rows_that_a_lost_task_wrote_twice_are_staged_again(spark, database, monkeypatch):
+def test_rows_that_a_lost_task_wrote_twice_are_sent_again(spark, database, monkeypatch):
     store = JdbcStore(spark, database)
     save, doubled = store._save, []
 
@@ -149,6 +176,33 @@ def test_rows_that_a_lost_task_wrote_twice_are_staged_again(spark, database, mon
     assert doubled and values(store.read(NUMBERS), "id") == [0, 1, 2]
 
 
+def test_rows_of_an_unpublished_attempt_are_unseen_and_then_removed(spark, database, monkeypatch):
+    store = JdbcStore(spark, database)
+    store.append(NUMBERS, spark.range(1))
+    save = store._save
+
+    def save_and_stop(name, rows):
+        save(name, rows)
+        raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(store, "_save", save_and_stop)
+        store.replace(NUMBERS, spark.range(5, 9), "batch")
+    assert values(store.read(NUMBERS), "id") == [0] and not store.has_batch(NUMBERS, "batch")
+
+    store.append(NUMBERS, spark.range(1, 2))
+    assert values(spark.read.jdbc(database.url, NUMBERS.name), "id") == [0, 1]
+
+
+def test_database_tables_are_indexed_for_readers_and_small_ones_can_be_broadcast(spark, database):
+    store = JdbcStore(spark, database)
+    store.append(SHIPPING, frame(spark, SHIPPING, [{"shipping_id": 1}]))
+
+    indexes = "(SELECT conglomeratename AS name FROM sys.sysconglomerates WHERE isindex) i"
+    assert "SILVER_SHIPPING_READ_SLICE" in values(spark.read.jdbc(database.url, indexes), "name")
+    assert fits_broadcast(Star.in_store(store).shipping)
+
+
 def test_connection_secrets_are_not_printed():
     # The address and password are made up for the test.
     database = Database("jdbc:example://host?password=hunter", {"password": "hunter"})
