@@ -62,6 +62,40 @@ def test_reconciliation_finds_every_status(spark):
     assert all(row.status == row.source_file.removesuffix(".csv") for row in found)
 
 
+def test_copies_are_found_by_their_records(spark):
+    first, second, other = (f"retail_20260101_00000{number}.csv" for number in range(3))
+    landed = [
+        ("old.csv", "name,age\nAda,30\n"),
+        (first, '\N{BOM}"Name", AGE\r\n\r\nAda,30'),
+        (second, "name,age\nAda,30\n  \n"),
+        (other, "age,name\nAda,30\n"),
+        (f"{first}.tmp", "name,age\nAda,30\n"),
+        *[(f"bare{number}.csv", "name,age\n") for number in range(2)],
+    ]
+    rows = [
+        {"file_name": name, "modified_at": datetime(2026, 1, day), "content": content}
+        for day, (name, content) in enumerate(landed, 1)
+    ]
+    copies = files.copied_files(frame(spark, FILE_ARCHIVE, rows)).drop("modified_at")
+
+    assert values(copies, *copies.columns) == [
+        (first, 1, "old.csv", False, False),
+        (second, 1, "old.csv", False, True),
+    ]
+
+
+def test_the_sample_s_copied_files(spark, larger_sample_dir):
+    copies = queries.copied_files(spark, larger_sample_dir)
+
+    assert values(copies.where("loads_twice"), "file_name", "copy_of", "records") == [
+        ("retail_20260131_161140.csv", "retail_20260131_134820.csv", 103),
+        ("retail_20260219_092820.csv", "retail_20260219_084500.csv", 19),
+    ]
+    assert values(copies.where("NOT loads_twice"), "copy_of", "original_loadable") == [
+        ("old_retail_20260323_211000.csv", False)
+    ]
+
+
 def test_clipping_stops_after_ten_passes(spark):
     # Each outlier hides the next smaller one, so every pass drops exactly one.
     amounts = [1] * 50 + [100**power for power in range(1, 13)]

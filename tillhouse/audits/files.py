@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.audits.values import raw_flaws
+from tillhouse.functions.headers import header_names, lines_of
 from tillhouse.functions.numbers import usable_price
-from tillhouse.operators.intake import LOADED, is_csv, is_new
+from tillhouse.operators.intake import LOADED, is_csv, is_new, is_well_named
 from tillhouse.toolkit.scratch import materialize
 from tillhouse.toolkit.skew import lookup
 
@@ -61,18 +62,38 @@ def reconcile(
 
 
 def copied_files(files: DataFrame) -> DataFrame:
-    """The CSV files whose whole text an older file already has, and the oldest such file.
+    """The CSV files whose ``records`` an older file already has, and the oldest such file.
 
-    Ingestion goes by name and time, so it would load a copy's records again. Only digests are
-    shuffled, and empty files are copies of nothing.
+    Files are compared as ingestion reads them: the spelling of the header, a byte-order mark, line
+    ends and blank lines make no difference, and a file without records is a copy of nothing.
+    ``original_loadable`` is false if the oldest file is misnamed, and so never reaches bronze. Only
+    a file that ``loads_twice`` may be set aside: it is well named, and so is an older one.
     """
-    digests = files.where(is_csv() & (F.col("content") != "")).select(
-        "file_name", "modified_at", F.sha2("content", 256).alias("digest")
+    names = F.to_json(header_names(F.get("lines", 0)))
+    records = F.slice("lines", 2, F.size("lines"))
+    digests = (
+        files.where(is_csv())
+        .withColumn("lines", lines_of(F.col("content")))
+        .where("size(lines) > 1")
+        .select(
+            F.struct("modified_at", "file_name", is_well_named().alias("loadable")).alias("file"),
+            (F.size("lines") - 1).cast("bigint").alias("records"),
+            F.sha2(F.concat_ws("\n", names, records), 256).alias("digest"),
+        )
     )
     digests = materialize(digests, "digests")
-    oldest = F.min(F.struct("modified_at", "file_name"))["file_name"]
-    originals = digests.groupBy("digest").agg(oldest.alias("copy_of"))
-    return lookup(digests, originals, ["digest"]).where("file_name != copy_of").drop("digest")
+    originals = digests.groupBy("digest").agg(
+        F.min("file").alias("oldest"), F.expr("min(if(file.loadable, file, NULL)) AS first_loaded")
+    )
+    copies = lookup(digests, originals, ["digest"]).where("file != oldest")
+    return copies.selectExpr(
+        "file.file_name",
+        "file.modified_at",
+        "records",
+        "oldest.file_name AS copy_of",
+        "oldest.loadable AS original_loadable",
+        "file.loadable AND file != first_loaded AS loads_twice",
+    )
 
 
 def quality_by_file(bronze: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def reconcile_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files that repeat an older one under another name."""
+    """The landed files whose records an older one already has."""
     return files.copied_files(read_table(spark, data_dir, FILE_ARCHIVE))
 
 

@@ -1,11 +1,13 @@
 """The audits stated independently in DuckDB SQL, for tests to compare with."""
 
 from tillhouse.operators.sql import (
+    CSV_FILES,
     DATE_READINGS,
     FIRST_BROKEN_RULE,
     IS_NEW,
     RULE_TESTS,
     SIGNED_PRICE,
+    WELL_NAMED,
 )
 from tillhouse.tables import SOURCE_COLUMNS
 
@@ -127,10 +129,14 @@ STAR_INTEGRITY = " UNION ALL ".join(
     )
 )
 
-COPIED_FILES = """
-SELECT file_name, modified_at,
-    first(file_name) OVER (PARTITION BY content ORDER BY modified_at, file_name) AS copy_of
-FROM landing_files WHERE file_name LIKE '%.csv' AND content <> '' QUALIFY file_name <> copy_of"""
+COPIED_FILES = f"""
+SELECT file_name, modified_at, len(lines) AS records, first(file_name) OVER copies AS copy_of,
+    first(loadable) OVER copies AS original_loadable,
+    loadable AND count(*) FILTER (loadable) OVER copies > 1 AS loads_twice
+FROM (SELECT * RENAME (records AS lines), {WELL_NAMED} AS loadable FROM ({CSV_FILES}))
+WHERE len(lines) > 0
+WINDOW copies AS (PARTITION BY column_names, lines ORDER BY modified_at, file_name)
+QUALIFY file_name <> copy_of"""
 
 DAILY_VOLUMES = """
 WITH days AS (
