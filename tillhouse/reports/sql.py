@@ -4,12 +4,18 @@ DATED_FACTS = "silver_retail JOIN silver_date ON date_id = date_key"
 CUSTOMER_FACTS = "silver_retail JOIN silver_customer USING (customer_key)"
 PRODUCT_FACTS = "silver_retail JOIN silver_product USING (product_key)"
 
-AGE_GROUP = """if(age < 10 OR age > 50, 'Senior',
-    ['Teen', 'Young Adult', 'Adult'][1 + (age > 20)::INT + (age > 35)::INT])"""
+AGE_GROUP = """CASE
+    WHEN age BETWEEN 10 AND 20 THEN 'Teen'
+    WHEN age BETWEEN 21 AND 35 THEN 'Young Adult'
+    WHEN age BETWEEN 36 AND 50 THEN 'Adult'
+    ELSE 'Senior' END"""
 
 
 def loyalty_segment(orders: str, spend: str) -> str:
-    return f"if({orders} < 3, 'At Risk', if({orders} > 9 AND {spend} > 10000, 'VIP', 'Regular'))"
+    return f"""CASE
+        WHEN {orders} >= 10 AND {spend} > 10000 THEN 'VIP'
+        WHEN {orders} >= 3 THEN 'Regular'
+        ELSE 'At Risk' END"""
 
 
 def _customers_by(attribute: str) -> str:
