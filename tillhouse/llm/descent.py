@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
+_REMEMBERED_MOVES = 60
 
 
 def descend(
@@ -24,3 +26,34 @@ def descend(
             square += (1 - _SQUARE_DECAY) * (slope**2 - square)
             scale = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-9
             values -= rate * mean / (1 - _MEAN_DECAY**step) / scale
+
+
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], curvature: np.ndarray, steps: int
+) -> np.ndarray:
+    """Where a convex ``objective``, which gives value and gradient, is least, by L-BFGS from zero.
+
+    ``curvature`` is a rough guess, up to a common factor, at each parameter's second derivative.
+    """
+    point = np.zeros(len(curvature))
+    value, slope = objective(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_MOVES)
+    for _ in range(steps):
+        move, shares = -slope, []
+        for moved, change in reversed(history):
+            shares.append(moved @ move / (moved @ change))
+            move -= shares[-1] * change
+        move /= curvature
+        if history:
+            moved, change = history[-1]
+            move *= moved @ change / (change @ (change / curvature))
+        for (moved, change), share in zip(history, reversed(shares)):
+            move += (share - change @ move / (moved @ change)) * moved
+
+        while (reached := objective(point + move))[0] > value + 1e-4 * slope @ move:
+            move /= 2
+        if move @ (reached[1] - slope) < 1e-9:
+            break
+        history.append((move, reached[1] - slope))
+        point, (value, slope) = point + move, reached
+    return point

@@ -115,11 +115,14 @@ class _PageReader:
             self._after_break = True
         else:
             self.note_control(tag)
-        hides = tag in _UNSHOWN or _is_hidden(attributes)
-        if tag not in _VOID and (kind or hides and not attributes.endswith("/")):
+        hides = tag in _UNSHOWN or (_is_hidden(attributes) and tag not in ("html", "body"))
+        # An inline element matters only if it hides text, or could be taken for one that does.
+        matters = kind or ((hides or self._open_tags[tag]) and not attributes.endswith("/"))
+        if matters and tag not in _VOID:
             _, node, shown = self._open[-1]
-            node = self._forest.add(node, kind, attributes) if kind and shown and not hides else node
-            self._open.append((tag, node, shown and (not hides or tag in ("html", "body"))))
+            if kind and shown and not hides:
+                node = self._forest.add(node, kind, attributes)
+            self._open.append((tag, node, shown and not hides))
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:

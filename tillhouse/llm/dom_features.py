@@ -6,14 +6,16 @@ Nothing depends on the words of the text, so a model serves pages in any languag
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import lru_cache
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from tillhouse.llm.dom import TAGS_BY_KIND, Forest
 from tillhouse.llm.tree_model import Evidence, Trees
 
-KINDS = {kind: number for number, kind in enumerate(["page", "text", *TAGS_BY_KIND])}
+_KIND_NUMBERS = {kind: number for number, kind in enumerate(["page", "text", *TAGS_BY_KIND])}
 
 # Words by which class, id and role attributes commonly name a part of a page.
 NAMES_BY_PURPOSE = {
@@ -36,52 +38,78 @@ _SENTENCE_ENDS = tuple(".!?…。\"”»")
 
 def describe(forest: Forest) -> Evidence:
     trees = Trees(forest.parents, forest.depths)
-    count = len(forest.kinds)
-    kind = np.fromiter(map(KINDS.get, forest.kinds), np.int64, count)
-    is_page, is_text = kind == KINDS["page"], kind == KINDS["text"]
-    roots, page = np.flatnonzero(is_page), np.cumsum(is_page) - 1
-    purposes = np.fromiter(map(_purposes, forest.attributes), np.uint8, count)
-
-    own_chars = np.fromiter(map(len, forest.texts), np.float64, count)
+    numbers = np.array([_KIND_NUMBERS[kind] for kind in forest.kinds])
+    is_a = {kind: numbers == number for kind, number in _KIND_NUMBERS.items()}
+    is_container = ~(is_a["text"] | is_a["paragraph"] | is_a["title"] | is_a["heading"])
+    purposes = np.array([_purposes(attributes) for attributes in forest.attributes])
+    own_chars = np.array([len(text) for text in forest.texts])
     own_prose = own_chars - forest.link_chars
-    chars, prose, blocks = (trees.totals(own) for own in (own_chars, own_prose, is_text))
-    sentences = trees.totals([text.endswith(_SENTENCE_ENDS) for text in forest.texts])
-    copyrights = trees.totals(["©" in text for text in forest.texts])
-    controls = trees.totals(np.bincount(forest.with_control, minlength=count))
-    has_title = trees.totals(kind == KINDS["title"]) > 0
-    titles_so_far = np.cumsum(kind == KINDS["title"])
-    before_title = (titles_so_far == titles_so_far[roots][page]) & has_title[roots][page] & ~has_title
-
-    # The prose of a node's own paragraphs, against that of the node with the most on its page.
-    holder = trees.parents[is_text]
-    holder = np.where(kind[holder] == KINDS["paragraph"], trees.parents[holder], holder)
-    held = np.bincount(holder, own_prose[is_text], count)
-    dominance = held / np.maximum(np.maximum.reduceat(held, roots)[page], 1)
-
-    marks_article = (kind == KINDS["article"]) | (kind == KINDS["main"])
-    has_article = trees.totals(marks_article) > 0
-    beside_article = has_article[trees.parents] & ~has_article & ~is_page
-    is_division = kind == KINDS["division"]
-    per_block = 1 / np.maximum(blocks, 1)
-    link_density = 1 - prose / np.maximum(chars, 1)
-    columns = [
-        *(kind == number for number in KINDS.values()),
+    features = [
+        *is_a.values(),
         *(purposes >> bit & 1 for bit in range(len(_PURPOSES))),
-        link_density,
-        link_density > 0.6,
-        copyrights * per_block,
-        np.minimum(controls * per_block, 1),
-        prose / np.maximum(prose[roots][page], 1),
-        dominance,
+        *_texture(forest, trees, own_chars, own_prose, is_container, is_a["division"]),
+        *_outline(trees, is_a, own_prose, is_container),
+    ]
+    has_text = trees.totals(own_chars) > 0
+    return Evidence(trees, (np.array(features) * has_text).T, is_container, has_text)
+
+
+def _texture(
+    forest: Forest,
+    trees: Trees,
+    own_chars: np.ndarray,
+    own_prose: np.ndarray,
+    is_container: np.ndarray,
+    is_division: np.ndarray,
+) -> list[np.ndarray]:
+    """What the blocks below each node are like. Prose is text outside links."""
+    blocks = np.maximum(trees.totals(own_chars > 0), 1)
+
+    def per_block(own: ArrayLike) -> np.ndarray:
+        return trees.totals(own) / blocks
+
+    link_density = 1 - trees.totals(own_prose) / np.maximum(trees.totals(own_chars), 1)
+    mere_links = per_block(own_prose * 8 < own_chars)
+    return [
+        mere_links,
+        is_container * (mere_links > 0.25),
+        is_container * link_density,
+        is_container * (link_density > 0.6),
+        per_block(["©" in text for text in forest.texts]),
+        np.minimum(per_block(np.bincount(forest.with_control, minlength=len(blocks))), 1),
+        is_division * np.log1p(per_block(own_chars)) / 5,
+        is_division * per_block([text.endswith(_SENTENCE_ENDS) for text in forest.texts]),
+    ]
+
+
+def _outline(
+    trees: Trees, is_a: Mapping[str, np.ndarray], own_prose: np.ndarray, is_container: np.ndarray
+) -> list[np.ndarray]:
+    """Where each node stands in its page: towards the title, the article and the bulk of prose."""
+    roots, page = np.flatnonzero(is_a["page"]), np.cumsum(is_a["page"]) - 1
+    root, parents = roots[page], trees.parents
+    prose = trees.totals(own_prose)
+
+    # The prose in a node's own paragraphs, not in those of the containers below it.
+    holder = np.where(is_a["paragraph"][parents], parents[parents], parents)
+    held = np.bincount(holder[is_a["text"]], own_prose[is_a["text"]], len(page))
+
+    has_title, titles_so_far = trees.totals(is_a["title"]) > 0, np.cumsum(is_a["title"])
+    marks_article = is_a["article"] | is_a["main"]
+    has_article = trees.totals(marks_article) > 0
+    blocks = np.append(np.flatnonzero(is_a["text"]), 0)
+    opener = parents[blocks[np.cumsum(is_a["text"])]]
+    return [
+        prose / np.maximum(prose[root], 1),
+        held / np.maximum(np.maximum.reduceat(held, roots)[page], 1),
         has_title,
-        before_title,
+        has_title[root] & ~has_title & (titles_so_far == titles_so_far[root]),
+        is_container & is_a["title"][opener],
+        is_container & is_a["heading"][opener],
         has_article,
-        beside_article,
+        has_article[parents] & ~has_article & ~is_a["page"],
         marks_article & has_title,
-        is_division * np.log1p(chars * per_block) / 5,
-        is_division * sentences * per_block,
     ]
-    return Evidence(trees, (np.array(columns) * (blocks > 0)).T, is_text, has_text=blocks > 0)
 
 
 @lru_cache(maxsize=4096)

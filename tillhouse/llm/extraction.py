@@ -15,10 +15,10 @@ from tillhouse.llm.batches import by_text_size
 from tillhouse.llm.columns import or_empty
 from tillhouse.llm.dom import Forest
 from tillhouse.llm.dom_features import describe
-from tillhouse.llm.files import supply_workers
 from tillhouse.llm.samples import bounded_sample
 from tillhouse.llm.starter_pages import starter_pages
 from tillhouse.llm.tree_model import CONTENT, TreeModel
+from tillhouse.toolkit.workers import supply_workers
 
 BLOCK_BREAK = "\n\n"
 
@@ -74,7 +74,7 @@ def train(examples: Iterable[tuple[str, str]]) -> TreeModel:
     forest, is_content = Forest(), []
     for html, main_text in examples:
         forest.add_page(html)
-        wanted = {" ".join(block.split()) for block in main_text.split(BLOCK_BREAK)}
+        wanted = {" ".join(block.split()) for block in main_text.split(BLOCK_BREAK)} - {""}
         is_content += [text in wanted for text in forest.texts[len(is_content) :]]
     return TreeModel.fit(describe(forest), np.array(is_content))
 
@@ -84,7 +84,7 @@ def content_marginals(model: TreeModel, pages: Sequence[str]) -> list[list[tuple
     forest = Forest()
     for html in pages:
         forest.add_page(html)
-    marginals, _ = model.infer(describe(forest))
+    marginals = model.infer(describe(forest)).marginals
     scored: list[list[tuple[str, float]]] = []
     for parent, text, marginal in zip(forest.parents, forest.texts, marginals[:, CONTENT].tolist()):
         if parent < 0:

@@ -30,7 +30,7 @@ _PARTS = {
 }
 
 
-def starter_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 700, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     return [_PageWriter(Random(f"{seed}/{number}")).page() for number in range(count)]
 
@@ -122,7 +122,8 @@ class _PageWriter:
         def teaser() -> str:
             return self.part("article", f"<h3>{self.link()}</h3>{self.blurb()}")
 
-        box = self.random.choice([self.links, self.blurb, teaser])
+        # Unnamed, a box of plain paragraphs would be the very same markup as part of an article.
+        box = self.random.choice([self.links, teaser, teaser if self.style == "neither" else self.blurb])
         return self.part("sidebar", self.some(self.heading) + "".join(box() for _ in range(self.many(6))))
 
     def comments(self) -> str:

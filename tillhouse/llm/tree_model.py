@@ -1,9 +1,10 @@
 """A conditional random field on the nodes of page trees, with exact inference by sum-product.
 
-A node is in one of three states: all text below it is boilerplate, all is content, or it has both.
-Node potentials are log-linear in a node's features, and a learned table of potentials ties each
-child's state to its parent's. So what shows on one node, such as the name of a comment section,
-decides for all the plain paragraphs below it, and what they show together decides for it.
+A node is in one of four states: the article, which is the innermost container of all content; a
+frame around the article; content within it; or boilerplate. Node potentials are log-linear in a
+node's features, and a learned table of potentials ties each child's state to its parent's. So what
+shows on one node, such as the name of a comment section, decides for all the plain paragraphs below
+it, and what they show together decides for it.
 
 Messages pass a level at a time, upward and then downward, through all trees of a batch at once.
 """
@@ -11,13 +12,14 @@ Messages pass a level at a time, upward and then downward, through all trees of
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from numpy.typing import ArrayLike
 
-from tillhouse.llm.descent import descend
+from tillhouse.llm.descent import minimise
 
-STATES = BOILERPLATE, CONTENT, MIXED = range(3)
+STATES = BOILERPLATE, CONTENT, ARTICLE, FRAME = range(4)
 
 
 class Trees:
@@ -38,13 +40,34 @@ class Trees:
 
 @dataclass(frozen=True)
 class Evidence:
-    """A row of ``features`` per node. Nodes without ``has_text`` take no part in the model."""
+    """A row of ``features`` per node. Nodes with no text at or below them take no part.
+
+    Only a container can be the article or a frame; a paragraph, say, cannot.
+    """
 
     trees: Trees
     features: np.ndarray
-    is_text: np.ndarray
+    is_container: np.ndarray
     has_text: np.ndarray
 
+    def states(self, is_content: np.ndarray) -> np.ndarray:
+        """The state of every node, given which blocks of text are content."""
+        parents, content = self.trees.parents, self.trees.totals(is_content)
+        states = np.where(content > 0, np.where(parents < 0, ARTICLE, CONTENT), BOILERPLATE)
+        for nodes in self.trees.levels:
+            has_all = (states[parents[nodes]] == ARTICLE) & (content[nodes] == content[parents[nodes]])
+            inner = nodes[has_all & self.is_container[nodes]]
+            states[inner], states[parents[inner]] = ARTICLE, FRAME
+        return states
+
+
+class Beliefs(NamedTuple):
+    """Each node's marginals, the expected edges per pair of states, and the log of all weight."""
+
+    marginals: np.ndarray
+    pairs: np.ndarray
+    log_total: float
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -55,53 +78,53 @@ class TreeModel:
 
     @classmethod
     def fit(
-        cls, evidence: Evidence, is_content: np.ndarray, steps: int = 150, penalty: float = 0.1
+        cls, evidence: Evidence, is_content: np.ndarray, steps: int = 200, penalty: float = 0.03
     ) -> TreeModel:
         """Maximise the likelihood of the labels of the text nodes, less a ``penalty`` on squares."""
         trees, features = evidence.trees, evidence.features
-        content = trees.totals(evidence.is_text & is_content) > 0
-        boilerplate = trees.totals(evidence.is_text & ~is_content) > 0
-        truth = np.eye(len(STATES))[np.where(content, np.where(boilerplate, MIXED, CONTENT), BOILERPLATE)]
+        truth = np.eye(len(STATES))[evidence.states(is_content)]
         children = np.flatnonzero(evidence.has_text & (trees.parents >= 0))
         true_pairs = truth[trees.parents[children]].T @ truth[children]
-        model = cls(np.zeros((features.shape[1], len(STATES))), np.zeros_like(true_pairs))
+        observed = np.vstack([features.T @ truth, true_pairs]).ravel()
+
+        def model_at(weights: np.ndarray) -> TreeModel:
+            return cls(*np.split(weights.reshape(-1, len(STATES)), [features.shape[1]]))
 
-        def gradients() -> list[np.ndarray]:
-            marginals, expected_pairs = model.infer(evidence)
-            return [
-                features.T @ (marginals - truth).astype(features.dtype) + penalty * model.node_weights,
-                expected_pairs - true_pairs + penalty * model.edge_weights,
-            ]
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            marginals, pairs, log_total = model_at(weights).infer(evidence)
+            expected = np.vstack([features.T @ marginals, pairs]).ravel()
+            loss = log_total - observed @ weights + penalty * weights @ weights / 2
+            return loss, expected - observed + penalty * weights
 
-        descend([model.node_weights, model.edge_weights], gradients, [0.2, 0.2], steps)
-        return model
+        return model_at(minimise(objective, observed + 10, steps))
 
-    def infer(self, evidence: Evidence) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's marginals, and the expected number of edges with each pair of states."""
+    def infer(self, evidence: Evidence) -> Beliefs:
         parents, edge = evidence.trees.parents, np.exp(self.edge_weights)
         levels = [nodes[evidence.has_text[nodes]] for nodes in evidence.trees.levels]
-        # In logarithms: a node's potential times the messages from its children.
-        inside = evidence.features @ self.node_weights
-        inside[evidence.is_text, MIXED] = -np.inf
+        # In logarithms, by state: a node's potential times the messages from its children.
+        inside = self.node_weights.T @ evidence.features.T
+        inside[ARTICLE:] += np.where(evidence.is_container, 0, -np.inf)
         upward = []
         for nodes in reversed(levels):
-            below = _normalised(inside[nodes])
-            message = below @ edge.T
-            for state, logs in zip(STATES, np.log(message).T):
-                np.add.at(inside[:, state], parents[nodes], logs)
+            below, scale = _normalised(inside.take(nodes, axis=1))
+            message = edge @ below
+            for state, logs in zip(STATES, np.log(message) + scale):
+                np.add.at(inside[state], parents[nodes], logs)
             upward.append((nodes, below, message))
 
         marginals, pairs = np.zeros_like(inside), np.zeros_like(edge)
-        marginals[parents < 0] = _normalised(inside[parents < 0])
+        marginals[:, parents < 0], log_totals = _normalised(inside[:, parents < 0])
         for nodes, below, message in reversed(upward):
             # The parent's belief, without what this child told it, is the message downward.
-            outside = marginals[parents[nodes]] / message
-            marginals[nodes] = below * (outside @ edge)
-            pairs += edge * (outside.T @ below)
-        return marginals, pairs
-
-
-def _normalised(logs: np.ndarray) -> np.ndarray:
-    by_state = np.ascontiguousarray(logs.T)
-    weights = np.exp(by_state - by_state.max(axis=0))
-    return (weights / weights.sum(axis=0)).T
+            outside = marginals.take(parents[nodes], axis=1) / message
+            marginals[:, nodes] = below * (edge.T @ outside)
+            pairs += edge * (outside @ below.T)
+        return Beliefs(marginals.T, pairs, log_totals.sum())
+
+
+def _normalised(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each column as a distribution, and the logarithm of what it was divided by."""
+    largest = logs.max(axis=0)
+    weights = np.exp(logs - largest)
+    totals = weights.sum(axis=0)
+    return weights / totals, largest + np.log(totals)
