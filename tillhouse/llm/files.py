@@ -8,21 +8,12 @@ leaves behind is never read. The folder may be on any file system that both Spar
 from __future__ import annotations
 
 import os
-import re
-from pathlib import Path
 from uuid import uuid4
-from weakref import WeakSet
-from zipfile import ZipFile
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import SparkContext, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.toolkit.folder import Folder, literal_path
-from tillhouse.toolkit.scratch import scratch_folder
-
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def tokenizer_file(name: str) -> str:
@@ -30,19 +21,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def full_address(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and host that Spark would assume, so tasks mean the same place."""
-    folder = Folder(spark, path)
-    return folder.filesystem.makeQualified(folder.location).toString()
-
-
 def new_output(spark: SparkSession, path: str) -> str:
     """Make the folder ``path``, which must not hold a finished output, and return its address."""
     folder = Folder(spark, path)
     if folder.holds("manifest"):
         raise FileExistsError(f"{path} already holds an output.")
     folder.make()
-    return full_address(spark, path)
+    return folder.address
 
 
 def attempt_file_name(sequence: int, suffix: str) -> str:
@@ -50,25 +35,6 @@ def attempt_file_name(sequence: int, suffix: str) -> str:
     return f"{TaskContext.get().partitionId():07d}-{sequence:05d}-{uuid4().hex[:12]}{suffix}"
 
 
-def create(address: str) -> pa.NativeFile:
-    filesystem, path = _locate(address)
-    return filesystem.open_output_stream(path, compression=None, buffer_size=1 << 20)
-
-
-def open_file(address: str) -> pa.NativeFile:
-    filesystem, path = _locate(address)
-    return filesystem.open_input_file(path)
-
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop writes addresses without percent escapes, so only their root is parsed as a URI.
-    scheme, host, path = re.fullmatch(r"(?:(\w+):(?://([^/]*))?)?(.*)", address, re.S).groups()
-    if scheme in (None, "file"):
-        return fs.LocalFileSystem(), path
-    filesystem, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-    return filesystem, root.rstrip("/") + path
-
-
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
     files.write.parquet(f"{folder}/manifest")
     return read_manifest(files.sparkSession, folder)
@@ -81,18 +47,3 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def task_per_file(manifest: DataFrame) -> DataFrame:
     """Spread a manifest, whose rows are small but each stand for a whole ``file``, over tasks."""
     return manifest.repartitionByRange(max(manifest.count(), 1), "file")
-
-
-def supply_workers(spark: SparkSession) -> None:
-    """Send this library to the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    package = Path(__file__).parents[1]
-    folder = full_address(spark, scratch_folder(spark, "library").path)
-    address = f"{folder}/{package.name}-{uuid4().hex}.zip"
-    with create(address) as sink, ZipFile(sink, "w", strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    context.addPyFile(address)
-    _supplied.add(context)

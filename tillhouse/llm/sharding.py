@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.columns import boxed, unboxed
-from tillhouse.llm.files import new_output, read_manifest, supply_workers, write_manifest
+from tillhouse.llm.files import new_output, read_manifest, write_manifest
 from tillhouse.llm.hilbert import curve_index, grid_cell
 from tillhouse.llm.totals import with_total_before
 from tillhouse.toolkit.folder import literal_path
 from tillhouse.toolkit.ordering import number_rows
 from tillhouse.toolkit.scratch import materialize, scratch_scope
+from tillhouse.toolkit.workers import supply_workers
 
 # Bounds the list of cuts, which is broadcast at 40 bytes a file. Beyond it, files grow instead.
 MAX_FILES = 1 << 18

@@ -17,7 +17,9 @@ from tillhouse.llm.columns import or_empty
 from tillhouse.llm.token_format import TokenReader, TokenWriter
 from tillhouse.llm.tokenizing import TextEncoder
 from tillhouse.llm.totals import with_total_before
+from tillhouse.toolkit.folder import Folder
 from tillhouse.toolkit.scratch import materialize, scratch_scope
+from tillhouse.toolkit.workers import create_file, open_file, supply_workers
 
 _IDS_AT_ONCE = 1 << 19
 
@@ -40,7 +42,7 @@ def write_tokens(
     the number of ids in all files before it.
     """
     spark = docs.sparkSession
-    files.supply_workers(spark)
+    supply_workers(spark)
     folder = files.new_output(spark, path)
     shared = spark.sparkContext.broadcast(encoder)
 
@@ -50,7 +52,7 @@ def write_tokens(
         batches = by_text_size(batches, "text")
         for sequence, first in enumerate(batches):
             name = files.attempt_file_name(sequence, ".pfor")
-            with files.create(f"{folder}/{name}") as sink:
+            with create_file(f"{folder}/{name}") as sink:
                 writer = TokenWriter(sink, percentile)
                 for batch in chain([first], batches):
                     ids, offsets = shared.value.encode(batch["text"])
@@ -77,12 +79,12 @@ def read_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -> DataF
 
     The ids are an array, or with ``as_bytes`` little-endian unsigned 32-bit integers end to end.
     """
-    files.supply_workers(spark)
-    folder = files.full_address(spark, path)
+    supply_workers(spark)
+    folder = Folder(spark, path).address
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with files.open_file(f"{folder}/{entry['file']}") as source:
+            with open_file(f"{folder}/{entry['file']}") as source:
                 yield from _documents(TokenReader(source), entry["start"], as_bytes)
 
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.functions.dates import in_utc
 from tillhouse.llm import files, warc_format
 from tillhouse.llm.batches import BATCH_BYTES, by_text_size
 from tillhouse.llm.columns import or_empty
+from tillhouse.toolkit.folder import Folder
 from tillhouse.toolkit.repeats import flag_first
 from tillhouse.toolkit.scratch import materialize, scratch_scope
 from tillhouse.toolkit.skew import lookup
+from tillhouse.toolkit.workers import create_file, open_file, supply_workers
 
 CAPTURE = pa.schema(
     {
@@ -58,7 +61,7 @@ def write_archives(
     Pages are shuffled only if the list of repeated payloads is too large to broadcast.
     """
     spark = pages.sparkSession
-    files.supply_workers(spark)
+    supply_workers(spark)
     folder = files.new_output(spark, path)
     payload = or_empty("html").cast("binary")
     rows = pages.select(
@@ -99,12 +102,12 @@ def map_archives(
     schema: pa.Schema,
 ) -> DataFrame:
     """The lists of rows that ``arrange`` makes of each file's captures, a task to a file."""
-    files.supply_workers(spark)
-    folder = files.full_address(spark, path)
+    supply_workers(spark)
+    folder = Folder(spark, path).address
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            with files.open_file(f"{folder}/{name}") as source:
+            with open_file(f"{folder}/{name}") as source:
                 found = warc_format.captures(io.BufferedReader(source, BATCH_BYTES))
                 for rows in arrange(capture | {"file": name} for capture in found):
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -117,7 +120,7 @@ def _warc_date(pages: DataFrame, column: str | None) -> Column:
     """UTC with a fixed number of digits, so that dates sort as text."""
     moment = F.col(column) if column else F.lit(None)
     if column and dict(pages.dtypes)[column] == "timestamp":
-        moment = F.to_utc_timestamp(moment, F.current_timezone())
+        moment = in_utc(moment)
     known = F.coalesce(moment.cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.to_csv(F.struct(known), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
 
@@ -157,7 +160,7 @@ def _write(
     pages = chain.from_iterable(batch.to_pylist() for batch in by_text_size(batches, "payload"))
     for sequence, first in enumerate(pages):
         name = files.attempt_file_name(sequence, ".warc.gz")
-        with files.create(f"{folder}/{name}") as sink:
+        with create_file(f"{folder}/{name}") as sink:
             size, count = sink.write(warc_format.compress(_file_record(name, first["date"]), level)), 0
             for page in chain([first], pages):
                 page["record_id"] = page["record_id"] or f"<{uuid4().urn}>"
