@@ -8,7 +8,7 @@ A misspelling that training never saw still shares most of its vectors with the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -150,15 +150,19 @@ class SubwordClassifier:
     def fit(cls, texts: pa.Array, labels: np.ndarray, plan: Training = Training()) -> SubwordClassifier:
         """Train vectors and softmax together on boolean ``labels``, for least cross-entropy."""
         parts = list(portions(np.diff(flat_bytes(texts)[1]), BATCH_BYTES))
-        examples = [(Bags.of(texts[part]), labels[part]) for part in parts]
-        vocabulary, contrast = _telling_subwords(examples, plan)
+
+        def whole_bags() -> Iterator[tuple[Bags, np.ndarray]]:
+            """Made anew for each use, since they take over ten times the memory of their texts."""
+            return ((Bags.of(texts[part]), labels[part]) for part in parts)
+
+        vocabulary, contrast = _telling_subwords(whole_bags(), plan)
         model = cls(
             vocabulary,
             vectors=np.zeros((len(vocabulary), plan.dimensions)),
             weights=np.random.default_rng(plan.seed).normal(size=(plan.dimensions, 2)),
             bias=np.log(np.bincount(labels, minlength=2) + [2, 1]),
         )
-        examples = [(bags.renumbered(model._rows), truth) for bags, truth in examples]
+        examples = [(bags.renumbered(model._rows), truth) for bags, truth in whole_bags()]
         # Adam moves all vectors equally fast; those of subwords peculiar to a class should lead.
         rates = [plan.learning_rate * contrast[:, None] ** 2, plan.learning_rate, plan.learning_rate]
         parameters = [model.vectors, model.weights, model.bias]
@@ -194,7 +198,7 @@ class SubwordClassifier:
 
 
 def _telling_subwords(
-    examples: Sequence[tuple[Bags, np.ndarray]], plan: Training
+    examples: Iterable[tuple[Bags, np.ndarray]], plan: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hashes whose presence goes with the label, and the log of their odds between classes."""
     having, sizes = np.zeros((2, 1 << BUCKET_BITS), np.int32), np.zeros((2, 1))
