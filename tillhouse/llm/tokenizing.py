@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,21 +22,22 @@ _WORDS_AT_ONCE = 2048
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never joins a space to the visible character before it, so texts can be
-    cut there and the same word encoded once. Any other tokenizer is given whole texts. With
+    A byte-level tokenizer never joins a word with the space or punctuation after it, so texts can
+    be cut there and each word encoded once. Any other tokenizer is given whole texts. With
     ``special_as_text``, the strings of special tokens in a text are encoded like any other text.
     """
 
     def __init__(self, tokenizer_file: str, special_as_text: bool = False):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._special_as_text = special_as_text
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(self._definition))
+        self._separable = _separable_pairs(json.loads(self._definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and their offsets. A null text has none."""
         data, offsets = flat_bytes(texts)
-        is_start = _spaces_after_words(data) & self._cuts_at_spaces
+        places, is_start = _word_ends(data), np.zeros(len(data), bool)
+        is_start[places] = self._separable[data[places - 1], data[places]]
         words, which, cuts = distinct_segments(data, offsets, is_start)
         ids, ends = flat_bytes(self._ids_of(words.to_numpy(zero_copy_only=False)).take(which))
         return ids.view(np.uint32), ends[np.searchsorted(cuts, offsets)] // 4
@@ -64,28 +65,47 @@ class TextEncoder:
 
     def _ask(self, words: np.ndarray) -> np.ndarray:
         texts = [word.decode(errors="replace") for word in words]
-        lists = [it.ids for it in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lists = [
+            it.ids for it in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ]
         ids = np.fromiter(chain.from_iterable(lists), np.uint32)
         sizes = np.fromiter(map(len, lists), np.int64) * 4
         return spans(ids.view(np.uint8), offsets_of(sizes)).to_numpy(zero_copy_only=False)
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+def _separable_pairs(definition: dict) -> np.ndarray:
+    """For each two bytes, whether ``_word_ends`` may be trusted to cut between them."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    splits_by_pattern = (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in it["content"] or it["rstrip"] for it in definition["added_tokens"])
+        and not any(token["rstrip"] or token["single_word"] for token in added)
     )
+    separable = np.full((256, 256), splits_by_pattern)
+    for token in added:
+        for pair in pairwise(token["content"].encode()):
+            separable[pair] = False
+    return separable
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Marks the spaces that follow a character which is certainly not white space."""
-    found = data == 0x20
-    found[1:] &= data[:-1] > 0x20
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Where a space or line feed follows a visible character, or an ASCII non-letter a letter.
+
+    Some such places are missed, which costs only time.
+    """
+
+    def earlier(marks: np.ndarray, distance: int) -> np.ndarray:
+        return np.concatenate([np.zeros(distance, bool), marks])[: len(marks)]
+
     # In UTF-8, white space beyond ASCII has two bytes from C2, or three from E1, E2 or E3.
-    found[2:] &= data[:-2] != 0xC2
-    found[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return found
+    wide_space = earlier(data == 0xC2, 2) | earlier((data >= 0xE1) & (data <= 0xE3), 3)
+    after_visible = earlier(data > 0x20, 1) & ~wide_space
+    # All characters that start with C3 are letters, but for the signs of product and division.
+    after_accented = earlier(data == 0xC3, 2) & earlier((data != 0x97) & (data != 0xB7), 1)
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    return np.flatnonzero(
+        after_visible & ((data == ord(" ")) | (data == ord("\n")))
+        | (earlier(letter, 1) | after_accented) & ~letter & (data < 0x80)
+    )
