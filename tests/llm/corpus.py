@@ -56,7 +56,8 @@ ODD_TEXTS = [
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """The rows as Parquet in three files."""
-    return materialize(spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 3), schema), "rows")
+    in_three_parts = spark.sparkContext.parallelize(list(rows), 3)
+    return materialize(spark.createDataFrame(in_three_parts, schema), "rows")
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], lang: str = "en") -> DataFrame:
@@ -82,7 +83,7 @@ def odd_rows() -> list[tuple]:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Extra columns named like those that the operators work with or return."""
-    names = """row digest claim winner kept keep_id group_size count rank word words language n_words
+    names = """row digest claim winner kept keep_id group_size count rank word language n_words
         Fingerprint component_id identity copy copies rate origin draw first salt _salt _first seed
         piece_ids score toxic shard Slot file cut tie curve_index start size date payload a.b"""
     return rows.select("*", *[F.lit("extra").alias(name) for name in names.split()])

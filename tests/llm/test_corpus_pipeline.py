@@ -3,6 +3,8 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from tests.building import values
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tillhouse.llm.files import tokenizer_file
 from tillhouse.llm.pieces import decode_pieces
@@ -19,9 +21,10 @@ def outputs(spark, docs):
 def test_each_stage_s_decisions_take_effect(spark):
     clean = [prose(i, 2_000) for i in range(30)]
     # Junk and copies, made up for the test: ids 30 to 32 fail, 33 equals 0, and 34 is near 1.
-    texts = [*clean, None, "too short", prose("shouted").upper(), clean[0].lower(), f"{clean[1]} End."]
+    junk = [None, "too short", prose("shouted").upper()]
+    texts = [*clean, *junk, clean[0].lower(), f"{clean[1]} End."]
     stages = list(outputs(spark, documents(spark, texts)))
-    good, unique, distinct, mixed, _ = (Counter(row.doc_id for row in it.collect()) for it in stages)
+    good, unique, distinct, mixed, _ = (Counter(values(it, "doc_id")) for it in stages)
     assert good == Counter([*range(30), 33, 34])
     assert unique == good - Counter([0])
     assert distinct == unique - Counter([34])
@@ -39,4 +42,4 @@ def test_all_stages_but_the_last_keep_the_columns_of_any_corpus(spark, docs):
 
 def test_a_run_is_reproducible(spark, sample_dir, sample_docs):
     *_, repartitioned = outputs(spark, sample_docs.repartition(5))
-    assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(repartitioned.collect())
+    assert_same_rows(corpus_pipeline.run(spark, sample_dir).collect(), repartitioned.collect())

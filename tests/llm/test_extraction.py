@@ -39,7 +39,7 @@ LAYOUTS = {
         <form><p>{OTHER}</p><input></form><div class="comments"><p>{OTHER}</p></div></article>""",
     "roles": f"""<div role="banner">{OTHER}</div><div role="main">{STORY}</div>
         <div role="complementary">{OTHER}</div><div role="contentinfo">{OTHER}</div>""",
-    "all in a form": f"<form><input type=hidden><nav>{LINKS}</nav><div id=content>{STORY}</div></form>",
+    "in a form": f"<form><input type=hidden><nav>{LINKS}</nav><div id=content>{STORY}</div></form>",
     "bare": STORY,
 }
 
@@ -51,7 +51,8 @@ def blocks(html: str) -> list[str]:
 
 
 def kept_blocks(html: str) -> list[str]:
-    return [text for text, marginal in content_marginals(starter_model(), [html])[0] if marginal > 0.5]
+    [page] = content_marginals(starter_model(), [html])
+    return [text for text, marginal in page if marginal > 0.5]
 
 
 @pytest.mark.parametrize(
@@ -120,12 +121,13 @@ def test_every_sample_page_gives_exactly_its_article(spark, larger_sample_dir):
 
     pages = queries.read_table(spark, larger_sample_dir, "pages").collect()
     expected = [(i, url, article(html), len(article(html))) for i, url, html in pages]
-    assert_same_rows(queries.main_texts(spark, larger_sample_dir).drop("marginals").collect(), expected)
+    found = queries.main_texts(spark, larger_sample_dir).drop("marginals")
+    assert_same_rows(found.collect(), expected)
 
 
 def test_odd_pages_have_defined_texts(spark):
     paragraphs = [f"Line {n}." for n in range(20_000)]
-    long_page = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}<div class=ad>x</div></article>"
+    long_page = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}<div class=ad>x</div>"
     cases = [
         (None, None, None, ""),
         (1, "u", "", ""),
@@ -148,4 +150,5 @@ def test_a_model_learns_what_its_labels_call_content(spark):
 
     rows = [(page(seed), prose(-seed, 30)) for seed in range(1, 20)] + [(None, "x"), ("", None)]
     model = fit_extractor(table(spark, rows, "html string, text string"))
-    assert extract_text(table(spark, [(0, "u", page(99))], PAGES), model).first().text == prose(-99, 30)
+    unseen = table(spark, [(0, "u", page(99))], PAGES)
+    assert extract_text(unseen, model).first().text == prose(-99, 30)

@@ -75,7 +75,9 @@ def test_a_text_is_drawn_alike_in_any_batch(vocabulary):
 
 def test_a_corpus_survives_the_round_trip(docs, model_file):
     encoded = sample_pieces(with_clashing_columns(docs), model_file)
-    assert all(row.lossless and row.n_pieces == len(row.piece_ids or []) for row in encoded.collect())
+    assert all(
+        row.lossless and row.n_pieces == len(row.piece_ids or []) for row in encoded.collect()
+    )
     decoded = decode_pieces(encoded, model_file)
     assert_same_rows(decoded.collect(), docs.select("doc_id", "text").collect())
 

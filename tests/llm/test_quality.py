@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches, assert_same_rows
-from tests.llm.corpus import DOCUMENTS, documents, in_duckdb, plan_of, prose, table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    documents,
+    in_duckdb,
+    plan_of,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tillhouse.llm import quality, queries, sql
 from tillhouse.llm.quality import MEASURES, assess_quality, drop_poor_quality, fit_references
 
@@ -24,7 +31,8 @@ def test_measures_are_those_of_sql(docs):
 
 def test_measures_of_hand_counted_texts(spark):
     eight = "a b c d e f g h"
-    texts = [f"{eight} x {eight} y", "é# <b>\n\n \né# <b>\né# <b> \n \né# <b>", "a " * 9, "a " * 8, None]
+    lines = "é# <b>\n\n \né# <b>\né# <b> \n \né# <b>"
+    texts = [f"{eight} x {eight} y", lines, "a " * 9, "a " * 8, None]
     measured = assess_quality(documents(spark, texts)).orderBy("doc_id").select(*MEASURES)
     assert measured.collect() == [
         (18, 18, 0, 0, 16),
@@ -39,7 +47,9 @@ def test_measures_of_hand_counted_texts(spark):
 def test_repeats_are_exact_even_if_all_hashes_collide(spark, monkeypatch, colliding):
     if colliding:
         same = F.lit(1 << 40)
-        monkeypatch.setattr(quality, "_window_hashes", lambda words, _: F.transform(words, lambda _: same))
+        monkeypatch.setattr(
+            quality, "_window_hashes", lambda words, _: F.transform(words, lambda _: same)
+        )
     texts = [" ".join(Random(size).choices("ab", k=size)) for size in range(5, 70)]
     assert_measures_match_sql(documents(spark, texts))
 
@@ -75,7 +85,7 @@ def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark):
     clean = [(100, prose(i, 400, lang), lang, "", 0) for i in range(30) for lang in ("en", "de")]
     junk_copies = [(200, " ".join(f"WIN{n}!" for n in range(200)), "en", "", 0)] * 12
     verdicts = assess_quality(table(spark, rows + clean + junk_copies, DOCUMENTS))
-    expected = {(i, kept) for i, (_, _, kept) in enumerate(cases.values())} | {(100, True), (200, False)}
+    expected = {(100, True), (200, False), *enumerate(kept for _, _, kept in cases.values())}
     assert set(verdicts.select("doc_id", "kept").collect()) == expected
 
 

@@ -17,7 +17,8 @@ from tillhouse.llm.sharding import read_shards, write_shards
 def assert_even_runs_of_the_curve(stored, shards: int):
     rows = stored.select("shard", "slot", "curve_index").orderBy("shard", "slot").collect()
     sizes = Counter(row.shard for row in rows)
-    assert [row[:2] for row in rows] == [(it, slot) for it in range(shards) for slot in range(sizes[it])]
+    gapless = [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert [row[:2] for row in rows] == gapless
     assert np.ptp([sizes[shard] for shard in range(shards)]) <= 1
     assert [row.curve_index for row in rows] == sorted(row.curve_index for row in rows)
 
@@ -41,7 +42,8 @@ def test_shards_hold_every_row_once_in_even_runs(spark, docs, tmp_path):
     wide, path = with_clashing_columns(docs), f"{tmp_path}/a [b]"
     manifest = write_shards(wide, path, 7, queries.SHARD_DIMENSIONS, rows_per_file=10)
     stored = read_shards(spark, path)
-    assert_same_rows(stored.select(*docs.columns, "`a.b`").collect(), [(*it, "extra") for it in docs.collect()])
+    expected = [(*row, "extra") for row in docs.collect()]
+    assert_same_rows(stored.select(*docs.columns, "`a.b`").collect(), expected)
     assert_even_runs_of_the_curve(stored, 7)
     assert all(file.rows <= 10 for file in manifest.collect())
 

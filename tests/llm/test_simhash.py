@@ -54,7 +54,9 @@ def test_groups_are_those_of_comparing_all_pairs(docs):
 
 def test_edited_copies_join_their_original_with_other_settings_too(spark):
     originals = [prose(i, 1_500) for i in range(4)]
-    docs = documents(spark, originals + [f"{text} Edit {n}." for text in originals for n in range(9)])
+    docs = documents(
+        spark, originals + [f"{text} Edit {n}." for text in originals for n in range(9)]
+    )
     found = unsigned(near_duplicate_groups(docs, SimHashSettings(shingle_words=5, max_distance=6)))
     assert_same_rows(found, brute_force_rows(docs, width=5, radius=6))
     assert {component for _, _, component in found} == {0, 1, 2, 3}

@@ -71,7 +71,8 @@ def test_any_range_is_read_through_the_block_index():
     writer.finish()
     whole = sink.getvalue()
     reader = TokenReader(pa.BufferReader(whole))
-    assert (reader.doc_ids.to_pylist(), list(reader.offsets)) == ([None, 7, 9], [0, 100, 300, 2_000])
+    assert reader.doc_ids.to_pylist() == [None, 7, 9]
+    assert list(reader.offsets) == [0, 100, 300, 2_000]
     for first, end in [(0, 2_000), (0, 0), (255, 257), (256, 512), (700, 700), (1_999, 2_000)]:
         assert list(reader.ids(first, end)) == list(ids[first:end])
     with pytest.raises(ValueError):
@@ -96,12 +97,15 @@ def test_odd_texts_get_the_library_s_ids_with_either_kind_of_tokenizer(name, spe
 def test_files_hold_every_document_in_order(spark, docs, encoder, tokenizer, tmp_path):
     path = f"{tmp_path}/a b%20[c]"
     write_tokens(with_clashing_columns(docs), path, encoder, end_id=2)
-    assert read_tokens(spark, path).orderBy("start").collect() == expected_documents(tokenizer, docs)
+    found = read_tokens(spark, path).orderBy("start").collect()
+    assert found == expected_documents(tokenizer, docs)
 
 
 def test_full_files_are_closed_and_stray_ones_are_never_read(spark, encoder, tokenizer, tmp_path):
     text = prose(0, 1_000) * 200
-    manifest = write_tokens(documents(spark, [text] * 3), str(tmp_path), encoder, 2, tokens_per_file=1)
+    manifest = write_tokens(
+        documents(spark, [text] * 3), str(tmp_path), encoder, 2, tokens_per_file=1
+    )
     (tmp_path / "0000000-00000-lostattempt.pfor").write_bytes(b"cut off")
     size = len(library_ids(tokenizer, text)) + 1
     found = read_tokens(spark, str(tmp_path)).drop("ids").collect()
@@ -109,5 +113,6 @@ def test_full_files_are_closed_and_stray_ones_are_never_read(spark, encoder, tok
 
 
 def test_the_query_reports_checksums_of_the_ids(spark, sample_dir, sample_docs, tokenizer):
-    expected = [(*row[:3], crc32(np.array(row[3], "<u4"))) for row in expected_documents(tokenizer, sample_docs)]
+    rows = expected_documents(tokenizer, sample_docs)
+    expected = [(*place, crc32(np.array(ids, "<u4"))) for *place, ids in rows]
     assert sorted(queries.packed_tokens(spark, sample_dir).collect()) == expected

@@ -22,7 +22,9 @@ def model(spark) -> SubwordClassifier:
     harmless = ["block", "headed", ""]
     texts = [f"{prose(i, 40)} {(harmless if i % 4 else INSULTS)[i % 3]}" for i in range(400)]
     labels = [(i, int(i % 4 == 0)) for i in range(400)] + [(None, 1), (1, None), (0, 0), (999, 1)]
-    return fit_toxicity(with_clashing_columns(documents(spark, texts)), table(spark, labels, LABELS))
+    return fit_toxicity(
+        with_clashing_columns(documents(spark, texts)), table(spark, labels, LABELS)
+    )
 
 
 def test_unseen_misspellings_are_caught_by_their_shared_ngrams(model):
@@ -38,7 +40,8 @@ def test_a_score_is_the_softmax_of_the_mean_vector(model):
     mean = sum(vectors.get(subword, 0) for subword in hashes) / len(hashes)
     logits = mean @ model.weights + model.bias
     bags = Bags.of(pa.array([", ".join(words).upper()])).renumbered(model._rows)
-    assert bags.means(model.vectors @ model.weights[:, 1]) + model.bias[1] == pytest.approx(logits[1])
+    logit = bags.means(model.vectors @ model.weights[:, 1]) + model.bias[1]
+    assert logit == pytest.approx(logits[1])
     softmax = np.exp(logits[1] - np.logaddexp(*logits))
     assert model.probabilities(pa.array([" ".join(words)])) == pytest.approx(softmax)
 

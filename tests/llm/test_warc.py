@@ -8,13 +8,17 @@ from itertools import chain
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, PAGES, in_duckdb, table, with_clashing_columns
 from tillhouse.llm import queries, sql, warc_format
-from tillhouse.llm.capture_index import ORDER, build_capture_index, capture_histories
-from tillhouse.llm.capture_index import merge_runs, url_key
+from tillhouse.llm.capture_index import (
+    ORDER,
+    build_capture_index,
+    capture_histories,
+    merge_runs,
+    url_key,
+)
 from tillhouse.llm.warc import read_pages, read_records, write_archives
 
 VERDICT = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -27,7 +31,8 @@ ODD_PAGES = [
     (None, "", "n" * 200),
     (None, "not a url", "n" * 200),
     *[(200 + i, "http://example.net/", text) for i, text in enumerate(["s" * 99, "é" * 50] * 2)],
-    (300, "http://example.net/a\r\nWARC-Type: forged", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    # A page that tries to pass for headers and records, made up for the test.
+    (300, "http://example.net/\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
 ]
 
 
@@ -73,20 +78,21 @@ def test_the_index_points_at_records_that_plain_gzip_reads(spark, tmp_path):
 @pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp"])
 def test_a_history_is_in_time_order_even_across_ranges(spark, as_if_large, tmp_path, kind):
     day = f"cast(format_string('2024-03-%02d 02:30:00Z', 30 - id) AS {kind}) AS fetched"
-    url = "if(id % 3 = 0, 'http://example.org/' || id, 'HTTPS://www.example.com:443/#' || id) AS url"
-    write_archives(spark.range(30).selectExpr("id AS page_id", url, "'' AS html", day), str(tmp_path), "fetched")
+    url = "if(id % 3 = 0, 'http://example.org/' || id, 'HTTPS://www.example.com:443/#' || id) url"
+    pages = spark.range(30).selectExpr("id AS page_id", url, "'' AS html", day)
+    write_archives(pages, str(tmp_path), captured_at="fetched")
     histories = capture_histories(build_capture_index(spark, str(tmp_path), captures_per_range=4))
     history = histories.where("url_key = 'com,example)/'").orderBy("capture_number").collect()
     assert [row.page_id for row in history] == [i for i in range(29, 0, -1) if i % 3]
-    assert [(row.capture_number, row.n_captures) for row in history] == [(n + 1, 20) for n in range(20)]
+    assert [(it.capture_number, it.n_captures) for it in history] == [(n, 20) for n in range(1, 21)]
     assert [row.date for row in history] == [
         f"{datetime(2024, 3, 30 - row.page_id, 2, 30):%Y-%m-%dT%H:%M:%S.%f}Z" for row in history
     ]
-    assert histories.where((F.col("n_captures") == 1) & (F.col("capture_number") == 1)).count() == 10
+    assert histories.where("n_captures = 1 AND capture_number = 1").count() == 10
 
 
 def test_a_damaged_archive_is_an_error():
-    page = {"record_id": "<urn:x>", "date": "", "url": None, "page_id": 1, "size": 1, "digest": "00"}
+    page = {"record_id": "<urn:x>", "date": "", "url": None, "page_id": 1, "size": 1, "digest": "0"}
     # A record with a deliberately wrong digest, made up for the test.
     member = warc_format.compress(warc_format.capture_record(page, b"x", None), 1)
     for damaged, complaint in [(member, "digest"), (member[:-3], "ends inside")]:
@@ -128,5 +134,6 @@ def test_an_item_costs_one_comparison_per_level():
 
 
 def test_the_query_reports_the_records_read_back(spark, sample_dir):
-    expected = in_duckdb(sql.RESPONSES_AND_REVISITS, pages=queries.read_table(spark, sample_dir, "pages"))
+    pages = queries.read_table(spark, sample_dir, "pages")
+    expected = in_duckdb(sql.RESPONSES_AND_REVISITS, pages=pages)
     assert_matches(queries.archived_captures(spark, sample_dir).select(*VERDICT), expected)

@@ -37,7 +37,9 @@ _DEFAULT_PORTS = {"http": "80", "https": "443"}
 _EXHAUSTED = object()
 
 
-def build_capture_index(spark: SparkSession, path: str, captures_per_range: int = 50_000) -> DataFrame:
+def build_capture_index(
+    spark: SparkSession, path: str, captures_per_range: int = 50_000
+) -> DataFrame:
     """Index the archives in ``path``, store the index beside them, and return it.
 
     It has a row per capture: ``url_key``, the columns of ``warc.CAPTURE``, and the ``position``
@@ -86,7 +88,8 @@ def url_key(url: str | None) -> str:
     site = ",".join(reversed(host.split(".")))
     if port and port != _DEFAULT_PORTS.get(scheme):
         site += f":{port}"
-    return f"{site}){path.rstrip('/') or '/'}" + (f"?{'&'.join(sorted(query.split('&')))}" if query else "")
+    parameters = f"?{'&'.join(sorted(query.split('&')))}" if query else ""
+    return f"{site}){path.rstrip('/') or '/'}{parameters}"
 
 
 def merge_runs(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
@@ -102,7 +105,8 @@ def merge_runs(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
         return
 
     def beats(one: int, other: int) -> bool:
-        return heads[one] is not _EXHAUSTED and (heads[other] is _EXHAUSTED or heads[one] < heads[other])
+        own, rival = heads[one], heads[other]
+        return own is not _EXHAUSTED and (rival is _EXHAUSTED or own < rival)
 
     # Node n has the children 2n and 2n + 1, and run r is the leaf count + r.
     winners, losers = [0] * count + list(range(count)), [0] * count

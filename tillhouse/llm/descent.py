@@ -21,7 +21,8 @@ def descend(
     means = [np.zeros_like(values) for values in parameters]
     squares = [np.zeros_like(values) for values in parameters]
     for step in range(1, steps + 1):
-        for values, slope, rate, mean, square in zip(parameters, gradients(), rates, means, squares):
+        slopes = gradients()
+        for values, slope, rate, mean, square in zip(parameters, slopes, rates, means, squares):
             mean += (1 - _MEAN_DECAY) * (slope - mean)
             square += (1 - _SQUARE_DECAY) * (slope**2 - square)
             scale = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-9

@@ -28,7 +28,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNSHOWN = set("audio button canvas datalist object select svg template video".split())
 _CONTROLS = {"button", "input", "select", "textarea"}
 # The open elements that a start tag ends, if one of them is innermost. Any block ends a paragraph.
-_ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr")
 _ENDS = {tag: {"p", *_ENDED_BY.get(tag, "").split()} for tag in KIND_OF_TAG}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -58,7 +58,9 @@ class Forest:
     # The nodes that directly hold a form control.
     with_control: list[int] = field(default_factory=list)
 
-    def add(self, parent: int, kind: str, attributes: str = "", text: str = "", linked: int = 0) -> int:
+    def add(
+        self, parent: int, kind: str, attributes: str = "", text: str = "", linked: int = 0
+    ) -> int:
         self.parents.append(parent)
         self.depths.append(self.depths[parent] + 1 if parent >= 0 else 0)
         self.kinds.append(kind)
@@ -68,7 +70,7 @@ class Forest:
         return len(self.parents) - 1
 
     def add_page(self, html: str) -> None:
-        """Scripts, styles, comments and hidden elements leave no trace; a lone ``br`` is a space."""
+        """Scripts, styles, comments and hidden elements leave no trace. One ``br`` is a space."""
         page = _PageReader(self)
         parts = _MARKUP.split(html)
         for text, skipped, tag, attributes in zip(*[iter(parts)] * 4):
@@ -149,4 +151,5 @@ def _is_hidden(attributes: str) -> bool:
     lowered = attributes.lower()
     if "hidden" not in lowered and "none" not in lowered:
         return False
-    return bool(_HIDDEN_BY_STYLE.search(lowered) or _HIDDEN_BY_FLAG.search(_QUOTED.sub("", lowered)))
+    outside_quotes = _QUOTED.sub("", lowered)
+    return bool(_HIDDEN_BY_STYLE.search(lowered) or _HIDDEN_BY_FLAG.search(outside_quotes))

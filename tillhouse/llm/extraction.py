@@ -44,14 +44,18 @@ def extract_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) ->
 
     supply_workers(pages.sparkSession)
     rows = pages.select("page_id", "url", or_empty("html").alias("html"))
-    schema = StructType([*rows.schema[:2], *StructType.fromDDL("text string, marginals array<float>")])
+    schema = StructType(
+        [*rows.schema[:2], *StructType.fromDDL("text string, marginals array<float>")]
+    )
     return rows.mapInArrow(extract, schema).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "marginals"
     )
 
 
-def fit_extractor(labelled: DataFrame, max_rows: int = 2_000, max_bytes: int = 32 << 20) -> TreeModel:
-    """Train on pages with their ``html`` and their main ``text``, as ``extract_text`` should give it.
+def fit_extractor(
+    labelled: DataFrame, max_rows: int = 2_000, max_bytes: int = 32 << 20
+) -> TreeModel:
+    """Train on pages with their ``html`` and the main ``text`` that extraction should give.
 
     Training takes a sample, chosen by hash, of at most ``max_rows`` pages and ``max_bytes`` in all.
     A row with a null in either column is passed over, and repeated rows count once. Without any

@@ -75,7 +75,9 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     return np.log(frequencies / frequencies.sum())
 
 
-def sample(vocabulary: PieceVocabulary, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.Array:
+def sample(
+    vocabulary: PieceVocabulary, texts: pa.Array, seeds: np.ndarray, alpha: float
+) -> pa.Array:
     """A list of piece ids per text, which depends on nothing but the text and its seed."""
     data, offsets = flat_bytes(texts)
     # As in SentencePiece, a text that isn't empty gets a space in front, like any later word.
@@ -173,7 +175,8 @@ def _filter_forward(
     for first, end in pairwise(offsets_of(np.bincount(depth)).tolist()):
         edges = slice(first_edge[first], first_edge[end])
         weight[edges] += forward[origin[edges]]
-        forward[first:end] = np.logaddexp.reduceat(weight[edges], first_edge[first:end] - edges.start)
+        own_firsts = first_edge[first:end] - edges.start
+        forward[first:end] = np.logaddexp.reduceat(weight[edges], own_firsts)
     chance = np.exp(weight - np.repeat(forward[:-1], np.diff(first_edge)))
     # A node's last edge takes whatever rounding leaves of a draw.
     chance[first_edge[1:] - 1] = np.inf

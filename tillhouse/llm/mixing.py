@@ -45,7 +45,7 @@ class Mixture:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The mix in order of ``shuffle_key``, with each row's ``copy`` from 0 and its source's ``rate``.
+    """The mix in order of ``shuffle_key``, with each row's ``copy`` from 0 and its ``rate``.
 
     These three replace any columns of the same name.
     """

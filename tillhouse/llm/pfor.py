@@ -87,7 +87,8 @@ class _Layout:
     """Where the parts of consecutive blocks lie. ``owner`` is the block of each exception."""
 
     def __init__(self, headers: np.ndarray):
-        self.width, counts, high_bytes = (headers[name].astype(np.int64) for name in _HEADER.names[1:])
+        self.width = headers["width"].astype(np.int64)
+        counts, high_bytes = headers["exceptions"].astype(np.int64), headers["high_bytes"]
         low_bytes = self.width * _PLANE_BYTES
         self.starts = offsets_of(_HEADER.itemsize + low_bytes + counts * (1 + high_bytes))
         self.owner = np.repeat(np.arange(len(headers)), counts)

@@ -56,7 +56,9 @@ def sample_pieces(
     return unboxed(counted, "piece_ids", "n_pieces", "lossless")
 
 
-def decode_pieces(encoded: DataFrame, model_file: str, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+def decode_pieces(
+    encoded: DataFrame, model_file: str, key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Per row: the ``key`` columns, and the ``text`` of ``piece_ids`` in any segmentation.
 
     Null ids give a null text, and control pieces give nothing. An id that is null or unknown gives

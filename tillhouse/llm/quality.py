@@ -93,12 +93,14 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
     def shares(counts: Column) -> Column:
-        return let(total(counts), lambda whole: F.transform(counts, lambda n: F.try_divide(n, whole)))
+        return F.transform(counts, lambda count: F.try_divide(count, total(counts)))
 
     def excess_bits(own: Column, other: Column) -> Column:
         return F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (own + other)))
 
-    bits = F.zip_with(shares(first), shares(second), lambda p, q: excess_bits(p, q) + excess_bits(q, p))
+    bits = F.zip_with(
+        shares(first), shares(second), lambda p, q: excess_bits(p, q) + excess_bits(q, p)
+    )
     return F.sqrt(F.abs(total(bits)) / 2)
 
 
@@ -264,7 +266,8 @@ def _references(profiles: DataFrame, vocabulary: DataFrame, rules: QualityRules)
 
 
 def _guards(rules: QualityRules) -> tuple[Column, Column]:
-    return F.col("word_chars") >= rules.class_guard_chars, F.col("n_words") >= rules.word_guard_words
+    enough_chars = F.col("word_chars") >= rules.class_guard_chars
+    return enough_chars, F.col("n_words") >= rules.word_guard_words
 
 
 def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
@@ -276,13 +279,15 @@ def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
 
 def _judged(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     def distance(kind: str, judged: Column) -> Column:
-        return F.when(judged, jensen_shannon_distance(F.col(f"{kind}_counts"), F.col(f"{kind}_shares")))
+        own, reference = F.col(f"{kind}_counts"), F.col(f"{kind}_shares")
+        return F.when(judged, jensen_shannon_distance(own, reference))
 
     by_class, by_word = _guards(rules)
-    words, repeats = F.col("n_words"), F.col("n_repeat_words")
+    words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     measured = profiles.withColumns(
         {
-            "base_failed": (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words),
+            "base_failed": (words < rules.min_words) | repetitive,
             "class_distance": distance("class", by_class),
             "word_distance": distance("word", by_word),
         }

@@ -63,8 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
     scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,4 +18,5 @@ def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int)
         first = stored.select("_draw", "_size").orderBy("_draw").limit(max_rows).toArrow()
         fitting = first["_draw"].to_numpy()[np.cumsum(first["_size"].to_numpy()) <= max_bytes]
         last_draw = F.lit(int(fitting[-1]) if len(fitting) else None)
-        return stored.where(F.col("_draw") <= last_draw).toArrow().sort_by("_draw").select(rows.columns)
+        sample = stored.where(F.col("_draw") <= last_draw).toArrow()
+    return sample.sort_by("_draw").select(rows.columns)

@@ -53,7 +53,9 @@ class SimHashSettings:
             raise ValueError("A shingle needs a word, and the distance must be from 0 to 63.")
 
 
-def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """Per row: ``doc_id``, its ``fingerprint`` as a signed long, and ``component_id``.
 
     That is the smallest id reachable by links; it is null only if all reachable ids are.
@@ -65,7 +67,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns."""
     leaders = _leaders(_fingerprints(docs, settings.shingle_words), settings)
     staying = leaders.where("identity = leader").select("identity")
@@ -73,7 +77,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     return unboxed(rows.join(staying, "identity", "left_semi"))
 
 
-def spanning_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """Edges (``a``, ``b``) that connect distinct ``fingerprint`` values just as all links would."""
     supply_workers(fingerprints.sparkSession)
     tiles = materialize(_tiles(fingerprints, settings), "tiles")
@@ -142,7 +148,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _leaders(signed: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Per distinct ``fingerprint``: its first row's ``identity``, and its component's ``leader``."""
+    """Per ``fingerprint``: its first row's ``identity``, and its component's ``leader``."""
     classes = signed.groupBy("fingerprint").agg(F.min("identity").alias("identity"))
     classes = materialize(classes, "distinct-fingerprints")
     components = connected_components(spanning_links(classes, settings))
@@ -161,8 +167,9 @@ def _tiles(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     key_bits = min((fingerprints.count() // settings.cell_size).bit_length(), width)
     if 1 << key_bits <= bands:
         bands, key_bits = 1, 0
+    key_mask = (1 << key_bits) - 1
     cells = [
-        F.shiftrightunsigned("fingerprint", band * width).bitwiseAND((1 << key_bits) - 1) * bands + band
+        F.shiftrightunsigned("fingerprint", band * width).bitwiseAND(key_mask) * bands + band
         for band in range(bands)
     ]
     placed = fingerprints.select(

@@ -23,8 +23,8 @@ WITH texts AS MATERIALIZED (
     SELECT serial, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
     SELECT serial, place,
-        list(word) OVER (PARTITION BY serial ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
-            AS eight
+        list(word) OVER (PARTITION BY serial ORDER BY place
+            ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS eight
     FROM placed
 ), repeated AS (
     SELECT serial, place FROM windows

@@ -50,8 +50,9 @@ class _PageWriter:
         bottom = self.some(self.sidebar, self.comments, self.footer, self.footer, self.notice)
         body = top + middle + bottom
         if self.chance(0.08):
-            body = f"{top}<table><tr><td>{self.menu()}<td>{middle}<td>{self.sidebar()}</table>{bottom}"
-        frames = ["", "", "", "<div>", '<div id="page"><div class="wrap">', '<div class="no-sidebar">']
+            cells = "<td>".join([self.menu(), middle, self.sidebar()])
+            body = f"{top}<table><tr><td>{cells}</table>{bottom}"
+        frames = ["", "", "", "<div>", "<div id=page><div class=wrap>", "<div class=no-sidebar>"]
         frame = "<form><input>" if self.chance(0.04) else self.random.choice(frames)
         return frame + body, "\n\n".join(self.main_text)
 
@@ -94,7 +95,8 @@ class _PageWriter:
     def header(self) -> str:
         name = self.link() if self.chance(0.5) else self.words(1, 4)
         tag = self.random.choice(["h1", "div", "p", "span"])
-        return self.part("header", f"<{tag}>{name}</{tag}>" + self.some(self.blurb, self.menu, self.form))
+        extras = self.some(self.blurb, self.menu, self.form)
+        return self.part("header", f"<{tag}>{name}</{tag}>{extras}")
 
     def menu(self) -> str:
         return self.part("menu", self.links())
@@ -116,15 +118,20 @@ class _PageWriter:
 
     def form(self) -> str:
         label = f"<label>{self.words(1, 5)}</label>"
-        return self.part("form", self.some(self.heading, self.blurb) + label + "<input><button></button>")
+        return self.part(
+            "form", self.some(self.heading, self.blurb) + label + "<input><button></button>"
+        )
 
     def sidebar(self) -> str:
         def teaser() -> str:
             return self.part("article", f"<h3>{self.link()}</h3>{self.blurb()}")
 
         # Unnamed, a box of plain paragraphs would be the very same markup as part of an article.
-        box = self.random.choice([self.links, teaser, teaser if self.style == "neither" else self.blurb])
-        return self.part("sidebar", self.some(self.heading) + "".join(box() for _ in range(self.many(6))))
+        text_box = teaser if self.style == "neither" else self.blurb
+        box = self.random.choice([self.links, teaser, text_box])
+        return self.part(
+            "sidebar", self.some(self.heading) + "".join(box() for _ in range(self.many(6)))
+        )
 
     def comments(self) -> str:
         signed, boxed = self.chance(0.6) or self.style == "neither", self.chance(0.8)
@@ -134,7 +141,7 @@ class _PageWriter:
             return self.part("comment", text) if boxed else text
 
         if self.chance(0.15) and self.style != "neither":
-            return "".join(f'<div class="comment">{self.blurb()}</div>' for _ in range(self.many(6)))
+            return "".join(f"<div class=comment>{self.blurb()}</div>" for _ in range(self.many(6)))
         thread = "".join(comment() for _ in range(self.many(40)))
         return self.part("comments", self.some(self.heading) + thread + self.some(self.form))
 

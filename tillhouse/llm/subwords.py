@@ -147,7 +147,9 @@ class SubwordClassifier:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, plan: Training = Training()) -> SubwordClassifier:
+    def fit(
+        cls, texts: pa.Array, labels: np.ndarray, plan: Training = Training()
+    ) -> SubwordClassifier:
         """Train vectors and softmax together on boolean ``labels``, for least cross-entropy."""
         parts = list(portions(np.diff(flat_bytes(texts)[1]), BATCH_BYTES))
 
@@ -164,7 +166,7 @@ class SubwordClassifier:
         )
         examples = [(bags.renumbered(model._rows), truth) for bags, truth in whole_bags()]
         # Adam moves all vectors equally fast; those of subwords peculiar to a class should lead.
-        rates = [plan.learning_rate * contrast[:, None] ** 2, plan.learning_rate, plan.learning_rate]
+        rates = [plan.learning_rate * pace for pace in (contrast[:, None] ** 2, 1, 1)]
         parameters = [model.vectors, model.weights, model.bias]
         descend(parameters, lambda: model._gradients(examples), rates, plan.steps)
         return model
@@ -213,7 +215,8 @@ def _telling_subwords(
 
     def surprise(observed: np.ndarray) -> np.ndarray:
         expected = observed.sum(axis=0) * prior
-        return (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, prior))).sum(axis=0)
+        ratios = np.maximum(observed, 1) / np.maximum(expected, prior)
+        return (observed * np.log(ratios)).sum(axis=0)
 
     evidence = 2 * (surprise(having) + surprise(sizes - having))
     telling = evidence >= np.sort(evidence)[-plan.min_subwords :].min(initial=plan.min_evidence)

@@ -61,7 +61,7 @@ def write_tokens(
                     if writer.n_tokens >= tokens_per_file:
                         break
                 writer.finish()
-                sizes = {"n_docs": writer.n_docs, "n_tokens": writer.n_tokens, "n_bytes": sink.tell()}
+                sizes = dict(n_docs=writer.n_docs, n_tokens=writer.n_tokens, n_bytes=sink.tell())
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))

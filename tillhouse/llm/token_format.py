@@ -75,7 +75,7 @@ class TokenReader:
 
     def ids(self, first: int, end: int) -> np.ndarray:
         if not 0 <= first <= end <= self.offsets[-1]:
-            raise IndexError(f"The file has {self.offsets[-1]} ids, not those from {first} to {end}.")
+            raise IndexError(f"The file has {self.offsets[-1]} ids, not {first} to {end}.")
         first_block, skipped = divmod(first, pfor.BLOCK)
         starts = self._block_starts[first_block : (end + pfor.BLOCK - 1) // pfor.BLOCK + 1]
         packed = np.frombuffer(self._source.read_at(starts[-1] - starts[0], starts[0]), np.uint8)

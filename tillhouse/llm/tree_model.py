@@ -55,7 +55,8 @@ class Evidence:
         parents, content = self.trees.parents, self.trees.totals(is_content)
         states = np.where(content > 0, np.where(parents < 0, ARTICLE, CONTENT), BOILERPLATE)
         for nodes in self.trees.levels:
-            has_all = (states[parents[nodes]] == ARTICLE) & (content[nodes] == content[parents[nodes]])
+            above = parents[nodes]
+            has_all = (states[above] == ARTICLE) & (content[nodes] == content[above])
             inner = nodes[has_all & self.is_container[nodes]]
             states[inner], states[parents[inner]] = ARTICLE, FRAME
         return states
@@ -80,7 +81,7 @@ class TreeModel:
     def fit(
         cls, evidence: Evidence, is_content: np.ndarray, steps: int = 200, penalty: float = 0.03
     ) -> TreeModel:
-        """Maximise the likelihood of the labels of the text nodes, less a ``penalty`` on squares."""
+        """Maximise the likelihood of the labels, less a ``penalty`` on the squared weights."""
         trees, features = evidence.trees, evidence.features
         truth = np.eye(len(STATES))[evidence.states(is_content)]
         children = np.flatnonzero(evidence.has_text & (trees.parents >= 0))

@@ -38,7 +38,12 @@ CAPTURE = pa.schema(
     }
 )
 _RECORD = pa.schema(
-    [*CAPTURE, ("record_id", pa.string()), ("refers_to_record", pa.string()), ("payload", pa.binary())]
+    [
+        *CAPTURE,
+        ("record_id", pa.string()),
+        ("refers_to_record", pa.string()),
+        ("payload", pa.binary()),
+    ]
 )
 
 
@@ -87,7 +92,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """``page_id``, ``url``, ``date`` and ``html`` of every capture, with revisits resolved."""
     records = materialize(read_records(spark, path), "records")
-    responses, revisits = (records.where(F.col("record_type") == it) for it in ("response", "revisit"))
+    is_response = F.col("record_type") == "response"
+    responses, revisits = records.where(is_response), records.where(~is_response)
     revisited = revisits.select("refers_to_record").distinct()
     originals = responses.selectExpr("record_id AS refers_to_record", "payload")
     originals = originals.join(revisited, "refers_to_record", "left_semi")
@@ -128,12 +134,13 @@ def _warc_date(pages: DataFrame, column: str | None) -> Column:
 def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add each row's ``record_id`` if others refer to it, or else the ``original`` it revisits."""
     claim = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "date", "url")
-    claims = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest", claim.alias("claim")).count()
+    large = rows.where(F.col("size") >= min_revisit_bytes)
+    claims = large.groupBy("digest", claim.alias("claim")).count()
     groups = claims.groupBy("digest").agg(
         F.min(F.struct("claim", "count")).alias("best"), F.sum("count").alias("copies")
     )
     repeated = groups.where("copies > 1").selectExpr(
-        "digest", "best.claim", "best.count > 1 AS tied", "'<urn:uuid:' || uuid() || '>' AS record_id"
+        "digest", "best.claim", "best.count > 1 AS tied", "'<urn:uuid:' || uuid() || '>' record_id"
     )
     repeated = materialize(repeated, "repeated-payloads")
 
@@ -142,12 +149,15 @@ def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     judged = joined.withColumn("is_original", has_best_claim)
     if not repeated.where("tied").isEmpty():
         ties = has_best_claim & F.col("tied")
-        settled = flag_first(materialize(joined.where(ties), "ties"), "digest", ["digest"], "is_original")
+        tied_rows = materialize(joined.where(ties), "ties")
+        settled = flag_first(tied_rows, "digest", ["digest"], "is_original")
         judged = judged.where(~ties).unionByName(settled)
     revisits = F.col("claim").isNotNull() & ~F.col("is_original")
     return judged.withColumns(
         {
-            "original": F.when(revisits, F.struct("record_id", "claim.page_id", "claim.date", "claim.url")),
+            "original": F.when(
+                revisits, F.struct("record_id", "claim.page_id", "claim.date", "claim.url")
+            ),
             "record_id": F.when(~revisits, F.col("record_id")),
             "payload": F.when(~revisits, F.col("payload")),
         }
@@ -161,7 +171,8 @@ def _write(
     for sequence, first in enumerate(pages):
         name = files.attempt_file_name(sequence, ".warc.gz")
         with create_file(f"{folder}/{name}") as sink:
-            size, count = sink.write(warc_format.compress(_file_record(name, first["date"]), level)), 0
+            opening = _file_record(name, first["date"])
+            size, count = sink.write(warc_format.compress(opening, level)), 0
             for page in chain([first], pages):
                 page["record_id"] = page["record_id"] or f"<{uuid4().urn}>"
                 record = warc_format.capture_record(page, page["payload"], page["original"])
