@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 
-from tests.comparing import assert_matches, connect, each_query
+from tests.comparing import assert_matches, assert_same_rows, connect, each_query
 from tillhouse.analytics import queries, sql
 
 
@@ -22,6 +22,41 @@ def test_analysis_matches_its_sql(spark, data_dir, duck, query, statement):
     assert_matches(query(spark, data_dir), duck.sql(statement))
 
 
+def rules_by_intersecting_buyers(data_dir: str) -> list[tuple]:
+    purchases = """
+    SELECT product_key, list(customer_key)
+    FROM silver_retail JOIN silver_customer USING (customer_key)
+    WHERE customer_id <> 'Unknown_Customer' AND product_key IS NOT NULL GROUP BY 1"""
+    buyers = {product: set(keys) for product, keys in connect(data_dir).sql(purchases).fetchall()}
+    everyone = set().union(*buyers.values())
+    support, pending = {}, [((), everyone)]
+    while pending:
+        products, owners = pending.pop()
+        support[products] = len(owners)
+        for product, others in buyers.items():
+            if (product,) > products[-1:] and len(owners & others) >= max(5, len(everyone) / 500):
+                pending.append(((*products, product), owners & others))
+    return [
+        (list(rest), product, count, count / support[rest], count / support[rest] / share)
+        for products, count in support.items()
+        for product in products
+        if (rest := tuple(other for other in products if other != product))
+        and (share := support[(product,)] / len(everyone))
+    ]
+
+
+def test_affinity_rules_match_a_plain_search(spark, data_dir):
+    found = queries.product_affinity_rules(spark, data_dir)
+    assert_same_rows(found.collect(), rules_by_intersecting_buyers(data_dir))
+
+
+def test_affinity_rules_cope_with_a_basket_of_most_of_the_catalogue(spark, larger_sample_dir):
+    expected = rules_by_intersecting_buyers(larger_sample_dir)
+
+    assert max(len(antecedent) for antecedent, *_ in expected) > 1
+    assert_same_rows(queries.product_affinity_rules(spark, larger_sample_dir).collect(), expected)
+
+
 def check_active_customers(spark, data_dir):
     estimated = sorted(queries.approx_active_customers(spark, data_dir).collect())
     exact = sorted(connect(data_dir).sql(sql.EXACT_ACTIVE_CUSTOMERS).fetchall())

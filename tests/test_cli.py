@@ -51,6 +51,16 @@ def test_from_files_to_a_live_table(spark, run, tmp_path):
     assert values(loyalty, "customer_key", "total_orders") == [(1, 2)]
 
 
+def test_erasure_leaves_old_files_for_the_user_to_remove(spark, run, tmp_path, capsys):
+    run("ingest --input @/inbox --write-mode overwrite")
+    run("erase --after-days 0")
+    run("superseded")
+
+    [folder] = capsys.readouterr().out.splitlines()
+    assert values(spark.read.parquet(folder), "name") == ["Ada Example"] * 3
+    assert values(ParquetStore(spark, f"{tmp_path}/tables").read(t.BRONZE), "name") == [None] * 3
+
+
 def test_a_file_that_landed_with_an_old_time_is_found_missed(spark, run, tmp_path):
     run("ingest --input @/inbox")
     land(tmp_path / "inbox", "retail_20240101_000000.csv", csv_text([sale()]), datetime(2024, 1, 1))

@@ -57,7 +57,9 @@ def with_facts(star: Star, facts) -> Star:
 
 
 @pytest.mark.parametrize("per_task", [250_000, 2_000])
-def test_clusters_are_compact_and_numbered_by_spend(spark, larger_sample_dir, monkeypatch, per_task):
+def test_clusters_are_compact_and_numbered_by_spend(
+    spark, larger_sample_dir, monkeypatch, per_task
+):
     monkeypatch.setattr(common, "_ROWS_PER_PARTITION", per_task)
     found = queries.cluster_customers(spark, larger_sample_dir).toPandas()
     found = found.sort_values(["total_spend", "customer_key"], ignore_index=True)
@@ -75,7 +77,9 @@ def test_clusters_are_compact_and_numbered_by_spend(spark, larger_sample_dir, mo
 
 
 @pytest.mark.parametrize("per_task", [250_000, 20])
-def test_clusters_do_not_depend_on_the_layout_of_the_facts(spark, sample_dir, monkeypatch, per_task):
+def test_clusters_do_not_depend_on_the_layout_of_the_facts(
+    spark, sample_dir, monkeypatch, per_task
+):
     monkeypatch.setattr(common, "_ROWS_PER_PARTITION", per_task)
     facts = read_table(spark, sample_dir, FACTS)
     results = [clusters.cluster_customers(rows).collect() for rows in (facts, facts.repartition(5))]

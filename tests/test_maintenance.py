@@ -1,12 +1,21 @@
 """Jobs that update the star, and tables derived from it."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from tests.building import fact, frame, sale, values
+from tests.building import customer, fact, frame, sale, values
 from tests.comparing import assert_matches, connect, each_query
-from tillhouse.plans import maintenance, publishing, queries, sql
+from tests.failing import stopping_at
+from tillhouse.plans import maintenance, publishing, queries, retention, sql
 from tillhouse.sources.warehouse import Star, Warehouse
-from tillhouse.tables import BRONZE, CUSTOMERS, DAILY_SALES, FACTS, STAR_TABLES
+from tillhouse.tables import (
+    BRONZE,
+    CUSTOMERS,
+    DAILY_SALES,
+    FACTS,
+    SET_ASIDE_LOADS,
+    SHIPPING,
+    STAR_TABLES,
+)
 
 
 @each_query(
@@ -14,6 +23,9 @@ from tillhouse.tables import BRONZE, CUSTOMERS, DAILY_SALES, FACTS, STAR_TABLES
         queries.merge_status_updates: sql.MERGED_STATUSES,
         queries.refresh_customer_attributes: sql.REFRESHED_CUSTOMERS,
         queries.repair_date_keys: sql.REPAIRED_DATE_KEYS,
+        queries.repair_bronze_loads: sql.BEST_LOAD_OF_EACH_FILE,
+        queries.merge_spelling_variants: sql.KEYS_WITH_VARIANTS_MERGED,
+        queries.erase_inactive_customers: sql.DETAILS_AFTER_ERASURE,
         queries.customer_history: sql.CUSTOMER_VERSIONS,
         queries.refresh_daily_sales: sql.DAILY_SUMMARY,
         queries.export_flat_sales: sql.FLAT_SALES,
@@ -60,6 +72,54 @@ def test_a_changed_status_rewrites_only_its_month(spark, warehouse, tmp_path):
     assert len(tables.superseded(FACTS)) == 4
 
 
+def test_each_file_keeps_its_fullest_load_even_after_a_stop(spark, warehouse):
+    loads = [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 3)]
+    rows = [sale(source_file=name, ingestion_time=datetime(2024, 1, day)) for name, day in loads]
+    tables = warehouse.tables
+    tables.append(BRONZE, frame(spark, BRONZE, rows))
+    with stopping_at(SET_ASIDE_LOADS, after_writing=True):
+        maintenance.repair_bronze_loads(tables)
+    maintenance.repair_bronze_loads(tables)
+    maintenance.repair_bronze_loads(tables)
+
+    kept, set_aside = (
+        [(name, at.day) for name, at in values(tables.read(table), "source_file", "ingestion_time")]
+        for table in (BRONZE, SET_ASIDE_LOADS)
+    )
+    assert (kept, set_aside) == ([("a", 1), ("a", 1), ("b", 2), ("c", 3)], [("a", 2), ("b", 1)])
+
+
+def test_variants_give_way_to_the_smallest_key_once(spark, warehouse, tmp_path):
+    tables, methods = warehouse.tables, enumerate(["express ", "Express", "Éxpress", "éxpress"], 1)
+    tables.append(SHIPPING, spark.createDataFrame(list(methods), SHIPPING.ddl))
+    facts = [fact(number, shipping_id=key) for number, key in enumerate([1, 2, 4, 9, None])]
+    tables.append(FACTS, frame(spark, FACTS, facts))
+    maintenance.merge_spelling_variants(tables)
+    before = sorted(tmp_path.rglob("*"))
+    maintenance.merge_spelling_variants(tables)
+
+    assert values(tables.read(FACTS), "shipping_id") == [None, 1, 1, 4, 9]
+    assert values(tables.read(SHIPPING), "shipping_method") == ["express ", "Éxpress", "éxpress"]
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_details_are_erased_unless_their_customer_was_seen_anywhere(spark, warehouse, tmp_path):
+    tables, recently = warehouse.tables, datetime(2024, 1, 16)
+    rows = [sale(number, customer_id=account) for number, account in enumerate([1, 2, 3, None])]
+    rows += [sale(4, customer_id=account, ingestion_time=recently) for account in (1, None)]
+    tables.append(BRONZE, frame(spark, BRONZE, rows))
+    tables.append(CUSTOMERS, frame(spark, CUSTOMERS, [customer(key) for key in (1, 2, 3, 4)]))
+    tables.append(FACTS, frame(spark, FACTS, [fact(customer_key=2, processing_timestamp=recently)]))
+    retention.erase_inactive(tables, timedelta(days=10))
+    before = sorted(tmp_path.rglob("*"))
+    retention.erase_inactive(tables, timedelta(days=10))
+
+    erased = tables.read(BRONZE).where("coalesce(name, email, phone, address) IS NULL")
+    assert values(erased, "transaction_id", "city") == [(2, "Northby"), (3, "Northby")]
+    assert values(tables.read(CUSTOMERS).where("email = 'unknown'"), "customer_key") == [3, 4]
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_the_daily_summary_counts_a_late_fact_once(spark, warehouse):
     def refreshed(*facts: dict) -> list:
         maintenance.refresh_daily_sales(frame(spark, FACTS, facts), warehouse.tables)

@@ -64,7 +64,9 @@ def test_filters_reach_the_scan_of_a_salted_join(spark, sample_dir, as_if_large,
     plan = explained(country_trends(Star.in_folder(spark, sample_dir)))
 
     assert "_salt" in plan
-    assert re.search(r"PushedFilters: .*IsNotNull\(transaction_date\), IsNotNull\(total_amount", plan)
+    assert re.search(
+        r"PushedFilters: .*IsNotNull\(transaction_date\), IsNotNull\(total_amount", plan
+    )
 
 
 def test_kept_totals_spare_reports_the_facts(spark, sample_dir, explained):

@@ -16,7 +16,7 @@ _DATED = "transaction_date IS NOT NULL"
 _INACTIVE = "Inactive"
 
 
-def _known_customers(star: Star) -> DataFrame:
+def known_customers(star: Star) -> DataFrame:
     """The members that are one customer each; the unknown one stands for many."""
     known = star.customers.where(F.col("customer_id") != UNKNOWN_CUSTOMER)
     return known.select("customer_key", "customer_id")
@@ -28,7 +28,7 @@ def cohort_retention(star: Star) -> DataFrame:
     months = F.collect_set(month_index(F.col("transaction_date"))).alias("months")
     buyers = star.facts.where(_DATED).groupBy("customer_key").agg(months)
     active = (
-        buyers.join(_known_customers(star), "customer_key")
+        buyers.join(known_customers(star), "customer_key")
         .selectExpr("array_min(months) AS cohort", "explode(months) AS month")
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"))
@@ -84,7 +84,7 @@ def rfm_scores(star: Star, grades: int = 5) -> DataFrame:
             F.count("*").alias("total_orders"),
             F.coalesce(F.sum(cents), F.lit(0)).alias("spend_cents"),
         )
-        .join(_known_customers(star), "customer_key")
+        .join(known_customers(star), "customer_key")
         .groupBy("customer_id")
         .agg(
             F.max("last_purchase").alias("last_purchase"),

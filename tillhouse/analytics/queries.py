@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import estimates, loyalty, sales
+from tillhouse.analytics import affinity, estimates, loyalty, sales
 from tillhouse.sources.warehouse import Star
 
 
@@ -48,6 +48,11 @@ def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.brand_loyalty(Star.in_folder(spark, data_dir))
 
 
+def product_affinity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of products that the same customers buy, as rules with confidence and lift."""
+    return affinity.affinity_rules(Star.in_folder(spark, data_dir))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers of the last 30 days, per day and country."""
     return estimates.active_customers(Star.in_folder(spark, data_dir))

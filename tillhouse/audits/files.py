@@ -35,6 +35,14 @@ def rows_by_file(audit_log: DataFrame, bronze: DataFrame) -> DataFrame:
     return _tallies(audit_log, bronze).drop("loads").fillna(0)
 
 
+def transactions_by_file(audit_log: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Each file's rows and distinct transactions in bronze, and the rows that the log confirms."""
+    distinct = F.count_distinct("transaction_id").alias("transactions")
+    files = _tallies(audit_log, bronze)
+    counted = files.join(bronze.groupBy("source_file").agg(distinct), "source_file", "left")
+    return counted.select("source_file", "bronze_rows", "transactions", "logged_rows").fillna(0)
+
+
 def reconcile(
     listing: DataFrame, watermark: datetime | None, audit_log: DataFrame, bronze: DataFrame
 ) -> DataFrame:

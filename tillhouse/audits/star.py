@@ -72,3 +72,17 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
         )
         for name, keys in keyed.items()
     )
+
+
+def rejects_held(warehouse: Warehouse) -> DataFrame:
+    """Each row of the error tables and the quarantine: its reason, transaction and file."""
+    file_in_json = F.get_json_object("row_json", "$.source_file")
+    held = {
+        table.name: warehouse.tables.read(table).withColumn("source_file", file_in_json)
+        for table in (DUPLICATE_ERRORS, MISSING_ID_ERRORS)
+    }
+    held["quarantine"] = warehouse.quarantine.read(QUARANTINED_ROWS)
+    return union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "error_reason", "transaction_id", "source_file")
+        for name, rows in held.items()
+    )

@@ -7,6 +7,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from tillhouse.identity import queries as identity
 from tillhouse.learning import queries as learning
 from tillhouse.operators import queries as steps
 from tillhouse.operators.intake import ingestion_watermark
-from tillhouse.plans import ingestion, maintenance, nightly, publishing, star_load
+from tillhouse.plans import ingestion, maintenance, nightly, publishing, retention, star_load
 from tillhouse.plans import queries as trials
 from tillhouse.reports import queries as reports
 from tillhouse.session import build_session
@@ -59,6 +60,8 @@ _MAINTENANCE = {
     "customers": maintenance.refresh_customers,
     "customer-history": maintenance.rebuild_customer_history,
     "date-keys": maintenance.repair_date_keys,
+    "spelling-variants": maintenance.merge_spelling_variants,
+    "bronze-loads": maintenance.repair_bronze_loads,
     "daily-sales": lambda tables: maintenance.refresh_daily_sales(tables.read(FACTS), tables),
 }
 
@@ -108,6 +111,11 @@ def _maintain(warehouse: Warehouse, options: Namespace) -> None:
     _MAINTENANCE[options.task](warehouse.tables)
 
 
+def _erase(warehouse: Warehouse, options: Namespace) -> None:
+    """Erase the names and contact details of customers who have stayed away."""
+    retention.erase_inactive(warehouse.tables, timedelta(options.after_days))
+
+
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite a table of many small appends as one write. Nothing else may be writing to it."""
     if options.table in _LIVE_TABLES:
@@ -239,6 +247,7 @@ def _parser() -> ArgumentParser:
     command("nightly", _nightly, landing)
     command("readmit", _readmit)
     command("maintain", _maintain).add_argument("task", choices=_MAINTENANCE)
+    command("erase", _erase).add_argument("--after-days", type=int, required=True)
     command("compact", _compact).add_argument("table", choices=[*_APPENDED_TABLES, *_LIVE_TABLES])
     command("superseded", _superseded)
     command("report", _report, output)

@@ -1,12 +1,14 @@
-"""Changes to stored facts and customers, which the insert-only load never makes."""
+"""Changes to stored facts, members and bronze, which the insert-only load never makes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dimensions import Dimension
 from tillhouse.toolkit.ordering import first_per_key
 from tillhouse.toolkit.skew import lookup
 
@@ -16,6 +18,9 @@ TRACKED_ATTRIBUTES = ("address", "city", "customer_segment")
 # What a change says of its fact: the id finds the row, and the date finds the month it is kept in.
 FACT_ADDRESS = ("transaction_id", "transaction_date")
 
+# The bronze rows that share these came from one load of one file.
+LOAD = ("source_file", "ingestion_time")
+
 _DIFFERS = "NOT (old <=> new)"
 
 
@@ -52,6 +57,35 @@ def date_key_changes(facts: DataFrame, day_keys: DataFrame) -> DataFrame:
     return lookup(old, new, ["date"]).where(_DIFFERS).drop("date")
 
 
+def spelling_variants(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """The members that only case or outer spaces set apart from one with a smaller key.
+
+    Each comes as its key, under the name that facts use, and the key that is ``kept`` for it.
+    """
+    names = dimension.natural_key
+    spelling = [F.translate(F.trim(name), ascii_uppercase, ascii_lowercase) for name in names]
+    kept = F.min(dimension.key).over(Window.partitionBy(*spelling))
+    keys = members.select(F.col(dimension.key).alias(dimension.fact_key), kept.alias("kept"))
+    return keys.where(F.col(dimension.fact_key) != F.col("kept"))
+
+
+def key_changes(facts: DataFrame, variants: Mapping[str, DataFrame]) -> DataFrame:
+    """The facts that refer to spelling ``variants``, which are given per key column."""
+    rows = facts.select(*FACT_ADDRESS, *variants, F.struct(*variants).alias("old"))
+    for key, merged in variants.items():
+        rows = lookup(rows, merged, [key], "left", counted_in=facts)
+        rows = rows.withColumn(key, F.coalesce("kept", key)).drop("kept")
+    return rows.select(*FACT_ADDRESS, "old", F.struct(*variants).alias("new")).where(_DIFFERS)
+
+
+def surplus_loads(bronze: DataFrame) -> DataFrame:
+    """Each file's loads but its best: that with the most rows, and of those the latest."""
+    order = [F.desc("count"), F.desc("ingestion_time")]
+    best_first = Window.partitionBy("source_file").orderBy(*order)
+    loads = bronze.groupBy(*LOAD).count().withColumn("rank", F.row_number().over(best_first))
+    return loads.where("rank > 1").select(*LOAD)
+
+
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``stored`` with the ``new`` values of ``changes``. Other rows and columns stay."""
     updated = {

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp_literal
 from tillhouse.operators import updates
-from tillhouse.operators.dimensions import DATE
-from tillhouse.plans.star_load import grow_dimension
+from tillhouse.operators.dimensions import DATE, PAYMENT, PRODUCT, SHIPPING_METHOD
+from tillhouse.plans.star_load import bronze_version, grow_dimension
 from tillhouse.sources.store import TableStore, month_of
-from tillhouse.tables import BRONZE, CUSTOMER_HISTORY, CUSTOMERS, DAILY_SALES, FACTS, Table
+from tillhouse.tables import (
+    BRONZE,
+    CUSTOMER_HISTORY,
+    CUSTOMERS,
+    DAILY_SALES,
+    FACTS,
+    SET_ASIDE_LOADS,
+    Table,
+)
 from tillhouse.toolkit.scratch import materialize
+from tillhouse.toolkit.skew import lookup
 
 DERIVED_TABLES = (CUSTOMER_HISTORY, DAILY_SALES)
 
@@ -43,6 +52,36 @@ def repair_date_keys(tables: TableStore) -> DataFrame:
     return _rewrite(tables, FACTS, changes, "transaction_id")
 
 
+def merge_spelling_variants(tables: TableStore) -> DataFrame:
+    """Merge the members that differ only in case or outer spaces. Returns the changes to facts.
+
+    Facts are repointed before any member goes, so that a stop in between leaves no key dangling.
+    """
+    variants = {
+        dimension: updates.spelling_variants(dimension, tables.read_sized(dimension.table))
+        for dimension in (PRODUCT, PAYMENT, SHIPPING_METHOD)
+    }
+    by_key = {dimension.fact_key: removed for dimension, removed in variants.items()}
+    changes = updates.key_changes(tables.read(FACTS), by_key)
+    changes = _rewrite(tables, FACTS, changes, "transaction_id")
+    for dimension, removed in variants.items():
+        if not removed.isEmpty():
+            members = tables.read(dimension.table).join(removed, dimension.key, "left_anti")
+            tables.replace(dimension.table, members)
+    return changes
+
+
+def repair_bronze_loads(tables: TableStore) -> None:
+    """Keep one whole load of each file in bronze, and move its other loads to their own table."""
+    bronze = tables.read(BRONZE)
+    surplus = materialize(updates.surplus_loads(bronze).withColumn("surplus", F.lit(True)), "loads")
+    if surplus.isEmpty():
+        return
+    marked = lookup(bronze, surplus, updates.LOAD, "left")
+    tables.append(SET_ASIDE_LOADS, marked.where("surplus"), bronze_version(bronze))
+    tables.replace(BRONZE, marked.where("surplus IS NULL"))
+
+
 def _rewrite(tables: TableStore, table: Table, changes: DataFrame, key: str) -> DataFrame:
     """Changes are found on narrow rows and stored; if they are few, the table isn't shuffled.
 

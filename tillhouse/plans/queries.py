@@ -5,6 +5,8 @@ Each does all of its job's writes, in scratch space, and returns what it reads b
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillhouse.operators.cleaning import clean
 from tillhouse.operators.metrics import quality_metrics
 from tillhouse.operators.silver import to_silver
 from tillhouse.operators.updates import REFRESHED_ATTRIBUTES
-from tillhouse.plans import maintenance, publishing, star_load
+from tillhouse.plans import maintenance, publishing, retention, star_load
 from tillhouse.sources.parquet_store import read_table
 from tillhouse.sources.warehouse import Star, Warehouse
 from tillhouse.tables import (
@@ -27,8 +29,9 @@ from tillhouse.tables import (
     QUALITY_REPORT,
     QUARANTINED_ROWS,
     STAR_TABLES,
+    text_columns,
 )
-from tillhouse.toolkit.columns import union_all
+from tillhouse.toolkit.columns import conform, union_all
 from tillhouse.toolkit.scratch import materialize, scratch_folder
 
 
@@ -133,6 +136,39 @@ def repair_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.selectExpr("transaction_id", "old.date_id AS previous_date_id", "new.date_id")
 
 
+def merge_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact's keys after a load and the merging of members that are spelled nearly alike."""
+    warehouse = Warehouse.trial(spark, data_dir, BRONZE, *STAR_TABLES)
+    star_load.load_star(warehouse)
+    changes = maintenance.merge_spelling_variants(warehouse.tables)
+    merged = warehouse.tables.read(FACTS).join(changes, "transaction_id", "left")
+    return merged.selectExpr(
+        "transaction_id", "product_key", "payment_id", "shipping_id", "new IS NOT NULL AS changed"
+    )
+
+
+def repair_bronze_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after the double and broken loads of its files have been set aside."""
+    tables = Warehouse.trial(spark, data_dir, BRONZE).tables
+    maintenance.repair_bronze_loads(tables)
+    return tables.read(BRONZE)
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """The personal details in bronze and the customer dimension after the retention job."""
+    tables = Warehouse.trial(spark, data_dir, BRONZE, FACTS, CUSTOMERS).tables
+    columns = {
+        **text_columns("table_name", "customer_id"),
+        "transaction_id": "bigint",
+        **text_columns(*retention.PERSONAL_COLUMNS),
+        "erased": "boolean",
+    }
+    return union_all(
+        conform(rows.withColumn("table_name", F.lit(table.name)), columns)
+        for table, rows in retention.erase_inactive(tables, timedelta(days)).items()
+    )
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table of customers' addresses and segments."""
     tables = Warehouse.trial(spark, data_dir, BRONZE).tables

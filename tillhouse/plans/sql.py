@@ -109,6 +109,56 @@ UNPIVOT (
         FROM ({SILVER_ROWS})))
 ON COLUMNS(*) INTO NAME metric_name VALUE metric_value"""
 
+
+def _kept_keys(members: str, key: str, names: str) -> str:
+    letters = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+    spelling = ", ".join(f"translate(trim({name}, ' '), {letters})" for name in names.split(", "))
+    return f"""LEFT JOIN (
+        SELECT {key}, min({key}) OVER (PARTITION BY {spelling}) AS kept_{key} FROM ({members})
+    ) USING ({key})"""
+
+
+KEYS_WITH_VARIANTS_MERGED = f"""
+SELECT transaction_id, new[1] AS product_key, new[2] AS payment_id, new[3] AS shipping_id,
+    new IS DISTINCT FROM old AS changed
+FROM (
+    SELECT transaction_id, [product_key, payment_id, shipping_id] AS old,
+        [coalesce(kept_product_key, product_key), coalesce(kept_payment_id, payment_id),
+            coalesce(kept_shipping_id, shipping_id)] AS new
+    FROM ({FACTS_AFTER_LOAD})
+    {_kept_keys(GROWN_PRODUCTS, "product_key", _PRODUCT)}
+    {_kept_keys(GROWN_PAYMENTS, "payment_id", "payment_method, order_status")}
+    {_kept_keys(GROWN_SHIPPING, "shipping_id", "shipping_method")})"""
+
+BEST_LOAD_OF_EACH_FILE = """
+SELECT * EXCLUDE (size)
+FROM (SELECT *, count(*) OVER (PARTITION BY source_file, ingestion_time) AS size FROM bronze_retail)
+QUALIFY rank() OVER (PARTITION BY source_file ORDER BY size DESC, ingestion_time DESC) = 1"""
+
+DETAILS_AFTER_ERASURE = """
+WITH sightings AS (
+    SELECT customer_id::VARCHAR AS customer_id, ingestion_time AS seen FROM bronze_retail
+    UNION ALL
+    SELECT customer_id, processing_timestamp
+    FROM silver_retail LEFT JOIN silver_customer USING (customer_key)
+), details AS (
+    SELECT 'bronze_retail' AS table_name, customer_id::VARCHAR AS customer_id, transaction_id,
+        name, email, phone, address, ingestion_time, NULL AS stand_in
+    FROM bronze_retail
+    UNION ALL
+    SELECT 'silver_customer', customer_id, NULL, name, email, phone, address, NULL, 'unknown'
+    FROM silver_customer
+), judged AS (
+    SELECT *, coalesce(if(customer_id IS NULL, ingestion_time, last_seen)
+        <= (SELECT max(seen) FROM sightings) - INTERVAL 365 DAYS, true) AS erased
+    FROM details
+    LEFT JOIN (SELECT customer_id, max(seen) AS last_seen FROM sightings GROUP BY 1)
+    USING (customer_id)
+)
+SELECT table_name, customer_id, transaction_id,
+    if(erased, stand_in, COLUMNS('^(name|email|phone|address)$')) AS "\\1", erased
+FROM judged"""
+
 MERGED_STATUSES = """
 SELECT transaction_id, fact.order_status AS previous_status,
     coalesce(sent, fact.order_status) AS order_status,

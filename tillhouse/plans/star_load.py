@@ -30,7 +30,6 @@ from tillhouse.tables import (
     MISSING_ID_ERRORS,
     QUALITY_REPORT,
     QUARANTINED_ROWS,
-    Table,
 )
 from tillhouse.toolkit.columns import conform
 from tillhouse.toolkit.parallel import run_together
@@ -49,9 +48,13 @@ def load_star(warehouse: Warehouse) -> None:
     run, and a run without new rows does nothing.
     """
     bronze = warehouse.tables.read(BRONZE)
+    load_batch(bronze, warehouse, bronze_version(bronze), cumulative=True)
+
+
+def bronze_version(bronze: DataFrame) -> str:
+    """A name for the state that bronze is in."""
     size, last_ingested = bronze.agg(F.count("*"), F.max("ingestion_time")).first()
-    batch = f"{size}-rows-until-{last_ingested:%Y%m%dT%H%M%S%f}" if size else "no-rows"
-    load_batch(bronze, warehouse, batch, cumulative=True)
+    return f"{size}-rows-until-{last_ingested:%Y%m%dT%H%M%S%f}" if size else "no-rows"
 
 
 @scratch_scope()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from math import inf, log2
+from math import log2
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4

@@ -78,6 +78,8 @@ BRONZE = Table(
     columns_vary=True,
 )
 
+SET_ASIDE_LOADS = Table("bronze_set_aside", BRONZE.columns)
+
 INGESTION_STATE = Table(
     "ingestion_state", {"last_ingestion_time": "timestamp_ntz", "file_name": "string"}
 )
