@@ -27,6 +27,9 @@ from tillhouse.toolkit.workers import supply_workers
 # Bounds the list of cuts, which is broadcast at 40 bytes a file. Beyond it, files grow instead.
 MAX_FILES = 1 << 18
 
+# A task writes one file. To keep the cluster busy, files are made smaller, down to so many rows.
+_FEWEST_ROWS_FOR_A_TASK = 2_000
+
 _ORDER = ("curve_index", "tie")
 
 
@@ -60,8 +63,10 @@ def write_shards(
         keys = materialize(rows.drop("row"), "shard-keys")
         if count := keys.count():
             index = _curve_index(grid_cell(keys, list(axes), bits, count), len(axes), bits)
-            keys, rows = (part.withColumn("curve_index", index).drop(*axes) for part in (keys, rows))
-            files_per_shard = min(ceil(count / shards / rows_per_file), MAX_FILES // shards)
+            keys, rows = (it.withColumn("curve_index", index).drop(*axes) for it in (keys, rows))
+            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            files = max(count / rows_per_file, min(tasks, count / _FEWEST_ROWS_FOR_A_TASK))
+            files_per_shard = min(ceil(files / shards), MAX_FILES // shards)
             placed = _place(rows, keys, count, shards, files_per_shard)
         else:
             zero = F.lit(0).cast("long")
@@ -102,7 +107,9 @@ def _curve_index(cell: Column, dimensions: int, bits: int) -> Column:
     return F.arrow_udf(index, "long")(cell)
 
 
-def _place(rows: DataFrame, keys: DataFrame, count: int, shards: int, files_per_shard: int) -> DataFrame:
+def _place(
+    rows: DataFrame, keys: DataFrame, count: int, shards: int, files_per_shard: int
+) -> DataFrame:
     """Give each row its shard and slot. The row at position p goes to file p * files // count."""
     files = shards * files_per_shard
     ranked = with_total_before(keys.groupBy(*_ORDER).count(), _ORDER, "count", "before")
@@ -112,7 +119,8 @@ def _place(rows: DataFrame, keys: DataFrame, count: int, shards: int, files_per_
 
     opens_file = (F.col("before") == 0) | (file_at("before - 1") != F.col("file"))
     ranked = ranked.withColumn("file", file_at("before + count - 1")).where(opens_file)
-    cuts = ranked.withColumn("divided", file_at("before") != F.col("file")).toArrow().sort_by("before")
+    is_divided = file_at("before") != F.col("file")
+    cuts = ranked.withColumn("divided", is_divided).toArrow().sort_by("before")
 
     located = rows.withColumn("cut", _cut_before(rows.sparkSession, cuts))
     filed = located.withColumn("file", F.col("cut.file"))
