@@ -67,6 +67,13 @@ def test_any_text_decodes_to_itself_here_and_in_sentencepiece(vocabulary, proces
     assert [None if it is None else processor.decode(it) for it in ids.to_pylist()] == texts
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.binary(), min_size=1, max_size=3))
+def test_even_bytes_that_are_no_text_come_back(vocabulary, texts):
+    ids = lattice.sample(vocabulary, pa.array(texts), np.arange(len(texts)), 0.1)
+    assert lattice.decode(vocabulary, ids).to_pylist() == texts
+
+
 def test_a_text_is_drawn_alike_in_any_batch(vocabulary):
     texts, seeds = pa.array([prose(i) for i in range(6)]), np.arange(6) << 50
     together = lattice.sample(vocabulary, texts, seeds, 0.2)

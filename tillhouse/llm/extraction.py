@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import by_text_size
-from tillhouse.llm.columns import or_empty
+from tillhouse.llm.columns import as_unicode
 from tillhouse.llm.dom import Forest
 from tillhouse.llm.dom_features import describe
 from tillhouse.llm.samples import bounded_sample
@@ -43,7 +43,7 @@ def extract_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) ->
             yield kept.append_column("marginals", marginals)
 
     supply_workers(pages.sparkSession)
-    rows = pages.select("page_id", "url", or_empty("html").alias("html"))
+    rows = pages.select("page_id", "url", as_unicode("html").alias("html"))
     schema = StructType(
         [*rows.schema[:2], *StructType.fromDDL("text string, marginals array<float>")]
     )

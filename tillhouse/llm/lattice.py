@@ -188,6 +188,7 @@ def _matches(
 ) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """All edges, as (size, starts, piece ids). A character without a piece is spelled in bytes."""
     opens_character = data & 0xC0 != 0x80
+    ends_character = np.roll(opens_character, -1)
     character = np.cumsum(opens_character) - 1
     has_piece = np.zeros(opens_character.sum(), bool)
     matches = []
@@ -198,12 +199,12 @@ def _matches(
         pieces = np.where(nodes >= 0, vocabulary.piece_at_node[nodes], -1)
         found = np.flatnonzero(pieces >= 0)
         matches.append((size, starts[found], pieces[found]))
-        first = character[starts[found]]
-        has_piece[first[first == character[starts[found] + (size - 1)]]] = True
+        first, last = character[starts[found]], starts[found] + (size - 1)
+        has_piece[first[(first == character[last]) & ends_character[last]]] = True
         going = np.flatnonzero((nodes >= 0) & (room[starts] > size))
         starts, nodes = starts[going], nodes[going]
     # Every node needs an edge, so the inner bytes of other characters get one too, as dead ends.
-    spelled = np.flatnonzero(~has_piece[character] | ~np.roll(opens_character, -1))
+    spelled = np.flatnonzero(~has_piece[character] | ~ends_character)
     return [(1, spelled, vocabulary.byte_ids[data[spelled]]), *matches]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillhouse.llm.batches import by_text_size
-from tillhouse.llm.columns import or_empty
+from tillhouse.llm.columns import as_unicode
 from tillhouse.llm.samples import bounded_sample
 from tillhouse.llm.subwords import SubwordClassifier, Training
 from tillhouse.toolkit.workers import supply_workers
@@ -38,7 +38,7 @@ def fit_toxicity(
         .limit(max_rows)
     )
     examples = (
-        docs.select("doc_id", or_empty("text").alias("text"))
+        docs.select("doc_id", as_unicode("text").alias("text"))
         .join(F.broadcast(verdicts), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
@@ -63,6 +63,6 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
             scores = shared.value.probabilities(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    texts = docs.select("doc_id", as_unicode("text").alias("text"))
     schema = StructType([texts.schema["doc_id"], StructField("score", DoubleType())])
     return texts.mapInArrow(score, schema)
