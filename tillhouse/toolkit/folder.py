@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,6 +40,11 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self.filesystem.exists(self.entry(name))
 
+    def create(self, name: str, content: bytes) -> None:
+        """Write a small file, failing rather than replacing one that exists."""
+        with closing(self.filesystem.create(self.entry(name), False)) as stream:
+            stream.write(content)
+
     def rename(self, name: str, new_name: str) -> None:
         if not self.filesystem.rename(self.entry(name), self.entry(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")

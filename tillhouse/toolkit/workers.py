@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextvars import Context
+from io import BytesIO
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakSet
@@ -29,13 +30,14 @@ def supply_workers(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     # Imported from an archive, it came by --py-files, and the workers have it already.
     if package.is_dir():
-        # Outside any scratch scope, since an executor that starts later needs it too.
-        folder = Context().run(scratch_folder, spark, "library")
-        address = f"{folder.address}/{package.name}-{uuid4().hex}.zip"
-        with create_file(address) as sink, ZipFile(sink, "w", strict_timestamps=False) as archive:
+        zipped, name = BytesIO(), f"{package.name}-{uuid4().hex}.zip"
+        with ZipFile(zipped, "w", strict_timestamps=False) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.write(source, source.relative_to(package.parent))
-        context.addPyFile(address)
+        # Outside any scratch scope, since an executor that starts later needs it too.
+        folder = Context().run(scratch_folder, spark, "library")
+        folder.create(name, zipped.getvalue())
+        context.addPyFile(f"{folder.address}/{name}")
     _supplied.add(context)
 
 
