@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load compiles a few hundred stages; with room for them all, the next batch compiles none.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark would otherwise start a task for every single file that is opened by name.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A class loader per session slows every task, and makes each stream compile its stages anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression more than doubles the time to build a plan.
