@@ -6,7 +6,9 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.building import values
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
 from tillhouse.llm import queries
@@ -40,26 +42,32 @@ def test_levels_are_scaled_middle_ranks_with_nulls_first(spark):
 
 def test_shards_hold_every_row_once_in_even_runs(spark, docs, tmp_path):
     wide, path = with_clashing_columns(docs), f"{tmp_path}/a [b]"
-    manifest = write_shards(wide, path, 7, queries.SHARD_DIMENSIONS, rows_per_file=10)
+    manifest = write_shards(wide, path, 7, queries.SHARD_DIMENSIONS, F.lit(10), bytes_per_file=70)
     stored = read_shards(spark, path)
     expected = [(*row, "extra") for row in docs.collect()]
     assert_same_rows(stored.select(*docs.columns, "`a.b`").collect(), expected)
     assert_even_runs_of_the_curve(stored, 7)
-    assert all(file.rows <= 10 for file in manifest.collect())
+    assert all(file.rows <= 7 for file in manifest.collect())
 
 
 @pytest.mark.parametrize(("rows", "distinct"), [(3, 3), (100, 1), (100, 3)])
 def test_identical_rows_and_too_few_rows_are_divided_exactly(spark, tmp_path, rows, distinct):
     docs = spark.range(rows).selectExpr(f"id % {distinct} AS doc_id", "'x' AS lang")
-    write_shards(docs, str(tmp_path), 8, ["lang"])
+    write_shards(docs, str(tmp_path), 8, ["lang"], F.lit(3), bytes_per_file=20)
     stored = read_shards(spark, str(tmp_path))
     assert stored.count() == rows
     assert_even_runs_of_the_curve(stored, 8)
 
 
+def test_a_shard_of_large_rows_gets_more_files(spark, tmp_path):
+    docs = spark.range(40).selectExpr("id AS doc_id", "if(id < 20, NULL, 100) AS n_chars")
+    manifest = write_shards(docs, str(tmp_path), 2, ["n_chars"], "n_chars", bytes_per_file=500)
+    assert values(manifest, "shard", "rows") == [(0, 20), (1, 1), (1, 4), (1, 5), (1, 5), (1, 5)]
+
+
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     docs = spark.range(4_096).selectExpr("id AS doc_id", "id % 64 AS x", "pow(id div 64, 3) AS y")
-    write_shards(docs, str(tmp_path), 16, ["x", "y"])
+    write_shards(docs, str(tmp_path), 16, ["x", "y"], F.lit(1))
     for within, files, rows in [
         ({"x": (0, 9)}, 4, 640),
         ({"y": (0, 1_000)}, 4, 704),
@@ -69,7 +77,7 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
         found = read_shards(spark, str(tmp_path), within)
         assert (len(found.inputFiles()), found.count()) == (files, rows)
     with pytest.raises(FileExistsError):
-        write_shards(docs, str(tmp_path), 2, ["x"])
+        write_shards(docs, str(tmp_path), 2, ["x"], F.lit(1))
 
 
 def test_the_query_reports_what_the_files_hold(spark, sample_dir, sample_docs):

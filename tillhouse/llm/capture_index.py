@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import warc
-from tillhouse.llm.totals import with_total_before
+from tillhouse.llm.totals import with_totals_before
 from tillhouse.toolkit.folder import literal_path
 from tillhouse.toolkit.scratch import materialize, scratch_scope
 from tillhouse.toolkit.skew import lookup
@@ -50,7 +50,7 @@ def build_capture_index(
         ranges = runs.repartitionByRange(max(ceil(runs.count() / captures_per_range), 1), *ORDER)
         merged = ranges.sortWithinPartitions("file", "rank").mapInArrow(_merge_slices, runs.schema)
         merged = materialize(merged.withColumn("range", F.spark_partition_id()), "merged")
-        starts = with_total_before(merged.groupBy("range").count(), ["range"], "count", "start")
+        starts = with_totals_before(merged.groupBy("range").count(), ["range"], start="count")
         placed = lookup(merged, materialize(starts, "range-starts"), ["range"])
         index = placed.selectExpr("url_key", *warc.CAPTURE.names, "start + rank AS position")
         index.sortWithinPartitions("position").write.parquet(f"{path}/index")

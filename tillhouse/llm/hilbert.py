@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.totals import with_total_before
+from tillhouse.llm.totals import with_totals_before
 from tillhouse.toolkit.parallel import run_together
 
 
@@ -22,7 +22,7 @@ def grid_cell(rows: DataFrame, dimensions: Sequence[str], bits: int, count: int)
 
     def level(dimension: str) -> Column:
         values = rows.groupBy(F.col(dimension).alias("value")).count()
-        ranked = with_total_before(values, ["value"], "count", "before")
+        ranked = with_totals_before(values, ["value"], before="count")
         middle = F.expr(f"(2 * before + count) * {1 << bits} div {2 * count}").alias("level")
         # In a struct, a null counts as the least value instead of being passed over.
         lowest = F.min(F.struct("value"))["value"].cast("string").alias("lowest")

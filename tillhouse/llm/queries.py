@@ -70,7 +70,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in shards of equally many rows, with a checksum of what is there."""
     path = scratch_folder(spark, "shards").path
-    write_shards(read_table(spark, data_dir, "documents"), path, SHARDS, SHARD_DIMENSIONS)
+    docs = read_table(spark, data_dir, "documents")
+    write_shards(docs, path, SHARDS, SHARD_DIMENSIONS, size="n_chars")
     return read_shards(spark, path).select(
         "doc_id",
         (F.octet_length(or_empty("text")).cast("long") + 8).alias("size"),

@@ -7,7 +7,6 @@ their file by a search among the cuts, and are shuffled once, straight to the ta
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +17,17 @@ from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.columns import boxed, unboxed
 from tillhouse.llm.files import new_output, read_manifest, write_manifest
 from tillhouse.llm.hilbert import curve_index, grid_cell
-from tillhouse.llm.totals import with_total_before
+from tillhouse.llm.totals import with_totals_before
 from tillhouse.toolkit.folder import literal_path
 from tillhouse.toolkit.ordering import number_rows
 from tillhouse.toolkit.scratch import materialize, scratch_scope
 from tillhouse.toolkit.workers import supply_workers
 
-# Bounds the list of cuts, which is broadcast at 40 bytes a file. Beyond it, files grow instead.
-MAX_FILES = 1 << 18
+# A task writes one file. To keep the cluster busy, files are made smaller, down to this size.
+MIN_FILE_BYTES = 8 << 20
 
-# A task writes one file. To keep the cluster busy, files are made smaller, down to so many rows.
-_FEWEST_ROWS_FOR_A_TASK = 2_000
+# Bounds the list of cuts, which is broadcast at some 40 bytes a file. Beyond it, files grow.
+MAX_FILES = 1 << 18
 
 _ORDER = ("curve_index", "tie")
 
@@ -38,15 +37,18 @@ def write_shards(
     path: str,
     shards: int,
     dimensions: Sequence[str],
+    size: Column | str,
     bits: int = 8,
-    rows_per_file: int = 25_000,
+    bytes_per_file: int = 128 << 20,
 ) -> DataFrame:
     """Write ``docs`` as Parquet in curve order, with ``curve_index``, ``slot`` and ``shard`` added.
 
     Shards are consecutive runs of the curve whose row counts are at most one apart, and slots count
-    from 0 in each. Within a cell of the grid, rows go by ``doc_id``. Nulls come first there and in
-    every dimension. Rows that tie in all of this are still divided exactly, in no fixed order.
-    Added columns replace those of the same name. No rows give shards without rows.
+    from 0 in each. A shard is cut into files by ``size``, which need only be roughly a row's bytes.
+
+    Within a cell of the grid, rows go by ``doc_id``. Nulls come first there and in every dimension.
+    Rows that tie in all of this are still divided exactly, in no fixed order. Added columns replace
+    those of the same name. No rows give shards without rows.
 
     Returns the manifest: per ``file`` its ``shard``, its number of ``rows``, and the ``lowest`` and
     ``highest`` value of each dimension.
@@ -58,28 +60,22 @@ def write_shards(
     folder = new_output(spark, path)
     axes = {f"axis_{i}": F.col(name) for i, name in enumerate(dimensions)}
     tie = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = boxed(docs, tie=tie, **axes)
+    rows = boxed(docs, tie=tie, size=F.greatest(size, F.lit(1)).cast("long"), **axes)
     with scratch_scope():
         keys = materialize(rows.drop("row"), "shard-keys")
-        if count := keys.count():
+        count, total = keys.agg(F.count("*"), F.sum("size")).first()
+        if count:
             index = _curve_index(grid_cell(keys, list(axes), bits, count), len(axes), bits)
-            keys, rows = (it.withColumn("curve_index", index).drop(*axes) for it in (keys, rows))
-            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            files = max(count / rows_per_file, min(tasks, count / _FEWEST_ROWS_FOR_A_TASK))
-            files_per_shard = min(ceil(files / shards), MAX_FILES // shards)
-            placed = _place(rows, keys, count, shards, files_per_shard)
+            per_task = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
+            per_file = max(min(bytes_per_file, max(per_task, MIN_FILE_BYTES)), total // MAX_FILES)
+            cuts = _cuts(keys.withColumn("curve_index", index), count, shards, per_file)
+            placed = _place(rows.withColumn("curve_index", index), cuts, count, shards)
         else:
             zero = F.lit(0).cast("long")
             placed = rows.withColumns({"curve_index": zero, "slot": zero, "shard": F.lit(0)})
         sharded = unboxed(placed, "curve_index", "slot", "shard")
         sharded.write.parquet(f"{folder}/rows", partitionBy="shard" if count else None)
-
-    boxes = read_shards(spark, folder).groupBy("shard", F.input_file_name().alias("file")).agg(
-        F.count("*").alias("rows"),
-        F.struct(*[F.min(name).alias(name) for name in dimensions]).alias("lowest"),
-        F.struct(*[F.max(name).alias(name) for name in dimensions]).alias("highest"),
-    )
-    return write_manifest(boxes.withColumn("file", F.substring_index("file", "/", -2)), folder)
+    return write_manifest(_boxes(read_shards(spark, folder), dimensions), folder)
 
 
 def read_shards(
@@ -107,56 +103,90 @@ def _curve_index(cell: Column, dimensions: int, bits: int) -> Column:
     return F.arrow_udf(index, "long")(cell)
 
 
-def _place(
-    rows: DataFrame, keys: DataFrame, count: int, shards: int, files_per_shard: int
-) -> DataFrame:
-    """Give each row its shard and slot. The row at position p goes to file p * files // count."""
-    files = shards * files_per_shard
-    ranked = with_total_before(keys.groupBy(*_ORDER).count(), _ORDER, "count", "before")
-
-    def file_at(position: str) -> Column:
-        return F.expr(f"({position}) * {files} div {count}")
-
-    opens_file = (F.col("before") == 0) | (file_at("before - 1") != F.col("file"))
-    ranked = ranked.withColumn("file", file_at("before + count - 1")).where(opens_file)
-    is_divided = file_at("before") != F.col("file")
-    cuts = ranked.withColumn("divided", is_divided).toArrow().sort_by("before")
-
-    located = rows.withColumn("cut", _cut_before(rows.sparkSession, cuts))
-    filed = located.withColumn("file", F.col("cut.file"))
-    if cuts["divided"].to_numpy().any():
-        divided = number_rows(located.where("cut.shift IS NOT NULL"), _ORDER, "number")
-        divided = divided.withColumn("file", file_at("number - 1 + cut.shift")).drop("number")
-        filed = filed.where("cut.shift IS NULL").unionByName(divided)
-
-    dealt = filed.select("row", *_ORDER, F.col("file").cast("int")).repartitionById(files, "file")
-    first_of_file = F.expr(f"(file * {count}L + {files - 1}) div {files}")
-    first_of_shard = F.expr(f"(shard * {count}L + {shards - 1}) div {shards}")
-    in_file = F.row_number().over(Window.partitionBy("shard", "file").orderBy(*_ORDER)) - 1
-    return dealt.withColumn("shard", F.expr(f"int(file div {files_per_shard})")).withColumn(
-        "slot", first_of_file - first_of_shard + in_file
+def _cuts(keys: DataFrame, count: int, shards: int, per_file: int) -> pa.Table:
+    """The ``first`` position of each file, with the key there, its ``count`` and rows ``before``.
+
+    A file begins with each shard, and with each row that holds a multiple of ``per_file`` bytes.
+    """
+
+    def multiples(step: int, start: str, length: str) -> Column:
+        """Each k for which ``k * step`` lies in the span of ``length`` from ``start``."""
+        lowest = F.expr(f"({start} + {step - 1}) div {step}")
+        highest = F.expr(f"({start} + {length} - 1) div {step}")
+        return F.when(lowest <= highest, F.sequence(lowest, highest)).otherwise(F.array())
+
+    tied = keys.groupBy(*_ORDER).agg(F.count("*").alias("count"), F.sum("size").alias("bytes"))
+    ranked = with_totals_before(tied, _ORDER, before="count", bytes_before="bytes")
+    begun = ranked.withColumns(
+        {
+            "shards": multiples(count, f"before * {shards}", f"count * {shards}"),
+            "marks": multiples(per_file, "bytes_before", "bytes"),
+        }
     )
+    firsts = f"""array_union(
+        transform(shards, shard -> shard * {count} div {shards}),
+        transform(marks, k -> before + floor((k * {per_file} - bytes_before) / bytes * count)))"""
+    cuts = begun.selectExpr(*_ORDER, "before", "count", f"explode({firsts}) AS first")
+    return cuts.toArrow().sort_by("first")
+
+
+def _place(rows: DataFrame, cuts: pa.Table, count: int, shards: int) -> DataFrame:
+    """Send each row to its file's task, and give it its shard and slot."""
+    shared = rows.sparkSession.sparkContext.broadcast(_FileFinder(cuts))
+    kind = "file int, first long, shift long"
+    by_key = F.arrow_udf(lambda index, tie: shared.value.by_key(index, tie), kind)
+    by_position = F.arrow_udf(lambda position: shared.value.by_position(position), kind)
+
+    filed = rows.select("row", *_ORDER, by_key(*_ORDER).alias("found"))
+    if shared.value.divides_key.any():
+        divided = number_rows(filed.where("found.shift IS NOT NULL"), _ORDER, "number")
+        settled = divided.withColumn("found", by_position(F.expr("number - 1 + found.shift")))
+        filed = filed.where("found.shift IS NULL").unionByName(settled.drop("number"))
+
+    dealt = filed.select("row", *_ORDER, "found.*").repartitionById(len(cuts), "file")
+    shard = F.expr(f"int(((first + 1) * {shards} - 1) div {count})")
+    in_file = F.row_number().over(Window.partitionBy("shard", "file").orderBy(*_ORDER)) - 1
+    slot = F.expr(f"first - shard * {count}L div {shards}") + in_file
+    return dealt.withColumn("shard", shard).withColumn("slot", slot)
 
 
-def _cut_before(spark: SparkSession, cuts: pa.Table) -> Column:
-    """The ``file`` that follows from the last cut at or before a row's key.
+class _FileFinder:
+    """Finds the ``file`` of rows, and its ``first`` position, by binary search among the cuts."""
 
-    Rows whose key is divided between files also get a ``shift``: their position in the whole order
-    less their position among all such rows.
-    """
+    def __init__(self, cuts: pa.Table):
+        self._keys = self._as_keys(*cuts.select(_ORDER).columns)
+        self._firsts, before = cuts["first"].to_numpy(), cuts["before"].to_numpy()
+        # A key can have several cuts, and a search finds the last of them.
+        self.divides_key = (self._firsts > before) & (np.diff(before, append=-1) != 0)
+        self._shifts = before - offsets_of(cuts["count"].to_numpy() * self.divides_key)[:-1]
 
-    def as_keys(index: pa.Array, tie: pa.Array) -> np.ndarray:
-        return np.rec.fromarrays([index.to_numpy(), tie.to_numpy()])
+    def by_key(self, index: pa.Array, tie: pa.Array) -> pa.Array:
+        """Rows whose key is divided between files get a ``shift``, and need ``by_position``.
+
+        The shift is their position in the whole order less their position among all such rows.
+        """
+        keys = self._as_keys(index, tie)
+        files = np.searchsorted(self._keys, keys, side="right") - 1
+        return self._found(files, self.divides_key[files] & (self._keys[files] == keys))
+
+    def by_position(self, positions: pa.Array) -> pa.Array:
+        files = np.searchsorted(self._firsts, positions.to_numpy(), side="right") - 1
+        return self._found(files, np.zeros(len(files), bool))
 
-    sizes = cuts["count"].to_numpy() * cuts["divided"].to_numpy()
-    shifts = cuts["before"].to_numpy() - offsets_of(sizes)[:-1]
-    table = as_keys(*cuts.select(_ORDER).columns), cuts["file"].to_numpy(), sizes > 0, shifts
-    shared = spark.sparkContext.broadcast(table)
+    def _found(self, files: np.ndarray, unsettled: np.ndarray) -> pa.Array:
+        shifts = pa.array(self._shifts[files], mask=~unsettled)
+        columns = [pa.array(files, pa.int32()), pa.array(self._firsts[files]), shifts]
+        return pa.StructArray.from_arrays(columns, ["file", "first", "shift"])
+
+    @staticmethod
+    def _as_keys(index: pa.Array, tie: pa.Array) -> np.ndarray:
+        return np.rec.fromarrays([index.to_numpy(), tie.to_numpy()])
 
-    def search(index: pa.Array, tie: pa.Array) -> pa.Array:
-        (bounds, files, divided, shifts), keys = shared.value, as_keys(index, tie)
-        cut = np.searchsorted(bounds, keys, side="right") - 1
-        shift = pa.array(shifts[cut], mask=~divided[cut] | (bounds[cut] != keys))
-        return pa.StructArray.from_arrays([pa.array(files[cut]), shift], ["file", "shift"])
 
-    return F.arrow_udf(search, "file long, shift long")(*_ORDER)
+def _boxes(stored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    file = F.substring_index(F.input_file_name(), "/", -2).alias("file")
+    return stored.groupBy("shard", file).agg(
+        F.count("*").alias("rows"),
+        F.struct(*[F.min(name).alias(name) for name in dimensions]).alias("lowest"),
+        F.struct(*[F.max(name).alias(name) for name in dimensions]).alias("highest"),
+    )

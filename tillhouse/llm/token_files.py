@@ -16,7 +16,7 @@ from tillhouse.llm.batches import by_text_size, portions, spans
 from tillhouse.llm.columns import or_empty
 from tillhouse.llm.token_format import TokenReader, TokenWriter
 from tillhouse.llm.tokenizing import TextEncoder
-from tillhouse.llm.totals import with_total_before
+from tillhouse.llm.totals import with_totals_before
 from tillhouse.toolkit.folder import Folder
 from tillhouse.toolkit.scratch import materialize, scratch_scope
 from tillhouse.toolkit.workers import create_file, open_file, supply_workers
@@ -70,7 +70,7 @@ def write_tokens(
     ordered = ordered.orderBy("doc_id", "tie", "salt").select("doc_id", "text")
     with scratch_scope():
         written = ordered.mapInArrow(write, "file string, n_docs long, n_tokens long, n_bytes long")
-        manifest = with_total_before(materialize(written, "files"), ["file"], "n_tokens", "start")
+        manifest = with_totals_before(materialize(written, "files"), ["file"], start="n_tokens")
         return files.write_manifest(manifest, folder)
 
 

@@ -5,21 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.toolkit.scratch import materialize
 
 
-def with_total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all earlier rows in ``order``, which must have no ties.
+def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: str) -> DataFrame:
+    """Add, under each given name, the sum of a column over all earlier rows in ``order``.
 
-    The rows are stored in ranges, and only one sum per range leaves the executors.
+    The order must have no ties. The rows are stored in ranges, and only the sums of each range
+    leave the executors.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
-    sums = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    starts = accumulate((sums.get(i, 0) for i in range(max(sums, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
-    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.withColumn(name, start + within - F.col(amount)).drop("_range")
+    sums = ranged.groupBy("_range").agg(*[F.sum(it).alias(it) for it in amounts.values()]).collect()
+
+    def total_before(amount: str) -> Column:
+        of_range = {row["_range"]: row[amount] for row in sums}
+        earlier = (of_range.get(i, 0) for i in range(max(of_range, default=0)))
+        starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=0))
+        within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
+        return F.expr(f"array({starts})[_range]") + within - F.col(amount)
+
+    totals = {name: total_before(amount) for name, amount in amounts.items()}
+    return ranged.withColumns(totals).drop("_range")
