@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from math import log2, sqrt
 from random import Random
 
@@ -16,7 +17,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
-from tillhouse.llm import quality, queries, sql
+from tillhouse.llm import quality, queries, repetition, sql
 from tillhouse.llm.quality import MEASURES, assess_quality, drop_poor_quality, fit_references
 
 
@@ -48,7 +49,7 @@ def test_repeats_are_exact_even_if_all_hashes_collide(spark, monkeypatch, collid
     if colliding:
         same = F.lit(1 << 40)
         monkeypatch.setattr(
-            quality, "_window_hashes", lambda words, _: F.transform(words, lambda _: same)
+            repetition, "_window_hashes", lambda words, _: F.transform(words, lambda _: same)
         )
     texts = [" ".join(Random(size).choices("ab", k=size)) for size in range(5, 70)]
     assert_measures_match_sql(documents(spark, texts))
@@ -65,15 +66,21 @@ def test_distance_follows_its_definition(spark):
     assert list(found) == [0, 1, pytest.approx(half_overlap), None, None]
 
 
+def without_common_words(text: str) -> str:
+    return " ".join(word for word in text.split() if len(word) > 4)
+
+
 def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark):
     # Deliberately corrupted texts, made up for the test.
     cases = {
         "capitals": (prose(1).upper(), "en", False),
         "symbols": (prose(2).replace(" ", "$$$ "), "en", False),
         "digits": (" ".join(str(n * 7919) for n in range(150)), "en", False),
-        "other language": (prose(3, 400, "de"), "en", False),
+        "no common words": (without_common_words(prose(3, 400)), "en", False),
+        "one common word": (re.sub(r"\b\w{1,4}\b", "was", prose(3, 400)), "en", False),
+        "wrong label": (prose(3, 400, "de"), "en", True),
         "own language": (prose(3, 400, "de"), "de", True),
-        "other language, short": (prose(4, 60, "de"), "en", True),
+        "no common words, short": (without_common_words(prose(4, 90)), "en", True),
         "capitals, short": (prose(5, 22).upper(), "en", True),
         "too few words": (prose(6, 19), "en", False),
         "no language": (prose(7, 400, "de"), None, True),

@@ -5,22 +5,27 @@ with a last bin for all others. Each is compared with the language's reference b
 distance. The references come from the corpus itself, or from a trusted one, and hold the median
 share of each bin; junk and large groups of copies barely move them.
 
-A null text is empty, and fails for having no words. Where ``lang`` is null, or has too few
-documents for a reference, characters are compared with those of all languages together and words
-are not judged. Repeated rows get the same verdict, added columns replace those of the same name,
-and no rows give no rows.
+A document's language is its ``lang``, unless it has most of another language's common words and
+more of those than of its own: a wrong or null label doesn't make a text bad. Where that leaves no
+language with a reference, characters are compared with those of all languages together, and words
+are not judged.
+
+A null text is empty, and fails for having no words. Repeated rows get the same verdict, further
+columns make no difference, and no rows give no rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import SPACES, boxed, let, or_empty, unboxed, words_of
+from tillhouse.llm.columns import boxed, let, or_empty, unboxed, words_of
+from tillhouse.llm.repetition import duplicate_lines, repeated_words
 from tillhouse.toolkit.scratch import materialize
-from tillhouse.toolkit.skew import lookup
 
 # The bins of the character histogram, after one for white space and before one for all the rest.
 # Each is counted in what the earlier ones leave of the text, so the commonest comes first.
@@ -33,11 +38,12 @@ CHARACTER_CLASSES = {
 }
 _SYMBOL_BIN = 1 + list(CHARACTER_CLASSES).index("symbols")
 
-REPEAT_WINDOW = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-VERDICTS = ("base_failed", "kept", "class_distance", "word_distance")
+VERDICTS = ("base_failed", "kept", "language", "class_distance", "word_distance")
 
 _ANY_LANGUAGE = ""
+# In bytes. No language has a longer common word, and it bounds the size of a reference.
+_LONGEST_COMMON_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -54,6 +60,20 @@ class QualityRules:
     # The bins of the word histogram, and the distinct documents that a reference needs.
     common_words: int = 12
     min_reference_docs: int = 10
+    # References become part of the plan. Labels beyond the commonest so many count as null.
+    max_languages: int = 500
+
+
+@dataclass(frozen=True)
+class Language:
+    """A language's reference. Shares are None where too few documents were long enough."""
+
+    common_words: list[str]
+    class_shares: list[float] | None = None
+    word_shares: list[float] | None = None
+
+
+References = Mapping[str, Language]
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -61,29 +81,25 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A distance is null where its histogram is not judged. Texts are read twice and never shuffled.
     """
-    vocabulary = _common_words(docs, rules)
-    texts = _texts(docs, "doc_id")
-    profiles = _profiled(lookup(texts, vocabulary, ["language"], "left"), with_repeats=True)
-    profiles = materialize(profiles.drop("text", "common_words"), "profiles")
-    references = _references(profiles, vocabulary, rules)
-    judged = _judged(_with_references(profiles, references), rules)
+    languages = _common_words(docs, rules)
+    profiles = materialize(_profiled(_texts(docs, "doc_id"), languages), "profiles")
+    judged = _judged(profiles, _with_shares(languages, profiles, rules), rules)
     return judged.select("doc_id", *MEASURES, *VERDICTS)
 
 
 def drop_poor_quality(
-    docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: References | None = None
 ) -> DataFrame:
     """The rows that are kept, with all their columns. Given ``references``, this is one scan."""
-    references = fit_references(docs, rules) if references is None else references
-    rows = _with_references(boxed(docs, text=or_empty("text"), language=_language()), references)
-    return unboxed(_judged(_profiled(rows, with_repeats=True), rules).where("kept"))
+    references = references or fit_references(docs, rules)
+    profiles = _profiled(boxed(docs, text=or_empty("text"), label=_label()), references)
+    return unboxed(_judged(profiles, references, rules).where("kept"))
 
 
-def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``language``: its ``common_words``, ``class_shares`` and ``word_shares``."""
-    vocabulary = _common_words(docs, rules)
-    profiles = _profiled(lookup(_texts(docs), vocabulary, ["language"], "left"), with_repeats=False)
-    return _references(profiles, vocabulary, rules)
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> References:
+    """The reference of each language, and under the empty name that of all together."""
+    languages = _common_words(docs, rules)
+    return _with_shares(languages, _profiled(_texts(docs), languages, with_repeats=False), rules)
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -104,56 +120,88 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(total(bits)) / 2)
 
 
-def _language() -> Column:
+def _label() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit(_ANY_LANGUAGE))
 
 
 def _texts(docs: DataFrame, *carried: str) -> DataFrame:
-    return docs.select(*carried, or_empty("text").alias("text"), _language().alias("language"))
+    return docs.select(*carried, or_empty("text").alias("text"), _label().alias("label"))
+
 
+def _as_map(references: References) -> Column:
+    """A constant, which Spark parses once when it plans."""
+    fields = "common_words: array<string>, class_shares: array<double>, word_shares: array<double>"
+    written = json.dumps({name: asdict(language) for name, language in references.items()})
+    return F.from_json(F.lit(written), f"map<string, struct<{fields}>>")
 
-def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
+
+def _common_words(docs: DataFrame, rules: QualityRules) -> References:
     """Each language's words that occur in the most documents, however often within one."""
-    word = F.explode(F.array_distinct(words_of(F.lower("text"))))
-    spread = (
-        _texts(docs)
-        .where(F.col("language") != _ANY_LANGUAGE)
-        .select("language", word.alias("word"))
-        .groupBy("language", "word")
+    word = F.explode(F.array_distinct(words_of(F.lower("text")))).alias("word")
+    labelled = _texts(docs).where(F.col("label") != _ANY_LANGUAGE)
+    spread = labelled.select("label", word).where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
+    lists = (
+        spread.groupBy("label", "word")
         .count()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= rules.common_words)
+        .groupBy("label")
+        .agg(F.sort_array(F.collect_list("word")), F.max("count").alias("count"))
+        .orderBy(F.desc("count"), "label")
     )
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    leading = spread.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
-    listed = F.sort_array(F.collect_list("word")).alias("common_words")
-    return materialize(leading.groupBy("language").agg(listed), "common-words")
+    found = {label: Language(words) for label, words, _ in lists.take(rules.max_languages)}
+    return {_ANY_LANGUAGE: Language([]), **found}
 
 
-def _profiled(rows: DataFrame, with_repeats: bool) -> DataFrame:
-    """Add both histograms of ``text``, and its measures.
+def _profiled(rows: DataFrame, languages: References, with_repeats: bool = True) -> DataFrame:
+    """Replace ``text`` and ``label`` by the text's ``language``, its histograms and its measures.
 
     They come out of a generator, through which Spark cannot push a later filter; that would
     compute them once for every mention.
     """
+    known = _as_map(languages)
+    common_anywhere = sorted({word for it in languages.values() for word in it.common_words})
+
+    def by_language(words: Column, hits: Column) -> Column:
+        def described(language: Column) -> Column:
+            counts = _word_counts(F.size(words), hits, known[language]["common_words"])
+            return F.struct(language.alias("language"), counts.alias("word_counts"))
+
+        return let(let(F.array_distinct(hits), lambda it: _language_of(it, known)), described)
 
     def profile(words: Column) -> Column:
+        hits = F.filter(F.transform(words, F.lower), lambda word: word.isin(common_anywhere))
         fields = [
             F.size(words).cast("long").alias("n_words"),
             _class_counts(F.col("text"), F.concat_ws("", words)).alias("class_counts"),
-            _word_counts(words, F.col("common_words")).alias("word_counts"),
+            let(hits, lambda found: by_language(words, found)).alias("wording"),
         ]
         if with_repeats:
-            fields.append(_duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"))
-            fields.append(_repeated_words(words).cast("long").alias("n_repeat_words"))
+            fields.append(duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"))
+            fields.append(repeated_words(words).cast("long").alias("n_repeat_words"))
         return F.struct(*fields)
 
     profiled = rows.select("*", F.inline(F.transform(F.array(words_of(F.col("text"))), profile)))
     classes = F.col("class_counts")
-    return profiled.withColumns(
-        {
-            "word_chars": (F.length("text") - classes[0]).cast("long"),
-            "n_symbols": classes[_SYMBOL_BIN].cast("long"),
-        }
-    )
+    return profiled.select(
+        "*",
+        "wording.*",
+        (F.length("text") - classes[0]).cast("long").alias("word_chars"),
+        classes[_SYMBOL_BIN].cast("long").alias("n_symbols"),
+    ).drop("text", "label", "wording")
+
+
+def _language_of(hits: Column, known: Column) -> Column:
+    """The ``known`` language of a text with this ``label`` and these distinct common words."""
+
+    def claim(entry: Column) -> Column:
+        name, common = entry["key"], entry["value"]["common_words"]
+        shared, is_own = F.size(F.array_intersect(common, hits)), name == F.col("label")
+        eligible = is_own | (name == _ANY_LANGUAGE) | (2 * shared > F.size(common))
+        return F.when(eligible, F.struct(shared, is_own, name.alias("name")))
+
+    return F.array_max(F.transform(F.map_entries(known), claim))["name"]
 
 
 def _class_counts(text: Column, without_spaces: Column) -> Column:
@@ -168,78 +216,18 @@ def _class_counts(text: Column, without_spaces: Column) -> Column:
     return let(without_spaces, lambda rest: counts(text, rest, list(CHARACTER_CLASSES.values())))
 
 
-def _word_counts(words: Column, common: Column) -> Column:
-    def counts(bins: Column) -> Column:
-        each = F.transform(common, lambda _, i: F.size(bins) - F.size(F.array_remove(bins, i + 1)))
-        return F.array_append(each, F.size(words) - F.size(bins))
-
-    bins = F.transform(words, lambda word: F.array_position(common, F.lower(word)).cast("int"))
-    return let(F.array_remove(bins, 0), counts)
-
-
-def _duplicate_lines(text: Column) -> Column:
-    """The lines with a word that equal an earlier line."""
-    with_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
-    return let(with_word, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
-
-
-def _repeated_words(words: Column) -> Column:
-    """The words that lie in a window which the text has more than once.
-
-    Each window's hash and start are packed into one number, and sorting those makes equal windows
-    neighbours. Hashes only say where to look: the words themselves are compared.
-    """
-    count = F.size(words) - REPEAT_WINDOW + 1
-
-    def packed(window_hash: Column, start: Column) -> Column:
-        positive = F.shiftrightunsigned(window_hash, 2)
-        return positive - positive % count + start
-
-    def window(entry: Column) -> Column:
-        return F.slice(words, (entry % count + 1).cast("int"), REPEAT_WINDOW)
-
-    def repeated_starts(entries: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            def is_near(other: Column) -> Column:
-                return F.abs(entry - other) < count
-
-            def is_twin(other: Column) -> Column:
-                return is_near(other) & (entry != other) & (window(entry) == window(other))
-
-            before, after = F.get(entries, i - 1), F.get(entries, i + 1)
-            found = is_twin(before) | is_twin(after) | F.exists(entries, is_twin)
-            return F.when(is_near(before) | is_near(after), found).otherwise(False)
-
-        return F.sort_array(F.transform(F.filter(entries, has_twin), lambda entry: entry % count))
-
-    def covered(starts: Column) -> Column:
-        fresh = F.transform(
-            starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))
+def _word_counts(n_words: Column, hits: Column, common: Column) -> Column:
+    def with_the_rest(counts: Column) -> Column:
+        return F.array_append(
+            counts, F.aggregate(counts, n_words, lambda left, count: left - count)
         )
-        return F.aggregate(fresh, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
-
-    def in_repeats(hashes: Column) -> Column:
-        starts = let(F.sort_array(F.transform(hashes, packed)), repeated_starts)
-        return F.when(F.size(F.array_distinct(hashes)) < count, let(starts, covered)).otherwise(0)
-
-    hashes = F.slice(_window_hashes(words, REPEAT_WINDOW), 1, count)
-    return F.when(count > 1, let(hashes, in_repeats)).otherwise(0)
-
 
-def _window_hashes(words: Column, width: int) -> Column:
-    """A hash of the ``width`` words, a power of two, from each word on; made from two halves."""
-    if width == 1:
-        return words
-    half = width // 2
+    each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+    return let(each, with_the_rest)
 
-    def joined(halves: Column) -> Column:
-        return F.transform(halves, lambda first, i: F.xxhash64(first, F.get(halves, i + half)))
 
-    return let(_window_hashes(words, half), joined)
-
-
-def _references(profiles: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> DataFrame:
-    """Median shares over the distinct profiles that are long enough to be judged."""
+def _with_shares(languages: References, profiles: DataFrame, rules: QualityRules) -> References:
+    """Add the median shares over the distinct profiles that are long enough to be judged."""
 
     def medians(counts: str, bins: int, judged: Column) -> Column:
         whole = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count)
@@ -262,7 +250,13 @@ def _references(profiles: DataFrame, vocabulary: DataFrame, rules: QualityRules)
             medians("word_counts", rules.common_words + 1, by_word).alias("word_shares"),
         )
     )
-    return materialize(shares.join(vocabulary, "language", "left"), "references")
+    found = {language: (classes, words) for language, classes, words in shares.collect()}
+    pooled, _ = found.get(_ANY_LANGUAGE, (None, None))
+    references = {}
+    for name, language in languages.items():
+        classes, words = found.get(name, (None, None))
+        references[name] = replace(language, class_shares=classes or pooled, word_shares=words)
+    return references
 
 
 def _guards(rules: QualityRules) -> tuple[Column, Column]:
@@ -270,17 +264,10 @@ def _guards(rules: QualityRules) -> tuple[Column, Column]:
     return enough_chars, F.col("n_words") >= rules.word_guard_words
 
 
-def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
-    pooled = references.where(F.col("language") == _ANY_LANGUAGE).first()
-    fallback = F.lit(pooled and pooled.class_shares).cast("array<double>")
-    referred = lookup(rows, references, ["language"], "left")
-    return referred.withColumn("class_shares", F.coalesce("class_shares", fallback))
-
-
-def _judged(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+def _judged(profiles: DataFrame, references: References, rules: QualityRules) -> DataFrame:
     def distance(kind: str, judged: Column) -> Column:
-        own, reference = F.col(f"{kind}_counts"), F.col(f"{kind}_shares")
-        return F.when(judged, jensen_shannon_distance(own, reference))
+        usual = _as_map(references)[F.col("language")][f"{kind}_shares"]
+        return F.when(judged, jensen_shannon_distance(F.col(f"{kind}_counts"), usual))
 
     by_class, by_word = _guards(rules)
     words = F.col("n_words")
