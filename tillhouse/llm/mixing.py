@@ -22,7 +22,9 @@ from tillhouse.llm.columns import boxed, or_empty, unboxed
 from tillhouse.toolkit.scratch import materialize
 from tillhouse.toolkit.skew import lookup
 
-# The most copies of one document that a single task writes out.
+# A source with a higher rate may be small and yet much of the mix. Its documents are dealt out over
+# tasks before they are repeated, in portions of so many copies.
+MAX_RATE_IN_PLACE = 8
 COPIES_PER_TASK = 256
 
 
@@ -81,10 +83,12 @@ def _shuffled_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_TASK))
     portions = counted.withColumn("first", F.explode(F.when(F.col("copies") > 0, firsts)))
-    if not rates.where(F.col("most") > COPIES_PER_TASK).isEmpty():
+    swells = F.col("rate") > MAX_RATE_IN_PLACE
+    if not rates.where(swells).isEmpty():
         # A fixed count, or Spark would merge these partitions by their size before they grow.
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        portions = portions.repartition(tasks, "draw", "first")
+        dealt = portions.where(swells).repartition(tasks, "draw", "first")
+        portions = portions.where(~swells).unionByName(dealt)
     last = F.least(F.col("first") + COPIES_PER_TASK, "copies") - 1
     copies = portions.withColumn("copy", F.explode(F.sequence("first", last))).withColumns(
         {"shuffle_key": F.xxhash64("draw", "copy"), "salt": F.spark_partition_id()}

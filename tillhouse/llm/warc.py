@@ -23,6 +23,9 @@ from tillhouse.toolkit.scratch import materialize, scratch_scope
 from tillhouse.toolkit.skew import lookup
 from tillhouse.toolkit.workers import create_file, open_file, supply_workers
 
+# However small the pages, one task can sort the index entries of a file in memory.
+MAX_CAPTURES_PER_FILE = 100_000
+
 CAPTURE = pa.schema(
     {
         "page_id": pa.int64(),
@@ -178,7 +181,7 @@ def _write(
                 record = warc_format.capture_record(page, page["payload"], page["original"])
                 size += sink.write(warc_format.compress(record, level))
                 count += 1
-                if size >= bytes_per_file:
+                if size >= bytes_per_file or count == MAX_CAPTURES_PER_FILE:
                     break
         yield pa.RecordBatch.from_pylist([{"file": name, "n_captures": count, "n_bytes": size}])
 
