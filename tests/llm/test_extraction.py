@@ -65,6 +65,7 @@ def kept_blocks(html: str) -> list[str]:
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div></p>e", list("abcde")),
         ('<p hidden>a</p><p class="is hidden">b<span style="display: none">c</span>', ["b"]),
         ("<p>a<span hidden><span>b</span>c</span>d<svg/>e<svg><text>f</text></svg>", ["ade"]),
+        pytest.param(f"a&#{'9' * 5_000};b&#xD800;", ["a\ufffdb\ufffd"], id="no such characters"),
         ("<p>a<script>never closed", ["a"]),
         ('<p>a<a href="cut off', ["a"]),
     ],

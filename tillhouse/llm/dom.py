@@ -40,6 +40,8 @@ _MARKUP = re.compile(
         |\Z)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# Python refuses to read a number of thousands of digits, and no character has one.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_BY_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HIDDEN_BY_FLAG = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
@@ -72,7 +74,7 @@ class Forest:
     def add_page(self, html: str) -> None:
         """Scripts, styles, comments and hidden elements leave no trace. One ``br`` is a space."""
         page = _PageReader(self)
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
         for text, skipped, tag, attributes in zip(*[iter(parts)] * 4):
             if text:
                 page.text(text)
