@@ -25,7 +25,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    own = Folder(spark, f"file:{tempfile.mkdtemp(prefix='tillhouse-')}")
+    own.filesystem.deleteOnExit(own.location)
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
