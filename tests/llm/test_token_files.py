@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tillhouse.llm import pfor, queries
+from tillhouse.llm import pfor, queries, tokenizing
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.files import tokenizer_file
 from tillhouse.llm.token_files import read_tokens, write_tokens
@@ -94,6 +94,14 @@ def test_odd_texts_get_the_library_s_ids_with_either_kind_of_tokenizer(name, spe
     assert found == [library_ids(tokenizer, text) for text in ODD_TEXTS]
 
 
+def test_forgetting_words_changes_no_id(encoder, tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(tokenizing, "_WORDS_AT_ONCE", 7)
+    for text in map(prose, range(3)):
+        assert encoded(encoder, [text]) == [library_ids(tokenizer, text)]
+    assert len(encoder._known) <= 20 + 150
+
+
 def test_files_hold_every_document_in_order(spark, docs, encoder, tokenizer, tmp_path):
     path = f"{tmp_path}/a b%20[c]"
     write_tokens(with_clashing_columns(docs), path, encoder, end_id=2)
@@ -102,14 +110,14 @@ def test_files_hold_every_document_in_order(spark, docs, encoder, tokenizer, tmp
 
 
 def test_full_files_are_closed_and_stray_ones_are_never_read(spark, encoder, tokenizer, tmp_path):
-    text = prose(0, 1_000) * 200
+    text = prose(0, 1_000)
     manifest = write_tokens(
         documents(spark, [text] * 3), str(tmp_path), encoder, 2, tokens_per_file=1
     )
     (tmp_path / "0000000-00000-lostattempt.pfor").write_bytes(b"cut off")
     size = len(library_ids(tokenizer, text)) + 1
     found = read_tokens(spark, str(tmp_path)).drop("ids").collect()
-    assert manifest.count() > 1 and sorted(found) == [(i, i * size, size) for i in range(3)]
+    assert manifest.count() == 3 and sorted(found) == [(i, i * size, size) for i in range(3)]
 
 
 def test_the_query_reports_checksums_of_the_ids(spark, sample_dir, sample_docs, tokenizer):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import files
 from tillhouse.llm.batches import by_text_size, portions, spans
-from tillhouse.llm.columns import or_empty
+from tillhouse.llm.columns import as_unicode
 from tillhouse.llm.token_format import TokenReader, TokenWriter
 from tillhouse.llm.tokenizing import TextEncoder
 from tillhouse.llm.totals import with_totals_before
@@ -21,6 +21,7 @@ from tillhouse.toolkit.folder import Folder
 from tillhouse.toolkit.scratch import materialize, scratch_scope
 from tillhouse.toolkit.workers import create_file, open_file, supply_workers
 
+_TEXT_AT_ONCE = 6 << 20
 _IDS_AT_ONCE = 1 << 19
 
 
@@ -49,7 +50,7 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core; the library would start a thread for each of the machine's.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        batches = by_text_size(batches, "text")
+        batches = by_text_size(batches, "text", min(_TEXT_AT_ONCE, tokens_per_file))
         for sequence, first in enumerate(batches):
             name = files.attempt_file_name(sequence, ".pfor")
             with create_file(f"{folder}/{name}") as sink:
@@ -64,7 +65,7 @@ def write_tokens(
                 sizes = dict(n_docs=writer.n_docs, n_tokens=writer.n_tokens, n_bytes=sink.tell())
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), as_unicode("text").alias("text"))
     # The salt lets very many copies of one row fill several ranges.
     ordered = texts.withColumns({"tie": F.xxhash64("text"), "salt": F.spark_partition_id()})
     ordered = ordered.orderBy("doc_id", "tie", "salt").select("doc_id", "text")

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.batches import distinct_segments, flat_bytes, offsets_of, spans
 
-# Each worker remembers the ids of so many words, of at most so many bytes, then starts afresh.
+# Each worker remembers the ids of so many words, of at most so many bytes; then it forgets half.
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_BYTES = 32
 _WORDS_AT_ONCE = 2048
@@ -36,9 +37,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and their offsets. A null text has none."""
         data, offsets = flat_bytes(texts)
-        places, is_start = _word_ends(data), np.zeros(len(data), bool)
-        is_start[places] = self._separable[data[places - 1], data[places]]
-        words, which, cuts = distinct_segments(data, offsets, is_start)
+        words, which, cuts = distinct_segments(data, offsets, self._may_cut_before(data))
         ids, ends = flat_bytes(self._ids_of(words.to_numpy(zero_copy_only=False)).take(which))
         return ids.view(np.uint32), ends[np.searchsorted(cuts, offsets)] // 4
 
@@ -50,27 +49,46 @@ class TextEncoder:
         tokenizer.encode_special_tokens = self._special_as_text
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes that each id stands for. A byte-level token has a character for each."""
+        sizes = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, np.int64)
+        for token, number in self._tokenizer.get_vocab().items():
+            sizes[number] = len(token)
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return sizes
+
+    def _may_cut_before(self, data: np.ndarray) -> np.ndarray:
+        places, may_cut = _word_ends(data), np.zeros(len(data), bool)
+        may_cut[places] = self._separable[data[places - 1], data[places]]
+        return may_cut
+
     def _ids_of(self, words: np.ndarray) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
+            # The words that were met first are, by and large, the common ones.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        encoded = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(encoded, None))
         for first in range(0, len(new), _WORDS_AT_ONCE):
             places = new[first : first + _WORDS_AT_ONCE]
-            for place, word, ids in zip(places, words[places], self._ask(words[places])):
-                encoded[place] = ids
-                if len(word) <= _REMEMBERED_BYTES:
-                    self._known[word] = ids
+            data, offsets = flat_bytes(pa.array(words[places]))
+            encoded[places] = self._ask(data, offsets).to_numpy(zero_copy_only=False)
+            short = places[np.diff(offsets) <= _REMEMBERED_BYTES]
+            self._known.update(zip(words[short], encoded[short]))
         return pa.array(encoded, pa.large_binary())
 
-    def _ask(self, words: np.ndarray) -> np.ndarray:
-        texts = [word.decode(errors="replace") for word in words]
-        lists = [
-            it.ids for it in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
-        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        sizes = np.fromiter(map(len, lists), np.int64) * 4
-        return spans(ids.view(np.uint8), offsets_of(sizes)).to_numpy(zero_copy_only=False)
+    def _ask(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Each word's ids as bytes. Words go to the library in a row where it would cut anyway."""
+        apart = offsets[np.append(~self._may_cut_before(data), True)[offsets]]
+        texts = [text.decode() for text in spans(data, apart).to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        if len(apart) == len(offsets):
+            ends = offsets_of(np.fromiter(map(len, encodings), np.int64))
+        else:
+            ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return spans(ids.view(np.uint8), 4 * ends)
 
 
 def _separable_pairs(definition: dict) -> np.ndarray:
@@ -81,7 +99,8 @@ def _separable_pairs(definition: dict) -> np.ndarray:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or token["single_word"] for token in added)
+        and not any(it["lstrip"] or it["rstrip"] or it["single_word"] for it in added)
+        and set(ByteLevel.alphabet()) <= set(dict(definition["model"]["vocab"]))
     )
     separable = np.full((256, 256), splits_by_pattern)
     for token in added:
