@@ -46,7 +46,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     lesser = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
     nearest = edges.groupBy("neighbour").agg(F.min_by(lesser, rank(lesser)).alias("nearest"))
-    two_steps = lookup(edges, nearest, ["neighbour"])
+    two_steps = lookup(edges, materialize(nearest, "nearest"), ["neighbour"])
     return two_steps.groupBy("node").agg(F.min_by("nearest", rank("nearest")).alias("leader"))
 
 
