@@ -32,6 +32,11 @@ LAYOUTS = {
         <ol class="comment-list"><li><b>Someone</b><p>{OTHER} {OTHER} {OTHER} {OTHER}</ol></div>""",
     "no names": f"""<div><ul>{LINKS}</ul></div><div><div>{STORY}</div>
         <div><h3>More</h3><ul>{LINKS}</ul></div></div><div>&copy; 2020 Someone</div>""",
+    "unnamed boilerplate": f"""<div class=a1>{OTHER} <a href=/>More</a></div><div class=a2>
+        <div class=a3>{STORY}</div><div class=a4>{f"<div><b>Someone</b><p>{OTHER}</div>" * 6}</div>
+        </div><div class=a5><p>{OTHER}</p><ul>{LINKS}</ul></div>""",
+    "misleading names": f"""<div class=sidebar-right><div class="post comments-open">{STORY}</div>
+        <div class=side><p>{OTHER}</p></div></div>""",
     "table": f"""<table><tr><td colspan=2><a href=/>Site</a><tr><td><ul>{LINKS}</ul><td>{STORY}
         <tr><td colspan=2>&copy; Someone | <a href=/about>About</a></table>""",
     "interrupted": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p>

@@ -47,6 +47,8 @@ def describe(forest: Forest) -> Evidence:
     features = [
         *is_a.values(),
         *(purposes >> bit & 1 for bit in range(len(_PURPOSES))),
+        # Named as an article, and as something else as well.
+        (purposes & 1 == 1) & (purposes > 1),
         *_texture(forest, trees, own_chars, own_prose, is_container, is_a["division"]),
         *_outline(trees, is_a, own_prose, is_container),
     ]
@@ -88,7 +90,7 @@ def _outline(
     """Where each node stands in its page: towards the title, the article and the bulk of prose."""
     roots, page = np.flatnonzero(is_a["page"]), np.cumsum(is_a["page"]) - 1
     root, parents = roots[page], trees.parents
-    prose = trees.totals(own_prose)
+    prose, prose_before = trees.totals(own_prose), np.cumsum(own_prose) - own_prose
 
     # The prose in a node's own paragraphs, not in those of the containers below it.
     holder = np.where(is_a["paragraph"][parents], parents[parents], parents)
@@ -102,7 +104,9 @@ def _outline(
     return [
         prose / np.maximum(prose[root], 1),
         held / np.maximum(np.maximum.reduceat(held, roots)[page], 1),
+        is_container * (prose_before - prose_before[root]) / np.maximum(prose[root], 1),
         has_title,
+        is_container & has_title[root] & ~has_title,
         has_title[root] & ~has_title & (titles_so_far == titles_so_far[root]),
         is_container & is_a["title"][opener],
         is_container & is_a["heading"][opener],

@@ -30,7 +30,7 @@ _PARTS = {
 }
 
 
-def starter_pages(count: int = 700, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 900, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     return [_PageWriter(Random(f"{seed}/{number}")).page() for number in range(count)]
 
@@ -38,9 +38,15 @@ def starter_pages(count: int = 700, seed: int = 0) -> list[tuple[str, str]]:
 class _PageWriter:
     def __init__(self, random: Random):
         self.random = random
-        self.style = random.choice(["elements", "elements", "names", "names", "both", "neither"])
+        self.style = random.choices(["elements", "names", "both", "neither"], [2, 2, 1, 2])[0]
+        self.in_article = False
         self.main_text: list[str] = []
 
+    @property
+    def needs_cue(self) -> bool:
+        """Whether boilerplate must show by its form what it is, as neither name nor place does."""
+        return self.in_article and self.style == "neither"
+
     def page(self) -> tuple[str, str]:
         top = self.some(self.notice, self.header, self.header, self.menu, self.menu, self.advert)
         middle = self.some(self.menu, self.advert, self.sidebar, chance=0.2)
@@ -49,28 +55,33 @@ class _PageWriter:
         middle = self.part("main", middle) if self.chance(0.6) else middle
         bottom = self.some(self.sidebar, self.comments, self.footer, self.footer, self.notice)
         body = top + middle + bottom
-        if self.chance(0.08):
+        if self.chance(0.12):
             cells = "<td>".join([self.menu(), middle, self.sidebar()])
-            body = f"{top}<table><tr><td>{cells}</table>{bottom}"
-        frames = ["", "", "", "<div>", "<div id=page><div class=wrap>", "<div class=no-sidebar>"]
+            body = f"<table><tr><td>{top}<tr><td>{cells}<tr><td>{bottom}</table>"
+        frames = ["", "", "<div>", "<div><div class=wrap>", f"<div class={self.misleading_name()}>"]
         frame = "<form><input>" if self.chance(0.04) else self.random.choice(frames)
         return frame + body, "\n\n".join(self.main_text)
 
     def article(self) -> str:
         head = ""
-        if self.chance(0.85):
+        if self.chance(0.8):
             head = self.content("h1" if self.chance(0.85) else "h2", self.words(1, 12))
             if self.chance(0.2):
                 head += self.content(self.random.choice(["p", "div"]), self.words(2, 8))
             head = self.part("article head", head) if self.chance(0.25) else head
         tag = self.random.choices(["p", "div", ""], [10, 1, 1])[0]
         variety = self.random.choice([0, 0.3])
+        self.in_article = True
         body = self.content(tag, self.prose())
         for _ in range(self.many(80) - 1):
             body += self.inset() if self.chance(variety) else self.content(tag, self.prose())
         body = self.part("article body", body) if self.chance(0.35) else body
         body += self.some(self.sharing, self.comments, self.form, chance=0.12)
-        return self.part("article", head + body) if self.chance(0.92) else head + body
+        self.in_article = False
+        if self.style == "names" and self.chance(0.1):
+            return f'<div class="post {self.misleading_name()}">{head}{body}</div>'
+        is_bare = self.style != "neither" and self.chance(0.1)
+        return head + body if is_bare else self.part("article", head + body)
 
     def inset(self) -> str:
         """Whatever may stand between two paragraphs, be it part of the article or not."""
@@ -109,11 +120,11 @@ class _PageWriter:
         return self.part("footer", self.some(self.links, self.blurb) + mark + self.prose())
 
     def advert(self) -> str:
-        text = self.link() if self.style == "neither" else self.blurb() + self.some(self.link)
+        text = self.link() if self.needs_cue else self.blurb() + self.some(self.link)
         return self.part("advert", text, named=self.chance(0.8))
 
     def notice(self) -> str:
-        button = "<button>x</button>" if self.style == "neither" or self.chance(0.5) else ""
+        button = "<button>x</button>" if self.needs_cue or self.chance(0.4) else ""
         return self.part("notice", self.blurb() + button, named=self.chance(0.8))
 
     def form(self) -> str:
@@ -126,28 +137,35 @@ class _PageWriter:
         def teaser() -> str:
             return self.part("article", f"<h3>{self.link()}</h3>{self.blurb()}")
 
-        # Unnamed, a box of plain paragraphs would be the very same markup as part of an article.
-        text_box = teaser if self.style == "neither" else self.blurb
-        box = self.random.choice([self.links, teaser, text_box])
-        return self.part(
-            "sidebar", self.some(self.heading) + "".join(box() for _ in range(self.many(6)))
-        )
+        text_box = teaser if self.needs_cue else self.blurb
+        boxes = self.random.choices([self.links, teaser, text_box], k=2)
+        filling = "".join(self.random.choice(boxes)() for _ in range(self.many(6)))
+        return self.part("sidebar", self.some(self.heading) + filling)
 
     def comments(self) -> str:
-        signed, boxed = self.chance(0.6) or self.style == "neither", self.chance(0.8)
+        signed, boxed = self.chance(0.6) or self.needs_cue, self.chance(0.8)
+
+        signature = self.random.choice(["<div>{link}</div>{text}", "{text}{link}", "{name}{text}"])
 
         def comment() -> str:
-            text = f"<div>{self.link()}</div>" * signed + f"<p>{self.prose()}</p>"
+            parts = {
+                "text": f"<p>{self.prose()}</p>", "link": self.link(), "name": self.words(1, 3)
+            }
+            text = signature.format(**parts) if signed else parts["text"]
             return self.part("comment", text) if boxed else text
 
         if self.chance(0.15) and self.style != "neither":
             return "".join(f"<div class=comment>{self.blurb()}</div>" for _ in range(self.many(6)))
+        if self.chance(0.15) and self.style != "neither":
+            items = "".join(f"<li>{comment()}" for _ in range(self.many(9)))
+            return f"<ol class=comments>{items}</ol>"
         thread = "".join(comment() for _ in range(self.many(40)))
         return self.part("comments", self.some(self.heading) + thread + self.some(self.form))
 
     def part(self, part: str, inner: str, named: bool = False) -> str:
         element, names = _PARTS[part]
-        if self.style == "neither":
+        is_nameless = self.style == "elements" and (named or not element) and not self.in_article
+        if self.style == "neither" or (is_nameless and self.chance(0.4)):
             return f'<div class="c{self.random.randrange(99)}">{inner}</div>'
         if self.style == "elements" and element and not named:
             return f"<{element}>{inner}</{element}>"
@@ -161,6 +179,11 @@ class _PageWriter:
         marked = f'{text}<a href="/">{ending}</a>'
         return f"<{tag}>{marked}</{tag}>" if tag else f"{marked}<br><br>"
 
+    def misleading_name(self) -> str:
+        """A class such as ``comments-open``, which speaks of boilerplate without marking any."""
+        part = self.random.choice(["sidebar", "comments", "advert", "menu"])
+        return f"{self.random.choice(_PARTS[part][1])}-open"
+
     def heading(self) -> str:
         return f"<h3>{self.words(1, 4)}</h3>"
 
