@@ -123,7 +123,11 @@ def test_delivery_chances_rank_and_match_the_outcomes(spark, larger_sample_dir):
 
 def test_delivery_chances_ignore_the_held_out_outcomes(spark, sample_dir):
     star = Star.in_folder(spark, sample_dir)
-    leaks = {"order_status": "Lost", "ratings": 1, "payment_id": 1, "feedback": "Never came"}
+    # The method of payment is a fair feature, so each key becomes another with the same method.
+    members = values(star.payments, "payment_method", "payment_id")
+    swaps = ", ".join(f"{key}, {dict(members)[method]}" for method, key in members)
+    other_status = F.expr(f"coalesce(try_element_at(map({swaps}), payment_id), payment_id)")
+    leaks = {"order_status": "Lost", "ratings": 1, "payment_id": other_status, "feedback": "Lost"}
     altered = altered_after(star.facts, "processing_timestamp", 90, **leaks)
     chances = [
         dict(values(delivery.predict_delivery(each), "transaction_id", "probability"))
