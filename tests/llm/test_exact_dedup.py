@@ -49,7 +49,9 @@ def test_the_summary_is_bounded_never_overcounts_and_finds_the_heavy(spark, monk
     assert all(0 < weight <= true_counts[digest] for digest, weight in summary.items())
 
 
-def test_the_query_runs_no_python_and_shuffles_no_text(spark, sample_dir):
-    plan = plan_of(queries.exact_copies(spark, sample_dir))
+def test_the_query_matches_its_sql_without_python_or_shuffled_text(spark, sample_dir, sample_docs):
+    groups = queries.exact_copies(spark, sample_dir)
+    plan = plan_of(groups)
+    assert_matches(groups, in_duckdb(sql.GROUPS_OF_EQUAL_TEXTS, documents=sample_docs))
     assert "BroadcastHashJoin" in plan
     assert not any(word in plan for word in ("Python", "Arrow", "text#"))

@@ -30,6 +30,11 @@ def test_measures_are_those_of_sql(docs):
     assert_measures_match_sql(docs)
 
 
+def test_the_query_matches_its_sql(spark, sample_dir, sample_docs):
+    found = queries.quality_verdicts(spark, sample_dir).select("doc_id", *MEASURES, "base_failed")
+    assert_matches(found, in_duckdb(sql.BASE_QUALITY_MEASURES, documents=sample_docs))
+
+
 def test_measures_of_hand_counted_texts(spark):
     eight = "a b c d e f g h"
     lines = "é# <b>\n\n \né# <b>\né# <b> \n \né# <b>"

@@ -6,9 +6,9 @@ frequent text are settled where they are read. Every other digest has only a few
 ``1 / counters`` of the rows, and is settled in an ordinary shuffle. The summary decides the route
 that a row takes, never its result.
 
-Texts are equal if they are identical once A-Z are in lower case; a null text is the empty one. The
-row with the largest ``doc_id`` stays, and a null id loses to any other. Of rows that tie, exactly
-one stays. No rows give no rows.
+Texts are equal if they are identical, over their whole length, once A-Z are in lower case; a null
+text is the empty one. The row with the largest ``doc_id`` stays, and a null id loses to any other.
+Of rows that tie, exactly one stays. Further columns may have any name, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -30,8 +30,9 @@ def extract_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) ->
     page order with an empty line between them. Character references are decoded, and white space
     in a block becomes one space. ``marginals`` has that probability for every block, kept or not.
 
-    A null or empty html gives an empty text. Repeated rows and null ids or URLs are passed through,
-    other columns are ignored, and no rows give no rows. Nothing is shuffled.
+    A null or empty html gives an empty text, and a page of any length or depth is read whole.
+    Repeated rows and null ids or URLs are passed through, other columns are ignored, and no rows
+    give no rows. Nothing is shuffled.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,8 @@ the document: it is the same on every run, on any partitioning and in any retrie
 
 A document's size is its UTF-8 bytes plus one for its end, so null and empty texts have a size too.
 A null ``source`` is a source like any other. Rows that are equal in ``doc_id`` and ``text``, null
-or not, share their draws. No rows give no rows.
+or not, share their draws. Texts of any length, and further columns of any name, come through
+unchanged. No rows give no rows.
 """
 
 from __future__ import annotations

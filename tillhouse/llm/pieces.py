@@ -34,8 +34,9 @@ def sample_pieces(
     epoch. At ``alpha`` 0 all segmentations are equally likely; as it grows the best one prevails.
     ``lossless`` is the outcome of decoding the ids again and comparing.
 
-    A null text has null ids and an empty one has none. Null is a key like any other, and rows with
-    equal keys and texts get equal ids. Other columns are ignored, and no rows give no rows.
+    A null text has null ids, an empty one has none, and a long one is encoded whole. Null is a key
+    like any other, and rows with equal keys and texts get equal ids. Other columns are ignored, and
+    no rows give no rows.
     """
     shared = _share_vocabulary(docs.sparkSession, model_file)
 

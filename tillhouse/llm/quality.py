@@ -10,8 +10,8 @@ more of those than of its own: a wrong or null label doesn't make a text bad. Wh
 language with a reference, characters are compared with those of all languages together, and words
 are not judged.
 
-A null text is empty, and fails for having no words. Repeated rows get the same verdict, further
-columns make no difference, and no rows give no rows.
+Texts of any length are measured whole. A null text is empty, and fails for having no words.
+Repeated rows get the same verdict, further columns make no difference, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -42,8 +42,6 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 VERDICTS = ("base_failed", "kept", "language", "class_distance", "word_distance")
 
 _ANY_LANGUAGE = ""
-# In bytes. No language has a longer common word, and it bounds the size of a reference.
-_LONGEST_COMMON_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -60,7 +58,9 @@ class QualityRules:
     # The bins of the word histogram, and the distinct documents that a reference needs.
     common_words: int = 12
     min_reference_docs: int = 10
-    # References become part of the plan. Labels beyond the commonest so many count as null.
+    # References become part of the plan, and these bound them. A longer word counts in the bin for
+    # all other words, and a label beyond the commonest so many counts as null.
+    common_word_bytes: int = 64
     max_languages: int = 500
 
 
@@ -139,7 +139,7 @@ def _common_words(docs: DataFrame, rules: QualityRules) -> References:
     """Each language's words that occur in the most documents, however often within one."""
     word = F.explode(F.array_distinct(words_of(F.lower("text")))).alias("word")
     labelled = _texts(docs).where(F.col("label") != _ANY_LANGUAGE)
-    spread = labelled.select("label", word).where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    spread = labelled.select("label", word).where(F.octet_length("word") <= rules.common_word_bytes)
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
     lists = (
         spread.groupBy("label", "word")

@@ -48,7 +48,8 @@ def write_shards(
 
     Within a cell of the grid, rows go by ``doc_id``. Nulls come first there and in every dimension.
     Rows that tie in all of this are still divided exactly, in no fixed order. Added columns replace
-    those of the same name. No rows give shards without rows.
+    those of the same name; all others, texts included, are stored as they are, null or long. No
+    rows give shards without rows.
 
     Returns the manifest: per ``file`` its ``shard``, its number of ``rows``, and the ``lowest`` and
     ``highest`` value of each dimension.

@@ -12,7 +12,8 @@ cells by a few bits of each band, and tiles are compared within cells. No link i
 
 A text without words, or a null one, has fingerprint zero and is linked like any other. Rows are
 told apart by their text, not their id: repeated and null ids link nothing, and each row has its own
-result. No rows give no rows.
+result. All shingles vote, however long the text, and a tied vote clears its bit. Further columns
+may have any name, and no rows give no rows.
 """
 
 from __future__ import annotations

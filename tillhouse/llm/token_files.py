@@ -37,7 +37,8 @@ def write_tokens(
 
     A block's width fits ``percentile`` percent of its ids. A null text is empty, and so consists of
     the end id. Null ids come first, and rows with the same id go by a hash of their text; repeated
-    rows are all written. Other columns are ignored, and no rows give no files.
+    rows are all written. A document is never divided, so a long one can take a file beyond
+    ``tokens_per_file``. Other columns are ignored, and no rows give no files.
 
     Returns the manifest: per ``file`` its ``n_docs``, ``n_tokens``, ``n_bytes``, and as ``start``
     the number of ids in all files before it.

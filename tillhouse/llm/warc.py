@@ -66,6 +66,7 @@ def write_archives(
     column; where there is none, or it is null, the date is the start of 1970. Spaces and control
     characters in a URL are percent-escaped. Other columns are ignored; no rows give no files.
 
+    A page is never divided, so a long one can take a file beyond ``bytes_per_file``.
     Pages are shuffled only if the list of repeated payloads is too large to broadcast.
     """
     spark = pages.sparkSession
