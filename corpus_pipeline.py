@@ -1,4 +1,9 @@
-"""From raw documents to one shuffled epoch of piece ids for training a language model."""
+"""From raw documents to one shuffled epoch of piece ids for training a language model.
+
+Null and empty texts go in the first stage, and repeated rows in the second. Nulls in other columns,
+long texts and further columns of any name pass through all stages but the last, which returns only
+ids and pieces. Each stage also takes such input on its own, and gives no rows for no rows.
+"""
 
 from __future__ import annotations
 
