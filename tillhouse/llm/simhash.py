@@ -74,7 +74,9 @@ def drop_near_duplicates(
     """One row of each component, that with the smallest id, with all its columns."""
     leaders = _leaders(_fingerprints(docs, settings.shingle_words), settings)
     staying = leaders.where("identity = leader").select("identity")
-    rows = first_per_key(boxed(docs, identity=_identity()), ["identity"], ["identity"])
+    # With the very type of the stored key, the join reuses the shuffle that drops repeated rows.
+    identity = _identity().cast(staying.schema["identity"].dataType)
+    rows = first_per_key(boxed(docs, identity=identity), ["identity"], ["identity"])
     return unboxed(rows.join(staying, "identity", "left_semi"))
 
 
