@@ -6,9 +6,8 @@ whose counts lie within the radius are compared, by exclusive-or and bit count i
 tiles gives a spanning forest of its links, never the links themselves, and Spark joins the forests
 into components.
 
-That alone would grow with the square of the corpus. But if the bits are divided into one more band
-than the radius, linked fingerprints agree in a whole band. A large corpus is therefore divided into
-cells by a few bits of each band, and tiles are compared within cells. No link is lost that way.
+That alone would grow with the square of the corpus. So tiles are compared within ``cells``, which
+are divided again where a large corpus or a group of near copies crowds them. No link is lost.
 
 A text without words, or a null one, has fingerprint zero and is linked like any other. Rows are
 told apart by their text, not their id: repeated and null ids link nothing, and each row has its own
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.llm.batches import portions
+from tillhouse.llm.cells import place_in_cells
 from tillhouse.llm.columns import ascii_lower, boxed, let, or_empty, unboxed, words_of
 from tillhouse.toolkit.components import connected_components
 from tillhouse.toolkit.ordering import first_per_key
@@ -165,21 +165,8 @@ def _leaders(signed: DataFrame, settings: SimHashSettings) -> DataFrame:
 
 def _tiles(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """The ``members`` of each ``tile``. A crowded stratum is dealt out over many ``parts``."""
-    bands = settings.max_distance + 1
-    width = 64 // bands
-    key_bits = min((fingerprints.count() // settings.cell_size).bit_length(), width)
-    if 1 << key_bits <= bands:
-        bands, key_bits = 1, 0
-    key_mask = (1 << key_bits) - 1
-    cells = [
-        F.shiftrightunsigned("fingerprint", band * width).bitwiseAND(key_mask) * bands + band
-        for band in range(bands)
-    ]
-    placed = fingerprints.select(
-        "fingerprint",
-        F.bit_count("fingerprint").alias("ones"),
-        F.explode(F.array(*cells)).alias("cell"),
-    )
+    placed = place_in_cells(fingerprints, settings.max_distance, settings.cell_size)
+    placed = placed.withColumn("ones", F.bit_count("fingerprint"))
     parts = F.ceil(F.count("*") / settings.tile_size).alias("parts")
     strata = materialize(placed.groupBy("cell", "ones").agg(parts), "strata")
     tile = F.struct("cell", "ones", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
