@@ -85,7 +85,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Extra columns named like those that the operators work with or return."""
     names = """row digest claim winner kept keep_id group_size count rank word language n_words
         Fingerprint component_id identity copy copies rate origin draw first salt _salt _first seed
-        piece_ids score toxic shard Slot file cut tie curve_index start size date payload a.b"""
+        piece_ids score toxic shard Slot file cut tie curve_index start size date payload a.b
+        fold words cell masks"""
     return rows.select("*", *[F.lit("extra").alias(name) for name in names.split()])
 
 

@@ -107,6 +107,18 @@ def test_a_large_group_of_junk_copies_does_not_become_the_reference(spark):
     assert sorted(row.doc_id for row in drop_poor_quality(docs).collect()) == list(range(30))
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_copies_that_outnumber_their_language_supply_neither_words_nor_shares(spark, edited):
+    # Junk that only its words give away, made up for the test.
+    junk, other_junk = (without_common_words(prose(name, 400)) for name in ("copied", "alone"))
+    copies = [f"{junk} {'z' * n * edited}" for n in range(90)]
+    docs = documents(spark, [*(prose(i, 400) for i in range(60)), other_junk, *copies])
+    references = fit_references(docs)
+    assert not set(references["en"].common_words) & set(junk.split())
+    kept = drop_poor_quality(docs, references=references)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
+
+
 def test_dropping_leaves_the_rows_that_are_judged_as_kept(docs):
     wide = with_clashing_columns(docs)
     left = drop_poor_quality(wide)

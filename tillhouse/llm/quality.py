@@ -3,7 +3,9 @@
 Each document has a histogram of character classes, and one of its language's most widespread words
 with a last bin for all others. Each is compared with the language's reference by Jensen-Shannon
 distance. The references come from the corpus itself, or from a trusted one, and hold the median
-share of each bin; junk and large groups of copies barely move them.
+share of each bin. All documents count, in three folds that keep copies and near copies together.
+A common word must be widespread in every fold, and a share is that of the middle fold. So a group
+of copies barely moves the references, even if it outnumbers the rest of its language.
 
 A document's language is its ``lang``, unless it has most of another language's common words and
 more of those than of its own: a wrong or null label doesn't make a text bad. Where that leaves no
@@ -42,6 +44,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 VERDICTS = ("base_failed", "kept", "language", "class_distance", "word_distance")
 
 _ANY_LANGUAGE = ""
+_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -135,15 +138,27 @@ def _as_map(references: References) -> Column:
     return F.from_json(F.lit(written), f"map<string, struct<{fields}>>")
 
 
+def _fold(words: Column) -> Column:
+    """Chosen by the least hash of two adjacent words, which a few edits seldom change."""
+    pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+    return F.pmod(F.array_min(pairs), F.lit(_FOLDS))
+
+
 def _common_words(docs: DataFrame, rules: QualityRules) -> References:
-    """Each language's words that occur in the most documents, however often within one."""
-    word = F.explode(F.array_distinct(words_of(F.lower("text")))).alias("word")
+    """Each language's words that occur in the most documents of the fold where they are rarest."""
     labelled = _texts(docs).where(F.col("label") != _ANY_LANGUAGE)
-    spread = labelled.select("label", word).where(F.octet_length("word") <= rules.common_word_bytes)
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
+    spread = (
+        labelled.select("label", words_of(F.lower("text")).alias("words"))
+        .withColumn("fold", _fold(F.col("words")))
+        .select("label", "fold", F.explode(F.array_distinct("words")).alias("word"))
+        .where(F.octet_length("word") <= rules.common_word_bytes)
+    )
+    fewest = F.least(*[F.count_if(F.col("fold") == fold) for fold in range(_FOLDS)])
+    order = F.desc("fewest"), F.desc("count"), "word"
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
     lists = (
         spread.groupBy("label", "word")
-        .count()
+        .agg(fewest.alias("fewest"), F.count("*").alias("count"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= rules.common_words)
         .groupBy("label")
@@ -155,7 +170,7 @@ def _common_words(docs: DataFrame, rules: QualityRules) -> References:
 
 
 def _profiled(rows: DataFrame, languages: References, with_repeats: bool = True) -> DataFrame:
-    """Replace ``text`` and ``label`` by the text's ``language``, its histograms and its measures.
+    """Replace ``text`` and ``label`` by the text's ``language``, ``fold``, histograms and measures.
 
     They come out of a generator, through which Spark cannot push a later filter; that would
     compute them once for every mention.
@@ -173,6 +188,7 @@ def _profiled(rows: DataFrame, languages: References, with_repeats: bool = True)
     def profile(words: Column) -> Column:
         hits = F.filter(F.transform(words, F.lower), lambda word: word.isin(common_anywhere))
         fields = [
+            _fold(words).alias("fold"),
             F.size(words).cast("long").alias("n_words"),
             _class_counts(F.col("text"), F.concat_ws("", words)).alias("class_counts"),
             let(hits, lambda found: by_language(words, found)).alias("wording"),
@@ -227,28 +243,34 @@ def _word_counts(n_words: Column, hits: Column, common: Column) -> Column:
 
 
 def _with_shares(languages: References, profiles: DataFrame, rules: QualityRules) -> References:
-    """Add the median shares over the distinct profiles that are long enough to be judged."""
+    """Add the median of the folds' median shares, over distinct profiles long enough to judge."""
+    bins = {"class": len(CHARACTER_CLASSES) + 2, "word": rules.common_words + 1}
 
-    def medians(counts: str, bins: int, judged: Column) -> Column:
+    def within_fold(kind: str, judged: Column) -> Column:
+        counts = F.when(judged, F.col(f"{kind}_counts"))
         whole = F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count)
         # Rounding leaves a median at most 10,001 values to tally, however many documents there are.
-        shares = [F.round(F.try_divide(F.get(counts, i), whole), 4) for i in range(bins)]
-        middle = F.array_compact(F.array(*[F.median(F.when(judged, share)) for share in shares]))
-        return F.when(F.count_if(judged) >= rules.min_reference_docs, middle)
+        shares = [F.round(F.try_divide(F.get(counts, i), whole), 4) for i in range(bins[kind])]
+        medians = F.array(*map(F.median, shares))
+        return F.struct(medians.alias("shares"), F.count_if(judged).alias("docs")).alias(kind)
+
+    def across_folds(kind: str) -> Column:
+        medians = F.array(*[F.median(F.col(kind)["shares"][i]) for i in range(bins[kind])])
+        enough = F.sum(F.col(kind)["docs"]) >= rules.min_reference_docs
+        return F.when(enough, F.array_compact(medians))
 
     distinct = profiles.select(
-        "language", "n_words", "word_chars", "class_counts", "word_counts"
+        "language", "fold", "n_words", "word_chars", "class_counts", "word_counts"
     ).distinct()
     also_pooled = F.explode(F.array_distinct(F.array("language", F.lit(_ANY_LANGUAGE))))
     by_class, by_word = _guards(rules)
     by_word &= F.col("language") != _ANY_LANGUAGE
     shares = (
         distinct.withColumn("language", also_pooled)
+        .groupBy("language", "fold")
+        .agg(within_fold("class", by_class), within_fold("word", by_word))
         .groupBy("language")
-        .agg(
-            medians("class_counts", len(CHARACTER_CLASSES) + 2, by_class).alias("class_shares"),
-            medians("word_counts", rules.common_words + 1, by_word).alias("word_shares"),
-        )
+        .agg(across_folds("class"), across_folds("word"))
     )
     found = {language: (classes, words) for language, classes, words in shares.collect()}
     pooled, _ = found.get(_ANY_LANGUAGE, (None, None))
