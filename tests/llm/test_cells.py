@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.corpus import table
+from tests.llm.corpus import plan_of, table
 from tillhouse.llm import cells
 from tillhouse.llm.cells import band_masks, place_in_cells
 
@@ -22,6 +22,7 @@ def near_copies_among_others(copies: int = 3_000, others: int = 1_000) -> np.nda
 def placement(spark, values: np.ndarray, radius: int, cell_size: int) -> list[tuple[int, int]]:
     rows = table(spark, [(it,) for it in values.view(np.int64).tolist()], "fingerprint long")
     placed = place_in_cells(rows, radius, cell_size).select("fingerprint", "cell")
+    assert "NestedLoop" not in plan_of(placed) and "Cartesian" not in plan_of(placed)
     return [(value % 2**64, cell) for value, cell in placed.collect()]
 
 

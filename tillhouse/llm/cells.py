@@ -35,7 +35,8 @@ def place_in_cells(fingerprints: DataFrame, radius: int, cell_size: int) -> Data
     """
     supply_workers(fingerprints.sparkSession)
     bands = radius + 1
-    placed = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("cell"))
+    # All start in cell 0. Were that a literal, Spark would turn the joins on it into nested loops.
+    placed = fingerprints.selectExpr("fingerprint", "fingerprint & 0 AS cell")
     settled: list[DataFrame] = []
     while bands ** (len(settled) + 1) <= MAX_CELLS_PER_FINGERPRINT:
         if (divisions := _divisions(placed, bands, cell_size)) is None:
