@@ -80,6 +80,15 @@ def test_a_text_is_drawn_alike_in_any_batch(vocabulary):
     assert together[4:5] == lattice.sample(vocabulary, texts[4:5], seeds[4:5], 0.2)
 
 
+@pytest.mark.parametrize("window", [1, 7, 500])
+def test_a_text_is_drawn_alike_in_windows_of_any_size(vocabulary, monkeypatch, window):
+    texts = pa.array([None, prose(0), "", "数据处理 🙂  " * 9, "x" * 600, None, prose(1, 20, "de"), ""])
+    seeds = np.arange(len(texts)) << 50
+    whole = lattice.sample(vocabulary, texts, seeds, 0.2)
+    monkeypatch.setattr(lattice, "_WINDOW_BYTES", window)
+    assert lattice.sample(vocabulary, texts, seeds, 0.2) == whole
+
+
 def test_a_corpus_survives_the_round_trip(docs, model_file):
     encoded = sample_pieces(with_clashing_columns(docs), model_file)
     assert all(

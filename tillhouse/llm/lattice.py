@@ -9,6 +9,7 @@ pass draws for all their occurrences side by side.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,6 +25,9 @@ from tillhouse.llm.batches import distinct_segments, flat_bytes, offsets_of, spa
 _SPACE_MARK = "▁"
 _REPLACEMENT = "�".encode()
 
+# A longer text gets its lattice in windows, which end between segments and so change no draw.
+_WINDOW_BYTES = 3 << 20
+
 
 class PieceVocabulary:
     """The pieces of a SentencePiece model that has byte fallback, as a trie over UTF-8 bytes."""
@@ -87,12 +91,36 @@ def sample(
 
     is_start = np.ones(len(data), bool)
     is_start[1:] = ~vocabulary.may_join[data[:-1].astype(np.uint16) << 8 | data[1:]]
-    segments, which, cuts = distinct_segments(data, offsets, is_start)
-    lattice = _filter_forward(vocabulary, *flat_bytes(segments), alpha)
-
-    ending_here = np.full(len(data), -1, np.int32)
+    pieces, firsts = [np.empty(0, np.int32)], np.zeros(len(offsets), np.int64)
+    for window in _windows(is_start):
+        within = np.clip(offsets, window.start, window.stop) - window.start
+        segments, which, cuts = distinct_segments(data[window], within, is_start[window])
+        lattice = _filter_forward(vocabulary, *flat_bytes(segments), alpha)
+        per_text = np.diff(np.searchsorted(cuts, within))
+        streams = np.repeat(seeds - offsets[:-1] + window.start, per_text)
+        ending_here = _sample_backward(lattice, which, cuts, streams)
+        ends = np.flatnonzero(ending_here >= 0)
+        pieces.append(ending_here[ends])
+        firsts += np.searchsorted(ends, within)
+    firsts = pa.array(firsts, pa.int32())
+    return pa.ListArray.from_arrays(firsts, np.concatenate(pieces), mask=texts.is_null())
+
+
+def _windows(is_start: np.ndarray) -> Iterator[slice]:
+    """Runs of whole segments, each ending with the one that takes it to ``_WINDOW_BYTES``."""
+    end = 0
+    while (first := end) < len(is_start):
+        beyond = is_start[first + _WINDOW_BYTES :]
+        end = first + _WINDOW_BYTES + int(beyond.argmax()) if beyond.any() else len(is_start)
+        yield slice(first, end)
+
+
+def _sample_backward(
+    lattice: _Lattice, which: np.ndarray, cuts: np.ndarray, stream: np.ndarray
+) -> np.ndarray:
+    """The piece that ends at each byte, or -1. A segment draws at its ``stream`` plus the byte."""
+    ending_here = np.full(cuts[-1], -1, np.int32)
     position, node = cuts[1:] - 1, lattice.final_node[which]
-    stream = np.repeat(seeds - offsets[:-1], np.diff(np.searchsorted(cuts, offsets)))
     while len(node):
         edge = lattice.choose(node, _uniform(stream + position))
         ending_here[position] = lattice.piece[edge]
@@ -100,10 +128,7 @@ def sample(
         going = np.flatnonzero(node >= 0)
         node, stream = node[going], stream[going]
         position = position[going] - lattice.length[edge[going]]
-
-    ends = np.flatnonzero(ending_here >= 0)
-    firsts = pa.array(np.searchsorted(ends, offsets), pa.int32())
-    return pa.ListArray.from_arrays(firsts, ending_here[ends], mask=texts.is_null())
+    return ending_here
 
 
 def decode(vocabulary: PieceVocabulary, id_lists: pa.Array) -> pa.Array:
