@@ -5,7 +5,9 @@ from tests.comparing import assert_matches, each_query
 from tillhouse.identity import queries, sql
 from tillhouse.identity.accounts import link_accounts
 from tillhouse.identity.matching import match_customers
-from tillhouse.tables import BRONZE, CUSTOMERS
+from tillhouse.identity.tills import match_accounts
+from tillhouse.sources.parquet_store import read_table
+from tillhouse.tables import BRONZE, CUSTOMERS, TILL_ACCOUNTS
 
 
 @each_query(
@@ -81,3 +83,53 @@ def test_every_matched_member_is_in_a_whole_group(spark, data_dir):
         group = [other.customer_key for other in matched if other.person_key == member.person_key]
         assert (member.person_key, member.members) == (min(group), len(group))
         assert member.members > 1
+
+
+def test_till_accounts_find_their_customer_but_not_relatives_or_namesakes(spark, as_if_large):
+    family = {"email": "pike@shop.example", "phone": "5551234567", "address": "5 Elm Street"}
+    shop, moved = {"phone": "5550009999"}, {"email": "new@shop.example"}
+    blank = {"email": "UNKNOWN", "address": " ", "phone": "0000000000", "zipcode": "000000"}
+    stored = [
+        customer(1, name="Jonathan Pike", zipcode="012345", **family),
+        customer(2, name="Mary Ashdown", **shop),
+        customer(3, name="Ruth Alder", **blank),
+        customer(4, name="Tim Lee", customer_id="Unknown_Customer"),
+    ]
+    accounts = [
+        customer(101, name="PIKE JONAHTAN ", address="5 elm st.", zipcode="12345", **moved),
+        customer(102, name="Jonathan Pike", **moved),
+        customer(103, name="Harriet Pike", zipcode="012345", **family),
+        customer(104, name="Hariet Pike", phone=family["phone"]),
+        customer(105, name="Mary Ashdown", **shop),
+        customer(106, name="Ruth Alder", **blank),
+        customer(107, name=None, **family),
+        customer(108, name="Tim Lee", phone=customer(4)["phone"]),
+        customer(109, name="Jonathan Pike", customer_key=1),
+        *[customer(key, name=f"Visitor {chr(key - 13) * 3}", **shop) for key in range(110, 122)],
+    ]
+    matched = match_accounts(frame(spark, TILL_ACCOUNTS, accounts), frame(spark, CUSTOMERS, stored))
+
+    columns = "person_key", "accounts", "stored_customer_key", "stored_customers", "matched_on"
+    assert values(matched, "customer_key", *columns) == [
+        (1, 1, 1, None, 0, []),
+        (101, 101, 2, 1, 1, ["address", "e-mail"]),
+        (102, 101, 2, 1, 1, ["e-mail"]),
+        (103, 103, 2, None, 0, ["phone"]),
+        (104, 103, 2, None, 0, ["phone"]),
+        *[(key, key, 1, None, 0, []) for key in range(105, 122) if key != 109],
+    ]
+
+
+def test_no_till_accounts_give_no_rows(spark):
+    assert match_accounts(frame(spark, TILL_ACCOUNTS, []), frame(spark, CUSTOMERS, [])).isEmpty()
+
+
+def test_every_till_account_is_in_one_whole_group(spark, sample_dir):
+    matched = queries.match_till_accounts(spark, sample_dir).collect()
+    keys = values(read_table(spark, sample_dir, TILL_ACCOUNTS), "customer_key")
+
+    assert sorted(account.customer_key for account in matched) == keys
+    assert any(account.stored_customer_key for account in matched)
+    for account in matched:
+        group = [other.customer_key for other in matched if other.person_key == account.person_key]
+        assert (account.person_key, account.accounts) == (min(group), len(group))

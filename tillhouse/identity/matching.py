@@ -13,25 +13,12 @@ and members are grouped by signature, so the work stays linear even where thousa
 
 from __future__ import annotations
 
-import unicodedata
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.contacts import email_key, phone_key
+from tillhouse.functions.contacts import phone_key
+from tillhouse.identity import likeness
 from tillhouse.operators.cleaning import UNKNOWN_CUSTOMER
-from tillhouse.operators.dimensions import UNKNOWN
-from tillhouse.toolkit.components import connected_components, link_by_shared
-from tillhouse.toolkit.scratch import materialize
-
-# In a shorter name, one other letter usually makes another name.
-_SHORTEST_NAME_WITH_TYPO = 8
-
-_STREET_WORDS = {"street": "st", "road": "rd", "lane": "ln", "avenue": "ave", "apartment": "apt"}
-
-# The Latin letters that are a plain letter with an accent, and those plain letters.
-_ACCENTED = "".join(c for c in map(chr, range(0xE0, 0x250)) if unicodedata.normalize("NFD", c) != c)
-_PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def match_customers(customers: DataFrame) -> DataFrame:
@@ -41,39 +28,21 @@ def match_customers(customers: DataFrame) -> DataFrame:
     kinds of evidence that tie this member to the group.
     """
     people = customers.where(F.col("customer_id") != UNKNOWN_CUSTOMER)
-    details = materialize(_details(people), "details")
-    # Most details belong to one member only; names are varied just for the rest.
-    shared = link_by_shared(details, "customer_key", ["evidence", "detail"])
-    spelling = F.explode(_spellings(F.col("names"))).alias("spelling")
-    signatures = materialize(
-        shared.select("customer_key", "evidence", "detail", spelling), "signatures"
-    )
-    links = link_by_shared(signatures, "customer_key", ["evidence", "detail", "spelling"])
-
-    persons = connected_components(links.select("customer_key", "anchor").distinct())
-    evidence = links.groupBy("customer_key").agg(
-        F.sort_array(F.collect_set("evidence")).alias("matched_on")
-    )
-    return (
-        people.select("customer_key", "customer_id", "name")
-        .join(persons.toDF("customer_key", "person_key", "members"), "customer_key")
-        .join(evidence, "customer_key")
+    persons = likeness.group_alike(_details(people)).selectExpr(
+        "node AS customer_key", "component AS person_key", "size AS members", "matched_on"
     )
+    return people.select("customer_key", "customer_id", "name").join(persons, "customer_key")
 
 
 def _details(people: DataFrame) -> DataFrame:
     """One row per member and kind of evidence, with the name if that has to agree as well."""
-    street = _words(F.col("address"))
-    for word, short in _STREET_WORDS.items():
-        street = F.regexp_replace(street, rf"\b{word}\b", short)
+    street, city = likeness.street_key(F.col("address")), likeness.plain_words(F.col("city"))
     keys = people.select(
-        "customer_key",
-        F.array_join(F.sort_array(F.split(_words(F.col("name")), " ")), "").alias("sorted_name"),
-        F.replace(_words(F.col("name")), F.lit(" ")).alias("written_name"),
-        # Separators and +tags before the @ rarely make another person's mailbox.
-        F.regexp_replace(email_key(F.col("email")), r"\+[^@]*|[._-](?=.*@)", "").alias("mailbox"),
+        F.col("customer_key").alias("node"),
+        likeness.name_forms(F.col("name")).alias("names"),
+        likeness.mailbox_key(F.col("email")).alias("mailbox"),
         phone_key(F.col("phone")).alias("phone"),
-        F.concat(street, F.lit("|"), _words(F.col("city"))).alias("home"),
+        F.concat(street, F.lit("|"), city).alias("home"),
     )
     evidence = """stack(5,
         'name and e-mail',    mailbox,                 names,
@@ -82,30 +51,4 @@ def _details(people: DataFrame) -> DataFrame:
         'e-mail and phone',   mailbox || '|' || phone, array(''),
         'e-mail and address', mailbox || '|' || home,  array('')
     ) AS (evidence, detail, names)"""
-    return (
-        keys.withColumn("names", F.array_compact(F.array("sorted_name", "written_name")))
-        .selectExpr("customer_key", evidence)
-        .where("detail IS NOT NULL AND size(names) > 0")
-    )
-
-
-def _words(text: Column) -> Column:
-    """Lower-case words without accents and punctuation; null for blank text and the stand-in."""
-    plain = F.translate(F.lower(text), _ACCENTED + "'’", _PLAIN)
-    words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_substr(words, F.lit(rf"\A(?!{UNKNOWN}\z).+"))
-
-
-def _spellings(names: Column) -> Column:
-    """Each name, and each way to leave one letter out of it.
-
-    Two names share a spelling if a letter was added, dropped, replaced or swapped with the next.
-    """
-
-    def variants(name: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(name) + 1)
-        shortened = F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1))
-        long_enough = F.length(name) >= _SHORTEST_NAME_WITH_TYPO
-        return F.when(long_enough, shortened).otherwise(F.array(name))
-
-    return F.array_distinct(F.flatten(F.transform(names, variants)))
+    return keys.selectExpr("node", evidence).where("detail IS NOT NULL AND size(names) > 0")

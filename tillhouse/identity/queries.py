@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.identity import accounts, matching
+from tillhouse.identity import accounts, matching, tills
 from tillhouse.sources.parquet_store import read_table
-from tillhouse.tables import BRONZE, CUSTOMERS
+from tillhouse.tables import BRONZE, CUSTOMERS, TILL_ACCOUNTS
 
 
 def recover_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +22,9 @@ def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer members that are probably one person, with the evidence."""
     return matching.match_customers(read_table(spark, data_dir, CUSTOMERS))
+
+
+def match_till_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each account opened at a till, its person and the stored customer who that is, if any."""
+    customers = read_table(spark, data_dir, CUSTOMERS)
+    return tills.match_accounts(read_table(spark, data_dir, TILL_ACCOUNTS), customers)

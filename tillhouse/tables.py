@@ -171,6 +171,14 @@ CUSTOMERS = Table(
     },
 )
 
+TILL_ACCOUNTS = Table(
+    "till_customers",
+    {
+        "customer_key": "bigint",
+        **text_columns("customer_id", "name", "email", "address", "phone", "zipcode"),
+    },
+)
+
 PRODUCTS = Table("silver_product", {"product_key": "bigint", **text_columns(*PRODUCT_COLUMNS)})
 
 PAYMENTS = Table(
