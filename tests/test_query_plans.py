@@ -11,7 +11,9 @@ from tillhouse.operators import intake, screening
 from tillhouse.operators import queries as steps
 from tillhouse.reports import REPORTS
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.parquet_store import read_table
 from tillhouse.sources.warehouse import Star
+from tillhouse.tables import BRONZE
 
 # The JVM leaves longer methods to its interpreter, which more than doubles the time per row.
 LONGEST_COMPILED_METHOD = 8_000
@@ -36,6 +38,7 @@ def test_the_code_that_runs_for_every_row_can_be_compiled(spark, sample_dir, exp
         intake.bronze_rows(landing.read(landing.listing()).source_records()),
         cleaned,
         screening.screen(cleaned),
+        screening.screen_bronze(read_table(spark, sample_dir, BRONZE)),
         screening.screen_latest(cleaned).select("transaction_id", "error_reason"),
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import session_settings, values
 from tests.comparing import assert_same_rows
-from tillhouse.toolkit import columns, scratch, skew
+from tillhouse.toolkit import columns, scratch, sieve, skew
 from tillhouse.toolkit.components import connected_components
 from tillhouse.toolkit.ordering import first_per_key, number_rows, with_neighbour
 from tillhouse.toolkit.parallel import run_together
@@ -97,6 +97,17 @@ def test_surplus_rows_are_a_multiset_difference(as_if_large, skewed):
     assert values(skew.surplus_rows(rows, known), "key") == values(rows.exceptAll(known), "key")
 
 
+@pytest.mark.parametrize(("words", "most"), [(sieve.MAX_WORDS, 1_200), (2, 10_000)])
+def test_a_sieve_keeps_every_wanted_key_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    rows = spark.range(-5_000, 5_000).selectExpr("id", "nullif(id, 0) AS key")
+    passed = values(sieve.candidates(rows, rows.where("id % 10 = 0"), F.col("key")), "id")
+
+    assert [it for it in passed if it % 10 == 0] == list(range(-5_000, 5_000, 10))
+    assert len(passed) <= most
+    assert sieve.candidates(rows, rows.limit(0), F.col("key")).isEmpty()
+
+
 def components_by_merging_sets(links) -> list[tuple[int, int, int]]:
     groups: dict[int, set[int]] = {}
     for a, b in links:
