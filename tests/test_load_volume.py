@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, sale
 from tests.comparing import assert_same_rows
+from tests.failing import stopping_at
 from tillhouse import tables as t
 from tillhouse.operators import screening
 from tillhouse.operators.cleaning import clean
@@ -56,3 +57,13 @@ def test_sole_versions_are_judged_like_all_others(spark, data_dir):
 
 def test_sole_versions_are_not_shuffled(spark, bronze):
     assert 0 < bytes_shuffled(spark, lambda: star_load.screen_once(bronze)) < ADDRESS_BYTES / 4
+
+
+def test_a_retry_does_not_shuffle_the_customers_it_has_stored(spark, warehouse, bronze):
+    warehouse.tables.append(t.BRONZE, bronze)
+    with stopping_at(t.FACTS):
+        star_load.load_star(warehouse)
+
+    assert 0 < bytes_shuffled(spark, lambda: star_load.load_star(warehouse)) < ADDRESS_BYTES / 4
+    for table in (t.FACTS, t.CUSTOMERS):
+        assert warehouse.tables.read(table).count() == ROWS - ROWS // 100

@@ -13,6 +13,8 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.tables import CUSTOMERS, DATES, PAYMENTS, PRODUCT_COLUMNS, PRODUCTS, SHIPPING, Table
 from tillhouse.toolkit.columns import conform, fill_nulls, present
 from tillhouse.toolkit.ordering import first_per_key, number_rows
+from tillhouse.toolkit.scratch import materialize
+from tillhouse.toolkit.sieve import candidates
 
 # What a member holds in place of missing text.
 UNKNOWN = "unknown"
@@ -39,7 +41,7 @@ class Dimension:
     def new_members(self, silver: DataFrame, stored: DataFrame) -> DataFrame:
         """The members that ``stored`` lacks, keyed in natural order from its greatest key on."""
         names = list(self.natural_key)
-        unseen = self.members_in(silver).join(stored.select(names), names, "left_anti")
+        unseen = self._unseen(silver, stored.select(names))
         greatest_key = stored.selectExpr(f"coalesce(max({self.key}), 0)").scalar()
         numbered = number_rows(unseen, names, self.key)
         keyed = numbered.withColumn(self.key, F.col(self.key) + greatest_key)
@@ -49,6 +51,16 @@ class Dimension:
         """The key that facts get for each natural key: the smallest, if it is stored twice."""
         return stored.groupBy(*self.natural_key).agg(F.min(self.key).alias(self.fact_key))
 
+    def _unseen(self, silver: DataFrame, known: DataFrame) -> DataFrame:
+        """Customers are wide, so their ids go first, and the rows of known ones aren't shuffled."""
+        if self.table is not CUSTOMERS:
+            return self.members_in(silver).join(known, known.columns, "left_anti")
+        [name] = self.natural_key
+        member_id = F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN))
+        ids = silver.select(member_id.alias(name)).distinct()
+        new_ids = materialize(ids.join(known, name, "left_anti"), "new-ids")
+        return self.members_in(candidates(silver, new_ids, member_id)).join(new_ids, name, "semi")
+
 
 def _customers(silver: DataFrame) -> DataFrame:
     """Each customer as their latest transaction describes them."""

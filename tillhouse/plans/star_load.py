@@ -120,6 +120,8 @@ def write_error_tables(
 ) -> None:
     """Append superseded versions and rows without an id to their error tables."""
     for reason, table in ERROR_TABLES.items():
+        if batch is not None and tables.has_batch(table, batch):
+            continue
         rows = conform(screening.error_records(rejects, reason), table.columns)
         if cumulative and tables.exists(table):
             rows = surplus_rows(rows, conform(tables.read(table), table.columns))
